@@ -5,6 +5,8 @@ following the symbolic aggregate approximation of Lin et al. (2003). Stretches w
 alike, so discovery is one aggregation and compares no pairs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def recurring_patterns(bars: DataFrame, min_symbols: int = 2, min_occurrences: i
     segment, ``spread`` says how far they stray from it, and the example is the occurrence truest to the word.
     """
     levels = [f"level_{segment}" for segment in range(SEGMENTS)]
-    misfit = sum(((F.col(name) - F.lit(list(LETTER_LEVELS))[_letter(name)]) ** 2 for name in levels), start=F.lit(0.0))
+    misfit = sum(((F.col(name) - _by_quartile(name, LETTER_LEVELS)) ** 2 for name in levels), start=F.lit(0.0))
     occurrences = (
         BY_SERIES.slide(positive_closes(bars), _with_word, before=SHAPE_BARS)
         .where(F.col("pattern").isNotNull() & F.col("is_new"))
@@ -54,8 +56,12 @@ def recurring_patterns(bars: DataFrame, min_symbols: int = 2, min_occurrences: i
     )
 
 
-def _letter(level: str) -> Column:
-    return sum(((F.col(level) > quartile).cast("int") for quartile in QUARTILES), start=F.lit(0))
+def _by_quartile(level: str, values: Sequence) -> Column:
+    """The value that belongs to the quartile a standardised level lies in."""
+    choice = F.when(F.col(level) > QUARTILES[-1], values[-1])
+    for limit, value in zip(QUARTILES, values):
+        choice = choice.when(F.col(level) <= limit, value)
+    return choice
 
 
 def _with_word(frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -77,7 +83,7 @@ def _with_word(frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
             }
         )
         .withColumns(levels)
-        .withColumn("pattern", F.concat(*(F.lit(list(LETTERS))[_letter(name)] for name in levels)))
+        .withColumn("pattern", F.concat(*(_by_quartile(name, LETTERS) for name in levels)))
         .withColumn("is_new", ~F.col("pattern").eqNullSafe(F.lag("pattern").over(ordered)))
     )
 

@@ -26,7 +26,7 @@ _SIGNATURE_BITS = 48
 # A probe flips some of this many bits: those whose hyperplanes pass closest to the label's shape.
 _DOUBTFUL_BITS = 8
 _CELL = ("timeframe", "cell")
-_MATCH_SCHEMA = "symbol string, timeframe string, ts timestamp, match_symbol string, match_ts timestamp, distance double"
+_MATCHES = "symbol string, timeframe string, ts bigint, match_symbol string, match_ts bigint, distance double"
 
 
 def similar_setups(
@@ -90,14 +90,19 @@ def _search_cells(wanted: DataFrame, shapes: DataFrame, bits: int, probes: int,
             .fillna(1, ["rows", "columns"])
             .withColumn(own, F.pmod(F.hash(*BAR_KEY), F.col(own)))
             .withColumn(other, each_part(other))
-            .select(*_CELL, "rows", "columns", "symbol", "ts", "shape")
+            .select(*_CELL, "rows", "columns", "symbol", F.unix_micros("ts").alias("ts"), "shape")
             .groupBy(*_CELL, "rows", "columns")
         )
 
     def compare(asked: pa.Table, history: pa.Table) -> pa.Table:
         return _nearest(asked, history, count)
 
-    return tiled(asking, "rows", "columns").cogroup(tiled(offered, "columns", "rows")).applyInArrow(compare, _MATCH_SCHEMA)
+    return (
+        tiled(asking, "rows", "columns")
+        .cogroup(tiled(offered, "columns", "rows"))
+        .applyInArrow(compare, _MATCHES)
+        .withColumns({name: F.timestamp_micros(name) for name in ("ts", "match_ts")})
+    )
 
 
 def _with_signature(shapes: DataFrame) -> DataFrame:
