@@ -1 +1 @@
-"""Column expressions for time and prices. All of them are built from Spark's own functions."""
+"""Column expressions for time and prices, and helpers for building others."""

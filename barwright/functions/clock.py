@@ -14,6 +14,7 @@ Instant = datetime | date | str
 Width = timedelta | str
 
 DAY_SECONDS = 86_400
+MICROS_PER_SECOND = 1_000_000
 MICROSECOND = timedelta(microseconds=1)
 
 # Fixed-width buckets are aligned to this Monday, so that weekly bars start on Mondays.
@@ -33,6 +34,11 @@ def to_instant(value: Instant | None) -> datetime:
     return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
 
 
+def from_micros(micros: int) -> datetime:
+    """The instant that lies a number of microseconds after the start of 1970."""
+    return datetime(1970, 1, 1, tzinfo=UTC) + micros * MICROSECOND
+
+
 def in_look_back(days: float, as_of: Instant | None = None) -> Column:
     """Whether ``ts`` is strictly later than ``days`` before ``as_of``. There is no upper bound."""
     return F.col("ts") > F.lit(to_instant(as_of) - timedelta(days=days))

@@ -1,32 +1,11 @@
 """Per-bar price arithmetic and consistency rules."""
 
-import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TICKS_PER_UNIT = 100_000
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
+from barwright.functions.columns import all_of, any_of, as_column
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The SQL ``OR`` of several conditions."""
-    return reduce(operator.or_, conditions)
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The SQL ``AND`` of several conditions."""
-    return reduce(operator.and_, conditions)
-
-
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names of the conditions that hold, joined by commas."""
-    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
+TICKS_PER_UNIT = 100_000
 
 
 def ticks(price: Column | str) -> Column:
@@ -35,7 +14,7 @@ def ticks(price: Column | str) -> Column:
     Whole numbers add without rounding and divide with a single rounding, so two ratios that are
     mathematically equal come out as the same double and tie as they should.
     """
-    return F.rint(_column(price).cast("double") * TICKS_PER_UNIT)
+    return F.rint(as_column(price).cast("double") * TICKS_PER_UNIT)
 
 
 def price_ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -45,7 +24,7 @@ def price_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 def percent_change(old: Column | str, new: Column | str) -> Column:
     """The change from ``old`` to ``new`` in percent of ``old``."""
-    return price_ratio(_column(new) - _column(old), old) * 100
+    return price_ratio(as_column(new) - as_column(old), old) * 100
 
 
 def price_range() -> Column:

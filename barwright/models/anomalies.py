@@ -8,7 +8,8 @@ median and the ninth decile, which the bad prints themselves barely move.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.prices import all_of, price_ratio, validity_flags
+from barwright.functions.columns import all_of
+from barwright.functions.prices import price_ratio, validity_flags
 from barwright.operators.joins import lookup_join
 from barwright.operators.timeline import BY_SERIES, in_time_blocks
 from barwright.schemas import BAR_KEY, SERIES
@@ -38,7 +39,8 @@ def anomaly_scores(bars: DataFrame, threshold: float = 20, min_bars: int = 20) -
         unit = F.greatest(decile - median, median / 2, F.lit(floor))
         return F.greatest((F.col(name) - median) / unit, F.lit(0.0)).alias(f"{name}_score")
 
-    worst = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("reason")) for name in SIGNALS))
+    reasons = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("reason")) for name in SIGNALS]
+    worst = F.greatest(*reasons)
     return (
         lookup_join(signals, normal, SERIES)
         .select(*BAR_KEY, "bar_count", *(score(name, floor) for name, (_, floor) in SIGNALS.items()))
@@ -49,10 +51,11 @@ def anomaly_scores(bars: DataFrame, threshold: float = 20, min_bars: int = 20) -
 
 
 def _signals(bars: DataFrame) -> DataFrame:
+    """Each valid bar's log range, volume, log move, and the part of that move which the next bar takes back."""
+
     def with_neighbours(frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         ordered = Window.partitionBy(*keys).orderBy("ts")
-        level = F.col("level")
-        return frame.withColumns({"rise": level - F.lag(level).over(ordered), "fall": level - F.lead(level).over(ordered)})
+        return frame.withColumns({"before": F.lag("level").over(ordered), "after": F.lead("level").over(ordered)})
 
     valid = bars.where((F.col("low") > 0) & all_of(validity_flags().values())).select(
         *BAR_KEY,
@@ -60,7 +63,7 @@ def _signals(bars: DataFrame) -> DataFrame:
         F.log(price_ratio("high", "low")).alias("range"),
         F.when(F.col("volume") > 0, F.col("volume").cast("double")).alias("volume"),
     )
-    rise, fall = F.col("rise"), F.col("fall")
+    rise, fall = F.col("level") - F.col("before"), F.col("level") - F.col("after")
     spike = F.when(rise * fall > 0, F.least(F.abs(rise), F.abs(fall))).otherwise(0.0)
     return BY_SERIES.slide(in_time_blocks(valid), with_neighbours, before=1, after=1).select(
         *BAR_KEY, "range", "volume", F.abs(rise).alias("move"), spike.alias("spike")

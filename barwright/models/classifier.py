@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.columns import sum_of
 from barwright.models.parameters import SavedAsJson
 from barwright.models.shapes import SHAPE_BARS, labelled_ends, shapes_at
 from barwright.operators.setups import PATTERNS
@@ -50,10 +51,10 @@ class SetupClassifier(SavedAsJson):
         """Add the likeliest class as ``predicted`` and its probability as ``confidence``."""
 
         def score(weights: list[float], intercept: float) -> Column:
-            return sum((F.col("shape")[i] * weight for i, weight in enumerate(weights)), start=F.lit(intercept))
+            return intercept + sum_of(F.col("shape")[i] * weight for i, weight in enumerate(weights))
 
         scores, best = F.col("scores"), F.array_max("scores")
-        odds = sum((F.exp(scores[i] - best) for i in range(len(self.classes))), start=F.lit(0.0))
+        odds = sum_of(F.exp(scores[i] - best) for i in range(len(self.classes)))
         predicted = F.get(F.lit(self.classes), (F.array_position(scores, best) - 1).cast("int"))
         return (
             shapes.withColumn("scores", F.array(*map(score, self.weights, self.intercepts)))

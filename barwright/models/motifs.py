@@ -6,15 +6,17 @@ alike, so discovery is one aggregation and compares no pairs.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.functions.columns import named, sum_of
 from barwright.functions.prices import ticks
 from barwright.models.shapes import SHAPE_BARS
 from barwright.operators.returns import positive_closes
 from barwright.operators.timeline import BY_SERIES
-from barwright.schemas import BAR_KEY
+from barwright.schemas import BAR_KEY, SERIES
 
 SEGMENTS = 6
 LETTERS = "abcd"
@@ -22,17 +24,25 @@ LETTERS = "abcd"
 QUARTILES = (-0.6745, 0.0, 0.6745)
 LETTER_LEVELS = (-1.2711, -0.3247, 0.3247, 1.2711)
 
+_LEVELS = tuple(f"level_{segment}" for segment in range(SEGMENTS))
 
-def recurring_patterns(bars: DataFrame, min_symbols: int = 2, min_occurrences: int = 3, min_turns: int = 1) -> DataFrame:
+
+def recurring_patterns(
+    bars: DataFrame, min_symbols: int = 2, min_occurrences: int = 3, min_turns: int = 1
+) -> DataFrame:
     """One row per recurring word, the most frequent first.
 
     Successive stretches overlap almost entirely, so a word occurs anew only where it differs from the
     previous bar's. Plain trends are the commonest shapes and no setups; ``min_turns`` leaves out words
     with fewer changes of direction. ``mean_shape`` lists the occurrences' mean standardised level per
     segment, ``spread`` says how far they stray from it, and the example is the occurrence truest to the word.
+    Symbols and timeframes are counted with sketches: exactly up to a few hundred, and within 2% beyond.
     """
-    levels = [f"level_{segment}" for segment in range(SEGMENTS)]
-    misfit = sum(((F.col(name) - _by_quartile(name, LETTER_LEVELS)) ** 2 for name in levels), start=F.lit(0.0))
+
+    def distinct(name: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(name))).alias(f"{name}_count")
+
+    misfit = sum_of((F.col(name) - _by_quartile(name, LETTER_LEVELS)) ** 2 for name in _LEVELS)
     occurrences = (
         BY_SERIES.slide(positive_closes(bars), _with_word, before=SHAPE_BARS)
         .where(F.col("pattern").isNotNull() & F.col("is_new"))
@@ -42,10 +52,9 @@ def recurring_patterns(bars: DataFrame, min_symbols: int = 2, min_occurrences: i
         occurrences.groupBy("pattern")
         .agg(
             F.count("*").alias("occurrences"),
-            F.count_distinct("symbol").alias("symbol_count"),
-            F.size(F.collect_set("timeframe")).alias("timeframe_count"),
-            F.format_string(" ".join(["%+.2f"] * SEGMENTS), *map(F.avg, levels)).alias("mean_shape"),
-            F.sqrt(sum(map(F.var_pop, levels), start=F.lit(0.0)) / SEGMENTS).alias("spread"),
+            *map(distinct, SERIES),
+            F.format_string(" ".join(["%+.2f"] * SEGMENTS), *map(F.avg, _LEVELS)).alias("mean_shape"),
+            F.sqrt(sum_of(map(F.var_pop, _LEVELS)) / SEGMENTS).alias("spread"),
             *(F.min("example")[name].alias(f"example_{name}") for name in BAR_KEY),
         )
         .withColumn("turns", _turns(F.col("pattern")))
@@ -59,31 +68,27 @@ def recurring_patterns(bars: DataFrame, min_symbols: int = 2, min_occurrences: i
 def _by_quartile(level: str, values: Sequence) -> Column:
     """The value that belongs to the quartile a standardised level lies in."""
     choice = F.when(F.col(level) > QUARTILES[-1], values[-1])
-    for limit, value in zip(QUARTILES, values):
+    for limit, value in zip(QUARTILES, values[:-1], strict=True):
         choice = choice.when(F.col(level) <= limit, value)
     return choice
 
 
 def _with_word(frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    ordered = Window.partitionBy(*keys).orderBy("ts")
-    stretch, length = ordered.rowsBetween(1 - SHAPE_BARS, 0), SHAPE_BARS // SEGMENTS
-    levels = {
-        f"level_{segment}": F.try_divide(
-            F.lag("segment_mean", (SEGMENTS - 1 - segment) * length).over(ordered) - F.col("mean"), F.col("deviation")
-        )
-        for segment in range(SEGMENTS)
-    }
+    """Spell the stretch that ends at each bar. Its mean and variance are pooled from those of its segments."""
+    ordered, length = Window.partitionBy(*keys).orderBy("ts"), SHAPE_BARS // SEGMENTS
+    in_segment = ordered.rowsBetween(1 - length, 0)
+    moments = {"mean": F.avg("price").over(in_segment), "variance": F.var_pop("price").over(in_segment)}
+    segments = {f"segment_{i}": F.lag("moments", (SEGMENTS - 1 - i) * length).over(ordered) for i in range(SEGMENTS)}
+    offsets = [F.col(name)["mean"] - F.col("mean") for name in segments]
+    variance = sum_of([*(F.col(name)["variance"] for name in segments), *(each * each for each in offsets)]) / SEGMENTS
     return (
         frame.withColumn("price", ticks("close"))
-        .withColumns(
-            {
-                "segment_mean": F.avg("price").over(ordered.rowsBetween(1 - length, 0)),
-                "mean": F.when(F.row_number().over(ordered) >= SHAPE_BARS, F.avg("price").over(stretch)),
-                "deviation": F.stddev_pop("price").over(stretch),
-            }
-        )
-        .withColumns(levels)
-        .withColumn("pattern", F.concat(*(_by_quartile(name, LETTERS) for name in levels)))
+        .withColumn("moments", F.struct(*named(moments)))
+        .withColumns(segments)
+        .withColumn("mean", sum_of(F.col(name)["mean"] for name in segments) / SEGMENTS)
+        .withColumn("deviation", F.sqrt(variance))
+        .withColumns({name: F.try_divide(each, "deviation") for name, each in zip(_LEVELS, offsets, strict=True)})
+        .withColumn("pattern", F.concat(*(_by_quartile(name, LETTERS) for name in _LEVELS)))
         .withColumn("is_new", ~F.col("pattern").eqNullSafe(F.lag("pattern").over(ordered)))
     )
 
@@ -91,5 +96,5 @@ def _with_word(frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 def _turns(word: Column) -> Column:
     """How often a word changes between rising and falling."""
     letters = [F.substring(word, position, 1) for position in range(1, SEGMENTS + 1)]
-    steps = F.concat(*(F.when(b > a, "u").when(b < a, "d").otherwise("") for a, b in zip(letters, letters[1:])))
+    steps = F.concat(*(F.when(b > a, "u").when(b < a, "d").otherwise("") for a, b in pairwise(letters)))
     return F.regexp_count(steps, F.lit("u(?=d)|d(?=u)"))

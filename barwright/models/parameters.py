@@ -1,21 +1,21 @@
 """Saving the handful of numbers that make up a fitted model."""
 
-import json
 from dataclasses import asdict
 from typing import Self
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+
+from barwright.sources.folders import Location
 
 
 class SavedAsJson:
-    """Lets a dataclass of plain numbers and text be kept in a folder that holds one JSON document."""
+    """Lets a dataclass of plain numbers and text be kept as one JSON file."""
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder."""
-        spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self)))).write.text(str(path))
+        """Write the model."""
+        Location(spark, str(path)).write_json(asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model written by :meth:`save`."""
-        return cls(**json.loads(spark.read.text(str(path)).first()[0]))
+        return cls(**Location(spark, str(path)).read_json())

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.functions.columns import sum_of
 from barwright.functions.prices import has_sound_range, range_pct
 from barwright.models.parameters import SavedAsJson
 from barwright.operators.selection import select_series
@@ -61,7 +62,7 @@ class RangeModel(SavedAsJson):
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add ``predicted_range_pct``."""
-        fitted = sum((F.col(name) * slope for name, slope in self.slopes.items()), start=F.lit(self.intercept))
+        fitted = self.intercept + sum_of(F.col(name) * slope for name, slope in self.slopes.items())
         return cases.withColumn("predicted_range_pct", F.exp(fitted))
 
     def error(self, cases: DataFrame) -> float | None:

@@ -8,22 +8,28 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.prices import all_of, has_sound_range, price_range, price_ratio, range_pct, validity_flags
+from barwright.functions.columns import all_of, named, sum_of
+from barwright.functions.prices import has_sound_range, price_range, price_ratio, range_pct, validity_flags
 from barwright.models.parameters import SavedAsJson
 from barwright.operators.selection import select_series
 from barwright.session import checkpoint_and_measure
 
 COORDINATES = ("open_level", "close_level", "log_range")
 
+# The sides of the ever finer grids on which points are pooled. The first nearly always suffices.
+_RESOLUTIONS = tuple(0.05 / 4**level for level in range(16))
+# A grid is fine enough once the spread that it hides is at most this share of the clustering's own.
+_HIDDEN_SHARE = 0.05
+
 
 def day_points(bars: DataFrame) -> DataFrame:
     """Each sound daily bar as a point: where in its range it opened and closed, and its log range."""
     sound = has_sound_range(allow_flat=False) & all_of(validity_flags().values())
-    levels = [price_ratio(F.col(name) - F.col("low"), price_range()).alias(f"{name}_level") for name in ("open", "close")]
+    levels = {f"{name}_level": price_ratio(F.col(name) - F.col("low"), price_range()) for name in ("open", "close")}
     return (
         select_series(bars, timeframes="1D")
         .where(sound)
-        .select("symbol", "ts", *levels, F.log(range_pct()).alias("log_range"))
+        .select("symbol", "ts", *named(levels), F.log(range_pct()).alias("log_range"))
     )
 
 
@@ -34,31 +40,47 @@ class RegimeModel(SavedAsJson):
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, points: DataFrame, regimes: int = 6, attempts: int = 2, resolution: float = 0.05) -> Self:
+    def fit(cls, points: DataFrame, regimes: int = 6, attempts: int = 2) -> Self:
         """Run k-means ``attempts`` times from different starts and keep the tightest clustering.
 
-        All points are first pooled on a grid of side ``resolution``, each cell standing at its points'
-        mean with their number as its weight. The iterations then cost the same however many days there are.
+        All points are first pooled on a grid, each cell standing at its points' mean with their number as
+        its weight. The iterations then cost the same however many days there are.
         """
-        cells, measured = checkpoint_and_measure(
-            points.groupBy(*(F.floor(F.col(name) / resolution).alias(f"{name}_cell") for name in COORDINATES))
-            .agg(F.array(*map(F.avg, COORDINATES)).alias("mean"), F.count("*").alias("days"))
-            .orderBy(*(f"{name}_cell" for name in COORDINATES))
-            .select(array_to_vector("mean").alias("features"), "days"),
-            cells=F.count("*"),
-        )
-        if not measured["cells"]:
-            return cls([])
-        learners = [KMeans(k=regimes, seed=seed, maxIter=50, tol=0.005, weightCol="days") for seed in range(attempts)]
-        best = min((learner.fit(cells) for learner in learners), key=lambda fitted: fitted.summary.trainingCost)
+        for resolution in _RESOLUTIONS:
+            cells, hidden_spread = _pooled(points, resolution)
+            if hidden_spread is None:
+                return cls([])
+            learner = KMeans(k=regimes, maxIter=50, tol=resolution / 10, weightCol="days")
+            fits = [learner.setSeed(seed).fit(cells) for seed in range(attempts)]
+            best = min(fits, key=lambda fitted: fitted.summary.trainingCost)
+            if hidden_spread <= _HIDDEN_SHARE * best.summary.trainingCost:
+                break
         return cls(sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[-1]))
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``regime``, the number of the nearest centre."""
 
         def squared_distance(centre: list[float]) -> Column:
-            offsets = [F.col(name) - value for name, value in zip(COORDINATES, centre)]
-            return sum((offset * offset for offset in offsets), start=F.lit(0.0))
+            offsets = [F.col(name) - value for name, value in zip(COORDINATES, centre, strict=True)]
+            return sum_of(offset * offset for offset in offsets)
 
         distances = F.array(*map(squared_distance, self.centres)).cast("array<double>")
         return points.withColumn("regime", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+
+
+def _pooled(points: DataFrame, resolution: float) -> tuple[DataFrame, float | None]:
+    """The occupied cells of a grid, and the summed squared distance of all points from their cells' means."""
+    cell = {f"{name}_cell": F.floor(F.col(name) / resolution) for name in COORDINATES}
+    cells, measured = checkpoint_and_measure(
+        points.groupBy(*named(cell))
+        .agg(
+            F.array(*map(F.avg, COORDINATES)).alias("mean"),
+            F.count("*").alias("days"),
+            (sum_of(map(F.var_pop, COORDINATES)) * F.count("*")).alias("spread"),
+        )
+        # A fixed order makes the seeded starts repeatable.
+        .orderBy(*cell)
+        .select(array_to_vector("mean").alias("features"), "days", "spread"),
+        spread=F.sum("spread"),
+    )
+    return cells, measured["spread"]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.functions.columns import sum_of
 from barwright.functions.prices import ticks
 from barwright.operators.joins import lookup_join
 from barwright.operators.returns import positive_closes
@@ -14,34 +15,24 @@ from barwright.schemas import BAR_KEY, SERIES
 SHAPE_BARS = 24
 
 
-def with_shape(frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Add ``closes``, a bar's own and those just before it, and their ``mean`` and ``spread``.
+def price_shapes(bars: DataFrame, timeframes: Names = PATTERN_TIMEFRAMES) -> DataFrame:
+    """Every stretch of :data:`SHAPE_BARS` successive positive closes as a ``shape`` of mean 0 and deviation 1.
 
-    ``spread`` is null unless there are :data:`SHAPE_BARS` closes that are not all equal.
+    A stretch is named by the time of its last bar. One whose closes are all equal has no shape.
     """
-    recent = Window.partitionBy(*keys).orderBy("ts").rowsBetween(1 - SHAPE_BARS, 0)
-    spread = F.stddev_pop("level").over(recent)
-    complete = (F.count("*").over(recent) == SHAPE_BARS) & (spread > 0)
-    return frame.withColumn("level", ticks("close")).withColumns(
-        {
-            "closes": F.collect_list("level").over(recent),
-            "mean": F.avg("level").over(recent),
-            "spread": F.when(complete, spread),
-        }
-    )
 
+    def with_closes(frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        recent = Window.partitionBy(*keys).orderBy("ts").rowsBetween(1 - SHAPE_BARS, 0)
+        return frame.withColumn("level", ticks("close")).withColumn("closes", F.collect_list("level").over(recent))
 
-def price_shapes(bars: DataFrame, timeframes: Names = PATTERN_TIMEFRAMES) -> DataFrame:
-    """Every stretch of successive positive closes as a ``shape`` of mean 0 and deviation 1.
-
-    A stretch is named by the time of its last bar.
-    """
-    closes = positive_closes(select_series(bars, timeframes=timeframes))
-    shape = F.array(*((F.col("closes")[i] - F.col("mean")) / F.col("spread") for i in range(SHAPE_BARS)))
+    closes = [F.col("closes")[i] for i in range(SHAPE_BARS)]
+    offsets = [close - F.col("mean") for close in closes]
     return (
-        BY_SERIES.slide(closes, with_shape, before=SHAPE_BARS - 1)
-        .where(F.col("spread").isNotNull())
-        .select(*BAR_KEY, shape.alias("shape"))
+        BY_SERIES.slide(positive_closes(select_series(bars, timeframes=timeframes)), with_closes, SHAPE_BARS - 1)
+        .where((F.size("closes") == SHAPE_BARS) & (F.array_min("closes") < F.array_max("closes")))
+        .withColumn("mean", sum_of(closes) / SHAPE_BARS)
+        .withColumn("spread", F.sqrt(sum_of(offset * offset for offset in offsets) / SHAPE_BARS))
+        .select(*BAR_KEY, F.array(*(offset / F.col("spread") for offset in offsets)).alias("shape"))
     )
 
 

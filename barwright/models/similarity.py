@@ -1,157 +1,168 @@
 """The stretches of other symbols' history that look most like each labelled setup.
 
-Comparing every label with every stretch would be quadratic. Shapes lie on a sphere, so they are hashed
-into cells by the sides they take of random hyperplanes (Charikar 2002), with more hyperplanes as history
-grows. A label is compared with the stretches in the few cells most likely to hold its neighbours
-(multi-probe hashing, Lv et al. 2007). The search is approximate; the distances are true.
+Comparing every label with every stretch would be quadratic. Instead all shapes are sorted along a Z-order
+curve through their leading cosine coefficients (Faloutsos et al. 1994), which puts similar shapes close
+together, and the sorted order is cut into tiles of equal size. A label is compared with the tile that it
+falls in and with those that slightly disturbed copies of it fall in (Panigrahy 2006). Its cost is thus the
+same however long or lopsided history is. The search is approximate; the distances are true.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.columns import sum_of
 from barwright.models.shapes import SHAPE_BARS, labelled_ends, price_shapes, shapes_at
-from barwright.operators.joins import each_part, lookup_join
+from barwright.operators.joins import lookup_join
 from barwright.operators.ranking import top_per_group
-from barwright.operators.setups import PATTERN_TIMEFRAMES, PATTERNS
-from barwright.schemas import BAR_KEY
-from barwright.session import checkpoint, checkpoint_and_measure
-
-_SIGNATURE_BITS = 48
-# A probe flips some of this many bits: those whose hyperplanes pass closest to the label's shape.
-_DOUBTFUL_BITS = 8
-_CELL = ("timeframe", "cell")
+from barwright.operators.setups import PATTERNS
+from barwright.schemas import BAR_KEY, SERIES
+from barwright.session import SHUFFLE_PARTITIONS, checkpoint_and_measure
+
+_POSITION_BITS = 48
+_BITS_PER_COEFFICIENT = 8
+# The k-th cosine coefficient of a standardised random walk mostly lies within this, divided by k.
+_COEFFICIENT_REACH = 5.5
+# How far a probe strays from its shape in each coefficient: about as far as near neighbours do.
+_PROBE_NOISE = 0.3
+_TILES_PER_TASK = 16
 _MATCHES = "symbol string, timeframe string, ts bigint, match_symbol string, match_ts bigint, distance double"
 
 
 def similar_setups(
-    labels: DataFrame, bars: DataFrame, count: int = 5, cell_size: int = 512, probes: int = 16
+    labels: DataFrame, bars: DataFrame, count: int = 5, tile_size: int = 1024, probes: int = 16
 ) -> DataFrame:
     """For each label of a W or M, the ``count`` nearest shapes of its timeframe in other symbols.
 
-    Each label meets about ``cell_size * probes`` shapes; a history smaller than that is searched
-    exhaustively. A label that finds too few is searched again in coarser cells, in the end in all of them.
+    Each label meets up to ``probes`` tiles of ``tile_size`` shapes; more of either finds closer matches. A
+    history of less than two tiles is searched exhaustively.
     """
-    shapes, measured = checkpoint_and_measure(_with_signature(price_shapes(bars)), rows=F.count("*"))
+    positioned = price_shapes(bars).withColumn("position", _curve_positions("shape", probes=1)[0])
+    shapes, history = checkpoint_and_measure(positioned, rows=F.count("*"))
     ends = labelled_ends(labels, PATTERNS)
-    pending = checkpoint(shapes_at(shapes, ends.select(*BAR_KEY).distinct()))
-    cells = max(measured["rows"] / len(PATTERN_TIMEFRAMES) / cell_size, 1)
-    bits, results = min(math.ceil(math.log2(cells)), _SIGNATURE_BITS), None
-
-    while True:
-        candidates = _search_cells(pending, shapes, bits, probes, count, tile_size=8 * cell_size)
-        found = top_per_group(candidates, BAR_KEY, ["distance", "match_symbol", "match_ts"], count, "match_rank")
-        if 2**bits > probes:
-            found = checkpoint(found)
-            satisfied = found.where(F.col("match_rank") == count).select(*BAR_KEY)
-            pending, left = checkpoint_and_measure(pending.join(satisfied, list(BAR_KEY), "left_anti"), rows=F.count("*"))
-            if left["rows"]:
-                found = found.join(satisfied, list(BAR_KEY), "left_semi")
-                results = found if results is None else results.unionByName(found)
-                bits = max(bits - 3, 0)
-                continue
-        results = found if results is None else results.unionByName(found)
-        return lookup_join(ends, results, BAR_KEY).select("label_id", "match_rank", "match_symbol", "match_ts", "distance")
-
-
-def _search_cells(wanted: DataFrame, shapes: DataFrame, bits: int, probes: int, count: int, tile_size: int) -> DataFrame:
-    """Each wanted shape's nearest neighbours in each cell it probes.
-
-    A crowded cell is cut into tiles on both sides, so that no task compares more than about
-    ``tile_size`` shapes with as many.
-    """
+    wanted, asked = checkpoint_and_measure(shapes_at(shapes, ends.select(*BAR_KEY).distinct()), rows=F.count("*"))
+
+    tasks = min(history["rows"] // (tile_size * _TILES_PER_TASK) + 1, SHUFFLE_PARTITIONS.of(bars.sparkSession))
+    candidates = _search_curve(wanted, shapes, count, tile_size, probes, tasks)
+    matches, found = checkpoint_and_measure(_ranked(candidates, count), full=F.count_if(F.col("match_rank") == count))
+    if found["full"] < asked["rows"]:
+        matches = _ranked(matches.drop("match_rank").unionByName(_stand_ins(wanted, shapes, count)), count)
+    return lookup_join(ends, matches, BAR_KEY).select("label_id", "match_rank", "match_symbol", "match_ts", "distance")
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = _likely_cells(_matrix(batch), bits, probes)
-            repeated = batch.take(np.repeat(np.arange(len(batch)), cells.shape[1]))
-            yield repeated.append_column("cell", pa.array(cells.ravel()))
-
-    asking = wanted.mapInArrow(probe, wanted.withColumn("cell", F.lit(None).cast("long")).schema)
-    offered = shapes.withColumn("cell", F.col("signature") % 2**bits)
-    sides = asking.select(*_CELL, F.lit(True).alias("asks")).union(offered.select(*_CELL, F.lit(False)))
-    crowded = checkpoint(
-        sides.groupBy(*_CELL)
-        .agg(
-            F.ceil(F.count_if("asks") / tile_size).cast("int").alias("rows"),
-            F.ceil(F.count_if(~F.col("asks")) / tile_size).cast("int").alias("columns"),
-        )
-        .where(F.col("rows") * F.col("columns").cast("long") > 1)
-    )
 
-    def tiled(side: DataFrame, own: str, other: str):
-        return (
-            lookup_join(side, crowded, _CELL, "left")
-            .fillna(1, ["rows", "columns"])
-            .withColumn(own, F.pmod(F.hash(*BAR_KEY), F.col(own)))
-            .withColumn(other, each_part(other))
-            .select(*_CELL, "rows", "columns", "symbol", F.unix_micros("ts").alias("ts"), "shape")
-            .groupBy(*_CELL, "rows", "columns")
-        )
+def _ranked(candidates: DataFrame, count: int) -> DataFrame:
+    once = candidates.groupBy(*BAR_KEY, "match_symbol", "match_ts").agg(F.min("distance").alias("distance"))
+    return top_per_group(once, BAR_KEY, ["distance", "match_symbol", "match_ts"], count, "match_rank")
 
-    def compare(asked: pa.Table, history: pa.Table) -> pa.Table:
-        return _nearest(asked, history, count)
 
+def _search_curve(
+    wanted: DataFrame, shapes: DataFrame, count: int, tile_size: int, probes: int, tasks: int
+) -> DataFrame:
+    """Each wanted shape's nearest neighbours in every tile that one of its probes falls in."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _tiles(batches, tile_size):
+            history, asked = tile.filter(~pc.field("asks")), _without_repeats(tile.filter(pc.field("asks")))
+            for start in range(0, len(asked), tile_size):
+                yield from _nearest(asked.slice(start, tile_size), history, count).to_batches()
+
+    probing = wanted.withColumn("position", F.explode(_curve_positions("shape", probes)))
+    # The hash spreads identical shapes, and the labels among them, evenly over tiles and tasks.
+    along_curve = ["timeframe", "position", F.xxhash64("symbol", "ts")]
     return (
-        tiled(asking, "rows", "columns")
-        .cogroup(tiled(offered, "columns", "rows"))
-        .applyInArrow(compare, _MATCHES)
+        probing.withColumn("asks", F.lit(True))
+        .unionByName(shapes.withColumn("asks", F.lit(False)))
+        .withColumn("ts", F.unix_micros("ts"))
+        .repartitionByRange(tasks, *along_curve)
+        .sortWithinPartitions(*along_curve, "asks")
+        .mapInArrow(search, _MATCHES)
         .withColumns({name: F.timestamp_micros(name) for name in ("ts", "match_ts")})
     )
 
 
-def _with_signature(shapes: DataFrame) -> DataFrame:
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            signatures = (_margins(_matrix(batch)) > 0) @ (1 << np.arange(_SIGNATURE_BITS))
-            yield batch.append_column("signature", pa.array(signatures))
+def _stand_ins(wanted: DataFrame, shapes: DataFrame, count: int) -> DataFrame:
+    """Matches that fill a list for which the search found too few shapes of other symbols.
+
+    Twice ``count`` shapes per timeframe, at most half of them from one symbol, are enough for any label.
+    """
+    few_per_series = top_per_group(shapes, SERIES, ["ts"], count, "place")
+    reserve = top_per_group(few_per_series, ["timeframe"], ["place", "symbol"], 2 * count, "number").select(
+        "timeframe", *(F.col(name).alias(f"match_{name}") for name in ("symbol", "ts", "shape"))
+    )
+    distance = F.sqrt(sum_of((F.col("shape")[i] - F.col("match_shape")[i]) ** 2 for i in range(SHAPE_BARS)))
+    return (
+        lookup_join(wanted, reserve, "timeframe")
+        .where(F.col("symbol") != F.col("match_symbol"))
+        .select(*BAR_KEY, "match_symbol", "match_ts", distance.alias("distance"))
+    )
+
+
+def _curve_positions(shape: str, probes: int) -> Column:
+    """Where on the curve a shape lies, followed by the places of its disturbed copies."""
+
+    @F.arrow_udf("array<bigint>")
+    def positions(shapes: pa.Array) -> pa.Array:
+        waves = np.arange(1, SHAPE_BARS)
+        cosines = np.cos(np.pi * np.outer(np.arange(SHAPE_BARS) + 0.5, waves) / SHAPE_BARS)
+        noise = np.random.default_rng(0).normal(0, _PROBE_NOISE, (probes, len(waves)))
+        noise[0] = 0
+        coefficients = (_matrix(shapes) @ cosines * math.sqrt(2 / SHAPE_BARS))[:, None] + noise
+        shares = 0.5 + 0.5 * np.tanh(coefficients * waves / _COEFFICIENT_REACH)
+        return pa.ListArray.from_arrays(np.arange(len(shapes) + 1) * probes, _z_order(shares).ravel())
 
-    return shapes.mapInArrow(sign, shapes.withColumn("signature", F.lit(None).cast("long")).schema)
+    return positions(shape)
 
 
-def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return np.asarray(pc.list_flatten(rows["shape"])).reshape(-1, SHAPE_BARS)
+def _z_order(shares: np.ndarray) -> np.ndarray:
+    """Interleave the binary digits of coordinates from 0 to 1, those that span the longest distance first."""
+    steps = (shares * (2**_BITS_PER_COEFFICIENT - 1)).astype(np.int64)
+    digits = [(level, axis) for level in range(_BITS_PER_COEFFICIENT) for axis in range(shares.shape[-1])]
+    position = np.zeros(shares.shape[:-1], np.int64)
+    for level, axis in sorted(digits, key=lambda digit: (digit[1] + 1) * 2 ** digit[0])[:_POSITION_BITS]:
+        position = position << 1 | (steps[..., axis] >> (_BITS_PER_COEFFICIENT - 1 - level)) & 1
+    return position
 
 
-def _margins(shapes: np.ndarray) -> np.ndarray:
-    """The signed distances of shapes from a fixed set of random hyperplanes."""
-    normals = np.random.default_rng(0).standard_normal((SHAPE_BARS, _SIGNATURE_BITS))
-    return shapes @ (normals / np.linalg.norm(normals, axis=0))
+def _tiles(batches: Iterator[pa.RecordBatch], tile_size: int) -> Iterator[pa.Table]:
+    """Cut sorted rows into tiles of ``tile_size`` history shapes. The last tile takes the remainder as well."""
+    pending = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*pending, batch])
+        history = np.flatnonzero(~rows["asks"].to_numpy())
+        cuts = [0, *history[tile_size::tile_size][:-1]]
+        for start, end in pairwise(cuts):
+            yield rows.slice(start, end - start)
+        pending = rows.slice(cuts[-1]).to_batches()
+    if pending:
+        yield pa.Table.from_batches(pending)
 
 
-def _likely_cells(shapes: np.ndarray, bits: int, probes: int) -> np.ndarray:
-    """For each shape, its own cell and those that the smallest changes would move it to."""
-    margins = _margins(shapes)[:, :bits]
-    doubtful = np.argsort(np.abs(margins), axis=1)[:, : max(_DOUBTFUL_BITS, probes.bit_length())]
-    subsets = np.arange(2 ** doubtful.shape[1]) >> np.arange(doubtful.shape[1])[:, None] & 1
-    cheapest = np.argsort(np.take_along_axis(margins, doubtful, axis=1) ** 2 @ subsets, axis=1)[:, :probes]
-    own = (margins > 0) @ (1 << np.arange(bits))
-    return own[:, None] ^ np.take_along_axis((1 << doubtful) @ subsets, cheapest, axis=1)
+def _without_repeats(probes: pa.Table) -> pa.Table:
+    numbered = probes.select(BAR_KEY).append_column("row", pa.array(np.arange(len(probes))))
+    return probes.take(numbered.group_by(list(BAR_KEY), use_threads=False).aggregate([("row", "min")])["row_min"])
 
 
 def _nearest(asked: pa.Table, history: pa.Table, count: int) -> pa.Table:
-    """Each asked shape's ``count`` nearest shapes of other symbols in ``history``."""
+    """Each asked shape's ``count`` nearest shapes of the same timeframe and another symbol in ``history``."""
     history = history.sort_by([("symbol", "ascending"), ("ts", "ascending")])
-    left, right = _matrix(asked), _matrix(history)
-    symbols = pa.chunked_array(asked["symbol"].chunks + history["symbol"].chunks, asked["symbol"].type)
-    codes = symbols.combine_chunks().dictionary_encode().indices.to_numpy()
+    left, right = _matrix(asked["shape"]), _matrix(history["shape"])
 
     # All shapes have the same length, so the largest dot product is the smallest distance.
-    closeness = left @ right.T
-    closeness[codes[: len(left), None] == codes[None, len(left) :]] = -np.inf
-    rows, columns = [np.empty(0, int)], [np.empty(0, int)]
+    eligible = _equal(asked["timeframe"], history["timeframe"]) & ~_equal(asked["symbol"], history["symbol"])
+    closeness = np.where(eligible, left @ right.T, -np.inf)
+    pairs = [np.empty((2, 0), int)]
     for _ in range(min(count, len(right))):
         best = closeness.argmax(axis=1)
         matched = np.flatnonzero(closeness[np.arange(len(left)), best] > -np.inf)
         closeness[matched, best[matched]] = -np.inf
-        rows.append(matched)
-        columns.append(best[matched])
-    rows, columns = np.concatenate(rows), np.concatenate(columns)
+        pairs.append(np.stack([matched, best[matched]]))
+    rows, columns = np.concatenate(pairs, axis=1)
     return (
         asked.select(BAR_KEY)
         .take(rows)
@@ -159,3 +170,13 @@ def _nearest(asked: pa.Table, history: pa.Table, count: int) -> pa.Table:
         .append_column("match_ts", history["ts"].take(columns))
         .append_column("distance", pa.array(np.linalg.norm(left[rows] - right[columns], axis=1)))
     )
+
+
+def _matrix(shapes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(shapes)).reshape(-1, SHAPE_BARS)
+
+
+def _equal(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    """The matrix that says which texts of one column equal which of another."""
+    known = pc.unique(left)
+    return pc.index_in(left, known).to_numpy()[:, None] == pc.index_in(right, known).fill_null(-1).to_numpy()

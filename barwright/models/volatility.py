@@ -7,20 +7,25 @@ excess follows from summaries of the blocks before it, blocks score the whole pa
 independently of each other, and their scores add up.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.kernels import block_kernel
 from barwright.operators.returns import close_to_close_returns
 from barwright.operators.selection import select_series
-from barwright.operators.timeline import BLOCK, BY_SERIES, earlier, entire
+from barwright.operators.timeline import BLOCK, BY_SERIES
 from barwright.schemas import SERIES
-from barwright.session import checkpoint
+from barwright.session import SHUFFLE_PARTITIONS, checkpoint
 
 # Alpha plus beta stays at or below this, so that shocks die away.
 MAX_PERSISTENCE = 0.999
 
+_STATES = f"array<struct<{BLOCK} bigint, start array<double>, end array<double>>>"
+
 
 def fit_volatility(bars: DataFrame, min_returns: int = 100, step: float = 0.02) -> DataFrame:
     """Per symbol, the best ``alpha`` and ``beta`` among the multiples of ``step``, and the next volatility.
@@ -28,92 +33,89 @@ def fit_volatility(bars: DataFrame, min_returns: int = 100, step: float = 0.02)
     ``loss`` is the mean of ``ln(v) + r**2 / v``, the Gaussian negative log likelihood up to constants.
     Symbols with fewer than ``min_returns`` returns, or with none but zeros, are left out.
     """
-    levels = np.round(np.arange(int(MAX_PERSISTENCE / step) + 1) * step, 12)
-    betas = F.lit(levels)
-    decays = F.transform(betas, lambda beta: F.pow(beta, F.col("days")))
-
+    grid = Grid(np.round(np.arange(int(MAX_PERSISTENCE / step) + 1) * step, 12))
     squares = F.sort_array(F.collect_list(F.struct("ts", (F.col("return_pct") ** 2).alias("square"))))["square"]
     returns = close_to_close_returns(select_series(bars, timeframes="1D"))
-    blocks = checkpoint(returns.groupBy(*SERIES, BLOCK).agg(squares.alias("squares")))
-
-    @F.pandas_udf("array<double>")
-    def discounted_sums(blocks: pd.Series) -> pd.Series:
-        return blocks.map(lambda squares: np.vander(levels, len(squares)) @ squares)
-
-    @F.pandas_udf("array<double>")
-    def grid_losses(blocks: pd.Series, targets: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([_grid_losses(*block, levels) for block in zip(blocks, targets, starts)], dtype=object)
-
-    def excess_after(effects: Column) -> Column:
-        """Start from no excess and apply blocks' effects in turn, for all betas at once."""
-        return F.aggregate(
-            effects,
-            F.array_repeat(F.lit(0.0), len(levels)),
-            lambda excess, effect: F.zip_with(excess, effect, lambda old, own: old * own["decay"] + own["added"]),
-        )
-
-    whole, target = entire(BY_SERIES.over_blocks), F.col("target")
-    effect = F.transform(
-        F.arrays_zip(betas.alias("beta"), decays.alias("decay"), "sums"),
-        lambda each: F.struct(
-            each["decay"].alias("decay"),
-            (each["sums"] - target * (1 - each["decay"]) / (1 - each["beta"])).alias("added"),
-        ),
+    blocks = checkpoint(returns.groupBy(BY_SERIES.block_key).agg(squares.alias("squares")))
+    scored = (
+        BY_SERIES.attach(blocks, _block_states(blocks, grid, min_returns))
+        # Scoring takes far longer than the size of its input suggests, so it must not be coalesced.
+        .repartition(SHUFFLE_PARTITIONS.of(bars.sparkSession), F.xxhash64(*BY_SERIES.block_key))
+        .withColumn("losses", block_kernel(grid.losses, "array<double>")("squares", "target", "start"))
     )
-    states = (
-        blocks.select(
-            *SERIES,
-            BLOCK,
-            F.size("squares").alias("days"),
-            F.aggregate("squares", F.lit(0.0), lambda total, square: total + square).alias("total"),
-            discounted_sums("squares").alias("sums"),
-        )
-        .withColumn("return_count", F.sum("days").over(whole))
-        .withColumn("target", F.sum("total").over(whole) / F.col("return_count"))
-        .where((F.col("return_count") >= min_returns) & (target > 0))
-        .withColumn("effect", effect)
-        .select(
-            *SERIES,
-            BLOCK,
-            "return_count",
-            "target",
-            excess_after(F.collect_list("effect").over(earlier(BY_SERIES.over_blocks))).alias("start"),
-            excess_after(F.collect_list("effect").over(whole)).alias("end"),
+    return _best_fits(scored, grid)
+
+
+@dataclass(frozen=True, eq=False)
+class Grid:
+    """The values tried for alpha and for beta. Its methods work on one block or symbol, for all of them at once."""
+
+    levels: np.ndarray
+
+    def discounted_sums(self, squares: np.ndarray) -> np.ndarray:
+        """For every beta, what a block's squared returns still add to the excess at its end."""
+        return np.vander(self.levels, len(squares)) @ squares
+
+    def states(self, blocks: Sequence[Mapping], target: float) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """For a symbol's blocks in order: the excess for every beta at the start and at the end of each."""
+        start, states = np.zeros(len(self.levels)), []
+        for block in blocks:
+            decay = self.levels ** block["days"]
+            end = start * decay + block["sums"] - target * (1 - decay) / (1 - self.levels)
+            states.append((block[BLOCK], start, end))
+            start = end
+        return states
+
+    def losses(self, squares: np.ndarray, target: float, start: np.ndarray) -> np.ndarray:
+        """One block's summed loss for every alpha (rows) and beta (columns); infinite where not allowed."""
+        size = len(self.levels)
+        excess = np.empty((size, len(squares)))
+        for day, square in enumerate(squares):
+            excess[:, day] = start
+            start = self.levels * start + (square - target)
+        losses = np.full((size, size), np.inf)
+        for row, alpha in enumerate(self.levels):
+            variance = target + alpha * excess[: size - row]
+            losses[row, : size - row] = (np.log(variance) + squares / variance).sum(axis=1)
+        return losses.ravel()
+
+
+def _block_states(blocks: DataFrame, grid: Grid, min_returns: int) -> DataFrame:
+    """For each block of a symbol that can be fitted: the symbol's size and ``target``, and the block's excesses."""
+    total = F.aggregate("squares", F.lit(0.0), lambda subtotal, square: subtotal + square)
+    sums = block_kernel(grid.discounted_sums, "array<double>")("squares")
+    return (
+        blocks.withColumns({"days": F.size("squares"), "total": total, "sums": sums})
+        .groupBy(*SERIES)
+        .agg(
+            F.sum("days").alias("return_count"),
+            (F.sum("total") / F.sum("days")).alias("target"),
+            F.sort_array(F.collect_list(F.struct(BLOCK, "days", "sums"))).alias("blocks"),
         )
+        .where((F.col("return_count") >= min_returns) & (F.col("target") > 0))
+        .select(*SERIES, "return_count", "target", F.inline(block_kernel(grid.states, _STATES)("blocks", "target")))
     )
+
+
+def _best_fits(scored: DataFrame, grid: Grid) -> DataFrame:
+    """Add up the losses of each symbol's blocks and read off the parameters with the least."""
+    levels, size = F.lit(grid.levels), len(grid.levels)
     summed = F.aggregate(
         F.sort_array(F.collect_list(F.struct(BLOCK, "losses")))["losses"],
-        F.array_repeat(F.lit(0.0), len(levels) ** 2),
+        F.array_repeat(F.lit(0.0), size * size),
         lambda totals, losses: F.zip_with(totals, losses, lambda total, loss: total + loss),
     )
-    best = (F.array_position("losses", F.array_min("losses")) - 1).cast("int")
-    alpha, beta_index = betas[(F.col("best") / len(levels)).cast("int")], F.col("best") % len(levels)
+    alpha, beta_index = levels[(F.col("best") / size).cast("int")], F.col("best") % size
     return (
-        blocks.join(states, [*SERIES, BLOCK])
-        .repartition(bars.sparkSession.sparkContext.defaultParallelism, *SERIES, BLOCK)
-        .withColumn("losses", grid_losses("squares", "target", "start"))
-        .groupBy("symbol")
-        .agg(summed.alias("losses"), *(F.first(name).alias(name) for name in ("return_count", "target", "end")))
-        .withColumn("best", best)
+        scored.groupBy("symbol")
+        .agg(summed.alias("losses"), *(F.max_by(name, BLOCK).alias(name) for name in ("return_count", "target", "end")))
+        .withColumn("best", (F.array_position("losses", F.array_min("losses")) - 1).cast("int"))
         .select(
             "symbol",
             "return_count",
             alpha.alias("alpha"),
-            betas[beta_index].alias("beta"),
+            levels[beta_index].alias("beta"),
             (F.array_min("losses") / F.col("return_count")).alias("loss"),
-            F.sqrt(target + alpha * F.col("end")[beta_index]).alias("next_volatility"),
+            F.sqrt(F.col("target") + alpha * F.col("end")[beta_index]).alias("next_volatility"),
         )
     )
-
-
-def _grid_losses(squares: np.ndarray, target: float, start: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """One block's summed loss for every alpha (rows) and beta (columns); infinite where not allowed."""
-    excess = np.empty((len(squares), len(levels)))
-    for day, square in enumerate(squares):
-        excess[day] = start
-        start = levels * start + (square - target)
-    losses = np.full((len(levels), len(levels)), np.inf)
-    for row, alpha in enumerate(levels):
-        variance = target + alpha * excess[:, : len(levels) - row]
-        losses[row, : len(levels) - row] = (np.log(variance) + squares[:, None] / variance).sum(axis=0)
-    return losses.ravel()

@@ -1,10 +1,10 @@
 """Audits of the landing area: how loads ended, and how much of what landed was new."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import utc_date
-from barwright.operators.timeline import so_far
+from barwright.functions.columns import named, so_far
 from barwright.schemas import LOAD
 
 
@@ -14,28 +14,12 @@ def load_audit(landed: DataFrame, requests: DataFrame) -> DataFrame:
     ``outcome`` is the first that applies of ``failed`` (a request ended in an error), ``interrupted``
     (one has no status), ``empty``, ``gap`` (rows landed beyond an empty page) and ``ok``.
     """
-    status, page = F.col("status"), F.col("page")
+    status = F.col("status")
     logged = requests.groupBy(*LOAD).agg(
         F.count("*").alias("requests"),
         F.count_if(status == "error").alias("errors"),
         F.count_if(status.isNull()).alias("unanswered"),
     )
-    pages = landed.groupBy(*LOAD, "page").agg(F.count("*").alias("rows"), F.count_distinct("seq").alias("positions"))
-
-    # The first empty page is page 0 or follows a page with rows, so only those need to be looked at.
-    candidates = F.explode(F.array(F.lit(0).cast("long"), page.cast("long") + 1))
-    delivered = (
-        pages.unionByName(pages.select(*LOAD, candidates.alias("page")), allowMissingColumns=True)
-        .groupBy(*LOAD, "page")
-        .agg(F.sum("rows").alias("rows"), F.sum("positions").alias("positions"))
-        .groupBy(*LOAD)
-        .agg(
-            F.sum("rows").alias("landed_rows"),
-            (F.sum("rows") - F.sum("positions")).alias("repeated_rows"),
-            F.min(F.when(F.col("rows").isNull() & (page >= 0), page)).cast("int").alias("first_empty_page"),
-            F.max(F.when(F.col("rows").isNotNull(), page)).alias("last_page"),
-        )
-    )
     times = landed.groupBy(*LOAD).agg(F.count_distinct("bar_time").alias("distinct_bars"))
 
     counts = ["requests", "landed_rows", "repeated_rows", "distinct_bars", "first_empty_page"]
@@ -47,13 +31,39 @@ def load_audit(landed: DataFrame, requests: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        delivered.join(times, list(LOAD))
+        _page_totals(landed)
+        .join(times, list(LOAD))
         .join(logged, list(LOAD), "full")
         .fillna(0, counts)
         .select(*LOAD, *counts, outcome.alias("outcome"))
     )
 
 
+def _page_totals(landed: DataFrame) -> DataFrame:
+    """Per load: its rows, how many of them are repeats, its first empty page and its last page with rows."""
+    page, rows = F.col("page"), F.col("rows")
+    pages = landed.groupBy(*LOAD, "page").agg(F.count("*").alias("rows"), F.count_distinct("seq").alias("positions"))
+
+    def entry(number: Column, has_rows: bool) -> Column:
+        counts = {name: F.col(name) if has_rows else F.lit(0).cast("long") for name in ("rows", "positions")}
+        return F.struct(number.cast("long").alias("page"), *named(counts))
+
+    # The first empty page is page 0 or follows a page with rows, so only those need to be listed as well.
+    listed = F.array(entry(page, True), entry(F.lit(0), False), entry(page.cast("long") + 1, False))
+    return (
+        pages.select(*LOAD, F.inline(listed))
+        .groupBy(*LOAD, "page")
+        .agg(F.sum(rows).alias("rows"), F.sum("positions").alias("positions"))
+        .groupBy(*LOAD)
+        .agg(
+            F.sum(rows).alias("landed_rows"),
+            (F.sum(rows) - F.sum("positions")).alias("repeated_rows"),
+            F.min(F.when((rows == 0) & (page >= 0), page)).cast("int").alias("first_empty_page"),
+            F.max(F.when(rows > 0, page)).alias("last_page"),
+        )
+    )
+
+
 def landing_redundancy(landed: DataFrame, precision: int = 14) -> DataFrame:
     """Rows landed per timeframe and UTC day, beside estimates of the distinct bars that day and so far.
 

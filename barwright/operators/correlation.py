@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import Instant, in_look_back
+from barwright.functions.columns import each_part
 from barwright.operators.components import component_roots
-from barwright.operators.joins import each_part, lookup_join
+from barwright.operators.joins import lookup_join
 from barwright.operators.returns import close_to_close_returns
 from barwright.operators.selection import select_series
 from barwright.session import checkpoint

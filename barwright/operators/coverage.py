@@ -5,7 +5,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.clock import BERLIN, DAY_SECONDS, Instant, TradingHours, in_look_back, to_instant, utc_date
+from barwright.functions.clock import (
+    BERLIN,
+    DAY_SECONDS,
+    MICROS_PER_SECOND,
+    Instant,
+    TradingHours,
+    in_look_back,
+    to_instant,
+    utc_date,
+)
 from barwright.operators.joins import lookup_join
 from barwright.operators.selection import Names, select_series
 from barwright.schemas import SERIES
@@ -81,7 +90,7 @@ def incremental_fetch_plan(
         (kind == "index") | ((kind == "future") & (F.col("timeframe") == "1m"))
     )
     behind = F.unix_micros(F.lit(to_instant(as_of))) - F.unix_micros("latest")
-    page = F.col("page_days").cast("long") * DAY_SECONDS * 1_000_000
+    page = F.col("page_days").cast("long") * DAY_SECONDS * MICROS_PER_SECOND
     pages = F.when(behind <= 0, 0).when(page > 0, F.call_function("div", behind + page - 1, page))
     in_reach = F.coalesce(pages <= F.col("n_pages"), F.lit(False))
     return expected.join(latest_timestamps(bars), list(SERIES), "left").select(
@@ -94,7 +103,7 @@ def incremental_fetch_plan(
 
 def intraday_gaps(bars: DataFrame, hours: TradingHours = BERLIN) -> DataFrame:
     """The holes between successive bars of one local date that are wide enough for at least one more."""
-    width = by_timeframe({label: BAR_SECONDS[label] * 1_000_000 for label in INTRADAY_TIMEFRAMES})
+    width = by_timeframe({label: BAR_SECONDS[label] * MICROS_PER_SECOND for label in INTRADAY_TIMEFRAMES})
     distance = F.unix_micros("gap_before") - F.unix_micros("gap_after")
     in_day = Window.partitionBy(*SERIES, "session_date").orderBy("ts")
     return (

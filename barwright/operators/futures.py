@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import BERLIN, TradingHours, front_month, utc_date
+from barwright.functions.columns import so_far
 from barwright.functions.prices import TICKS_PER_UNIT, ticks
 from barwright.operators.coverage import time_span
 from barwright.operators.joins import lookup_join
 from barwright.operators.landing import winning_bars
 from barwright.operators.selection import select_series
-from barwright.operators.timeline import so_far
 from barwright.schemas import SERIES, SESSION
 
 SUPPORTED_KINDS = ("index", "future")

@@ -1,19 +1,13 @@
 """Moving averages and volatility along each series."""
 
-import math
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.prices import TICKS_PER_UNIT, percent_change, price_range, ticks
 from barwright.operators.returns import positive_closes
-from barwright.operators.timeline import BLOCK, BY_SERIES, in_time_blocks, so_far
-from barwright.schemas import BAR_KEY, SERIES
-
-# Natural logarithms of a weight that is still safe to scale prices by, and of one that is zero as a double.
-_LARGEST_LOG_WEIGHT = 500
-_VANISHED_LOG_WEIGHT = -746
+from barwright.operators.smoothing import ExponentialAverage, with_exponential_averages
+from barwright.operators.timeline import BY_SERIES, in_time_blocks
+from barwright.schemas import BAR_KEY
 
 
 def rolling_volatility(bars: DataFrame, length: int = 20) -> DataFrame:
@@ -51,70 +45,9 @@ def smoothed_close_and_range(bars: DataFrame, ema_length: int = 20, atr_length:
     ranged = BY_SERIES.with_previous(blocks, "close", "previous").withColumn(
         "true_range", F.greatest(price_range(), *jumps)
     )
-    averages = {"ema": ("close", 2 / (ema_length + 1)), "atr": ("true_range", 1 / atr_length)}
-    return exponential_averages(ranged, averages).select(*BAR_KEY, "ema", "true_range", "atr")
-
-
-def exponential_averages(rows: DataFrame, averages: Mapping[str, tuple[str, float]]) -> DataFrame:
-    """Add averages ``y[t] = weight * x[t] + (1 - weight) * y[t-1]`` that start at ``y[1] = x[1]``.
-
-    ``rows`` are series in time blocks, and ``averages`` maps each new column to its input and weight.
-
-    The recurrence is linear, so it needs no loop. With ``d = 1 - weight``, the value at step ``i`` of a
-    stretch is ``d**i * (start + sum(weight * x[j] / d**j for j <= i))``, which is a running sum. A
-    stretch's ``start`` is the sum of what the earlier stretches have left over by then. Stretches are
-    short enough that ``1 / d**j`` cannot overflow.
-    """
-    if not all(0 < weight < 1 for _, weight in averages.values()):
-        raise ValueError("The weight of an exponential average must lie strictly between 0 and 1")
-    log_decays = {name: math.log1p(-weight) for name, (_, weight) in averages.items()}
-    stretch_length = int(_LARGEST_LOG_WEIGHT / -min(log_decays.values()))
-
-    def decay(name: str, steps: Column) -> Column:
-        return F.exp(steps * log_decays[name])
-
-    stretch_key = [*SERIES, BLOCK, "_stretch"]
-    index = F.row_number().over(BY_SERIES.in_block) - 1
-    stepped = rows.withColumns({"_stretch": F.floor(index / stretch_length), "_step": index % stretch_length + 1})
-    inputs = {name: F.col(column).cast("double") for name, (column, _) in averages.items()}
-    sums = {
-        name: F.sum(inputs[name] * weight * decay(name, -F.col("_step"))) for name, (_, weight) in averages.items()
-    }
-
-    stretches = stepped.groupBy(stretch_key).agg(
-        F.count("*").alias("_length"),
-        *((sums[name] * decay(name, F.count("*"))).alias(f"{name}_left") for name in averages),
-        *(F.min_by(inputs[name], "_step").alias(f"{name}_first") for name in averages),
-    )
-    by_stretch = Window.partitionBy(*SERIES).orderBy(BLOCK, "_stretch")
-    placed = stretches.withColumn("_end", F.sum("_length").over(so_far(by_stretch)))
-    by_end = Window.partitionBy(*SERIES).orderBy("_end")
-    memory = stretch_length + math.ceil(_VANISHED_LOG_WEIGHT / max(log_decays.values()))
-    begin = F.col("_end") - F.col("_length")
-
-    def start(name: str) -> Column:
-        seed = F.first(f"{name}_first").over(so_far(by_end)) * decay(name, begin)
-        leftovers = F.collect_list(F.struct("_end", F.col(f"{name}_left").alias("left")))
-        return F.aggregate(
-            leftovers.over(by_end.rangeBetween(-memory, -1)),
-            seed,
-            lambda total, old: total + old["left"] * decay(name, begin - old["_end"]),
-        )
-
-    starts = (
-        placed.withColumn("_start", F.struct(*(start(name).alias(name) for name in averages)))
-        .groupBy(*SERIES, BLOCK)
-        .agg(F.map_from_entries(F.collect_list(F.struct("_stretch", "_start"))).alias("_starts"))
-    )
-    in_stretch = so_far(Window.partitionBy(stretch_key).orderBy("_step"))
-    return (
-        stepped.join(starts, [*SERIES, BLOCK])
-        .withColumn("_start", F.col("_starts")[F.col("_stretch")])
-        .select(
-            *rows.columns,
-            *(
-                (decay(name, F.col("_step")) * (F.col("_start")[name] + sums[name].over(in_stretch))).alias(name)
-                for name in averages
-            ),
-        )
+    smoothed = with_exponential_averages(
+        ranged,
+        ema=ExponentialAverage("close", weight=2 / (ema_length + 1)),
+        atr=ExponentialAverage("true_range", weight=1 / atr_length),
     )
+    return smoothed.select(*BAR_KEY, "ema", "true_range", "atr")

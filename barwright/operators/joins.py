@@ -4,42 +4,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from barwright.functions.columns import each_part, sum_of
+from barwright.operators.skew import HotKeys
 from barwright.operators.timeline import Timeline, in_time_blocks
-from barwright.session import BROADCAST_BYTES, HOT_KEY_ROWS, checkpoint, checkpoint_and_measure
+from barwright.schemas import BAR_KEY, SERIES
+from barwright.session import BROADCAST_BYTES, checkpoint_and_measure
 
-# Only this many keys are salted, which bounds the list that is broadcast. Any other key has less
-# than a ten-thousandth of the rows and is joined unsalted.
-_SALTED_KEYS = 10_000
+_LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
+# A stream cannot be counted in advance, so each of its keys is spread over this many tasks.
 _STREAM_SALTS = 16
+# What Spark needs to hold a field in memory, and a row in a hash table.
+_FIELD_BYTES = 8
+_ROW_BYTES = 32
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large table whose keys may be hot to a table with few rows per key.
 
-    ``lookup`` is computed once and measured. It is broadcast if it fits in
+    ``lookup`` is computed once, here and now, and measured. It is broadcast if it fits in
     ``spark.barwright.broadcastBytes``. Otherwise the join is shuffled, and each hot key of ``facts`` is
     spread over a number of tasks in proportion to its rows.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in _LOOKUP_KINDS:
         raise ValueError(f"A lookup join keeps or drops rows of its left side; {how!r} is not supported")
-    spark = facts.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
-    lookup, measured = checkpoint_and_measure(lookup, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    if (measured["size"] or 0) <= BROADCAST_BYTES.of(spark):
+    lookup, measured = checkpoint_and_measure(lookup, size=F.sum(_row_size(lookup.schema)))
+    if (measured["size"] or 0) <= BROADCAST_BYTES.of(facts.sparkSession):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    if facts.isStreaming:
-        facts, lookup = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (facts, lookup))
-    else:
-        hottest = hot_keys(facts, keys).orderBy(F.desc("parts"), *keys).limit(_SALTED_KEYS)
-        salts = F.broadcast(checkpoint(hottest.withColumnRenamed("parts", "_salts")))
-        facts, lookup = (side.join(salts, keys, "left").fillna({"_salts": 1}) for side in (facts, lookup))
-
+    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else HotKeys.of(facts, keys).parts()
     # Salting by input partition spreads even identical rows, and a retried task repeats its choice.
-    facts = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.col("_salts")))
-    lookup = lookup.withColumn("_salt", each_part("_salts"))
-    return facts.drop("_salts").join(lookup.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    repeated = lookup.withColumn("_salt", each_part(salts))
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def of_symbols(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -47,41 +46,26 @@ def of_symbols(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return lookup_join(rows, listed.select("symbol"), "symbol", "left_semi").select(*rows.columns)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more than ``spark.barwright.hotKeyRows`` rows, and the ``parts`` each should be cut into."""
-    parts = F.ceil(F.count("*") / HOT_KEY_ROWS.of(rows.sparkSession)).cast("int")
-    return rows.groupBy(*keys).agg(parts.alias("parts")).where(F.col("parts") > 1)
-
-
-def each_part(parts: str) -> Column:
-    """A generator that repeats a row with the numbers from 0 up to, but without, its ``parts``."""
-    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+def asof_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Give each row of ``left`` the other columns of its series' latest ``right`` row at or before its ``ts``.
 
-
-def asof_join(
-    left: DataFrame,
-    *rights: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    timeframe: str | None = None,
-) -> DataFrame:
-    """Give each row of ``left`` the columns of the latest row at or before its ``time`` in each right table.
-
-    There is no age limit, and the columns are null where no such row exists. ``keys`` and ``time`` must
-    not be null, and must be unique in each right table. All tables are merged in one ordered pass, so
-    no pairs of rows are formed. ``timeframe`` sets the block length unless it is one of the keys.
+    There is no age limit, and the columns are null where no such row exists. Symbol, timeframe and time
+    must not be null, and must be unique on each side. Both sides are merged in one ordered pass, so no
+    pairs of rows are formed.
     """
-    payloads = {
-        f"_right_{number}": [name for name in right.columns if name not in (*keys, time)]
-        for number, right in enumerate(rights)
-    }
-    merged = left.withColumn("_is_left", F.lit(True))
-    for right, (name, columns) in zip(rights, payloads.items()):
-        packed = right.select(*keys, time, F.lit(False).alias("_is_left"), F.struct(time, *columns).alias(name))
-        merged = merged.unionByName(packed, allowMissingColumns=True)
-
-    latest = Timeline(tuple(keys), order=(time, "_is_left")).running(
-        in_time_blocks(merged, time, timeframe), **{f"{name}_latest": (F.max, name) for name in payloads}
-    )
-    found = [f"{name}_latest.{column}" for name, columns in payloads.items() for column in columns]
-    return latest.where("_is_left").select(*left.columns, *found)
+    payload = [name for name in right.columns if name not in BAR_KEY]
+    packed = right.select(*BAR_KEY, F.lit(False).alias("_is_left"), F.struct("ts", *payload).alias("_right"))
+    merged = left.withColumn("_is_left", F.lit(True)).unionByName(packed, allowMissingColumns=True)
+    latest = Timeline(SERIES, order=("ts", "_is_left")).running(in_time_blocks(merged), _latest=(F.max, "_right"))
+    return latest.where("_is_left").select(*left.columns, *(f"_latest.{name}" for name in payload))
+
+
+def _row_size(schema: StructType) -> Column:
+    """About how many bytes a row takes in a broadcast table. Nested values count as their JSON text."""
+    sizes = [F.lit(_ROW_BYTES + _FIELD_BYTES * len(schema)).cast("long")]
+    for field in schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(F.octet_length(F.to_json(F.struct(field.name))))
+    return sum_of(sizes)

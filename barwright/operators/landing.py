@@ -9,13 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.clock import DAY_SECONDS
-from barwright.functions.prices import all_of, any_of
+from barwright.functions.clock import DAY_SECONDS, MICROS_PER_SECOND
+from barwright.functions.columns import all_of, any_of
 from barwright.operators.joins import lookup_join, of_symbols
 from barwright.operators.ranking import latest_per_key
 from barwright.operators.selection import select_series
 from barwright.operators.timeline import BLOCK, Timeline, time_block
-from barwright.schemas import BAR_KEY, DELIVERY_KEY, DELIVERY_ORDER, LOAD, PRICE_TYPE, PRICES, SERIES, VALUES
+from barwright.schemas import DELIVERY_KEY, DELIVERY_ORDER, LOAD, PRICE_TYPE, PRICES, SERIES, VALUES
+from barwright.session import checkpoint
 from barwright.timeframes import LoadPlan, by_timeframe
 
 # The smallest magnitude that no longer fits the stored price type.
@@ -45,7 +46,11 @@ def stored_values() -> dict[str, Column]:
 
 def rejected_rows(landed: DataFrame) -> DataFrame:
     """The landed rows that cannot be stored, each once, with raw values and ``reject_reason``."""
-    judged = landed.withColumn("reject_reason", value_fault())
+    return rejected_among(landed.withColumn("reject_reason", value_fault()))
+
+
+def rejected_among(judged: DataFrame) -> DataFrame:
+    """The rows that have a ``reject_reason``, each once."""
     return judged.where(F.col("reject_reason").isNotNull()).distinct()
 
 
@@ -54,29 +59,28 @@ def storable_rows(landed: DataFrame) -> DataFrame:
     return landed.where(is_storable()).withColumnRenamed("bar_time", "ts")
 
 
-def winning_bars(landed: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
+def winning_bars(landed: DataFrame, key: Sequence[str] = ("ts", *SERIES)) -> DataFrame:
     """The newest storable delivery of every bar, in the stored types."""
     return latest_per_key(storable_rows(landed), key, DELIVERY_ORDER).withColumns(stored_values())
 
 
 def judge_deliveries(landed: DataFrame, instruments: DataFrame, plan: LoadPlan) -> DataFrame:
-    """Every distinct landed row, raw, with the first ``reject_reason`` that applies to it, if any."""
+    """Every landed row, raw, with the first ``reject_reason`` that applies to it, if any."""
     known = instruments.select("symbol", F.lit(True).alias("known"))
     reason = (
         F.when(F.col("known").isNull(), "unknown_symbol")
         .when(~F.col("timeframe").isin([fetch.timeframe for fetch in plan]), "unknown_timeframe")
         .otherwise(value_fault())
     )
-    return lookup_join(landed.distinct(), known, "symbol", "left").select(
-        *landed.columns, reason.alias("reject_reason")
-    )
+    return lookup_join(landed, known, "symbol", "left").select(*landed.columns, reason.alias("reject_reason"))
 
 
 def normalize(judged: DataFrame) -> DataFrame:
-    """Judged deliveries in the stored types. A rejected row keeps its key and reason but no values."""
+    """Judged deliveries in the stored types, each once. A rejected one keeps its key and reason but no values."""
     accepted = F.col("reject_reason").isNull()
-    values = [F.when(accepted, value).alias(name) for name, value in stored_values().items()]
-    return judged.select(*DELIVERY_KEY, F.col("bar_time").alias("ts"), *values, "reject_reason")
+    values = {name: F.when(accepted, value) for name, value in stored_values().items()}
+    deliveries = judged.select(*DELIVERY_KEY, F.col("bar_time").alias("ts"), *VALUES, "reject_reason")
+    return deliveries.distinct().withColumns(values)
 
 
 def usable_pages(
@@ -116,7 +120,7 @@ def batch_requests(requests: DataFrame, plan: LoadPlan) -> DataFrame:
     A request that ended in an error has no cutoff, and so no bars.
     """
     days = {fetch.timeframe: fetch.page_days for fetch in plan if fetch.n_pages == 1}
-    cutoff = F.unix_micros("requested_at") - by_timeframe(days).cast("long") * DAY_SECONDS * 1_000_000
+    cutoff = F.unix_micros("requested_at") - by_timeframe(days).cast("long") * DAY_SECONDS * MICROS_PER_SECOND
     answered = ~F.col("status").eqNullSafe("error")
     return (
         select_series(requests, timeframes=list(days))
@@ -140,11 +144,8 @@ def batch_report(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """
     times = rows.select(*LOAD, F.col("bar_time").alias("at"), F.lit(True).alias("is_bar"))
     cutoffs = batches.select(*LOAD, F.col("cutoff").alias("at"), F.lit(False).alias("is_bar")).dropna()
-    marks = (
-        times.unionByName(cutoffs)
-        .distinct()
-        .withColumns({BLOCK: -time_block(rows.sparkSession, "at"), "age": -F.unix_micros("at")})
-    )
+    newest_first = {BLOCK: -time_block(rows.sparkSession, "at"), "age": -F.unix_micros("at")}
+    marks = checkpoint(times.unionByName(cutoffs).distinct()).withColumns(newest_first)
     bar_time = F.when(F.col("is_bar"), F.col("at"))
     totals = Timeline(LOAD, order=("age", "is_bar")).running(
         marks, bar_count=(F.sum, F.col("is_bar").cast("long")), earliest=(F.min, bar_time), latest=(F.max, bar_time)

@@ -6,7 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.prices import all_of, is_invalid, names_where, range_pct, validity_flags
+from barwright.functions.columns import all_of, names_where
+from barwright.functions.prices import is_invalid, range_pct, validity_flags
 from barwright.operators.coverage import time_span
 from barwright.operators.resample import Rollup, resample
 from barwright.operators.selection import select_series

@@ -25,5 +25,8 @@ def top_per_group(
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """One row per key: the one with the highest ``version``. Rows of equal version must be copies."""
+    """One row per key: the one with the highest ``version``. Rows of equal version must be copies.
+
+    It sorts fastest when the key column with the most distinct values comes first.
+    """
     return top_per_group(rows, key, [F.desc(name) for name in version], 1, "_newest").drop("_newest")

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.clock import CALENDAR_MONTHS, Width, time_bucket
-from barwright.operators.joins import asof_join
+from barwright.functions.clock import CALENDAR_MONTHS, MICROS_PER_SECOND, Width, time_bucket
 from barwright.operators.selection import select_series
+from barwright.operators.timeline import Timeline, Total, in_time_blocks
 from barwright.schemas import VALUES
+from barwright.timeframes import BAR_SECONDS
 
 
 @dataclass(frozen=True)
@@ -78,14 +78,31 @@ def align_timeframes(bars: DataFrame) -> DataFrame:
     holds nothing from the future. Three-hour bars are derived afresh from the hourly ones.
     """
 
-    def ends_after(hours: int) -> Column:
-        return F.timestamp_micros(F.unix_micros("ts") + timedelta(hours=hours) // timedelta(microseconds=1))
-
-    def prefixed(frame: DataFrame, prefix: str, hours: int, *columns: str) -> DataFrame:
-        renamed = [F.col(name).alias(f"{prefix}_{name}") for name in ("ts", *columns)]
-        return frame.select("symbol", ends_after(hours).alias("ends_at"), *renamed)
-
-    hourly = select_series(bars, timeframes="1H").select("symbol", "ts", "close", ends_after(1).alias("ends_at"))
-    three_hourly = prefixed(resample(bars, THREE_HOURS), "h3", 3, "close")
-    daily = prefixed(select_series(bars, timeframes="1D"), "d1", 24, "high", "low", "close")
-    return asof_join(hourly, three_hourly, daily, keys=["symbol"], time="ends_at", timeframe="1H").drop("ends_at")
+    def role(timeframe: str, start: Column) -> Column:
+        ends_at = F.timestamp_micros(F.unix_micros(start) + BAR_SECONDS[timeframe] * MICROS_PER_SECOND)
+        return F.struct(F.lit(timeframe).alias("role"), start.alias("start"), ends_at.alias("ends_at"))
+
+    def latest(timeframe: str, *columns: str) -> Total:
+        return F.max, F.when(F.col("role") == timeframe, F.struct("start", "ts", *columns))
+
+    # Every bar is placed at the time it ends. An hourly bar also stands at the end of its three-hour
+    # bucket, where the latest one gives the bucket's close. One ordered pass then serves all three.
+    ts = F.col("ts")
+    hourly_roles = F.array(role("1H", ts), role("3H", time_bucket(ts, THREE_HOURS.width)))
+    roles = F.when(F.col("timeframe") == "1H", hourly_roles).otherwise(F.array(role("1D", ts)))
+    events = (
+        select_series(bars, timeframes=["1H", "1D"])
+        .select("symbol", "ts", "high", "low", "close", F.inline(roles))
+        .withColumn("is_hour", F.col("role") == "1H")
+    )
+    aligned = Timeline(("symbol",), order=("ends_at", "is_hour")).running(
+        in_time_blocks(events, "ends_at", "1H"), h3=latest("3H", "close"), d1=latest("1D", "high", "low", "close")
+    )
+    return aligned.where("is_hour").select(
+        "symbol",
+        "ts",
+        "close",
+        F.col("h3.start").alias("h3_ts"),
+        F.col("h3.close").alias("h3_close"),
+        *(F.col("d1")[name].alias(f"d1_{name}") for name in ("ts", "high", "low", "close")),
+    )

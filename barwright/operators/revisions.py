@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import Instant, to_instant
-from barwright.functions.prices import any_of
-from barwright.operators.joins import hot_keys, lookup_join
+from barwright.functions.columns import any_of, entire, named
 from barwright.operators.landing import storable_rows, stored_values
-from barwright.operators.timeline import BLOCK, Timeline, earlier, entire
-from barwright.schemas import BAR_COLUMNS, BAR_KEY, DELIVERY_ORDER, VALUE_FIELDS, VALUES
-from barwright.session import checkpoint, checkpoint_and_measure
+from barwright.operators.skew import HotKeys
+from barwright.operators.timeline import BLOCK, Timeline
+from barwright.schemas import BAR_COLUMNS, BAR_KEY, DELIVERY_ORDER, SERIES, VALUE_FIELDS, VALUES
+from barwright.session import checkpoint
 
 _VERSION_COLUMNS = (*BAR_KEY, "version_no", "values.*", "deliveries", "from_load_id", "to_load_id")
 
@@ -21,29 +21,29 @@ def revision_history(landed: DataFrame) -> DataFrame:
     Nearly every bar has a handful of deliveries and needs one window. The deliveries of a bar that
     landed more often than one task should sort are cut into ranges instead.
     """
-    rows = storable_rows(landed).select(*BAR_KEY, *DELIVERY_ORDER, *VALUES)
-    values = F.struct(*(value.alias(name) for name, value in stored_values().items()))
-    deliveries = rows.distinct().select(*BAR_KEY, *DELIVERY_ORDER, values.alias("values"))
-
-    hot, measured = checkpoint_and_measure(hot_keys(rows, BAR_KEY), parts=F.sum("parts"))
-    if not measured["parts"]:
+    deliveries = storable_rows(landed).select(*BAR_KEY, *DELIVERY_ORDER, *VALUES)
+    hot_keys = HotKeys.of(deliveries, BAR_KEY)
+    if not hot_keys.total_parts:
         return _versions_in_one_window(deliveries)
-    marked = lookup_join(deliveries, hot, BAR_KEY, "left")
-    is_hot = F.col("parts").isNotNull()
-    return _versions_in_one_window(marked.where(~is_hot)).unionByName(
-        _versions_in_ranges(marked.where(is_hot), measured["parts"])
-    )
+    is_hot = hot_keys.parts() > 1
+    hot_versions = _versions_in_ranges(deliveries.where(is_hot), hot_keys.total_parts)
+    return _versions_in_one_window(deliveries.where(~is_hot)).unionByName(hot_versions)
+
+
+def _with_stored_values(deliveries: DataFrame) -> DataFrame:
+    return deliveries.withColumn("values", F.struct(*named(stored_values()))).drop(*VALUES)
 
 
 def _versions_in_one_window(deliveries: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*BAR_KEY).orderBy(*DELIVERY_ORDER)
-    starts = deliveries.withColumns(
-        {
-            "position": F.row_number().over(in_order),
-            "end": F.count("*").over(entire(in_order)) + 1,
-            "changes": ~F.col("values").eqNullSafe(F.lag("values").over(in_order)),
-        }
-    ).where("changes")
+    in_order = Window.partitionBy("ts", *SERIES).orderBy(*DELIVERY_ORDER)
+    changes = ~F.col("values").eqNullSafe(F.lag("values").over(in_order))
+    starts = (
+        # Copies of a delivery share a position, and so count once.
+        _with_stored_values(deliveries)
+        .withColumns({"position": F.dense_rank().over(in_order).cast("long"), "changes": changes})
+        .withColumn("end", F.max("position").over(entire(in_order)) + 1)
+        .where("changes")
+    )
     return starts.withColumns(
         {
             "version_no": F.row_number().over(in_order),
@@ -55,7 +55,8 @@ def _versions_in_one_window(deliveries: DataFrame) -> DataFrame:
 
 
 def _versions_in_ranges(deliveries: DataFrame, ranges: int) -> DataFrame:
-    ranged = deliveries.repartitionByRange(ranges, *BAR_KEY, *DELIVERY_ORDER)
+    ranged = _with_stored_values(deliveries.distinct().repartitionByRange(ranges, *BAR_KEY, *DELIVERY_ORDER))
+    # Range bounds are sampled, so the checkpoint is what keeps a delivery in one and the same block.
     versions = Timeline(BAR_KEY, DELIVERY_ORDER).runs(
         checkpoint(ranged.withColumn(BLOCK, F.spark_partition_id())),
         "values",
@@ -68,7 +69,7 @@ def _versions_in_ranges(deliveries: DataFrame, ranges: int) -> DataFrame:
         versions,
         summary={"versions": F.count("*"), "first_load": F.min("from_load_id")},
         carried={
-            "versions_before": F.coalesce(F.sum("versions").over(earlier(line.over_blocks)), F.lit(0)),
+            "versions_before": line.rows_before("versions"),
             "next_block_load": F.lead("first_load").over(line.over_blocks),
         },
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import BERLIN, TradingHours
+from barwright.functions.columns import earlier, entire, so_far
 from barwright.functions.prices import from_typical_ticks, percent_change, typical_price, typical_ticks
 from barwright.operators.resample import candle
-from barwright.operators.timeline import earlier, entire, so_far
 from barwright.operators.vwap import in_session, priced_session_bars, session_bars, with_running_vwap
 from barwright.schemas import SESSION, VALUES
 

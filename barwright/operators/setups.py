@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.functions.columns import earlier, entire
 from barwright.functions.prices import has_sound_range, percent_change, price_ratio
 from barwright.operators.coverage import time_span
 from barwright.operators.joins import asof_join, lookup_join
 from barwright.operators.returns import positive_closes
 from barwright.operators.selection import Names, select_series
-from barwright.operators.timeline import BY_SERIES, Timeline, bar_seconds, earlier, entire, in_time_blocks
+from barwright.operators.timeline import BY_SERIES, Timeline, bar_seconds, in_time_blocks
 from barwright.schemas import BAR_KEY, SERIES, VALUES
+from barwright.session import SHUFFLE_PARTITIONS, checkpoint
 
 # A double bottom and a double top, and the timeframes in which they are looked for.
 PATTERNS = ("W", "M")
@@ -17,6 +19,8 @@ PATTERN_TIMEFRAMES = ("1H", "1D")
 
 # Labels meet their bars in time buckets of this many bar lengths, a little more than a usual label spans.
 _BUCKET_BARS = 128
+# Per pattern: the price that turns, and the price and the aggregate that give the neckline.
+_PATTERN_PRICES = {"W": ("low", "high", F.max), "M": ("high", "low", F.min)}
 
 
 def clean_label() -> Column:
@@ -25,16 +29,32 @@ def clean_label() -> Column:
 
 
 def setup_chart_bars(labels: DataFrame, bars: DataFrame) -> DataFrame:
-    """The bars from each label's start to its end, numbered, with the price extent of the label's chart.
+    """The bars from each label's start to its end, numbered, with the price extent of the label's chart."""
+    chart = Timeline(("label_id",))
+    placed = chart.carry(
+        in_time_blocks(_labelled_bars(labels, bars)),
+        summary={"bars": F.count("*"), "lowest": F.min("low"), "highest": F.max("high")},
+        carried={
+            "bars_before": chart.rows_before("bars"),
+            "price_min": F.min("lowest").over(entire(chart.over_blocks)),
+            "price_max": F.max("highest").over(entire(chart.over_blocks)),
+        },
+    )
+    bar_no = (F.col("bars_before") + F.row_number().over(chart.in_block)).cast("int")
+    return placed.select("label_id", bar_no.alias("bar_no"), *BAR_KEY, *VALUES, "price_min", "price_max")
+
+
+def _labelled_bars(labels: DataFrame, bars: DataFrame) -> DataFrame:
+    """The range join of labels and bars, run as an equi-join on time buckets.
 
-    The range join runs as an equi-join on time buckets, so a label meets only the bars near it and not
-    its whole series. Labels are first clipped to the span of their series, which keeps a mistyped year
-    from producing buckets without end.
+    A label meets only the bars near it, and bars near no label are never shuffled. Labels are first
+    clipped to the span of their series, which keeps a mistyped year from producing buckets without end.
     """
 
     def bucket(ts: str) -> Column:
         return F.floor(F.unix_seconds(ts) / (bar_seconds() * _BUCKET_BARS))
 
+    place = [*SERIES, "bucket"]
     spans = bars.groupBy(*SERIES).agg(*time_span())
     wanted = (
         lookup_join(labels.select("label_id", *SERIES, "start_ts", "end_ts").dropna(), spans, SERIES)
@@ -42,23 +62,14 @@ def setup_chart_bars(labels: DataFrame, bars: DataFrame) -> DataFrame:
         .where(F.col("start_ts") <= F.col("end_ts"))
         .withColumn("bucket", F.explode(F.sequence(bucket("start_ts"), bucket("end_ts"))))
     )
-    cut = (
-        wanted.join(bars.withColumn("bucket", bucket("ts")), [*SERIES, "bucket"])
+    near = lookup_join(bars.withColumn("bucket", bucket("ts")), wanted.select(place).distinct(), place, "left_semi")
+    # Every label turns into many rows, so labels are spread over more tasks than their own size calls for.
+    spread = wanted.repartition(SHUFFLE_PARTITIONS.of(bars.sparkSession), "label_id", "bucket")
+    return (
+        lookup_join(spread, near, place)
         .where(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
         .select("label_id", *BAR_KEY, *VALUES)
     )
-    chart = Timeline(("label_id",))
-    placed = chart.carry(
-        in_time_blocks(cut),
-        summary={"bars": F.count("*"), "lowest": F.min("low"), "highest": F.max("high")},
-        carried={
-            "bars_before": F.coalesce(F.sum("bars").over(earlier(chart.over_blocks)), F.lit(0)),
-            "price_min": F.min("lowest").over(entire(chart.over_blocks)),
-            "price_max": F.max("highest").over(entire(chart.over_blocks)),
-        },
-    )
-    bar_no = (F.col("bars_before") + F.row_number().over(chart.in_block)).cast("int")
-    return placed.select("label_id", bar_no.alias("bar_no"), *BAR_KEY, *VALUES, "price_min", "price_max")
 
 
 def setup_outcomes(labels: DataFrame, bars: DataFrame, horizon: int = 10) -> DataFrame:
@@ -84,10 +95,12 @@ def setup_outcomes(labels: DataFrame, bars: DataFrame, horizon: int = 10) -> Dat
         )
 
     labelled = lookup_join(bars, setups.select(*SERIES).distinct(), SERIES, "left_semi")
-    entries = BY_SERIES.slide(positive_closes(labelled), look_ahead, after=horizon).select(
-        *BAR_KEY, F.col("ts").alias("entry_ts"), "close", "bars_after", "last", "highest", "lowest"
+    entries = checkpoint(
+        BY_SERIES.slide(positive_closes(labelled), look_ahead, after=horizon).select(
+            *BAR_KEY, F.col("ts").alias("entry_ts"), "close", "bars_after", "last", "highest", "lowest"
+        )
     )
-    return lookup_join(setups, asof_join(ends, entries, keys=SERIES, time="ts"), BAR_KEY, "left").select(
+    return lookup_join(setups, asof_join(ends, entries), BAR_KEY, "left").select(
         "label_id",
         "pattern",
         "entry_ts",
@@ -114,35 +127,10 @@ def scan_double_extremes(
     and differ by at most the fraction ``tolerance`` of the first. The ``neckline`` is the opposite
     extreme between them.
     """
-    # Per pattern: the price that turns, and the price and aggregate that give the neckline.
-    sides = {"W": ("low", "high", F.max), "M": ("high", "low", F.min)}
 
     def find_pairs(frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        ordered = Window.partitionBy(*keys).orderBy("ts")
-        left, right = ordered.rowsBetween(-shoulder, -1), ordered.rowsBetween(1, shoulder)
-        position = F.row_number().over(ordered)
-        surrounded = (position > shoulder) & F.lead("ts", shoulder).over(ordered).isNotNull()
-        frame = frame.withColumns(
-            {
-                "position": position,
-                "W_turn": surrounded & (F.col("low") < F.least(F.min("low").over(left), F.min("low").over(right))),
-                "M_turn": surrounded
-                & (F.col("high") > F.greatest(F.max("high").over(left), F.max("high").over(right))),
-            }
-        ).withColumns({f"{pattern}_leg": F.count_if(f"{pattern}_turn").over(earlier(ordered)) for pattern in sides})
-
-        def pair(pattern: str) -> Column:
-            price, opposite, extreme = sides[pattern]
-            turn = F.when(F.col(f"{pattern}_turn"), F.struct("position", "ts", F.col(price).alias("price")))
-            since_turn = earlier(Window.partitionBy(*keys, f"{pattern}_leg").orderBy("ts"))
-            return F.struct(
-                F.lit(pattern).alias("pattern"),
-                F.last(turn, ignorenulls=True).over(earlier(ordered)).alias("first"),
-                turn.alias("second"),
-                extreme(opposite).over(since_turn).alias("neckline"),
-            )
-
-        return frame.withColumn("pairs", F.array(*(pair(pattern) for pattern in sides)))
+        pairs = F.array(*(_pair_ending_here(pattern, keys) for pattern in PATTERNS))
+        return _with_turns(frame, keys, shoulder).withColumn("pairs", pairs)
 
     sound = select_series(bars, timeframes=timeframes).where(has_sound_range()).select(*BAR_KEY, "high", "low")
     return (
@@ -162,3 +150,30 @@ def scan_double_extremes(
         .where(F.col("bars_apart").between(min_apart, max_apart))
         .where(price_ratio(F.abs(F.col("second_price") - F.col("first_price")), "first_price") <= tolerance)
     )
+
+
+def _with_turns(frame: DataFrame, keys: tuple[str, ...], shoulder: int) -> DataFrame:
+    """Mark the troughs (``W_turn``) and peaks (``M_turn``), and number the legs that lead up to each."""
+    ordered = Window.partitionBy(*keys).orderBy("ts")
+    left, right = ordered.rowsBetween(-shoulder, -1), ordered.rowsBetween(1, shoulder)
+    position = F.row_number().over(ordered)
+    surrounded = (position > shoulder) & F.lead("ts", shoulder).over(ordered).isNotNull()
+    turns = {
+        "position": position,
+        "W_turn": surrounded & (F.col("low") < F.least(F.min("low").over(left), F.min("low").over(right))),
+        "M_turn": surrounded & (F.col("high") > F.greatest(F.max("high").over(left), F.max("high").over(right))),
+    }
+    legs = {f"{pattern}_leg": F.count_if(f"{pattern}_turn").over(earlier(ordered)) for pattern in PATTERNS}
+    return frame.withColumns(turns).withColumns(legs)
+
+
+def _pair_ending_here(pattern: str, keys: tuple[str, ...]) -> Column:
+    """A bar's own turn, if it is one, with the turn of that kind before it and the neckline between the two."""
+    price, opposite, extreme = _PATTERN_PRICES[pattern]
+    turn = F.when(F.col(f"{pattern}_turn"), F.struct("position", "ts", F.col(price).alias("price")))
+    return F.struct(
+        F.lit(pattern).alias("pattern"),
+        F.last(turn, ignorenulls=True).over(earlier(Window.partitionBy(*keys).orderBy("ts"))).alias("first"),
+        turn.alias("second"),
+        extreme(opposite).over(earlier(Window.partitionBy(*keys, f"{pattern}_leg").orderBy("ts"))).alias("neckline"),
+    )

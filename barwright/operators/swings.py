@@ -10,69 +10,34 @@ window can express it. It still splits into time blocks without approximation:
 3. Each block is walked from its true candidate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
-from typing import NamedTuple
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.kernels import block_kernel
 from barwright.functions.prices import TICKS_PER_UNIT
 from barwright.operators.returns import positive_closes
-from barwright.operators.timeline import BLOCK
+from barwright.operators.timeline import BLOCK, BY_SERIES
 from barwright.schemas import PRICE_TYPE, SERIES
+from barwright.session import checkpoint
 
 PEAK, TROUGH = 1, -1
 
 # A bar as its time in microseconds and its close in ticks. Integers keep every comparison exact.
 Bar = tuple[int, int]
+# The best extreme so far of the kind being sought: PEAK or TROUGH, its time and its price.
+Candidate = tuple[int, int, int]
 
+# A peak at price zero gives way to the very first bar, as the start of a series requires.
+_BEFORE_FIRST_BAR = (PEAK, 0, 0)
 
-class Candidate(NamedTuple):
-    """The best extreme so far of the kind being sought."""
-
-    kind: int
-    time: int
-    price: int
-
-
-def walk(candidate: Candidate, bars: Sequence[Bar], reversal: Fraction) -> tuple[Candidate, list[tuple]]:
-    """Feed bars to the zigzag. Returns the last candidate, and each confirmed one with its confirmation time."""
-    kind, best_time, best = candidate
-    numerator, denominator = reversal.as_integer_ratio()
-    confirmed = []
-    for time, price in bars:
-        retreat = (best - price) * kind
-        if retreat < 0:
-            best_time, best = time, price
-        elif retreat * denominator >= best * numerator:
-            confirmed.append((kind, best_time, best, time))
-            kind, best_time, best = -kind, time, price
-    return Candidate(kind, best_time, best), confirmed
-
-
-def entry_points(bars: Sequence[Bar], reversal: Fraction) -> list[tuple[int, int]]:
-    """The record highs and lows, as ``(position, kind)``, that can displace a candidate from outside.
-
-    While a block's range is too narrow for a reversal, only its highest and lowest bar matter. Once it
-    is wide enough for a fall to confirm a peak, every candidate has been displaced and the list ends.
-    """
-    high = low = bars[0][1]
-    narrow, later = {PEAK: 0, TROUGH: 0}, []
-    for position, (_, price) in enumerate(bars):
-        if low <= price <= high:
-            continue
-        kind = PEAK if price > high else TROUGH
-        high, low = max(high, price), min(low, price)
-        if high - low < low * reversal:
-            narrow[kind] = position
-        else:
-            later.append((position, kind))
-            if high - low >= high * reversal:
-                break
-    return sorted((position, kind) for kind, position in narrow.items()) + later
+_PASSAGES = "array<struct<entry array<bigint>, leaving array<bigint>, swings bigint>>"
+_STATES = f"array<struct<{BLOCK} bigint, candidate array<bigint>, swings_before bigint>>"
+_SWINGS = "array<struct<kind int, time bigint, price bigint, confirmed bigint>>"
 
 
 def swing_points(bars: DataFrame, reversal_pct: float = 2) -> DataFrame:
@@ -81,67 +46,108 @@ def swing_points(bars: DataFrame, reversal_pct: float = 2) -> DataFrame:
     A candidate is confirmed by the first close ``reversal_pct`` percent or more away from it in the
     opposite direction. The last candidate of a series is unconfirmed and is left out.
     """
-    reversal = Fraction(str(reversal_pct)) / 100
-    if not 0 < reversal < 1:
+    if not 0 < reversal_pct < 100:
         raise ValueError("reversal_pct must lie strictly between 0 and 100")
-    exit_columns = (BLOCK, "entry_time", "entry_kind", "entry_price", *Candidate._fields, "swings")
-    state_columns = (BLOCK, *Candidate._fields, "swings")
-    swing_columns = ("swing_no", *Candidate._fields, "confirmed")
-
-    def list_exits(key: tuple, block: pa.Table) -> pa.Table:
-        ordered, exits = _sorted_rows(block, "time", "price"), []
-        for position, kind in entry_points(ordered, reversal):
-            time, price = ordered[position]
-            leaving, confirmed = walk(Candidate(kind, time, price), ordered[position:], reversal)
-            exits.append((key[-1].as_py(), time, kind, price, *leaving, len(confirmed)))
-        return _series_table(key, exit_columns, exits)
-
-    def fold_exits(key: tuple, exits: pa.Table) -> pa.Table:
-        candidate, swings, states = None, 0, []
-        for block, entries in groupby(_sorted_rows(exits, *exit_columns), key=lambda row: row[0]):
-            # A peak at price zero gives way to the very first bar, as the start of a series requires.
-            candidate = candidate or Candidate(PEAK, 0, 0)
-            states.append((block, *candidate, swings))
-            for _, time, kind, price, *leaving, later_swings in entries:
-                successor, confirmed = walk(candidate, [(time, price)], reversal)
-                if successor == (kind, time, price):
-                    candidate, swings = Candidate(*leaving), swings + len(confirmed) + later_swings
-                    break
-        return _series_table(key, state_columns, states)
-
-    def list_swings(key: tuple, block: pa.Table, state: pa.Table) -> pa.Table:
-        [(*entering, swings)] = _sorted_rows(state, *Candidate._fields, "swings")
-        _, confirmed = walk(Candidate(*entering), _sorted_rows(block, "time", "price"), reversal)
-        return _series_table(key, swing_columns, [(swings + n, *point) for n, point in enumerate(confirmed, 1)])
-
-    price = (F.col("close") * TICKS_PER_UNIT).cast("long")
-    points = positive_closes(bars).select(*SERIES, BLOCK, F.unix_micros("ts").alias("time"), price.alias("price"))
-    exits = points.groupBy(*SERIES, BLOCK).applyInArrow(list_exits, _series_schema(exit_columns))
-    states = exits.groupBy(*SERIES).applyInArrow(fold_exits, _series_schema(state_columns))
+    zigzag = Zigzag(*(Fraction(str(reversal_pct)) / 100).as_integer_ratio())
+    blocks = checkpoint(
+        positive_closes(bars)
+        .groupBy(BY_SERIES.block_key)
+        .agg(
+            F.collect_list(F.unix_micros("ts")).alias("times"),
+            F.collect_list((F.col("close") * TICKS_PER_UNIT).cast("long")).alias("prices"),
+        )
+    )
+    states = (
+        blocks.withColumn("passages", block_kernel(zigzag.passages, _PASSAGES)("times", "prices"))
+        .groupBy(*SERIES)
+        .agg(F.sort_array(F.collect_list(F.struct(BLOCK, "passages"))).alias("blocks"))
+        .select(*SERIES, F.inline(block_kernel(zigzag.entering_states, _STATES)("blocks")))
+    )
+    swings = block_kernel(zigzag.swings, _SWINGS)("candidate", "times", "prices")
     return (
-        points.groupBy(*SERIES, BLOCK)
-        .cogroup(states.groupBy(*SERIES, BLOCK))
-        .applyInArrow(list_swings, _series_schema(swing_columns))
+        BY_SERIES.attach(blocks, states)
+        .select(*SERIES, "swings_before", F.posexplode(swings).alias("position", "swing"))
         .select(
             *SERIES,
-            F.col("swing_no").cast("int"),
-            F.when(F.col("kind") == PEAK, "peak").otherwise("trough").alias("kind"),
-            F.timestamp_micros("time").alias("ts"),
-            (F.col("price").cast("decimal(18,0)") / TICKS_PER_UNIT).cast(PRICE_TYPE).alias("close"),
-            F.timestamp_micros("confirmed").alias("confirmed_ts"),
+            (F.col("swings_before") + F.col("position") + 1).cast("int").alias("swing_no"),
+            F.when(F.col("swing.kind") == PEAK, "peak").otherwise("trough").alias("kind"),
+            F.timestamp_micros("swing.time").alias("ts"),
+            (F.col("swing.price").cast("decimal(18,0)") / TICKS_PER_UNIT).cast(PRICE_TYPE).alias("close"),
+            F.timestamp_micros("swing.confirmed").alias("confirmed_ts"),
         )
     )
 
 
-def _sorted_rows(table: pa.Table, *columns: str) -> list[tuple]:
-    return sorted(zip(*(table[name].to_numpy().tolist() for name in columns)))
-
-
-def _series_schema(columns: Sequence[str]) -> str:
-    return ", ".join([*(f"{name} string" for name in SERIES), *(f"{name} bigint" for name in columns)])
+@dataclass(frozen=True)
+class Zigzag:
+    """The three steps for a reversal of ``numerator / denominator`` of the candidate's price."""
+
+    numerator: int
+    denominator: int
+
+    def passages(self, times: np.ndarray, prices: np.ndarray) -> list[tuple[Candidate, Candidate, int]]:
+        """For each record of a block that can take over: the candidate that then leaves, and the swings made."""
+        bars, found = _in_time_order(times, prices), []
+        for position, kind in self._entry_points(bars):
+            entry = (kind, *bars[position])
+            leaving, confirmed = self._walk(entry, bars[position:])
+            found.append((entry, leaving, len(confirmed)))
+        return found
+
+    def entering_states(self, blocks: Sequence[Mapping]) -> list[tuple[int, Candidate, int]]:
+        """For a series' blocks in order: the candidate that enters each, and the swings confirmed before it."""
+        candidate, swings, states = _BEFORE_FIRST_BAR, 0, []
+        for block in blocks:
+            states.append((block[BLOCK], candidate, swings))
+            for passage in block["passages"]:
+                kind, time, price = map(int, passage["entry"])
+                successor, confirmed = self._walk(candidate, [(time, price)])
+                if successor == (kind, time, price):
+                    candidate = tuple(map(int, passage["leaving"]))
+                    swings += len(confirmed) + passage["swings"]
+                    break
+        return states
+
+    def swings(self, candidate: np.ndarray, times: np.ndarray, prices: np.ndarray) -> list[tuple]:
+        """The swings that a block confirms when ``candidate`` enters it."""
+        return self._walk(tuple(candidate.tolist()), _in_time_order(times, prices))[1]
+
+    def _walk(self, candidate: Candidate, bars: Sequence[Bar]) -> tuple[Candidate, list[tuple]]:
+        """Feed bars to the zigzag. Returns the last candidate, and each confirmed one with its confirmation time."""
+        kind, best_time, best = candidate
+        confirmed = []
+        for time, price in bars:
+            retreat = (best - price) * kind
+            if retreat < 0:
+                best_time, best = time, price
+            elif retreat * self.denominator >= best * self.numerator:
+                confirmed.append((kind, best_time, best, time))
+                kind, best_time, best = -kind, time, price
+        return (kind, best_time, best), confirmed
+
+    def _entry_points(self, bars: Sequence[Bar]) -> list[tuple[int, int]]:
+        """The record highs and lows, as ``(position, kind)``, that can displace a candidate from outside.
+
+        While a block's range is too narrow for a reversal, only its highest and lowest bar matter. Once it
+        is wide enough for a fall to confirm a peak, every candidate has been displaced and the list ends.
+        """
+        high = low = bars[0][1]
+        narrow, later = {PEAK: 0, TROUGH: 0}, []
+        for position, (_, price) in enumerate(bars):
+            if low <= price <= high:
+                continue
+            kind = PEAK if price > high else TROUGH
+            high, low = max(high, price), min(low, price)
+            width = (high - low) * self.denominator
+            if width < low * self.numerator:
+                narrow[kind] = position
+            else:
+                later.append((position, kind))
+                if width >= high * self.numerator:
+                    break
+        return sorted((position, kind) for kind, position in narrow.items()) + later
 
 
-def _series_table(key: tuple, columns: Sequence[str], rows: Sequence[tuple]) -> pa.Table:
-    labels = {name: pa.repeat(label, len(rows)) for name, label in zip(SERIES, key)}
-    numbers = {name: pa.array([row[i] for row in rows], pa.int64()) for i, name in enumerate(columns)}
-    return pa.table(labels | numbers)
+def _in_time_order(times: np.ndarray, prices: np.ndarray) -> list[Bar]:
+    order = np.argsort(times)
+    return list(zip(times[order].tolist(), prices[order].tolist(), strict=True))

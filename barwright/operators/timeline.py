@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barwright.functions.columns import earlier, named, so_far
 from barwright.schemas import SERIES
 from barwright.session import BLOCK_BARS
 from barwright.timeframes import BAR_SECONDS, by_timeframe
@@ -20,6 +21,8 @@ BLOCK = "_block"
 
 # ``F.sum``, ``F.min`` or ``F.max`` with its input: aggregates that can be applied to their own results.
 Total = tuple[Callable[[Column | str], Column], Column | str]
+# A function that adds columns to a frame, using windows partitioned by the given keys.
+Sliding = Callable[[DataFrame, tuple[str, ...]], DataFrame]
 
 _COMBINE = {
     F.sum: lambda left, right: F.coalesce(left + right, left, right),
@@ -44,25 +47,6 @@ def in_time_blocks(rows: DataFrame, ts: str = "ts", timeframe: str | None = None
     return rows.withColumn(BLOCK, time_block(rows.sparkSession, ts, timeframe))
 
 
-def so_far(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows up to and including the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def earlier(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows before the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def entire(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows of the partition."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by non-null ``keys`` and sorted by ``order``.
@@ -73,26 +57,41 @@ class Timeline:
     keys: tuple[str, ...]
     order: tuple[str, ...] = ("ts",)
 
+    @property
+    def block_key(self) -> list[str]:
+        """The columns that name a block."""
+        return [*self.keys, BLOCK]
+
     @property
     def in_block(self) -> WindowSpec:
         """The rows of one block, in order."""
-        return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
+        return Window.partitionBy(*self.block_key).orderBy(*self.order)
 
     @property
     def over_blocks(self) -> WindowSpec:
         """The block summaries of one group, in order."""
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
+    def attach(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
+        """Give every row the columns of its block's one row in ``per_block``.
+
+        The join shuffles ``rows`` the way :attr:`in_block` needs them and does not sort them, so a window
+        that follows costs neither a second shuffle nor a second sort.
+        """
+        return rows.join(per_block.hint("shuffle_hash"), self.block_key)
+
     def carry(self, rows: DataFrame, summary: Mapping[str, Column], carried: Mapping[str, Column]) -> DataFrame:
         """Give every row what its block needs to know about the other blocks.
 
         ``summary`` aggregates each block to one row. ``carried`` are expressions over those rows,
-        usually on :attr:`over_blocks`, and become new columns. The join shuffles ``rows`` the way
-        :attr:`in_block` needs them, so a window that follows costs no second shuffle.
+        usually on :attr:`over_blocks`, and become new columns.
         """
-        block_key = [*self.keys, BLOCK]
-        summaries = rows.groupBy(block_key).agg(*_named(summary))
-        return rows.join(summaries.select(*block_key, *_named(carried)), block_key)
+        summaries = rows.groupBy(self.block_key).agg(*named(summary))
+        return self.attach(rows, summaries.select(*self.block_key, *named(carried)))
+
+    def rows_before(self, count: str) -> Column:
+        """For :meth:`carry`: the number of rows in earlier blocks, from a summary column that counts them."""
+        return F.coalesce(F.sum(count).over(earlier(self.over_blocks)), F.lit(0))
 
     def with_previous(self, rows: DataFrame, column: str, name: str, first: str | None = None) -> DataFrame:
         """Add the previous row's ``column`` as ``name``, and the first row's as ``first`` if asked for.
@@ -122,23 +121,16 @@ class Timeline:
             }
         )
 
-    def slide(
-        self,
-        rows: DataFrame,
-        compute: Callable[[DataFrame, tuple[str, ...]], DataFrame],
-        before: int = 0,
-        after: int = 0,
-    ) -> DataFrame:
+    def slide(self, rows: DataFrame, compute: Sliding, before: int = 0, after: int = 0) -> DataFrame:
         """Apply window functions that look at most ``before`` rows back and ``after`` rows ahead.
 
-        ``compute(frame, keys)`` adds columns using windows partitioned by ``keys``. It is applied twice:
-        to each block, which settles the block's inner rows, and to the rows near block edges joined
-        up per group, which settles the rest.
+        ``compute`` is applied twice: to each block, which settles the block's inner rows, and to the rows
+        near block edges joined up per group, which settles the rest.
         """
 
         def near_edge(head: int, tail: int) -> Column:
             in_head = F.row_number().over(self.in_block) <= head
-            return in_head | F.lead(BLOCK, tail).over(self.in_block).isNull()
+            return in_head | F.lead(BLOCK, tail).over(self.in_block).isNull() if tail else in_head
 
         reach = before + after
         marked = rows.withColumns({"_at_edge": near_edge(before, after), "_in_seam": near_edge(reach, reach)})
@@ -149,27 +141,11 @@ class Timeline:
     def runs(self, rows: DataFrame, value: str, **totals: Total) -> DataFrame:
         """Collapse every maximal stretch of successive rows with the same non-null ``value`` to one row.
 
-        The result has the keys, the run's first :data:`BLOCK`, the value and the ``totals``.
+        The result has the keys, the run's first :data:`BLOCK`, the value and the ``totals``. Runs are found
+        in each block, and only those that touch its edges are then joined up across blocks.
         """
-        current = F.col(value)
-        at_edge = F.col("_opens") | F.col("_closes")
-        pieces = (
-            rows.withColumns(
-                {
-                    "_opens": F.row_number().over(self.in_block) == 1,
-                    "_closes": F.lead(BLOCK).over(self.in_block).isNull(),
-                    "_changes": ~current.eqNullSafe(F.lag(value).over(self.in_block)),
-                }
-            )
-            .where(current.isNotNull() | at_edge)
-            .withColumn("_piece", F.count_if(F.col("_changes") | current.isNull()).over(so_far(self.in_block)))
-            .groupBy(*self.keys, BLOCK, "_piece", value)
-            .agg(
-                F.bool_or("_opens").alias("_opens"),
-                F.bool_or("_closes").alias("_closes"),
-                *(aggregate(column).alias(name) for name, (aggregate, column) in totals.items()),
-            )
-        )
+        current, at_edge = F.col(value), F.col("_opens") | F.col("_closes")
+        pieces = self._runs_in_blocks(rows, value, totals)
         chain = Window.partitionBy(*self.keys).orderBy(BLOCK, "_piece")
         joined_up = (
             pieces.where(at_edge)
@@ -178,9 +154,29 @@ class Timeline:
             .groupBy(*self.keys, "_run", value)
             .agg(F.min(BLOCK).alias(BLOCK), *(total(name).alias(name) for name, (total, _) in totals.items()))
         )
-        columns = [*self.keys, BLOCK, value, *totals]
+        columns = [*self.block_key, value, *totals]
         inner = pieces.where(~at_edge).select(columns)
         return inner.unionByName(joined_up.where(current.isNotNull()).select(columns))
 
+    def _runs_in_blocks(self, rows: DataFrame, value: str, totals: Mapping[str, Total]) -> DataFrame:
+        """Each block's runs, and whether they open or close it. A null at an edge is kept to part two runs."""
+        current = F.col(value)
+        marks = {
+            "_opens": F.row_number().over(self.in_block) == 1,
+            "_closes": F.lead(BLOCK).over(self.in_block).isNull(),
+            "_changes": ~current.eqNullSafe(F.lag(value).over(self.in_block)),
+        }
+        return (
+            rows.withColumns(marks)
+            .where(current.isNotNull() | F.col("_opens") | F.col("_closes"))
+            .withColumn("_piece", F.count_if(F.col("_changes") | current.isNull()).over(so_far(self.in_block)))
+            .groupBy(*self.block_key, "_piece", value)
+            .agg(
+                F.bool_or("_opens").alias("_opens"),
+                F.bool_or("_closes").alias("_closes"),
+                *(aggregate(column).alias(name) for name, (aggregate, column) in totals.items()),
+            )
+        )
+
 
 BY_SERIES = Timeline(SERIES)

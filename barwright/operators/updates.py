@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.prices import all_of, any_of, names_where, validity_flags
+from barwright.functions.columns import all_of, any_of, names_where
+from barwright.functions.prices import validity_flags
 from barwright.operators.ranking import latest_per_key
 from barwright.schemas import BAR_COLUMNS, BAR_KEY, VALUES
 
@@ -19,7 +20,7 @@ PROBLEM_NAMES = {
 
 def current_bars(updates: DataFrame) -> DataFrame:
     """The newest version of every bar, in the columns of the bar table."""
-    newest = latest_per_key(updates, ["symbol", "ts"], ["update_id"])
+    newest = latest_per_key(updates, ["ts", "symbol"], ["update_id"])
     return newest.withColumn("timeframe", F.lit("1m")).select(*BAR_COLUMNS)
 
 

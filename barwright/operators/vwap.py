@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import BERLIN, TradingHours
+from barwright.functions.columns import so_far
 from barwright.functions.prices import from_typical_ticks, has_typical_price, typical_price, typical_ticks
 from barwright.operators.joins import lookup_join, of_symbols
 from barwright.operators.selection import select_series
-from barwright.operators.timeline import so_far
 from barwright.schemas import BANDS, SESSION, VALUES
 
 

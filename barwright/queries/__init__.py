@@ -5,6 +5,7 @@ A query runs an operator or a job with its usual settings over whole tables. Tho
 result, a DuckDB statement of the same name lies beside it, and the tests hold the query to that statement.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
 from importlib import import_module, resources
@@ -14,6 +15,9 @@ from pkgutil import iter_modules
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.session import scratch_path
+from barwright.sources.folders import Location
+
+log = logging.getLogger(__name__)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -26,6 +30,12 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     return str(work_dir).rstrip("/") if work_dir else scratch_path(spark, "work")
 
 
+def report(spark: SparkSession, folder: str, name: str, **figures: float | None) -> None:
+    """Log the figures that a query finds besides its rows, and save them as ``<name>_report.json``."""
+    log.info("%s: %s", name, figures)
+    (Location(spark, folder) / f"{name}_report.json").write_json(figures)
+
+
 def all_queries() -> dict[str, Query]:
     """Every query of this package by name."""
     modules = [import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__)]

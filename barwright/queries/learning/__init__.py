@@ -11,7 +11,7 @@ from barwright.models.classifier import SetupClassifier, labelled_examples
 from barwright.models.range_forecast import RangeModel, forecast_cases
 from barwright.models.regimes import RegimeModel, day_points
 from barwright.models.shapes import price_shapes
-from barwright.queries import work_folder
+from barwright.queries import report, work_folder
 from barwright.session import checkpoint
 from barwright.sources.dataset import Dataset, no_rows
 
@@ -27,30 +27,30 @@ def similar_setups(spark: SparkSession, data_dir: str) -> DataFrame:
 def setup_classifier(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, train_before: Instant = "2025-02-01"
 ) -> DataFrame:
-    """Every hourly and daily stretch scored as W, M or NONE. The model is saved and its accuracy logged."""
-    data = Dataset(spark, data_dir)
+    """Every hourly and daily stretch scored as W, M or NONE. The model and its later accuracy are saved."""
+    data, folder = Dataset(spark, data_dir), work_folder(spark, work_dir)
     shapes = checkpoint(price_shapes(data.ohlc))
     examples = checkpoint(labelled_examples(data.setup_labels, shapes))
     is_early = F.col("ts") < to_instant(train_before)
     model = SetupClassifier.fit(examples.where(is_early))
-    model.save(spark, f"{work_folder(spark, work_dir)}/setup_classifier")
-    log.info("Accuracy on the labels from %s on: %s", train_before, model.accuracy(examples.where(~is_early)))
+    model.save(spark, f"{folder}/setup_classifier.json")
+    report(spark, folder, "setup_classifier", later_accuracy=model.accuracy(examples.where(~is_early)))
     return model.predict(shapes).drop("shape")
 
 
 def range_forecast(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, train_before: Instant = "2025-01-01"
 ) -> DataFrame:
-    """Predicted and actual daily ranges after the training period. The model is saved and its error logged."""
+    """Predicted and actual daily ranges after the training period. The model and its error are saved."""
     cases = checkpoint(forecast_cases(Dataset(spark, data_dir).ohlc))
     is_early = F.col("ts") < to_instant(train_before)
     model = RangeModel.fit(cases.where(is_early))
     if model is None:
         log.warning("The days before %s do not determine a range model", train_before)
         return no_rows(spark, "symbol string, ts timestamp, range_pct double, predicted_range_pct double")
-    model.save(spark, f"{work_folder(spark, work_dir)}/range_model")
-    later = cases.where(~is_early)
-    log.info("Root mean square error of the log range from %s on: %s", train_before, model.error(later))
+    later, folder = cases.where(~is_early), work_folder(spark, work_dir)
+    model.save(spark, f"{folder}/range_model.json")
+    report(spark, folder, "range_forecast", later_log_range_rmse=model.error(later))
     return model.predict(later).select("symbol", "ts", "range_pct", "predicted_range_pct")
 
 
@@ -58,7 +58,7 @@ def trading_day_regimes(spark: SparkSession, data_dir: str, work_dir: str | None
     """Every trading day sorted into one of six kinds by candle shape and size. The centres are saved."""
     points = day_points(Dataset(spark, data_dir).ohlc)
     model = RegimeModel.fit(points)
-    model.save(spark, f"{work_folder(spark, work_dir)}/regime_centres")
+    model.save(spark, f"{work_folder(spark, work_dir)}/regime_centres.json")
     return model.assign(points)
 
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import Instant
+from barwright.functions.columns import named
 from barwright.operators import audit, landing, revisions
-from barwright.plans.loads import Loader, LoadJournal
+from barwright.plans.journal import LoadJournal
+from barwright.plans.loads import Loader
 from barwright.queries import SNAPSHOT_TIME, work_folder
 from barwright.schemas import BAR_COLUMNS, SERIES
 from barwright.sources.dataset import Dataset
@@ -47,15 +49,12 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, work_dir: str |
     folder = work_folder(spark, work_dir)
     journal = LoadJournal(spark, f"{folder}/journal")
     # Each run is a new loader that knows only the journal. The third finds nothing left to do.
-    for stop_after in (["1m", "5m"], None, None):
+    for timeframes in (["1m", "5m"], None, None):
         loader = _loader(spark, data_dir, folder)
-        loader.resume_history(journal, stop_after=stop_after)
-    totals = loader.table.read().groupBy(*SERIES).agg(
-        F.count("*").alias("bar_count"), F.sum("close").alias("sum_close"), F.sum("volume").alias("sum_volume")
-    )
-    return totals.join(journal.read(), list(SERIES), "left").select(
-        *SERIES, "run_no", "bar_count", "sum_close", "sum_volume"
-    )
+        loader.resume_history(journal, timeframes=timeframes)
+    totals = {"bar_count": F.count("*"), "sum_close": F.sum("close"), "sum_volume": F.sum("volume")}
+    stored = loader.table.read().groupBy(*SERIES).agg(*named(totals))
+    return stored.join(journal.series(), list(SERIES), "left").select(*SERIES, "run_no", *totals)
 
 
 def ingest_batch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -86,7 +85,7 @@ def normalize_bars(spark: SparkSession, data_dir: str, work_dir: str | None = No
     data = Dataset(spark, data_dir)
     judged = landing.judge_deliveries(data.landed_bars, data.instruments, data.load_plan)
     quarantine = RejectedBarTable(spark, f"{work_folder(spark, work_dir)}/rejected")
-    quarantine.upsert(judged.where(F.col("reject_reason").isNotNull()))
+    quarantine.upsert(landing.rejected_among(judged))
     return landing.normalize(judged)
 
 

@@ -1,26 +1,24 @@
 """Checks of the stored bars: contradictions, missing values, holes, frozen feeds and outliers."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.functions.clock import Instant
 from barwright.operators import coverage, outliers, quality
 from barwright.plans import reports
-from barwright.queries import SNAPSHOT_TIME, work_folder
+from barwright.queries import SNAPSHOT_TIME, report, work_folder
 from barwright.schemas import VALUES
+from barwright.session import checkpoint_and_measure
 from barwright.sources.dataset import Dataset
 
-log = logging.getLogger(__name__)
-
 
 def daily_quality_report(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: Instant = SNAPSHOT_TIME
 ) -> DataFrame:
     """A quality summary of two years of daily bars. The invalid bars and widest moves are saved beside it."""
-    report = reports.daily_quality_report(Dataset(spark, data_dir).ohlc, as_of=as_of)
-    report.save_details(work_folder(spark, work_dir))
-    return report.summary
+    checked = reports.daily_quality_report(Dataset(spark, data_dir).ohlc, as_of=as_of)
+    checked.save_details(work_folder(spark, work_dir))
+    return checked.summary
 
 
 def ohlc_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +26,10 @@ def ohlc_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.flag_bars(Dataset(spark, data_dir).ohlc).drop(*VALUES)
 
 
-def invalid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars whose prices contradict each other. Their number is logged."""
-    invalid = quality.invalid_bars(Dataset(spark, data_dir).ohlc)
-    log.info("Found %d invalid bars", invalid.count())
+def invalid_bars(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The bars whose prices contradict each other. Their number is reported, from the same scan."""
+    invalid, found = checkpoint_and_measure(quality.invalid_bars(Dataset(spark, data_dir).ohlc), bars=F.count("*"))
+    report(spark, work_folder(spark, work_dir), "invalid_bars", **found)
     return invalid
 
 

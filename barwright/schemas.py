@@ -18,6 +18,7 @@ DELIVERY_ORDER = ("load_id", "page", "seq")
 VALUE_FIELDS = ", ".join(f"{name} {PRICE_TYPE}" for name in PRICES) + ", volume bigint"
 
 BARS = f"ts timestamp, symbol string, timeframe string, {VALUE_FIELDS}"
+VERSIONED_BARS = f"{BARS}, load_id bigint, page int, seq int"
 
 VWAP = "ts timestamp, symbol string, session_date date, " + ", ".join(
     f"{name} {PRICE_TYPE}" for name in ("vwap", *BANDS)
@@ -28,6 +29,7 @@ LANDED_BARS = (
     "bar_time timestamp, open double, high double, low double, close double, volume double, "
     "landed_at timestamp"
 )
+REJECTED_BARS = f"{LANDED_BARS}, reject_reason string"
 
 FETCH_REQUESTS = (
     "request_id bigint, load_id bigint, symbol string, timeframe string, page int, "

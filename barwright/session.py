@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from barwright.functions.columns import named
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -34,9 +36,12 @@ class Setting:
 # Length of the time blocks that series are cut into, in bars of the series' own timeframe.
 BLOCK_BARS = Setting("spark.barwright.blockBars", 4096)
 # Largest measured size of a lookup table that is still broadcast.
-BROADCAST_BYTES = Setting("spark.barwright.broadcastBytes", 64 * 1024 * 1024)
-# A key with more rows than this is spread over several tasks.
+BROADCAST_BYTES = Setting("spark.barwright.broadcastBytes", 32 * 1024 * 1024)
+# A key with no more rows than this is never spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.barwright.hotKeyRows", 100_000)
+# How many shards the partitions of a new table are cut into. Zero follows the size of the cluster.
+TABLE_SHARDS = Setting("spark.barwright.tableShards", 0)
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -97,6 +102,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate aggregates over them in the same pass."""
     observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    saved = checkpoint(rows.observe(observation, *named))
+    saved = checkpoint(rows.observe(observation, *named(aggregates)))
     return saved, observation.get

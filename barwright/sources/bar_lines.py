@@ -8,7 +8,7 @@ a double.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.prices import all_of
+from barwright.functions.columns import all_of
 from barwright.operators.ranking import latest_per_key
 from barwright.schemas import BAR_COLUMNS, BAR_KEY, PRICE_TYPE, PRICES, VALUES
 

@@ -1,8 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+import json
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
-from typing import Self
+from functools import cached_property
+from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +19,7 @@ class Location:
     spark: SparkSession
     path: str
 
-    def __truediv__(self, name: str) -> Self:
+    def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @property
@@ -25,7 +31,7 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
-    def children(self) -> list[Self]:
+    def children(self) -> list["Location"]:
         """The entries of this folder in order of name; none if it is absent."""
         if not self.exists():
             return []
@@ -37,22 +43,36 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
 
     def touch(self) -> None:
-        """Create an empty marker file."""
+        """Create an empty marker file unless there is one."""
         self._file_system.createNewFile(self._hadoop_path)
 
-    def move_to(self, target: Self) -> None:
-        """Rename something that this run has written."""
+    def write_json(self, document: Mapping[str, Any]) -> None:
+        """Write a small document, such as a model's parameters or a job's figures."""
+        with closing(self._file_system.create(self._hadoop_path)) as file:
+            file.write(json.dumps(document, indent=2).encode())
+
+    def read_json(self) -> dict[str, Any]:
+        """Read a document written by :meth:`write_json`."""
+        with closing(self._file_system.open(self._hadoop_path)) as file:
+            return json.loads(file.readAllBytes())
+
+    def move_to(self, target: "Location") -> None:
+        """Rename a file or folder."""
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def discard(self) -> None:
-        """Delete a working folder that this run has made under a name of its own."""
-        self._file_system.delete(self._hadoop_path, True)
+    @contextmanager
+    def working_folder(self) -> Iterator["Location"]:
+        """A new, uniquely named folder inside this one. It is removed after the block, but kept if that fails."""
+        own = self / uuid.uuid4().hex
+        own.make_folder()
+        yield own
+        self._file_system.delete(own._hadoop_path, True)
 
-    @property
-    def _hadoop_path(self):
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
-    def _file_system(self):
+    @cached_property
+    def _file_system(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -7,29 +7,55 @@ read before a write must be read again after it.
 """
 
 import re
-import uuid
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.functions.prices import any_of
-from barwright.session import checkpoint_and_measure, overridden
+from barwright.functions.columns import any_of, so_far
+from barwright.session import TABLE_SHARDS, checkpoint_and_measure, overridden
 from barwright.sources.dataset import no_rows
 from barwright.sources.folders import Location
 
+# Marker files: a folder has been written in full, and a compaction's copy is no longer needed.
+_COMPLETE = "_CREATED"
+_RESTORED = "_RESTORED"
+_PROPERTIES = "_properties.json"
+
+_CORES_PER_SHARD = 128
+_MAX_AUTOMATIC_SHARDS = 64
 _ROWS_PER_FILE = 20_000_000
 _KEY_ERROR = re.compile(r"(Null|Repeated) key \{.*\}")
 
 
-class KeyViolation(ValueError):
+class KeyViolationError(ValueError):
     """Rows offered to a table have a null or repeated key. The table is left as it was."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What a table holds and how its rows are arranged.
+
+    Attributes:
+        schema: The declared columns, as DDL.
+        key: The unique key, in the order in which rows are clustered within a partition.
+        partitions: The folder levels: dates or whole numbers that are the same for all rows of one key.
+        version: Columns by which a stored row outranks a late, older one. Without any, the offered row wins.
+        sharded: Whether partitions are cut further by a hash of the first key column, so that a change to a
+            few symbols does not rewrite all the others.
+    """
+
+    schema: str
+    key: tuple[str, ...]
+    partitions: Mapping[str, Column]
+    version: tuple[str, ...] = ()
+    sharded: bool = True
+
+
 @dataclass(frozen=True)
 class Upserted:
     """The rows that an upsert was offered, checkpointed so that later writes cannot change them."""
@@ -38,55 +64,56 @@ class Upserted:
     count: int
 
 
-class KeyedTable(ABC):
-    """A table at ``path``. Subclasses declare its schema, key and partitioning."""
+class KeyedTable:
+    """The table at ``path``, which need not exist yet."""
 
-    schema: str
-    # The key, in the order in which rows are clustered within a partition.
-    key: tuple[str, ...]
-    # Columns by which a stored row outranks a late, older one. Without any, the offered row always wins.
-    version: tuple[str, ...] = ()
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
         self.location = Location(spark, str(path))
-        self._partitions = self.partitioning()
-        self._empty = no_rows(spark, self.schema)
-        self._stored_schema: StructType = self._empty.withColumns(self._partitions).schema
+        self.layout = layout
 
-    @abstractmethod
-    def partitioning(self) -> dict[str, Column]:
-        """The partition columns: dates or whole numbers that are the same for all rows of one key."""
+    @property
+    def shards(self) -> int:
+        """The number of shards. It is fixed at creation, by ``spark.barwright.tableShards`` or the cluster's size."""
+        if not self.layout.sharded:
+            return 1
+        if (properties := self.location / _PROPERTIES).exists():
+            return properties.read_json()["shards"]
+        automatic = min(self.spark.sparkContext.defaultParallelism // _CORES_PER_SHARD, _MAX_AUTOMATIC_SHARDS)
+        return max(TABLE_SHARDS.of(self.spark) or automatic, 1)
 
     def exists(self) -> bool:
         """Whether the table has been created in full."""
-        return (self.location / "_CREATED").exists()
+        return (self.location / _COMPLETE).exists()
 
     def create(self, rows: DataFrame | None = None) -> bool:
         """Create the table from ``rows``, or empty. Returns false, changing nothing, if it exists already."""
         if self.exists():
             return False
+        entries = [entry.name for entry in self.location.children()]
+        if entries and _PROPERTIES not in entries:
+            raise FileExistsError(f"{self.location.path} holds {entries[0]} but is no table")
+        (self.location / _PROPERTIES).write_json({"shards": self.shards})
         if rows is not None:
             self._write(self._merge(self._conform(rows)), self.location)
-        (self.location / "_CREATED").touch()
+        (self.location / _COMPLETE).touch()
         return True
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table's rows. ``where`` may use the partition columns, which skips whole folders."""
-        rows = self._stored_rows()
-        return (rows if where is None else rows.where(where)).drop(*self._partitions)
+        rows = self._as_read(self._stored_rows())
+        return (rows if where is None else rows.where(where)).select(*self._declared.names)
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some partition folders, such as ``period=2025-03-31``, without listing any others."""
-        return self._stored_rows(folders).drop(*self._partitions)
+        return self._stored_rows(folders).select(*self._declared.names)
 
-    def replace_partitions(self, rows: DataFrame) -> list[str]:
-        """Make ``rows``, whose keys must be unique, the whole content of their partitions, and name those."""
-        self.create()
-        written = Observation()
-        folders = F.collect_set(self._folder_name()).alias("folders")
-        self._write(self._conform(rows).observe(written, folders), self.location)
-        return sorted(written.get["folders"])
+    def in_shards_of(self, values: Sequence[str]) -> Column:
+        """A condition for :meth:`read` that skips the shards without these values of the first key column."""
+        shards = self.shards
+        if shards == 1:
+            return F.lit(True)
+        return F.col("shard").isin([_shard(F.lit(value), shards) for value in values])
 
     def upsert(self, changes: DataFrame) -> Upserted:
         """Insert the rows with new keys and replace the others, creating the table if need be.
@@ -95,12 +122,18 @@ class KeyedTable(ABC):
         from this very table.
         """
         self.create()
-        changes, found = checkpoint_and_measure(
-            self._conform(changes), rows=F.count("*"), touched=F.collect_set(self._folder_name())
-        )
+        changes = self._conform(changes)
+        changes, found = checkpoint_and_measure(changes, rows=F.count("*"), touched=self._folders_of(changes))
         if found["rows"]:
             self._write(self._merge(changes, self._stored_rows(found["touched"])), self.location)
-        return Upserted(changes.drop(*self._partitions), found["rows"])
+        return Upserted(changes.select(*self._declared.names), found["rows"])
+
+    def replace_partitions(self, rows: DataFrame) -> list[str]:
+        """Make ``rows``, whose keys must be unique, the whole content of their partitions, and name those."""
+        self.create()
+        rows, written = self._conform(rows), Observation()
+        self._write(rows.observe(written, self._folders_of(rows).alias("folders")), self.location)
+        return sorted(written.get["folders"])
 
     def compact(self, is_aged: Column) -> list[str]:
         """Rewrite the partitions in which every row ``is_aged``, clustered by key and compressed harder.
@@ -111,30 +144,45 @@ class KeyedTable(ABC):
         """
         for copy in self._unfinished_compactions():
             self.upsert(self._missing_from(self._scan(self.location), self._scan(copy)))
-            (copy / "_RESTORED").touch()
+            (copy / _RESTORED).touch()
 
         loose = self._scan(self.location).where(~F.col("_metadata.file_name").endswith(".zstd.parquet"))
-        verdicts = loose.groupBy(*self._partitions).agg(F.bool_and(is_aged).alias("aged"))
-        aged = sorted(name for (name,) in verdicts.where("aged").select(self._folder_name()).collect())
+        verdicts = loose.groupBy(*self._partition_columns(loose)).agg(F.bool_and(is_aged).alias("aged"))
+        aged = sorted(verdicts.where("aged").agg(self._folders_of(loose)).first()[0])
         if aged:
-            copy = self.location / "_compacting" / uuid.uuid4().hex
-            self._write(self._scan(self.location, aged).repartitionByRange(*self._layout), copy, "zstd")
-            (copy / "_CREATED").touch()
-            self._write(self._scan(copy), self.location, "zstd")
-            copy.discard()
+            with (self.location / "_compacting").working_folder() as copy:
+                rows = self._scan(self.location, aged)
+                self._write(rows.repartitionByRange(*self._clustering(rows)), copy, "zstd")
+                (copy / _COMPLETE).touch()
+                self._write(self._scan(copy), self.location, "zstd")
         return aged
 
-    @property
-    def _layout(self) -> Sequence[str]:
-        return [*self._partitions, *self.key]
+    def _as_read(self, rows: DataFrame) -> DataFrame:
+        """Lets a subclass restate columns in terms of partition columns, so that filters on them skip folders."""
+        return rows
 
-    def _folder_name(self) -> Column:
-        parts = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._partitions]
-        return F.concat_ws("/", *parts)
+    @cached_property
+    def _declared(self) -> StructType:
+        return StructType.fromDDL(self.layout.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        declared = [F.col(field.name).cast(field.dataType) for field in self._empty.schema]
-        return rows.select(*declared).withColumns(self._partitions)
+        """The declared columns in their declared types, followed by the partition columns."""
+        partitions, shards = dict(self.layout.partitions), self.shards
+        if shards > 1 or not partitions:
+            partitions["shard"] = _shard(F.col(self.layout.key[0]), shards)
+        declared = [F.col(field.name).cast(field.dataType) for field in self._declared]
+        return rows.select(*declared).withColumns(partitions)
+
+    def _partition_columns(self, conformed: DataFrame) -> list[str]:
+        return conformed.columns[len(self._declared) :]
+
+    def _clustering(self, conformed: DataFrame) -> list[str]:
+        return [*self._partition_columns(conformed), *self.layout.key]
+
+    def _folders_of(self, conformed: DataFrame) -> Column:
+        """The aggregate that lists the partition folders which rows belong in."""
+        levels = [F.concat(F.lit(f"{name}="), F.col(name)) for name in self._partition_columns(conformed)]
+        return F.collect_set(F.concat_ws("/", *levels))
 
     def _merge(self, offered: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """The winning row of every key, laid out for writing.
@@ -142,50 +190,51 @@ class KeyedTable(ABC):
         One range shuffle brings equal keys together, checks them, splits large partitions evenly and
         leaves each file with a narrow range of keys, so that Parquet statistics can skip it.
         """
+        clustering, key = self._clustering(offered), self.layout.key
         rows = offered.withColumn("_offered", F.lit(True))
         if stored is not None:
             rows = rows.unionByName(stored.withColumn("_offered", F.lit(False)))
-        rivals = Window.partitionBy(*self._layout).orderBy(*(F.desc(name) for name in (*self.version, "_offered")))
-        offers = F.count_if("_offered").over(rivals.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        rivals = Window.partitionBy(*clustering).orderBy(*map(F.desc, (*self.layout.version, "_offered")))
 
         def refuse(problem: str) -> Column:
-            key = F.to_json(F.struct(*self.key), {"ignoreNullFields": "false"})
-            return F.raise_error(F.concat(F.lit(f"{problem} key "), key))
+            shown = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
+            return F.raise_error(F.concat(F.lit(f"{problem} key "), shown))
 
         wins = (
-            F.when(any_of(F.col(name).isNull() for name in self.key), refuse("Null"))
+            F.when(any_of(F.col(name).isNull() for name in key), refuse("Null"))
             .when(F.col("_offers") > 1, refuse("Repeated"))
             .otherwise(F.col("_rank") == 1)
         )
         return (
-            rows.repartitionByRange(*self._layout)
-            .withColumns({"_rank": F.row_number().over(rivals), "_offers": offers})
+            rows.repartitionByRange(*clustering)
+            .withColumns({"_rank": F.row_number().over(rivals), "_offers": F.count_if("_offered").over(so_far(rivals))})
             .where(wins)
-            .drop("_offered", "_rank", "_offers")
+            .select(*offered.columns)
         )
 
     def _write(self, rows: DataFrame, target: Location, compression: str = "snappy") -> None:
         writer = (
-            rows.sortWithinPartitions(*self._layout)
+            rows.sortWithinPartitions(*self._clustering(rows))
             .write.mode("overwrite")
             .options(partitionOverwriteMode="dynamic", compression=compression, maxRecordsPerFile=_ROWS_PER_FILE)
-            .partitionBy(*self._partitions)
+            .partitionBy(*self._partition_columns(rows))
         )
         # Spark's default timestamp encoding has no statistics, so time filters could not skip anything.
-        with overridden(self.spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+        with overridden(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
             try:
                 writer.parquet(target.path)
             except PySparkException as error:
                 if violation := _KEY_ERROR.search(str(error)):
-                    raise KeyViolation(f"{violation[0]} offered to {self.location.path}") from error
+                    raise KeyViolationError(f"{violation[0]} offered to {self.location.path}") from error
                 raise
 
     def _scan(self, root: Location, folders: Sequence[str] | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema)
+        nothing = self._conform(no_rows(self.spark, self.layout.schema))
+        reader = self.spark.read.schema(nothing.schema)
         if folders is None:
             return reader.parquet(root.path)
-        present = [(root / name).path for name in folders if (root / name).exists()]
-        return reader.option("basePath", root.path).parquet(*present) if present else self._conform(self._empty)
+        present = [folder.path for name in folders if (folder := root / name).exists()]
+        return reader.option("basePath", root.path).parquet(*present) if present else nothing
 
     def _stored_rows(self, folders: Sequence[str] | None = None) -> DataFrame:
         if not self.exists():
@@ -196,8 +245,12 @@ class KeyedTable(ABC):
         return rows
 
     def _missing_from(self, rows: DataFrame, copied: DataFrame) -> DataFrame:
-        return copied.join(rows, list(self._layout), "left_anti")
+        return copied.join(rows, self._clustering(rows), "left_anti")
 
     def _unfinished_compactions(self) -> list[Location]:
         copies = (self.location / "_compacting").children()
-        return [copy for copy in copies if (copy / "_CREATED").exists() and not (copy / "_RESTORED").exists()]
+        return [copy for copy in copies if (copy / _COMPLETE).exists() and not (copy / _RESTORED).exists()]
+
+
+def _shard(value: Column, shards: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(shards)).cast("int")

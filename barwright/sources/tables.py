@@ -1,92 +1,106 @@
 """The stored tables: bars, VWAP, and the quarantines for what could not be stored."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright import schemas
 from barwright.functions.clock import Instant, to_instant, utc_date
-from barwright.functions.prices import all_of
+from barwright.functions.columns import all_of
 from barwright.operators.selection import Names, as_list, select_series
-from barwright.sources.keyed_table import KeyedTable
+from barwright.sources.keyed_table import KeyedTable, Layout
 from barwright.timeframes import BAR_SECONDS, by_timeframe
 
 # The calendar period that one partition of a timeframe spans. Coarser bars get longer periods, so that
 # partitions hold a similar number of bars per symbol. All timeframes not listed are stored by year.
 PERIODS = {"1m": "week", "5m": "month", "15m": "quarter", "30m": "quarter"}
 
-_FILES_PER_GROUP = 1_000_000
-
 
 class BarTable(KeyedTable):
     """Bars of all symbols and timeframes, in folders ``bar_seconds=<length>/period=<first day>``.
 
     Folders are named after the bar length and not the label, because labels are free text that may
-    differ only in case. Unknown labels share the length 0.
+    differ only in case. Unknown labels share the length 0. A ``versioned`` table also remembers which
+    delivery each bar came from, so that a late, older one cannot win.
     """
 
-    schema = schemas.BARS
-    key = schemas.BAR_KEY
-
-    def partitioning(self) -> dict[str, Column]:
+    def __init__(self, spark: SparkSession, path: str, versioned: bool = False) -> None:
         length = by_timeframe(BAR_SECONDS, otherwise=0)
-        return {"bar_seconds": length, "period": _period(length, utc_date("ts"))}
+        layout = Layout(
+            schemas.VERSIONED_BARS if versioned else schemas.BARS,
+            key=schemas.BAR_KEY,
+            partitions={"bar_seconds": length, "period": _bar_period(length, utc_date("ts"))},
+            version=schemas.DELIVERY_ORDER if versioned else (),
+        )
+        super().__init__(spark, path, layout)
 
     def series(
         self, symbols: Names = None, timeframes: Names = None, start: Instant | None = None, end: Instant | None = None
     ) -> DataFrame:
         """Read some series from ``start`` to ``end``, both included, opening only the folders they lie in."""
-        length, period, ts = F.col("bar_seconds"), F.col("period"), F.col("ts")
-        conditions = [F.lit(True)]
-        if timeframes is not None:
-            conditions.append(length.isin([BAR_SECONDS.get(label, 0) for label in as_list(timeframes)]))
-        if start is not None:
-            first = to_instant(start)
-            conditions += [period >= _period(length, F.lit(first.date())), ts >= first]
-        if end is not None:
-            last = to_instant(end)
-            conditions += [period <= last.date(), ts <= last]
-        return select_series(self.read(all_of(conditions)), symbols, timeframes)
-
-
-def _period(length: Column, day: Column) -> Column:
-    start = F.trunc(day, "year")
-    for label, unit in PERIODS.items():
-        start = F.when(length == BAR_SECONDS[label], F.trunc(day, unit)).otherwise(start)
-    return start
-
+        wanted = _within(self, symbols, start, end, lambda day: _bar_period(F.col("bar_seconds"), day))
+        return select_series(self.read(wanted), symbols, timeframes)
 
-class VersionedBarTable(BarTable):
-    """A bar table that remembers which delivery each bar came from, so a late older one cannot win."""
-
-    schema = f"{schemas.BARS}, load_id bigint, page int, seq int"
-    version = schemas.DELIVERY_ORDER
+    def _as_read(self, rows: DataFrame) -> DataFrame:
+        """Take a known timeframe from its folder's name, so that any filter on it, even in SQL, skips the others."""
+        length = F.col("bar_seconds")
+        label = F.coalesce(*(F.when(length == seconds, label) for label, seconds in BAR_SECONDS.items()))
+        return rows.where(length != 0).withColumn("timeframe", label).unionByName(rows.where(length == 0))
 
 
 class VwapTable(KeyedTable):
     """Running VWAP and bands per symbol and minute, in folders ``period=<Monday>``."""
 
-    schema = schemas.VWAP
-    key = ("symbol", "ts")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        layout = Layout(schemas.VWAP, key=("symbol", "ts"), partitions={"period": _minute_period(utc_date("ts"))})
+        super().__init__(spark, path, layout)
 
-    def partitioning(self) -> dict[str, Column]:
-        return {"period": F.trunc(utc_date("ts"), PERIODS["1m"])}
+    def series(self, symbols: Names = None, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
+        """Read some symbols from ``start`` to ``end``, both included, opening only the folders they lie in."""
+        return select_series(self.read(_within(self, symbols, start, end, _minute_period)), symbols)
 
 
 class RejectedBarTable(KeyedTable):
     """Landed rows that were not stored, with their raw values and the reason."""
 
-    schema = f"{schemas.LANDED_BARS}, reject_reason string"
-    key = schemas.DELIVERY_KEY
-
-    def partitioning(self) -> dict[str, Column]:
-        return {"landed_month": F.trunc(utc_date("landed_at"), "month")}
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        partitions = {"landed_month": F.trunc(utc_date("landed_at"), "month")}
+        super().__init__(spark, path, Layout(schemas.REJECTED_BARS, schemas.DELIVERY_KEY, partitions))
 
 
 class RejectedLineTable(KeyedTable):
     """Lines of bar files that could not be read, with their place and text."""
 
-    schema = schemas.LANDED_LINES
-    key = ("file_id", "line_no")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, Layout(schemas.LANDED_LINES, key=("file_id", "line_no"), partitions={}))
+
+
+def _minute_period(day: Column) -> Column:
+    return F.trunc(day, PERIODS["1m"])
+
+
+def _bar_period(length: Column, day: Column) -> Column:
+    start = F.trunc(day, "year")
+    for label, unit in reversed(PERIODS.items()):
+        start = F.when(length == BAR_SECONDS[label], F.trunc(day, unit)).otherwise(start)
+    return start
+
 
-    def partitioning(self) -> dict[str, Column]:
-        return {"file_group": F.floor(F.col("file_id") / _FILES_PER_GROUP)}
+def _within(
+    table: KeyedTable,
+    symbols: Names,
+    start: Instant | None,
+    end: Instant | None,
+    period_of: Callable[[Column], Column],
+) -> Column:
+    """The condition for a span of time, with the conditions on folders that it and the symbols imply."""
+    period, ts = F.col("period"), F.col("ts")
+    conditions = [F.lit(True) if symbols is None else table.in_shards_of(as_list(symbols))]
+    if start is not None:
+        first = to_instant(start)
+        conditions += [period >= period_of(F.lit(first.date())), ts >= first]
+    if end is not None:
+        last = to_instant(end)
+        conditions += [period <= last.date(), ts <= last]
+    return all_of(conditions)

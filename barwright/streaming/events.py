@@ -1,16 +1,28 @@
 """Jobs that append events from the live feed to a Parquet table, each exactly once."""
 
 from abc import abstractmethod
+from collections.abc import Iterator
 from typing import ClassVar
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.operators.joins import lookup_join, of_symbols
 from barwright.operators.updates import faulty_messages
+from barwright.session import SHUFFLE_PARTITIONS, runs_in_one_process
 from barwright.streaming.job import StreamJob
 
+# State lives on the executors' disks, not their heaps, and a batch uploads only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class EventJob(StreamJob):
     """A stateful query whose rows are final once emitted. Spark's file sink commits each batch once."""
@@ -21,10 +33,21 @@ class EventJob(StreamJob):
     def events(self, stream: DataFrame) -> DataFrame:
         """The stream of rows to append."""
 
+    def settings(self) -> dict[str, object]:
+        """Where state is kept: on disk on a cluster, and in one partition per core in a local session."""
+        # No job here emits rows when the watermark moves, so expired state can wait for the next batch.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if not runs_in_one_process(self.spark):
+            return settings | _STATE_ON_DISK
+        cores = self.spark.sparkContext.defaultParallelism
+        return settings | {SHUFFLE_PARTITIONS.name: min(SHUFFLE_PARTITIONS.of(self.spark), cores)}
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Append the events to a Parquet table."""
         return self.events(stream).writeStream.format("parquet").option("path", (self.folder / "events").path)
 
     def result(self) -> DataFrame:
+        """The events of all committed batches."""
         return self.spark.read.schema(self.schema).parquet((self.folder / "events").path)
 
 
@@ -38,7 +61,8 @@ class QualityAlerts(EventJob):
     schema = "update_id bigint, symbol string, ts timestamp, received_at timestamp, problems string"
 
     def events(self, stream: DataFrame) -> DataFrame:
-        return faulty_messages(stream).dropDuplicates(["update_id"])
+        """The first copy of every faulty message."""
+        return thin_out_copies(faulty_messages(stream)).dropDuplicates(["update_id"])
 
 
 class IndexFuturePairs(EventJob):
@@ -65,8 +89,9 @@ class IndexFuturePairs(EventJob):
         self.disorder_seconds = disorder_seconds
 
     def events(self, stream: DataFrame) -> DataFrame:
+        """The pairs of messages, from a join of the stream with itself."""
         priced = stream.where(F.col("close").isNotNull()).select("update_id", "symbol", "ts", "close", "received_at")
-        messages = priced.withWatermark("received_at", f"{self.disorder_seconds} seconds")
+        messages = thin_out_copies(priced).withWatermark("received_at", f"{self.disorder_seconds} seconds")
 
         def side(rows: DataFrame, name: str) -> DataFrame:
             own = {column: f"{name}_{column}" for column in ("update_id", "close", "received_at")}
@@ -86,3 +111,17 @@ class IndexFuturePairs(EventJob):
         )
         basis = (F.col("future_close") - F.col("index_close")).alias("basis")
         return indices.join(futures, matches).select("index_update_id", "future_update_id", "symbol", "ts", basis)
+
+
+def thin_out_copies(messages: DataFrame) -> DataFrame:
+    """Drop the copies of a message that are read together, without any shuffle or state.
+
+    On a stream, ``dropDuplicates`` does not combine rows before its shuffle, so a flood of copies of one
+    message would otherwise all go to a single task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["update_id"]), batch["update_id"]))
+
+    return messages.mapInArrow(first_of_each, messages.schema)

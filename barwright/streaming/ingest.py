@@ -1,13 +1,17 @@
 """Keeping a bar table current as pages land."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.operators.landing import rejected_rows, winning_bars
 from barwright.schemas import BAR_COLUMNS
-from barwright.sources.tables import RejectedBarTable, VersionedBarTable
+from barwright.sources.tables import BarTable, RejectedBarTable
 from barwright.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 
 class LandedIngest(StreamJob):
     """Upserts each batch of landed rows into a bar table and sets the unfit ones aside.
@@ -18,17 +22,20 @@ class LandedIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.bars = VersionedBarTable(spark, (self.folder / "bars").path)
+        self.bars = BarTable(spark, (self.folder / "bars").path, versioned=True)
         self.rejected = RejectedBarTable(spark, (self.folder / "rejected").path)
-        self.bars.create()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Create the bar table if need be, and send every batch to :meth:`process`."""
+        self.bars.create()
         return stream.writeStream.foreachBatch(self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch."""
-        self.rejected.upsert(rejected_rows(batch))
-        self.bars.upsert(winning_bars(batch))
+        rejected = self.rejected.upsert(rejected_rows(batch))
+        stored = self.bars.upsert(winning_bars(batch))
+        log.info("Batch %d offered %d bars; %d rows set aside", batch_id, stored.count, rejected.count)
 
     def result(self) -> DataFrame:
+        """The bar table."""
         return self.bars.read().select(*BAR_COLUMNS)

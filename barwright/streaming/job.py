@@ -2,14 +2,17 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from barwright.session import overridden, scratch_path
+from barwright.functions.columns import sum_of
+from barwright.session import overridden
 from barwright.sources.folders import Location
 
+_SPAN_ACCURACY = 100
+
 
 class StreamJob(ABC):
     """A restartable streaming job whose checkpoint and output live in ``folder``."""
@@ -26,16 +29,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
+    def settings(self) -> dict[str, object]:
+        """Session settings that apply to this job alone."""
+        return {}
+
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.writer(stream).option("checkpointLocation", (self.folder / "checkpoint").path)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with overridden(self.spark, self.settings()):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all input that has arrived since the last run, then stop."""
-        # No job here emits rows when the watermark moves, so expired state can wait for the next batch.
-        with overridden(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, availableNow=True).awaitTermination()
 
 
 def file_stream(
@@ -49,26 +55,29 @@ def file_stream(
 
 
 def replay(job: StreamJob, recording: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
-    """Run a new job over a recorded feed in order of ``arrival`` time, and return its result.
+    """Run a job over a recorded feed in order of ``arrival`` time, and return its result.
 
     The recording is cut into spans of time with about equally many rows, written in one parallel pass.
-    The spans then appear in the job's input folder one by one, and the job is resumed for each.
+    The spans then appear in the job's input folder one by one, and the job is stopped and resumed between
+    them. Replaying into the same job folder again only delivers the spans that are still outstanding.
     """
-    staging = Location(job.spark, scratch_path(job.spark, "replay"))
-    inbox = job.folder / "inbox"
-    inbox.make_folder()
-
-    arrived = F.unix_micros(arrival)
-    shares = [number / batches for number in range(1, batches + 1)]
-    ends = recording.agg(F.percentile_approx(arrived, shares, 100)).first()[0] or []
-    span = sum(((arrived > end).cast("int") for end in ends), start=F.lit(0))
-    recording.withColumn("span", span).write.partitionBy("span").parquet(staging.path)
+    waiting, inbox = job.folder / "recording", job.folder / "inbox"
+    if not inbox.exists():
+        spans = recording.withColumn("span", _span_number(recording, arrival, batches))
+        spans.write.mode("overwrite").partitionBy("span").parquet(waiting.path)
+        inbox.make_folder()
 
     stream = file_stream(job.spark, inbox.path, recording.schema)
     for number in range(batches):
-        files = staging / f"span={number}"
+        files = waiting / f"span={number}"
         if files.exists():
-            files.move_to(inbox / f"{staging.name}-{number}")
+            files.move_to(inbox / f"span-{number}")
         job.catch_up(stream)
-    staging.discard()
     return job.result()
+
+
+def _span_number(recording: DataFrame, arrival: str, spans: int) -> Column:
+    arrived = F.unix_micros(arrival)
+    shares = [number / spans for number in range(1, spans + 1)]
+    ends = recording.agg(F.percentile_approx(arrived, shares, _SPAN_ACCURACY)).first()[0] or []
+    return sum_of([F.lit(0), *((arrived > end).cast("int") for end in ends[:-1])])

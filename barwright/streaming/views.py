@@ -1,183 +1,83 @@
-"""Live views of the feed that honour corrections, however late they come.
+"""The tables kept current from the live feed: candles, VWAP, coverage, widest moves and activity."""
 
-A correction can lower a high or empty a session, which no running aggregate can undo, and without a
-limit on lateness no watermark could ever clear a state store. So each batch is added to a log of
-messages, partitioned by day. The groups that the batch touches (a half hour, a session, a day) are then
-recomputed from the log with the batch operators and upserted into the published table. A batch reads
-only the days it touches, and repeating it after a failure writes the same rows again.
-"""
+from datetime import timedelta
 
-from abc import abstractmethod
-from collections.abc import Sequence
-from datetime import date, timedelta
-from typing import ClassVar
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barwright.functions.clock import BERLIN, MICROSECOND, TradingHours, time_bucket, utc_date
+from barwright.functions.clock import BERLIN, MICROS_PER_SECOND, MICROSECOND, TradingHours
+from barwright.functions.columns import so_far
 from barwright.functions.prices import has_sound_range, range_pct
-from barwright.operators.joins import lookup_join, of_symbols
+from barwright.operators.joins import of_symbols
 from barwright.operators.ranking import top_per_group
 from barwright.operators.resample import Rollup, resample
-from barwright.operators.timeline import so_far
 from barwright.operators.updates import current_bars
 from barwright.operators.vwap import closing_vwap
-from barwright.schemas import BANDS, BAR_UPDATES, PRICE_TYPE, SESSION, VALUE_FIELDS
-from barwright.sources.keyed_table import KeyedTable
-from barwright.streaming.job import StreamJob
+from barwright.schemas import BANDS, PRICE_TYPE, SESSION, VALUE_FIELDS
+from barwright.sources.keyed_table import KeyedTable, Layout
+from barwright.streaming.recompute import LiveView, Period
 
 _MOVES = f"moves array<struct<move_rank int, ts timestamp, high {PRICE_TYPE}, low {PRICE_TYPE}, range_pct double>>"
-
-
-class MessageLog(KeyedTable):
-    """Every batch's distinct messages with their number of copies. No batch rewrites another's files."""
-
-    schema = f"{BAR_UPDATES}, batch_id bigint, copies bigint"
-    key = ("symbol", "ts", "update_id", "batch_id")
-
-    def partitioning(self) -> dict[str, Column]:
-        return {"log_day": utc_date("ts"), "batch": F.col("batch_id")}
-
-    def days_around(self, folders: Sequence[str], margin: int) -> DataFrame:
-        """All batches' messages for the days of these folders and ``margin`` days to either side."""
-        days = {date.fromisoformat(folder.split("/")[0].removeprefix("log_day=")) for folder in folders}
-        nearby = {day + timedelta(days=shift) for day in days for shift in range(-margin, margin + 1)}
-        return self.read_folders([f"log_day={day}" for day in sorted(nearby)])
-
-
-class PeriodTable(KeyedTable):
-    """One row per symbol and period, in a folder per day. ``schema`` begins with those two columns."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        period, self._period_type = schema.split(",")[1].split()
-        self.schema, self.key = schema, ("symbol", period)
-        super().__init__(spark, path)
-
-    def partitioning(self) -> dict[str, Column]:
-        period = F.col(self.key[1])
-        return {"period": period if self._period_type == "date" else utc_date(period)}
-
-
-class LiveView(StreamJob):
-    """A published :class:`PeriodTable` that is recomputed wherever a batch touches it."""
-
-    schema: ClassVar[str]
-    # How many UTC days apart two bars of one period can be.
-    spill_days: ClassVar[int] = 0
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.log = MessageLog(spark, (self.folder / "log").path)
-        self.table = PeriodTable(spark, (self.folder / "published").path, self.schema)
-        self.table.create()
-
-    @abstractmethod
-    def period(self) -> Column:
-        """The period that a message's bar falls in."""
-
-    @abstractmethod
-    def publish(self, messages: DataFrame, touched: DataFrame) -> None:
-        """Upsert a row for each ``touched`` key of the table, given all ``messages`` ever logged for it."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Log one batch and publish the periods it touches."""
-        counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
-        folders = self.log.replace_partitions(counted.withColumn("batch_id", F.lit(batch_id)))
-        if not folders:
-            return
-        period = self.period().alias("_period")
-        touched = self.log.read_folders(folders).select("symbol", period).distinct()
-        history = self.log.days_around(folders, self.spill_days).select("*", period)
-        self.publish(lookup_join(history, touched, touched.columns, "left_semi"), touched.toDF(*self.table.key))
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+_RUNS = "runs array<struct<start_ts timestamp, end_ts timestamp, bar_count bigint>>"
 
 
 class LiveCandles(LiveView):
     """Candles of the newest version of every minute, unfinished ones included."""
 
-    schema = f"symbol string, ts timestamp, {VALUE_FIELDS}, source_bars bigint"
-
     def __init__(self, spark: SparkSession, folder: str, width: timedelta = timedelta(minutes=30)) -> None:
-        if timedelta(days=1) % width:
-            raise ValueError("The width of a live candle must divide a day")
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, Period.bucket("ts", width), f"{VALUE_FIELDS}, source_bars bigint")
         self.width = width
 
-    def period(self) -> Column:
-        return time_bucket("ts", self.width)
-
     def publish(self, messages: DataFrame, touched: DataFrame) -> None:
+        """Roll up the touched buckets afresh."""
         self.table.upsert(resample(current_bars(messages), Rollup("1m", "live", self.width)))
 
 
 class LiveSessionVwap(LiveView):
-    """The current VWAP and bands of every session. A session that corrections have emptied is blanked."""
-
-    schema = "symbol string, session_date date, bar_count bigint, last_ts timestamp, total_volume bigint, " + ", ".join(
-        f"{name} double" for name in ("vwap", *BANDS)
-    )
-    spill_days = 1
+    """The current VWAP and bands of every session."""
 
     def __init__(self, spark: SparkSession, folder: str, hours: TradingHours = BERLIN) -> None:
-        super().__init__(spark, folder)
+        levels = ", ".join(f"{name} double" for name in ("vwap", *BANDS))
+        measures = f"bar_count bigint, last_ts timestamp, total_volume bigint, {levels}"
+        super().__init__(spark, folder, Period.session(hours), measures)
         self.hours = hours
 
-    def period(self) -> Column:
-        return self.hours.date()
-
     def publish(self, messages: DataFrame, touched: DataFrame) -> None:
+        """Recompute the touched sessions. One that corrections have emptied is blanked."""
         self.table.upsert(touched.join(closing_vwap(current_bars(messages), self.hours), list(SESSION), "left"))
 
     def result(self) -> DataFrame:
+        """The sessions that have at least one bar with weight."""
         return self.table.read(F.col("bar_count").isNotNull())
 
 
 class FeedCoverage(LiveView):
     """Per symbol and hour: how many rows, messages and bars came, and how long after the bar's time."""
 
-    schema = (
-        "symbol string, hour_start timestamp, deliveries bigint, messages bigint, bar_count bigint, "
-        "latest timestamp, late_messages bigint, max_delay_seconds double"
-    )
-
     def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(minutes=5)) -> None:
-        super().__init__(spark, folder)
+        measures = (
+            "deliveries bigint, messages bigint, bar_count bigint, latest timestamp, late_messages bigint, "
+            "max_delay_seconds double"
+        )
+        super().__init__(spark, folder, Period.bucket("hour_start", timedelta(hours=1)), measures)
         self.late_after = late_after
 
-    def period(self) -> Column:
-        return time_bucket("ts", "1 hour")
-
     def publish(self, messages: DataFrame, touched: DataFrame) -> None:
+        """Count the touched hours afresh. Copies of a message may have come in different batches."""
         delay = (F.unix_micros("received_at") - F.unix_micros("ts")).alias("delay")
         per_message = messages.groupBy("symbol", "ts", "update_id", delay).agg(F.sum("copies").alias("copies"))
-        hours = per_message.groupBy("symbol", self.period().alias("hour_start")).agg(
+        hours = per_message.groupBy("symbol", self.period.of_bar.alias("hour_start")).agg(
             F.sum("copies").alias("deliveries"),
             F.count("*").alias("messages"),
             F.count_distinct("ts").alias("bar_count"),
             F.max("ts").alias("latest"),
             F.count_if(F.col("delay") > self.late_after // MICROSECOND).alias("late_messages"),
-            (F.max("delay") / 1e6).alias("max_delay_seconds"),
+            (F.max("delay") / MICROS_PER_SECOND).alias("max_delay_seconds"),
         )
         self.table.upsert(hours)
 
 
-class MoveLists(KeyedTable):
-    """Each symbol's current list of widest minutes."""
-
-    schema = f"symbol string, {_MOVES}"
-    key = ("symbol",)
-
-    def partitioning(self) -> dict[str, Column]:
-        return {"shard": F.pmod(F.xxhash64("symbol"), F.lit(4))}
-
-
 class LiveLargestMoves(LiveView):
     """Each symbol's widest minutes.
 
@@ -185,25 +85,28 @@ class LiveLargestMoves(LiveView):
     again and the overall list is refilled from the daily ones, without reading other days' bars.
     """
 
-    schema = f"symbol string, day date, {_MOVES}"
-
     def __init__(self, spark: SparkSession, folder: str, count: int = 10) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, Period.day(), _MOVES)
         self.count = count
-        self.lists = MoveLists(spark, (self.folder / "lists").path)
-        self.lists.create()
+        layout = Layout(f"symbol string, {_MOVES}", key=("symbol",), partitions={})
+        self.lists = KeyedTable(spark, (self.folder / "lists").path, layout)
 
-    def period(self) -> Column:
-        return utc_date("ts")
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Create the table of overall lists as well."""
+        self.lists.create()
+        return super().writer(stream)
 
     def publish(self, messages: DataFrame, touched: DataFrame) -> None:
+        """Rank the touched days, and then all daily lists of their symbols."""
         bars = current_bars(messages).where(has_sound_range())
-        self.table.upsert(self._widest(bars.withColumns({"day": self.period(), "range_pct": range_pct()}), touched))
+        measured = bars.withColumns({"day": self.period.of_bar, "range_pct": range_pct()})
+        self.table.upsert(self._widest(measured, touched))
         symbols = touched.select("symbol").distinct()
         daily_moves = of_symbols(self.table.read(), symbols).select("symbol", F.inline("moves"))
         self.lists.upsert(self._widest(daily_moves, symbols))
 
     def result(self) -> DataFrame:
+        """The overall lists, a row per bar."""
         return self.lists.read().select("symbol", F.inline("moves"))
 
     def _widest(self, bars: DataFrame, keys: DataFrame) -> DataFrame:
@@ -214,28 +117,22 @@ class LiveLargestMoves(LiveView):
 
 
 class ActivityRuns(LiveView):
-    """The spells in which a symbol's bars follow each other without a silence longer than ``max_gap``.
-
-    Runs are published per day, so a late bar reopens only its own day. Reading joins them across midnight.
-    """
-
-    schema = "symbol string, day date, runs array<struct<start_ts timestamp, end_ts timestamp, bar_count bigint>>"
+    """The spells in which a symbol's bars follow each other without a silence longer than ``max_gap``."""
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = timedelta(minutes=10)) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, Period.day(), _RUNS)
         self.max_gap = max_gap
 
-    def period(self) -> Column:
-        return utc_date("ts")
-
     def publish(self, messages: DataFrame, touched: DataFrame) -> None:
+        """List the runs of each touched day, so that a late bar reopens only its own day."""
         bars = messages.select("symbol", "ts").distinct()
-        single = {"day": self.period(), "start_ts": F.col("ts"), "end_ts": F.col("ts"), "bar_count": F.lit(1)}
+        single = {"day": self.period.of_bar, "start_ts": F.col("ts"), "end_ts": F.col("ts"), "bar_count": F.lit(1)}
         runs = self._join_up(bars.withColumns(single), "symbol", "day")
         listed = F.sort_array(F.collect_list(F.struct("start_ts", "end_ts", "bar_count")))
         self.table.upsert(runs.groupBy("symbol", "day").agg(listed.alias("runs")))
 
     def result(self) -> DataFrame:
+        """All runs, with each day's first and last joined up across midnight."""
         first_or_last = (F.col("pos") == 0) | (F.col("pos") == F.col("last"))
         runs = (
             self.table.read()
