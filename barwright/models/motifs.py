@@ -83,7 +83,7 @@ def _with_word(frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     variance = sum_of([*(F.col(name)["variance"] for name in segments), *(each * each for each in offsets)]) / SEGMENTS
     return (
         frame.withColumn("price", ticks("close"))
-        .withColumn("moments", F.struct(*named(moments)))
+        .withColumn("moments", F.when(F.row_number().over(ordered) >= length, F.struct(*named(moments))))
         .withColumns(segments)
         .withColumn("mean", sum_of(F.col(name)["mean"] for name in segments) / SEGMENTS)
         .withColumn("deviation", F.sqrt(variance))

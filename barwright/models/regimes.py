@@ -50,7 +50,8 @@ class RegimeModel(SavedAsJson):
             cells, hidden_spread = _pooled(points, resolution)
             if hidden_spread is None:
                 return cls([])
-            learner = KMeans(k=regimes, maxIter=50, tol=resolution / 10, weightCol="days")
+            # Unlike the default solver, this one copes with fewer cells than regimes.
+            learner = KMeans(k=regimes, maxIter=50, tol=resolution / 10, weightCol="days", solver="row")
             fits = [learner.setSeed(seed).fit(cells) for seed in range(attempts)]
             best = min(fits, key=lambda fitted: fitted.summary.trainingCost)
             if hidden_spread <= _HIDDEN_SHARE * best.summary.trainingCost:

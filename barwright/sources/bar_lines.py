@@ -5,12 +5,12 @@ A line is either read in full or not at all; a bad one never stops its file. A d
 a double.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.columns import all_of
 from barwright.operators.ranking import latest_per_key
-from barwright.schemas import BAR_COLUMNS, BAR_KEY, PRICE_TYPE, PRICES, VALUES
+from barwright.schemas import BAR_COLUMNS, BAR_KEY, PRICE_TYPE, PRICES, SERIES, VALUES
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d[+-]\d\d:\d\d)?"
 _NUMBER = r"-?\d{1,12}(\.\d+)?"
@@ -22,6 +22,23 @@ JSON_FIELDS = "date string, " + ", ".join(f"{name} variant" for name in VALUES)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_bar_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the files ``symbol=<symbol>/timeframe=<label>/<file_id>.<csv or json>`` in a folder.
+
+    A file is one answer of the broker and is read by one task, which is what gives its lines their numbers.
+    """
+    files = spark.read.schema("value string, symbol string, timeframe string").text(str(folder), wholetext=True)
+    name = F.col("_metadata.file_name")
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    return files.select(name.alias("name"), *SERIES, F.posexplode(lines).alias("position", "line")).select(
+        F.substring_index("name", ".", 1).cast("long").alias("file_id"),
+        (F.col("position") + 1).alias("line_no"),
+        *SERIES,
+        F.substring_index("name", ".", -1).alias("file_format"),
+        "line",
+    )
+
+
 def parse_lines(lines: DataFrame, file_format: str) -> DataFrame:
     """The lines of one format with a struct ``bar`` of time and values, null where a line is unreadable."""
     parsers = {"csv": _parse_csv, "json": _parse_json}

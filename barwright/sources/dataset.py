@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright import schemas
+from barwright.sources.bar_lines import read_bar_files
 from barwright.sources.folders import Location
 from barwright.timeframes import DEFAULT_PLAN, Fetch, LoadPlan
 
@@ -40,7 +41,10 @@ class Dataset:
 
     @cached_property
     def landed_lines(self) -> DataFrame:
-        """Bar files as raw text, one row per line."""
+        """Bar files as raw text, one row per line: the table of that name, or else the files in ``bar_files``."""
+        files = Location(self.spark, str(self.folder)) / "bar_files"
+        if files.exists() and not self.has("landed_lines"):
+            return read_bar_files(self.spark, files.path)
         return self._read("landed_lines", schemas.LANDED_LINES)
 
     @cached_property

@@ -72,15 +72,13 @@ class KeyedTable:
         self.location = Location(spark, str(path))
         self.layout = layout
 
-    @property
+    @cached_property
     def shards(self) -> int:
-        """The number of shards. It is fixed at creation, by ``spark.barwright.tableShards`` or the cluster's size."""
-        if not self.layout.sharded:
-            return 1
-        if (properties := self.location / _PROPERTIES).exists():
-            return properties.read_json()["shards"]
-        automatic = min(self.spark.sparkContext.defaultParallelism // _CORES_PER_SHARD, _MAX_AUTOMATIC_SHARDS)
-        return max(TABLE_SHARDS.of(self.spark) or automatic, 1)
+        """The number of shards that the table was created with."""
+        properties = self.location / _PROPERTIES
+        if not properties.exists():
+            raise self._not_created()
+        return properties.read_json()["shards"]
 
     def exists(self) -> bool:
         """Whether the table has been created in full."""
@@ -91,9 +89,11 @@ class KeyedTable:
         if self.exists():
             return False
         entries = [entry.name for entry in self.location.children()]
-        if entries and _PROPERTIES not in entries:
+        if not entries:
+            shards = _shards_for_new_table(self.spark) if self.layout.sharded else 1
+            (self.location / _PROPERTIES).write_json({"shards": shards})
+        elif _PROPERTIES not in entries:
             raise FileExistsError(f"{self.location.path} holds {entries[0]} but is no table")
-        (self.location / _PROPERTIES).write_json({"shards": self.shards})
         if rows is not None:
             self._write(self._merge(self._conform(rows)), self.location)
         (self.location / _COMPLETE).touch()
@@ -102,18 +102,17 @@ class KeyedTable:
     def read(self, where: Column | None = None) -> DataFrame:
         """The table's rows. ``where`` may use the partition columns, which skips whole folders."""
         rows = self._as_read(self._stored_rows())
-        return (rows if where is None else rows.where(where)).select(*self._declared.names)
+        return (rows if where is None else rows.where(where)).drop(*self._partitions)
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some partition folders, such as ``period=2025-03-31``, without listing any others."""
-        return self._stored_rows(folders).select(*self._declared.names)
+        return self._stored_rows(folders).drop(*self._partitions)
 
     def in_shards_of(self, values: Sequence[str]) -> Column:
         """A condition for :meth:`read` that skips the shards without these values of the first key column."""
-        shards = self.shards
-        if shards == 1:
+        if self.shards == 1:
             return F.lit(True)
-        return F.col("shard").isin([_shard(F.lit(value), shards) for value in values])
+        return F.col("shard").isin([self._shard(F.lit(value)) for value in values])
 
     def upsert(self, changes: DataFrame) -> Upserted:
         """Insert the rows with new keys and replace the others, creating the table if need be.
@@ -122,17 +121,16 @@ class KeyedTable:
         from this very table.
         """
         self.create()
-        changes = self._conform(changes)
-        changes, found = checkpoint_and_measure(changes, rows=F.count("*"), touched=self._folders_of(changes))
+        changes, found = checkpoint_and_measure(self._conform(changes), rows=F.count("*"), touched=self._folders)
         if found["rows"]:
             self._write(self._merge(changes, self._stored_rows(found["touched"])), self.location)
-        return Upserted(changes.select(*self._declared.names), found["rows"])
+        return Upserted(changes.drop(*self._partitions), found["rows"])
 
     def replace_partitions(self, rows: DataFrame) -> list[str]:
         """Make ``rows``, whose keys must be unique, the whole content of their partitions, and name those."""
         self.create()
-        rows, written = self._conform(rows), Observation()
-        self._write(rows.observe(written, self._folders_of(rows).alias("folders")), self.location)
+        written = Observation()
+        self._write(self._conform(rows).observe(written, self._folders.alias("folders")), self.location)
         return sorted(written.get["folders"])
 
     def compact(self, is_aged: Column) -> list[str]:
@@ -147,42 +145,50 @@ class KeyedTable:
             (copy / _RESTORED).touch()
 
         loose = self._scan(self.location).where(~F.col("_metadata.file_name").endswith(".zstd.parquet"))
-        verdicts = loose.groupBy(*self._partition_columns(loose)).agg(F.bool_and(is_aged).alias("aged"))
-        aged = sorted(verdicts.where("aged").agg(self._folders_of(loose)).first()[0])
+        verdicts = loose.groupBy(*self._partitions).agg(F.bool_and(is_aged).alias("aged"))
+        aged = sorted(verdicts.where("aged").agg(self._folders).first()[0])
         if aged:
             with (self.location / "_compacting").working_folder() as copy:
-                rows = self._scan(self.location, aged)
-                self._write(rows.repartitionByRange(*self._clustering(rows)), copy, "zstd")
+                self._write(self._scan(self.location, aged).repartitionByRange(*self._clustering), copy, "zstd")
                 (copy / _COMPLETE).touch()
                 self._write(self._scan(copy), self.location, "zstd")
         return aged
 
-    def _as_read(self, rows: DataFrame) -> DataFrame:
-        """Lets a subclass restate columns in terms of partition columns, so that filters on them skip folders."""
-        return rows
+    @cached_property
+    def _partitions(self) -> dict[str, Column]:
+        """The folder levels. A single shard gets a level of its own only if there is no other."""
+        partitions = dict(self.layout.partitions)
+        if self.shards > 1 or not partitions:
+            partitions["shard"] = self._shard(F.col(self.layout.key[0]))
+        return partitions
 
     @cached_property
-    def _declared(self) -> StructType:
-        return StructType.fromDDL(self.layout.schema)
+    def _folders(self) -> Column:
+        """The aggregate that lists the partition folders which rows belong in."""
+        return F.collect_set(F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self._partitions)))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns in their declared types, followed by the partition columns."""
-        partitions, shards = dict(self.layout.partitions), self.shards
-        if shards > 1 or not partitions:
-            partitions["shard"] = _shard(F.col(self.layout.key[0]), shards)
-        declared = [F.col(field.name).cast(field.dataType) for field in self._declared]
-        return rows.select(*declared).withColumns(partitions)
+    @cached_property
+    def _declared_columns(self) -> list[Column]:
+        return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.layout.schema)]
 
-    def _partition_columns(self, conformed: DataFrame) -> list[str]:
-        return conformed.columns[len(self._declared) :]
+    @cached_property
+    def _nothing(self) -> DataFrame:
+        return self._conform(no_rows(self.spark, self.layout.schema))
 
-    def _clustering(self, conformed: DataFrame) -> list[str]:
-        return [*self._partition_columns(conformed), *self.layout.key]
+    @property
+    def _clustering(self) -> list[str]:
+        return [*self._partitions, *self.layout.key]
 
-    def _folders_of(self, conformed: DataFrame) -> Column:
-        """The aggregate that lists the partition folders which rows belong in."""
-        levels = [F.concat(F.lit(f"{name}="), F.col(name)) for name in self._partition_columns(conformed)]
-        return F.collect_set(F.concat_ws("/", *levels))
+    def _shard(self, value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(self.shards)).cast("int")
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The declared columns in their declared types, followed by the partition columns."""
+        return rows.select(*self._declared_columns).withColumns(self._partitions)
+
+    def _as_read(self, rows: DataFrame) -> DataFrame:
+        """Lets a subclass restate columns in terms of partition columns, so that filters on them skip folders."""
+        return rows
 
     def _merge(self, offered: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """The winning row of every key, laid out for writing.
@@ -190,34 +196,29 @@ class KeyedTable:
         One range shuffle brings equal keys together, checks them, splits large partitions evenly and
         leaves each file with a narrow range of keys, so that Parquet statistics can skip it.
         """
-        clustering, key = self._clustering(offered), self.layout.key
-        rows = offered.withColumn("_offered", F.lit(True))
+        rows, key = offered.withColumn("_offered", F.lit(True)), self.layout.key
         if stored is not None:
             rows = rows.unionByName(stored.withColumn("_offered", F.lit(False)))
-        rivals = Window.partitionBy(*clustering).orderBy(*map(F.desc, (*self.layout.version, "_offered")))
-
-        def refuse(problem: str) -> Column:
-            shown = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
-            return F.raise_error(F.concat(F.lit(f"{problem} key "), shown))
-
+        rivals = Window.partitionBy(*self._clustering).orderBy(*map(F.desc, (*self.layout.version, "_offered")))
+        shown_key = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
         wins = (
-            F.when(any_of(F.col(name).isNull() for name in key), refuse("Null"))
-            .when(F.col("_offers") > 1, refuse("Repeated"))
+            F.when(any_of(map(F.isnull, key)), F.raise_error(F.concat(F.lit("Null key "), shown_key)))
+            .when(F.col("_offers") > 1, F.raise_error(F.concat(F.lit("Repeated key "), shown_key)))
             .otherwise(F.col("_rank") == 1)
         )
         return (
-            rows.repartitionByRange(*clustering)
+            rows.repartitionByRange(*self._clustering)
             .withColumns({"_rank": F.row_number().over(rivals), "_offers": F.count_if("_offered").over(so_far(rivals))})
             .where(wins)
-            .select(*offered.columns)
+            .drop("_offered", "_rank", "_offers")
         )
 
     def _write(self, rows: DataFrame, target: Location, compression: str = "snappy") -> None:
         writer = (
-            rows.sortWithinPartitions(*self._clustering(rows))
+            rows.sortWithinPartitions(*self._clustering)
             .write.mode("overwrite")
             .options(partitionOverwriteMode="dynamic", compression=compression, maxRecordsPerFile=_ROWS_PER_FILE)
-            .partitionBy(*self._partition_columns(rows))
+            .partitionBy(*self._partitions)
         )
         # Spark's default timestamp encoding has no statistics, so time filters could not skip anything.
         with overridden(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
@@ -229,28 +230,31 @@ class KeyedTable:
                 raise
 
     def _scan(self, root: Location, folders: Sequence[str] | None = None) -> DataFrame:
-        nothing = self._conform(no_rows(self.spark, self.layout.schema))
-        reader = self.spark.read.schema(nothing.schema)
+        reader = self.spark.read.schema(self._nothing.schema)
         if folders is None:
             return reader.parquet(root.path)
         present = [folder.path for name in folders if (folder := root / name).exists()]
-        return reader.option("basePath", root.path).parquet(*present) if present else nothing
+        return reader.option("basePath", root.path).parquet(*present) if present else self._nothing
 
     def _stored_rows(self, folders: Sequence[str] | None = None) -> DataFrame:
         if not self.exists():
-            raise FileNotFoundError(f"No table has been created at {self.location.path}")
+            raise self._not_created()
         rows = self._scan(self.location, folders)
         for copy in self._unfinished_compactions():
             rows = rows.unionByName(self._missing_from(rows, self._scan(copy, folders)))
         return rows
 
     def _missing_from(self, rows: DataFrame, copied: DataFrame) -> DataFrame:
-        return copied.join(rows, self._clustering(rows), "left_anti")
+        return copied.join(rows, self._clustering, "left_anti")
 
     def _unfinished_compactions(self) -> list[Location]:
         copies = (self.location / "_compacting").children()
         return [copy for copy in copies if (copy / _COMPLETE).exists() and not (copy / _RESTORED).exists()]
 
+    def _not_created(self) -> FileNotFoundError:
+        return FileNotFoundError(f"No table has been created at {self.location.path}")
+
 
-def _shard(value: Column, shards: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(shards)).cast("int")
+def _shards_for_new_table(spark: SparkSession) -> int:
+    automatic = min(spark.sparkContext.defaultParallelism // _CORES_PER_SHARD, _MAX_AUTOMATIC_SHARDS)
+    return max(TABLE_SHARDS.of(spark) or automatic, 1)

@@ -45,8 +45,10 @@ class BarTable(KeyedTable):
     def _as_read(self, rows: DataFrame) -> DataFrame:
         """Take a known timeframe from its folder's name, so that any filter on it, even in SQL, skips the others."""
         length = F.col("bar_seconds")
-        label = F.coalesce(*(F.when(length == seconds, label) for label, seconds in BAR_SECONDS.items()))
-        return rows.where(length != 0).withColumn("timeframe", label).unionByName(rows.where(length == 0))
+        known = F.coalesce(*(F.when(length == seconds, label) for label, seconds in BAR_SECONDS.items()))
+        # Spelt out like this, the optimizer sees that a filter on one known label contradicts it.
+        is_unknown = all_of([length == 0, *(~F.col("timeframe").eqNullSafe(label) for label in BAR_SECONDS)])
+        return rows.where(length != 0).withColumn("timeframe", known).unionByName(rows.where(is_unknown))
 
 
 class VwapTable(KeyedTable):

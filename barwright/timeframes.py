@@ -49,9 +49,9 @@ DEFAULT_PLAN: LoadPlan = (
 
 def by_timeframe(values: Mapping[str, object], otherwise: object = None) -> Column:
     """The value that belongs to a row's timeframe label."""
-    choice = F.when(F.lit(False), otherwise)
+    timeframe, choice = F.col("timeframe"), F.when(F.lit(False), otherwise)
     for label, value in values.items():
-        choice = choice.when(F.col("timeframe") == label, value)
+        choice = choice.when(timeframe == label, value)
     return choice.otherwise(otherwise)
 
 

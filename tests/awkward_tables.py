@@ -5,12 +5,10 @@ import random
 from datetime import timedelta
 from itertools import count
 
-import pyarrow.parquet as pq
-
 from barwright import schemas
 from barwright.functions.clock import to_instant
 from barwright.timeframes import BAR_SECONDS
-from tests.support import arrow_table
+from tests.support import write_table
 
 SCHEMAS = {
     "ohlc": schemas.BARS,
@@ -78,14 +76,14 @@ def write_awkward_tables(folder, seed):
         "load_plan": PLAN,
     }
     for name, rows in tables.items():
-        pq.write_table(arrow_table(SCHEMAS[name], rng.sample(rows, len(rows))), folder / f"{name}.parquet")
+        write_table(folder / f"{name}.parquet", SCHEMAS[name], rng.sample(rows, len(rows)))
     return str(folder)
 
 
-def write_empty_tables(folder):
-    """Write all input tables without any rows."""
+def write_tables(folder, **rows):
+    """Write all input tables; those without ``rows`` are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, []), folder / f"{name}.parquet")
+        write_table(folder / f"{name}.parquet", schema, rows.get(name, []))
     return str(folder)
 
 
@@ -148,7 +146,9 @@ def _lines(rng):
         file_format, symbol = ["csv", "json"][file_id % 2], rng.choice(SYMBOLS[:4])
         for line_no in range(1, 13):
             date = rng.choice(dates * 3 + bad_dates)
-            numbers = [rng.choice([7, -2.999995, 0.123455, round(rng.uniform(1, 9), 7)] * 9 + [1e12, "n/a"]) for _ in range(5)]
+            numbers = [
+                rng.choice([7, -2.999995, 0.123455, round(rng.uniform(1, 9), 7)] * 9 + [1e12, "n/a"]) for _ in range(5)
+            ]
             if file_format == "csv":
                 line = ",".join(map(str, [date, *numbers]))
             else:
@@ -166,7 +166,7 @@ def _updates(rng, seed):
                 delay = rng.choice([-5, 0, 20.25, 60, 300, 300.000001, 360, 86_400])
                 messages.append((symbol, ts, *values, ts + timedelta(seconds=delay)))
     rng.shuffle(messages)
-    return [(update_id, *message) for update_id, message in enumerate(messages) for _ in range(rng.choice([1, 1, 1, 2]))]
+    return [(number, *message) for number, message in enumerate(messages) for _ in range(rng.choice([1, 1, 1, 2]))]
 
 
 def _labels(rng, ohlc):
@@ -178,6 +178,7 @@ def _labels(rng, ohlc):
         start = end - timedelta(seconds=BAR_SECONDS[timeframe]) * rng.choice([23] * 10 + [0, -3, 400, 200_000])
         end += rng.choice([timedelta(0)] * 12 + [timedelta(seconds=7), timedelta(days=-30_000), timedelta(days=900)])
         label = rng.choice(["W", "M", "none", " w ", "m", "", "W?", "\tW"])
-        fields = [symbol, timeframe, start, end, label, "desk", end + timedelta(microseconds=123_457), rng.choice(notes)]
+        labelled_at = end + timedelta(microseconds=123_457)
+        fields = [symbol, timeframe, start, end, label, "desk", labelled_at, rng.choice(notes)]
         labels.append((label_id, *(None if rng.random() < 0.03 else field for field in fields)))
     return labels

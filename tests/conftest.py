@@ -1,10 +1,12 @@
+"""The Spark session and the folders of input tables that all tests share."""
+
 import os
 from pathlib import Path
 
 import pytest
 
 from barwright.session import build_session, overridden
-from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.awkward_tables import write_awkward_tables, write_tables
 from tests.support import FINELY_SPLIT
 
 
@@ -13,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
@@ -22,8 +26,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -33,11 +37,18 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
 def finely_split(spark):
-    """Make small inputs take the paths meant for huge ones, in a session far from UTC."""
     with overridden(spark, FINELY_SPLIT):
         yield
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request):
+    """The sample tables under the usual settings, and then the awkward ones split finely."""
+    if request.param == "awkward":
+        request.getfixturevalue("finely_split")
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -1,65 +1,96 @@
 """Helpers for building small tables and comparing results."""
 
-import math
+import io
+import random
 from collections import defaultdict
+from contextlib import redirect_stdout
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from barwright import schemas
 from barwright.functions.clock import to_instant
-from barwright.session import BLOCK_BARS, BROADCAST_BYTES, HOT_KEY_ROWS
+from barwright.session import BLOCK_BARS, BROADCAST_BYTES, HOT_KEY_ROWS, TABLE_SHARDS, overridden
 from barwright.timeframes import BAR_SECONDS
 
+# Settings under which small inputs take the paths meant for huge ones, in a session far from UTC.
 FINELY_SPLIT = {
     BLOCK_BARS.name: 90,
     BROADCAST_BYTES.name: -1,
     HOT_KEY_ROWS.name: 20,
+    TABLE_SHARDS.name: 2,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 
+_DECIMALS = {f"decimal({digits},5)": pa.decimal128(digits, 5) for digits in (18, 19, 28)}
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
-    schemas.PRICE_TYPE: pa.decimal128(18, 5),
+    **_DECIMALS,
+}
+_CONVERTERS = {
+    "date": lambda value: to_instant(value).date(),
+    "timestamp": to_instant,
+    "double": float,
+    **dict.fromkeys(_DECIMALS, lambda value: round(Decimal(str(value)), 5)),
 }
-_CONVERTERS = {"timestamp": to_instant, "double": float, schemas.PRICE_TYPE: lambda x: round(Decimal(str(x)), 5)}
 
 
-def arrow_table(schema, records):
+def arrow_table(schema, rows):
     """A table from tuples or dicts. Times may be text, prices any number, and absent fields are null."""
     fields = [field.split() for field in schema.split(", ")]
     names = [name for name, _ in fields]
-    records = [record if isinstance(record, dict) else dict(zip(names, record)) for record in records]
+    rows = [row if isinstance(row, dict) else dict(zip(names, row, strict=False)) for row in rows]
     columns = {}
     for name, kind in fields:
         convert = _CONVERTERS.get(kind, lambda value: value)
-        values = [None if record.get(name) is None else convert(record[name]) for record in records]
+        values = [None if row.get(name) is None else convert(row[name]) for row in rows]
         columns[name] = pa.array(values, _ARROW_TYPES[kind])
     return pa.table(columns)
 
 
-def frame(spark, schema, records):
-    return spark.createDataFrame(arrow_table(schema, records))
+def write_table(path, schema, rows):
+    """Write one Parquet file, making its folder if need be."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), path)
+
 
+def frame(spark, schema, rows):
+    """A DataFrame of the given rows, shuffled so that no test can rely on their order."""
+    return spark.createDataFrame(arrow_table(schema, random.Random(0).sample(rows, len(rows))))
 
-def bars_of(spark, records, symbol="AAA", timeframe="1H"):
+
+def bars_of(spark, rows, symbol="AAA", timeframe="1H"):
     """Bars of one series from tuples of time, open, high, low, close and volume."""
-    return frame(spark, schemas.BARS, [(ts, symbol, timeframe, *values) for ts, *values in records])
+    return frame(spark, schemas.BARS, [(ts, symbol, timeframe, *values) for ts, *values in rows])
 
 
-def flat_bars(closes, symbol="AAA", timeframe="1D", start="2024-01-01"):
-    """Records of successive bars whose four prices all equal the given closes."""
+def successive_bars(values, symbol="AAA", timeframe="1D", start="2024-01-01"):
+    """Rows of the bar table, one bar length apart, from tuples of open, high, low, close and volume."""
     step = timedelta(seconds=BAR_SECONDS[timeframe])
-    return [(to_instant(start) + i * step, symbol, timeframe, *[close] * 4, 1) for i, close in enumerate(closes)]
+    return [(to_instant(start) + i * step, symbol, timeframe, *each) for i, each in enumerate(values)]
+
+
+def flat_bars(closes, symbol="AAA", timeframe="1D", start="2024-01-01"):
+    """Rows of successive bars whose four prices all equal the given closes."""
+    return successive_bars([(*[close] * 4, 1) for close in closes], symbol, timeframe, start)
+
+
+def random_walk(seed, length, step=0.01):
+    """Made-up closes that start near 100."""
+    return (100 * np.exp(np.cumsum(np.random.default_rng(seed).normal(0, step, length)))).round(5).tolist()
 
 
 def records(rows):
@@ -68,10 +99,12 @@ def records(rows):
 
 
 def tuples(rows, *columns):
+    """A DataFrame's rows, or some of their columns, as tuples."""
     return [tuple(record.values()) for record in records(rows.select(*columns) if columns else rows)]
 
 
 def read_records(folder, table):
+    """An input table's rows as dicts, read without Spark."""
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
 
 
@@ -83,7 +116,42 @@ def by_series(bars, keep=lambda bar: True):
     return series
 
 
+def closed_above_zero(bar):
+    """Whether a bar has a positive close."""
+    return bar["close"] is not None and bar["close"] > 0
+
+
+def range_in_percent(bar):
+    """A bar's range in percent of its low; ``None`` unless it has a high and a positive low."""
+    if bar["high"] is None or bar["low"] is None or bar["low"] <= 0:
+        return None
+    return float((bar["high"] - bar["low"]) / bar["low"]) * 100
+
+
+def data_files(folder):
+    """The names of all Parquet files below a folder, relative to it. Spark never uses a name twice."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
+def files_read(rows):
+    """Run a query and return how many files its scans opened."""
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        planned = rows.select("*")
+        planned.collect()
+    leaves = planned._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [leaves.apply(i).metrics() for i in range(leaves.size())]
+    return sum(each.apply("numFiles").value() for each in metrics if each.contains("numFiles"))
+
+
+def plan_of(rows):
+    """A query's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_duckdb(statement, folder):
+    """A statement's result over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET timezone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
@@ -91,35 +159,45 @@ def run_duckdb(statement, folder):
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual, expected, tolerance=1e-9):
-    """Compare two lists of tuples in any order; floats within ``tolerance``, everything else exactly."""
-
-    def is_loose(value):
-        return isinstance(value, float) or (isinstance(value, Decimal) and tolerance > 1e-5)
+def assert_has_rows(actual, expected):
+    """A DataFrame holds exactly these tuples, in any order. Times may be text and prices any number."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in actual.dtypes)
+    assert all(len(row) == len(actual.columns) for row in expected)
+    assert_same_tables(actual.toArrow(), arrow_table(schema, expected))
 
-    def order(row):
-        exact = [(type(value).__name__, value) for value in row if value is not None and not is_loose(value)]
-        return exact, [float(value) for value in row if is_loose(value)]
 
-    def same(left, right):
-        if is_loose(left) and is_loose(right):
-            return math.isclose(left, right, rel_tol=1e-9, abs_tol=tolerance)
-        return left == right
+def assert_same_tables(actual, expected, tolerance=1e-9):
+    """Compare the columns, types and rows of two Arrow tables, in any row order.
 
-    for left, right in zip(sorted(actual, key=order), sorted(expected, key=order)):
-        assert len(left) == len(right) and all(map(same, left, right)), f"got {left}, expected {right}"
-    assert len(actual) == len(expected)
-
-
-def assert_matches_sql(rows, statement, folder, tolerance=1e-9):
-    """A DataFrame has the columns, types and rows that a DuckDB statement gives over a folder of tables."""
-    actual, expected = rows.toArrow(), run_duckdb(statement, folder)
+    Doubles may differ by ``tolerance``, and so may decimals once it reaches their last place.
+    """
 
     def described(table):
         return [(field.name, "instant" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
 
-    def listed(table):
-        return list(zip(*(column.to_pylist() for column in table.columns)))
+    def is_loose(field):
+        return pa.types.is_floating(field.type) or (pa.types.is_decimal(field.type) and tolerance > 1e-5)
 
     assert described(actual) == described(expected)
-    assert_same_rows(listed(actual), listed(expected), tolerance)
+    assert len(actual) == len(expected)
+    order = [(field.name, "ascending") for field in sorted(actual.schema, key=is_loose)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for field in actual.schema:
+        left, right = actual[field.name], expected[field.name].cast(field.type)
+        same = pc.equal(left, right)
+        if is_loose(field):
+            left, right = left.cast("double"), right.cast("double")
+            allowed = pc.max_element_wise(pc.multiply(pc.abs(right), 1e-9), tolerance)
+            same = pc.less_equal(pc.abs(pc.subtract(left, right)), allowed)
+        row = pc.index(pc.coalesce(same, pc.and_(left.is_null(), right.is_null())), False).as_py()
+        assert row < 0, f"got {actual.slice(row, 1).to_pylist()}, expected {expected.slice(row, 1).to_pylist()}"
+
+
+def assert_same_frames(actual, expected):
+    """Two DataFrames have the same columns, types and rows."""
+    assert_same_tables(actual.toArrow(), expected.toArrow())
+
+
+def assert_matches_sql(rows, statement, folder, tolerance=1e-9):
+    """A DataFrame has the columns, types and rows that a DuckDB statement gives over a folder of tables."""
+    assert_same_tables(rows.toArrow(), run_duckdb(statement, folder), tolerance)

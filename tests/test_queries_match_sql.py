@@ -1,9 +1,11 @@
 """Every query with an equivalent SQL statement returns that statement's columns, types and rows."""
 
+import re
+
 import pytest
 
 from barwright.queries import all_queries, equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if equivalent_sql(query))
@@ -12,25 +14,31 @@ WITH_SQL = sorted(name for name, query in QUERIES.items() if equivalent_sql(quer
 ROUNDED = {"backfill_vwap", "upsert_vwap", "write_vwap_table"}
 
 
-def check(spark, name, folder):
-    query = QUERIES[name]
-    tolerance = 1.01e-5 if name in ROUNDED else 1e-9
-    assert_matches_sql(query(spark, str(folder)), equivalent_sql(query), folder, tolerance)
+def check(name, rows, folder):
+    assert_matches_sql(rows, equivalent_sql(QUERIES[name]), folder, tolerance=1.01e-5 if name in ROUNDED else 1e-9)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+@pytest.fixture(scope="module", params=sorted(QUERIES))
+def on_empty_tables(request, spark, empty_dir):
+    return request.param, QUERIES[request.param](spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_split_finely(spark, awkward_dir, finely_split, name):
-    check(spark, name, awkward_dir)
+def test_rows_match(spark, data_dir, name):
+    check(name, QUERIES[name](spark, data_dir), data_dir)
+
+
+def test_plan_has_no_step_that_cannot_scale(on_empty_tables):
+    name, rows = on_empty_tables
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    # Only a result of one row may end in one task.
+    assert "SinglePartition" not in plan or name == "null_counts"
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty_dir, name):
+def test_empty_tables_give_typed_results(on_empty_tables, empty_dir):
+    name, rows = on_empty_tables
     if name in WITH_SQL:
-        check(spark, name, empty_dir)
+        check(name, rows, empty_dir)
     else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+        assert rows.collect() == []
