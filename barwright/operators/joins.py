@@ -20,25 +20,42 @@ _FIELD_BYTES = 8
 _ROW_BYTES = 32
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a large table whose keys may be hot to a table with few rows per key.
+class Lookup:
+    """A table with few rows per key, to which large tables with hot keys can be joined.
 
-    ``lookup`` is computed once, here and now, and measured. It is broadcast if it fits in
-    ``spark.barwright.broadcastBytes``. Otherwise the join is shuffled, and each hot key of ``facts`` is
-    spread over a number of tasks in proportion to its rows.
+    It is computed once, here and now, and measured. It is broadcast if it fits in
+    ``spark.barwright.broadcastBytes``. Otherwise a join is shuffled, and each hot key of the large table
+    is spread over a number of tasks in proportion to its rows.
     """
-    if how not in _LOOKUP_KINDS:
-        raise ValueError(f"A lookup join keeps or drops rows of its left side; {how!r} is not supported")
-    keys = [on] if isinstance(on, str) else list(on)
-    lookup, measured = checkpoint_and_measure(lookup, size=F.sum(_row_size(lookup.schema)))
-    if (measured["size"] or 0) <= BROADCAST_BYTES.of(facts.sparkSession):
-        return facts.join(F.broadcast(lookup), keys, how)
-
-    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else HotKeys.of(facts, keys).parts()
-    # Salting by input partition spreads even identical rows, and a retried task repeats its choice.
-    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    repeated = lookup.withColumn("_salt", each_part(salts))
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, on: str | Sequence[str]) -> None:
+        self.keys = [on] if isinstance(on, str) else list(on)
+        self.rows, measured = checkpoint_and_measure(rows, size=F.sum(_row_size(rows.schema)))
+        self.is_small = (measured["size"] or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
+
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``facts`` to the table. Filter them first: Spark does not move filters below a salted join."""
+        if how not in _LOOKUP_KINDS:
+            raise ValueError(f"A lookup join keeps or drops rows of its left side; {how!r} is not supported")
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), self.keys, how)
+        if facts.isStreaming:
+            return self._salted_join(facts, F.lit(_STREAM_SALTS), how)
+        hot_keys = HotKeys.of(facts, self.keys)
+        if hot_keys.total_parts:
+            return self._salted_join(facts, hot_keys.parts(), how)
+        return facts.join(self.rows.hint("merge"), self.keys, how)
+
+    def _salted_join(self, facts: DataFrame, salts: Column, how: str) -> DataFrame:
+        # Salting by input partition spreads even identical rows, and a retried task repeats its choice.
+        salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+        repeated = self.rows.withColumn("_salt", each_part(salts))
+        return salted.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a large table whose keys may be hot to a :class:`Lookup` that is needed only once."""
+    return Lookup(lookup, on).join(facts, how)
 
 
 def of_symbols(rows: DataFrame, listed: DataFrame) -> DataFrame:

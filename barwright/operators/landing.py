@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from barwright.functions.clock import DAY_SECONDS, MICROS_PER_SECOND
 from barwright.functions.columns import all_of, any_of
-from barwright.operators.joins import lookup_join, of_symbols
+from barwright.operators.joins import Lookup, lookup_join, of_symbols
 from barwright.operators.ranking import latest_per_key
-from barwright.operators.selection import select_series
+from barwright.operators.selection import Names, select_series
 from barwright.operators.timeline import BLOCK, Timeline, time_block
 from barwright.schemas import DELIVERY_KEY, DELIVERY_ORDER, LOAD, PRICE_TYPE, PRICES, SERIES, VALUES
 from barwright.session import checkpoint
@@ -83,35 +83,45 @@ def normalize(judged: DataFrame) -> DataFrame:
     return deliveries.distinct().withColumns(values)
 
 
-def usable_pages(
-    landed: DataFrame, requests: DataFrame, page_limits: Mapping[str, int], symbols: DataFrame | None = None
-) -> DataFrame:
-    """The landed rows on the pages that a load may use.
+class UsablePages:
+    """The pages of the ``landed`` rows that a load may use.
 
     A load of one series takes its pages from 0 up to the timeframe's limit, and stops at the first page
     without rows. It takes nothing if any of its requests ended in an error. ``symbols`` narrows the loads
-    to the symbols it lists. All this is decided on the list of pages; the rows are joined only once.
+    to the symbols it lists. All this is decided once, on the list of pages and not on their rows.
     """
-    page = F.col("page")
-    in_plan = select_series(landed, timeframes=list(page_limits)).where(
-        (page >= 0) & (page < by_timeframe(page_limits))
-    )
-    failed = requests.where(F.col("status") == "error").select(*LOAD, F.lit(-1).alias("page"))
-    # An error is listed as page -1, so that a failed load does not begin with page 0.
-    by_page = Window.partitionBy(*LOAD).orderBy("page")
-    unbroken = (F.first("page").over(by_page) == 0) & (F.row_number().over(by_page) == page + 1)
-    loads = (
-        in_plan.select(*LOAD, "page")
-        .unionByName(failed)
-        .distinct()
-        .withColumn("unbroken", unbroken)
-        .where("unbroken")
-        .groupBy(*LOAD)
-        .agg(F.max("page").alias("last_page"))
-    )
-    if symbols is not None:
-        loads = of_symbols(loads, symbols)
-    return lookup_join(in_plan, loads, LOAD).where(page <= F.col("last_page")).select(*landed.columns)
+
+    def __init__(
+        self, landed: DataFrame, requests: DataFrame, page_limits: Mapping[str, int], symbols: DataFrame | None = None
+    ) -> None:
+        page = F.col("page")
+        planned = select_series(landed, timeframes=list(page_limits))
+        self._landed = planned.where((page >= 0) & (page < by_timeframe(page_limits)))
+
+        # An error is listed as page -1, so that a failed load does not begin with page 0.
+        failed = requests.where(F.col("status") == "error").select(*LOAD, F.lit(-1).alias("page"))
+        by_page = Window.partitionBy(*LOAD).orderBy("page")
+        loads = (
+            self._landed.select(*LOAD, "page")
+            .unionByName(failed)
+            .distinct()
+            .withColumn("unbroken", (F.first("page").over(by_page) == 0) & (F.row_number().over(by_page) == page + 1))
+            .where("unbroken")
+            .groupBy(*LOAD)
+            .agg(F.max("page").alias("last_page"))
+        )
+        self._loads = Lookup(loads if symbols is None else of_symbols(loads, symbols), LOAD)
+
+    def winning_bars(self, timeframes: Names = None) -> DataFrame:
+        """The newest storable delivery of every bar on these pages."""
+        return winning_bars(self._keep(select_series(self._landed, timeframes=timeframes).where(is_storable())))
+
+    def rejected_rows(self) -> DataFrame:
+        """The rows on these pages that cannot be stored."""
+        return self._keep(rejected_rows(self._landed))
+
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        return self._loads.join(rows).where(F.col("page") <= F.col("last_page")).drop("last_page")
 
 
 def batch_requests(requests: DataFrame, plan: LoadPlan) -> DataFrame:

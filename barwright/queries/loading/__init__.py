@@ -66,8 +66,8 @@ def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that the paged timeframes' usable pages add up to, with the load and page each came from."""
     data = Dataset(spark, data_dir)
     limits = {fetch.timeframe: fetch.n_pages for fetch in data.load_plan if fetch.n_pages > 1}
-    pages = landing.usable_pages(data.landed_bars, data.fetch_requests, limits)
-    return landing.winning_bars(pages).select(*BAR_COLUMNS, "load_id", "page")
+    pages = landing.UsablePages(data.landed_bars, data.fetch_requests, limits)
+    return pages.winning_bars().select(*BAR_COLUMNS, "load_id", "page")
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """What all streaming jobs have in common, and the replay of a recorded feed through one."""
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,10 +63,12 @@ def replay(job: StreamJob, recording: DataFrame, arrival: str, batches: int = 3)
     them. Replaying into the same job folder again only delivers the spans that are still outstanding.
     """
     waiting, inbox = job.folder / "recording", job.folder / "inbox"
-    if not inbox.exists():
+    if not waiting.exists():
+        unfinished = job.folder / f"recording-{uuid.uuid4().hex}"
         spans = recording.withColumn("span", _span_number(recording, arrival, batches))
-        spans.write.mode("overwrite").partitionBy("span").parquet(waiting.path)
-        inbox.make_folder()
+        spans.write.partitionBy("span").parquet(unfinished.path)
+        unfinished.move_to(waiting)
+    inbox.make_folder()
 
     stream = file_stream(job.spark, inbox.path, recording.schema)
     for number in range(batches):

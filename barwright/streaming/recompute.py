@@ -13,14 +13,13 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.functions.clock import MICROSECOND, TradingHours, time_bucket, utc_date
-from barwright.operators.joins import lookup_join
+from barwright.operators.joins import Lookup
 from barwright.schemas import BAR_UPDATES, VALUES
-from barwright.session import checkpoint_and_measure
 from barwright.sources.keyed_table import KeyedTable, Layout
 from barwright.streaming.job import StreamJob
 
@@ -75,10 +74,16 @@ class MessageLog(KeyedTable):
         )
         super().__init__(spark, path, layout)
 
-    def add(self, batch: DataFrame, batch_id: int) -> list[str]:
-        """Log a batch in place of any earlier attempt at it, and name the folders it went to."""
+    def add(self, batch: DataFrame, batch_id: int) -> tuple[list[str], int | None, int | None]:
+        """Log a batch in place of any earlier attempt at it.
+
+        Returns the folders that it went to, and the times of its earliest and latest bar in microseconds.
+        """
         counted = batch.groupBy("update_id", "symbol", "ts", *VALUES, "received_at").agg(F.count("*").alias("copies"))
-        return self.replace_partitions(counted.withColumn("batch_id", F.lit(batch_id)))
+        span, micros = Observation(), F.unix_micros("ts")
+        observed = counted.observe(span, F.min(micros).alias("first"), F.max(micros).alias("last"))
+        folders = self.replace_partitions(observed.withColumn("batch_id", F.lit(batch_id)))
+        return folders, span.get["first"], span.get["last"]
 
     def days_around(self, folders: Sequence[str], margin: int) -> DataFrame:
         """All batches' messages for the days of these folders and ``margin`` days to either side."""
@@ -112,20 +117,15 @@ class LiveView(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Log one batch and publish the periods it touches."""
-        folders = self.log.add(batch, batch_id)
+        folders, first, last = self.log.add(batch, batch_id)
         if not folders:
             return
         period, reach = self.period.of_bar.alias("_period"), self.period.longest // MICROSECOND
-        touched, span = checkpoint_and_measure(
-            self.log.read_folders(folders).groupBy("symbol", period).agg(F.min(F.unix_micros("ts")).alias("at")),
-            first=F.min("at") - reach,
-            last=F.max("at") + reach,
-        )
-        touched = touched.drop("at")
+        touched = Lookup(self.log.read_folders(folders).select("symbol", period).distinct(), ["symbol", "_period"])
         # The plain range of times lets the scan skip the files of batches long past.
-        nearby = F.col("ts").between(*(F.timestamp_micros(F.lit(span[end])) for end in ("first", "last")))
+        nearby = F.col("ts").between(F.timestamp_micros(F.lit(first - reach)), F.timestamp_micros(F.lit(last + reach)))
         history = self.log.days_around(folders, self.period.spill_days).where(nearby).select("*", period)
-        self.publish(lookup_join(history, touched, touched.columns, "left_semi"), touched.toDF(*self.table.layout.key))
+        self.publish(touched.join(history, "left_semi"), touched.rows.toDF(*self.table.layout.key))
 
     def result(self) -> DataFrame:
         """The published table."""

@@ -50,12 +50,12 @@ def new_loader(spark, tmp_path):
 
 def test_a_load_stops_at_its_first_empty_page_and_takes_nothing_after_an_error(spark):
     pages = {1: [0, 1, 2, 3], 2: [0, 2], 3: [1, 2], 4: [0, 1], 5: [-1, 0]}
-    rows = [landed(load_id, page, 0, "09:00", 1) for load_id, numbers in pages.items() for page in numbers]
+    rows = [landed(load, page, 0, f"0{load}:{page + 10}", 1) for load, numbers in pages.items() for page in numbers]
     outcomes = [(1, 4, "IDX", "1m", 2, None, "error"), (2, 1, "IDX", "1m", 0, None, "timeout")]
-    usable = landing.usable_pages(
+    usable = landing.UsablePages(
         frame(spark, schemas.LANDED_BARS, rows), frame(spark, schemas.FETCH_REQUESTS, outcomes), {"1m": 3}
     )
-    assert_has_rows(usable.select("load_id", "page"), [(1, 0), (1, 1), (1, 2), (2, 0), (5, 0)])
+    assert_has_rows(usable.winning_bars().select("load_id", "page"), [(1, 0), (1, 1), (1, 2), (2, 0), (5, 0)])
 
 
 def test_the_newest_storable_delivery_wins_and_is_rounded_half_up(spark):
