@@ -17,6 +17,9 @@ DAY_SECONDS = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROSECOND = timedelta(microseconds=1)
 
+# No local date lasts longer, even when the clocks go back.
+LONGEST_SESSION = timedelta(hours=26)
+
 # Fixed-width buckets are aligned to this Monday, so that weekly bars start on Mondays.
 BUCKET_ORIGIN = datetime(2000, 1, 3, tzinfo=UTC)
 CALENDAR_MONTHS = {"month": 1, "quarter": 3, "year": 12}
@@ -44,6 +47,14 @@ def in_look_back(days: float, as_of: Instant | None = None) -> Column:
     return F.col("ts") > F.lit(to_instant(as_of) - timedelta(days=days))
 
 
+def in_span(first: int | None, last: int | None, margin: timedelta = timedelta(0)) -> Column:
+    """Whether ``ts`` is within ``margin`` of a span given in microseconds since 1970. No span holds nothing."""
+    if first is None or last is None:
+        return F.lit(False)
+    reach = margin // MICROSECOND
+    return F.col("ts").between(F.timestamp_micros(F.lit(first - reach)), F.timestamp_micros(F.lit(last + reach)))
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY_SECONDS).cast("int"))

@@ -13,7 +13,7 @@ from barwright.functions.clock import DAY_SECONDS, MICROS_PER_SECOND
 from barwright.functions.columns import all_of, any_of
 from barwright.operators.joins import Lookup, lookup_join, of_symbols
 from barwright.operators.ranking import latest_per_key
-from barwright.operators.selection import Names, select_series
+from barwright.operators.selection import select_series
 from barwright.operators.timeline import BLOCK, Timeline, time_block
 from barwright.schemas import DELIVERY_KEY, DELIVERY_ORDER, LOAD, PRICE_TYPE, PRICES, SERIES, VALUES
 from barwright.session import checkpoint
@@ -112,9 +112,9 @@ class UsablePages:
         )
         self._loads = Lookup(loads if symbols is None else of_symbols(loads, symbols), LOAD)
 
-    def winning_bars(self, timeframes: Names = None) -> DataFrame:
+    def winning_bars(self) -> DataFrame:
         """The newest storable delivery of every bar on these pages."""
-        return winning_bars(self._keep(select_series(self._landed, timeframes=timeframes).where(is_storable())))
+        return winning_bars(self._keep(self._landed.where(is_storable())))
 
     def rejected_rows(self) -> DataFrame:
         """The rows on these pages that cannot be stored."""

@@ -1,8 +1,11 @@
 """Messages of the live feed, each a version of a one-minute bar. A higher ``update_id`` is a later one."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.clock import in_span
 from barwright.functions.columns import all_of, any_of, names_where
 from barwright.functions.prices import validity_flags
 from barwright.operators.ranking import latest_per_key
@@ -32,14 +35,29 @@ def faulty_messages(updates: DataFrame) -> DataFrame:
     return faulty.select("update_id", "symbol", "ts", "received_at", names_where(problems).alias("problems"))
 
 
+def within_reach_of(changes: DataFrame, margin: timedelta = timedelta(0)) -> Column:
+    """A condition that holds for every one-minute bar within ``margin`` of one of the ``changes``.
+
+    It is a plain range of times, measured here and now, so scans can skip the rest of history.
+    """
+    micros = F.unix_micros("ts")
+    first, last = changes.agg(F.min(micros), F.max(micros)).first()
+    return (F.col("timeframe") == "1m") & in_span(first, last, margin)
+
+
 def overlay(bars: DataFrame, changes: DataFrame) -> DataFrame:
     """The bars as they would be after an upsert of ``changes``, without writing anything."""
     return bars.join(changes, list(BAR_KEY), "left_anti").unionByName(changes).select(*BAR_COLUMNS)
 
 
-def compare_bars(after: DataFrame, before: DataFrame) -> DataFrame:
-    """The bars of ``after`` with an ``action``: inserted, updated or unchanged since ``before``."""
-    earlier = before.select(*BAR_KEY, F.struct(*VALUES).alias("before"))
+def compare_bars(after: DataFrame, before: DataFrame, may_differ: Column) -> DataFrame:
+    """The bars of ``after`` with an ``action``: inserted, updated or unchanged since ``before``.
+
+    Only the bars that ``may_differ`` are joined; all others are unchanged.
+    """
+    previous = before.where(may_differ).select(*BAR_KEY, F.struct(*VALUES).alias("before"))
     same = all_of(F.col(name).eqNullSafe(F.col("before")[name]) for name in VALUES)
     action = F.when(F.col("before").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
-    return after.join(earlier, list(BAR_KEY), "left").select(*BAR_COLUMNS, action.alias("action"))
+    compared = after.where(may_differ).join(previous, list(BAR_KEY), "left")
+    untouched = after.where(~may_differ).withColumn("action", F.lit("unchanged"))
+    return compared.select(*BAR_COLUMNS, action.alias("action")).unionByName(untouched)

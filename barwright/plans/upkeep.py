@@ -7,13 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.clock import BERLIN, Instant, TradingHours, to_instant
+from barwright.functions.clock import BERLIN, LONGEST_SESSION, Instant, TradingHours, to_instant
 from barwright.operators.joins import lookup_join, of_symbols
 from barwright.operators.resample import THREE_HOURS, Rollup, resample
-from barwright.operators.updates import current_bars
+from barwright.operators.updates import current_bars, within_reach_of
 from barwright.operators.vwap import session_vwap, source_bars
 from barwright.schemas import SESSION
-from barwright.session import checkpoint_and_measure
 from barwright.sources.keyed_table import Upserted
 from barwright.sources.tables import BarTable, VwapTable
 
@@ -57,18 +56,9 @@ def refresh_vwap(
     table: VwapTable, bars: DataFrame, changed: DataFrame, pairs: DataFrame, hours: TradingHours = BERLIN
 ) -> Upserted:
     """Recompute only the sessions that hold a ``changed`` bar, each in full from the current ``bars``."""
-    sessions, span = checkpoint_and_measure(
-        changed.select("symbol", hours.date().alias("session_date")).distinct(),
-        first=F.min("session_date"),
-        last=F.max("session_date"),
-    )
-    # A local date lies within a day of the same UTC date; the plain time range lets the scan skip files.
-    nearby = F.lit(False)
-    if span["first"] is not None:
-        nearby = F.col("ts").between(
-            to_instant(span["first"]) - timedelta(days=1), to_instant(span["last"]) + timedelta(days=2)
-        )
-    touched = lookup_join(bars.where(nearby).withColumn("session_date", hours.date()), sessions, SESSION, "left_semi")
+    session_date = hours.date().alias("session_date")
+    nearby = bars.where(within_reach_of(changed, LONGEST_SESSION)).select("*", session_date)
+    touched = lookup_join(nearby, changed.select("symbol", session_date).distinct(), SESSION, "left_semi")
     return table.upsert(session_vwap(source_bars(touched, pairs), hours))
 
 

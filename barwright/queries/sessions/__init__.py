@@ -11,6 +11,7 @@ from barwright.plans import upkeep
 from barwright.plans.loads import Loader
 from barwright.queries import SNAPSHOT_TIME, work_folder
 from barwright.schemas import BANDS, SESSION
+from barwright.session import checkpoint
 from barwright.sources.dataset import Dataset
 from barwright.sources.tables import VwapTable
 
@@ -109,7 +110,7 @@ def upsert_vwap(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     data, table = Dataset(spark, data_dir), _vwap_table(spark, work_dir)
     pairs = vwap.volume_sources(data.instruments)
     upkeep.backfill_vwap(table, data.ohlc, pairs)
-    changed = current_bars(data.bar_updates)
+    changed = checkpoint(current_bars(data.bar_updates))
     upkeep.refresh_vwap(table, overlay(data.ohlc, changed), changed, pairs)
 
     withdrawn = vwap.source_bars(changed.where(~vwap.is_session_bar().eqNullSafe(True)), pairs)

@@ -9,7 +9,7 @@ from barwright.functions.clock import Instant, to_instant, utc_date
 from barwright.operators.coverage import time_span
 from barwright.operators.resample import THREE_HOURS
 from barwright.operators.selection import select_series
-from barwright.operators.updates import compare_bars
+from barwright.operators.updates import compare_bars, within_reach_of
 from barwright.plans import upkeep
 from barwright.queries import SNAPSHOT_TIME, work_folder
 from barwright.schemas import BAR_COLUMNS, BAR_KEY
@@ -54,8 +54,8 @@ def upsert_bars(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """The bar table after merging the feed's new and corrected minutes, with what happened to each row."""
     data = Dataset(spark, data_dir)
     table = _stored_copy(data, work_dir)
-    upkeep.store_updates(table, data.bar_updates)
-    return compare_bars(table.read(), data.ohlc)
+    stored = upkeep.store_updates(table, data.bar_updates)
+    return compare_bars(table.read(), data.ohlc, may_differ=within_reach_of(stored.rows))
 
 
 def upsert_resampled(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barwright.functions.clock import MICROSECOND, TradingHours, time_bucket, utc_date
+from barwright.functions.clock import LONGEST_SESSION, TradingHours, in_span, time_bucket, utc_date
 from barwright.operators.joins import Lookup
 from barwright.schemas import BAR_UPDATES, VALUES
 from barwright.sources.keyed_table import KeyedTable, Layout
@@ -59,7 +59,7 @@ class Period:
     @classmethod
     def session(cls, hours: TradingHours) -> Self:
         """A local date, which a change of the clocks can lengthen."""
-        return cls("session_date", "date", hours.date(), 2 * _DAY, spill_days=1)
+        return cls("session_date", "date", hours.date(), LONGEST_SESSION, spill_days=1)
 
 
 class MessageLog(KeyedTable):
@@ -120,10 +120,10 @@ class LiveView(StreamJob):
         folders, first, last = self.log.add(batch, batch_id)
         if not folders:
             return
-        period, reach = self.period.of_bar.alias("_period"), self.period.longest // MICROSECOND
+        period = self.period.of_bar.alias("_period")
         touched = Lookup(self.log.read_folders(folders).select("symbol", period).distinct(), ["symbol", "_period"])
         # The plain range of times lets the scan skip the files of batches long past.
-        nearby = F.col("ts").between(F.timestamp_micros(F.lit(first - reach)), F.timestamp_micros(F.lit(last + reach)))
+        nearby = in_span(first, last, self.period.longest)
         history = self.log.days_around(folders, self.period.spill_days).where(nearby).select("*", period)
         self.publish(touched.join(history, "left_semi"), touched.rows.toDF(*self.table.layout.key))
 

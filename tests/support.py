@@ -1,9 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 import random
 from collections import defaultdict
-from contextlib import redirect_stdout
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -145,9 +143,7 @@ def files_read(rows):
 
 def plan_of(rows):
     """A query's physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def run_duckdb(statement, folder):

@@ -1,11 +1,16 @@
 """Every query with an equivalent SQL statement returns that statement's columns, types and rows."""
 
+import os
 import re
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from barwright.queries import all_queries, equivalent_sql
-from tests.support import assert_matches_sql, plan_of
+from barwright.session import overridden
+from tests.support import FINELY_SPLIT, assert_same_tables, plan_of, run_duckdb
 
 QUERIES = all_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if equivalent_sql(query))
@@ -14,31 +19,54 @@ WITH_SQL = sorted(name for name, query in QUERIES.items() if equivalent_sql(quer
 ROUNDED = {"backfill_vwap", "upsert_vwap", "write_vwap_table"}
 
 
-def check(name, rows, folder):
-    assert_matches_sql(rows, equivalent_sql(QUERIES[name]), folder, tolerance=1.01e-5 if name in ROUNDED else 1e-9)
+class Outcome(NamedTuple):
+    folder: str
+    plan: str
+    rows: pa.Table
 
 
-@pytest.fixture(scope="module", params=sorted(QUERIES))
-def on_empty_tables(request, spark, empty_dir):
-    return request.param, QUERIES[request.param](spark, empty_dir)
+def run_query(spark, name, folder, settings):
+    session = spark.newSession()
+    with overridden(session, settings):
+        rows = QUERIES[name](session, folder)
+        return Outcome(folder, plan_of(rows), rows.toArrow())
 
 
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """Small jobs mostly wait, so the queries of all selected tests run side by side, each in its own session."""
+    selected = [item.callspec.params for item in request.session.items if "started" in item.fixturenames]
+    pool, runs = ThreadPoolExecutor(min(os.cpu_count(), 8)), {}
+    for tables, name in dict.fromkeys((params["tables"], params["name"]) for params in selected):
+        folder, settings = request.getfixturevalue(f"{tables}_dir"), FINELY_SPLIT if tables == "awkward" else {}
+        runs[tables, name] = pool.submit(run_query, spark, name, folder, settings)
+    yield runs
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(started, tables, name):
+    return started[tables, name].result()
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_rows_match(spark, data_dir, name):
-    check(name, QUERIES[name](spark, data_dir), data_dir)
+def test_rows_match(outcome, name):
+    expected = run_duckdb(equivalent_sql(QUERIES[name]), outcome.folder)
+    assert_same_tables(outcome.rows, expected, tolerance=1.01e-5 if name in ROUNDED else 1e-9)
 
 
-def test_plan_has_no_step_that_cannot_scale(on_empty_tables):
-    name, rows = on_empty_tables
-    plan = plan_of(rows)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    # Only a result of one row may end in one task.
-    assert "SinglePartition" not in plan or name == "null_counts"
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITH_SQL))
+def test_the_other_queries_find_nothing_in_empty_tables(outcome):
+    assert len(outcome.rows) == 0
 
 
-def test_empty_tables_give_typed_results(on_empty_tables, empty_dir):
-    name, rows = on_empty_tables
-    if name in WITH_SQL:
-        check(name, rows, empty_dir)
-    else:
-        assert rows.collect() == []
+@pytest.mark.parametrize("tables", ["sample"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_plan_has_no_step_that_cannot_scale(outcome):
+    assert len(outcome.rows) > 0
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", outcome.plan)
+    # Only one row may end up in one task: a grand total, or a Bloom filter that Spark adds as a subquery.
+    main_plan = outcome.plan.partition("===== Subqueries =====")[0]
+    assert "SinglePartition" not in main_plan or len(outcome.rows) == 1
