@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from inspect import getdoc, signature
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright import schemas
@@ -49,6 +50,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (ValueError, OSError, IncompleteLoadError) as error:
         sys.stderr.write(f"barwright: {error}\n")
         return 1
+    except AnalysisException as error:
+        sys.stderr.write(f"barwright: {str(error).splitlines()[0]}\n")
+        return 1
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
@@ -58,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def load_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the indices' landed history and derive their three-hour bars."""
-    loader = BarStore(spark, args.store).loader(args.landing)
+    loader = BarStore(spark, args.store).loader(args.landing, args.after_load)
     if args.journal:
         loader.resume_history(LoadJournal(spark, args.journal), args.symbol)
         loader.derive_three_hours(args.symbol)
@@ -68,12 +72,12 @@ def load_history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_futures(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the minutes of the futures contracts that are in front."""
-    BarStore(spark, args.store).loader(args.landing).load_futures(args.as_of, args.symbol)
+    BarStore(spark, args.store).loader(args.landing, args.after_load).load_futures(args.as_of, args.symbol)
 
 
 def load_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the history and the futures, then report what the table covers."""
-    load = BarStore(spark, args.store).loader(args.landing).load_everything(args.as_of)
+    load = BarStore(spark, args.store).loader(args.landing, args.after_load).load_everything(args.as_of)
     load.raise_if_failed()
     return load.coverage
 
@@ -180,6 +184,7 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 50, "help": "how many rows to print without --output (default: 50)"},
     "--symbol": {"action": "append", "help": "only this symbol; may be repeated"},
     "--as-of": {"type": to_instant, "help": "the present moment, as an ISO date or time"},
+    "--after-load": {"type": int, "metavar": "LOAD_ID", "help": "skip this load and all earlier ones"},
     "--journal": {"help": "commit timeframe by timeframe, and resume from the record in this folder"},
     "--format": {"choices": ["csv", "json"], "required": True},
     "--source": {"default": THREE_HOURS.source, "help": "timeframe to read (default: %(default)s)"},
@@ -195,9 +200,9 @@ _ARGUMENTS = {
 _COMMON_ARGUMENTS = ("--master", "--conf")
 _RESULT_ARGUMENTS = ("--output", "--rows")
 _COMMANDS = {
-    load_history: ("store", "landing", "--symbol", "--journal"),
-    load_futures: ("store", "landing", "--symbol", "--as-of"),
-    load_all: ("store", "landing", "--as-of", *_RESULT_ARGUMENTS),
+    load_history: ("store", "landing", "--after-load", "--symbol", "--journal"),
+    load_futures: ("store", "landing", "--after-load", "--symbol", "--as-of"),
+    load_all: ("store", "landing", "--after-load", "--as-of", *_RESULT_ARGUMENTS),
     load_files: ("store", "landing", "--format"),
     apply_updates: ("store", "landing"),
     resample: ("store", "--source", "--target", "--width", "--symbol"),

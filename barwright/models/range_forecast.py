@@ -58,7 +58,7 @@ class RangeModel(SavedAsJson):
         if np.linalg.matrix_rank(moments[:, :-1], tol=_RANK_TOLERANCE) < len(HORIZONS):
             return None
         slopes = np.linalg.solve(moments[:, :-1], moments[:, -1])
-        return cls(float(means[-1] - slopes @ means[:-1]), dict(zip(HORIZONS, slopes.tolist())))
+        return cls(float(means[-1] - slopes @ means[:-1]), dict(zip(HORIZONS, slopes.tolist(), strict=True)))
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add ``predicted_range_pct``."""

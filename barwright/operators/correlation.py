@@ -60,20 +60,13 @@ def correlation_groups(
     it can reach there, and those rows are joined up into components.
     """
 
-    def contract(tile_pair: pd.DataFrame) -> pd.DataFrame:
+    def condense(tile_pair: pd.DataFrame) -> pd.DataFrame:
         pairs = pd.DataFrame(_pair_statistics(tile_pair, min_shared), columns=_PAIR_COLUMNS)
-        linked = pairs[pairs["correlation"] >= min_correlation]
-        symbols, ends = np.unique(linked[["symbol_a", "symbol_b"]].to_numpy(), return_inverse=True)
-        ends, reach = ends.reshape(-1, 2), np.arange(len(symbols))
-        while (reach[ends[:, 0]] != reach[ends[:, 1]]).any():
-            np.minimum.at(reach, ends, reach[ends].min(axis=1, keepdims=True))
-            reach = reach[reach]
-        links = np.bincount(ends.ravel(), minlength=len(symbols))
-        return pd.DataFrame({"symbol": symbols, "reaches": symbols[reach], "links": links})
+        return _linked_groups(pairs[pairs["correlation"] >= min_correlation])
 
     recent = bars.where(in_look_back(days, as_of))
     schema = "symbol string, reaches string, links bigint"
-    found = checkpoint(_per_tile_pair(recent, instruments, tile_symbols, contract, schema))
+    found = checkpoint(_per_tile_pair(recent, instruments, tile_symbols, condense, schema))
     roots = component_roots(found.select("symbol", "reaches")).withColumnRenamed("node", "symbol")
     sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg((F.count("*") + 1).alias("group_size"))
     members = (
@@ -135,8 +128,19 @@ def _pair_statistics(tile_pair: pd.DataFrame, min_shared: int) -> Iterator[tuple
         xy, xx, yy = (x * y).sum(axis=1), (x * x).sum(axis=1), (y * y).sum(axis=1)
         xx = np.where((xx > 0) & (yy > 0), xx, np.nan)
         correlations = np.clip(xy / np.sqrt(xx * yy), -1, 1)
-        for other, count, correlation, beta in zip(symbols[others], shared.sum(axis=1), correlations, xy / xx):
-            yield symbol, other, exchange, count, correlation, beta
+        for other, *measures in zip(symbols[others], shared.sum(axis=1), correlations, xy / xx, strict=True):
+            yield symbol, other, exchange, *measures
+
+
+def _linked_groups(links: pd.DataFrame) -> pd.DataFrame:
+    """For each symbol of some links: the smallest symbol that they let it reach, and how many are its own."""
+    symbols, ends = np.unique(links[["symbol_a", "symbol_b"]].to_numpy(), return_inverse=True)
+    ends, reach = ends.reshape(-1, 2), np.arange(len(symbols))
+    while (reach[ends[:, 0]] != reach[ends[:, 1]]).any():
+        np.minimum.at(reach, ends, reach[ends].min(axis=1, keepdims=True))
+        reach = reach[reach]
+    counts = np.bincount(ends.ravel(), minlength=len(symbols))
+    return pd.DataFrame({"symbol": symbols, "reaches": symbols[reach], "links": counts})
 
 
 def _centred(values: np.ndarray, shared: np.ndarray) -> np.ndarray:

@@ -6,20 +6,22 @@ bins, and one Spark pass then serves any number of steps. When a cutoff falls in
 gets another pass, over just the thin slice of bars that can still be removed.
 """
 
+from functools import partial, reduce
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.kernels import block_kernel
 from barwright.functions.prices import has_sound_range, range_pct
 from barwright.operators.joins import lookup_join
 from barwright.schemas import BAR_KEY, SERIES
 from barwright.session import checkpoint, checkpoint_and_measure
 
+# A bin is an array of these numbers. ``squares`` sums the squared distances from ``mean``.
 _BIN_FIELDS = ("bars", "mean", "squares", "lowest", "highest")
-# A step's cutoff. The last step of an unfinished series also sums up the bars up to ``highest``, which
-# are known to stay, in the form of a histogram bin.
-_STEP_FIELDS = ("round_no", "cutoff", *_BIN_FIELDS)
+# A step's cutoff. The last step of an unfinished series also sums up the bars known to stay, as one bin.
+_STEPS = "array<struct<cutoff double, staying array<double>>>"
 
 
 def clipped_range_outliers(bars: DataFrame, deviations: float = 5, bins_per_octave: int = 1024) -> DataFrame:
@@ -31,61 +33,58 @@ def clipped_range_outliers(bars: DataFrame, deviations: float = 5, bins_per_octa
     """
     if deviations <= 0:
         raise ValueError("deviations must be positive")
-    value = F.col("range_pct")
     measured = bars.where(has_sound_range(allow_flat=False)).select(*BAR_KEY, range_pct().alias("range_pct"))
-    schema = ", ".join([*(f"{name} string" for name in SERIES), *(f"{name} double" for name in _STEP_FIELDS)])
+    cutoffs = (
+        _all_cutoffs(measured.drop("ts"), deviations, bins_per_octave)
+        .groupBy(*SERIES)
+        .agg(F.sort_array(F.collect_list("cutoff"), asc=False).alias("cutoffs"), F.min("cutoff").alias("last_cutoff"))
+    )
+    # Every step's cutoff is lower than the one before, so a bar goes at the first that it exceeds.
+    survived = F.size(F.filter("cutoffs", lambda cutoff: cutoff >= F.col("range_pct")))
+    return (
+        lookup_join(measured, cutoffs, SERIES)
+        .where(F.col("range_pct") > F.col("last_cutoff"))
+        .select(*BAR_KEY, "range_pct", (survived + 1).alias("round_no"), F.col("cutoffs")[survived].alias("cutoff"))
+    )
 
-    def clip(key: tuple, bins: pa.Table) -> pa.Table:
-        steps = _clip_histogram(bins.sort_by("highest"), deviations)
-        labels = {name: pa.repeat(label, len(steps)) for name, label in zip(SERIES, key)}
-        numbers = {name: pa.array([step.get(name) for step in steps], pa.float64()) for name in _STEP_FIELDS}
-        return pa.table(labels | numbers)
 
-    removable, histogram, all_steps = measured.drop("ts"), _histogram(measured, bins_per_octave), None
+def _all_cutoffs(removable: DataFrame, deviations: float, bins_per_octave: int) -> DataFrame:
+    """The cutoff of every step that removes a bar, found in as many passes as the slowest series needs."""
+    clip = block_kernel(partial(_clip_histogram, deviations=deviations), _STEPS)
+    value, highest_staying = F.col("range_pct"), F.col("staying")[_BIN_FIELDS.index("highest")]
+    histogram, passes = _histogram(removable, bins_per_octave), []
     while True:
-        steps, open_series = checkpoint_and_measure(
-            histogram.groupBy(*SERIES).applyInArrow(clip, schema), count=F.count("bars")
+        per_series = histogram.groupBy(*SERIES).agg(F.flatten(F.collect_list("bin")).alias("bins"))
+        steps, found = checkpoint_and_measure(
+            per_series.select(*SERIES, F.inline(clip("bins"))), unfinished=F.count("staying")
         )
-        all_steps = steps if all_steps is None else all_steps.unionByName(steps)
-        if not open_series["count"]:
-            break
-        settled = steps.where(F.col("bars").isNotNull())
+        passes.append(steps.drop("staying"))
+        if not found["unfinished"]:
+            return reduce(lambda first, second: first.unionByName(second), passes)
+        unfinished = steps.where(F.col("staying").isNotNull())
         removable = checkpoint(
-            lookup_join(removable, settled.select(*SERIES, "highest", "cutoff"), SERIES)
-            .where((value > F.col("highest")) & (value <= F.col("cutoff")))
+            lookup_join(removable, unfinished, SERIES)
+            .where((value > highest_staying) & (value <= F.col("cutoff")))
             .select(*SERIES, "range_pct")
         )
-        histogram = _histogram(removable, bins_per_octave).unionByName(settled.drop("cutoff"))
-
-    ceiling = F.lag("cutoff", default=float("inf")).over(Window.partitionBy(*SERIES).orderBy("round_no"))
-    bands = all_steps.select(*SERIES, F.col("round_no").cast("int"), "cutoff", ceiling.alias("ceiling"))
-    return (
-        lookup_join(measured, bands, SERIES)
-        .where((value > F.col("cutoff")) & (value <= F.col("ceiling")))
-        .select(*BAR_KEY, "range_pct", "round_no", "cutoff")
-    )
+        staying = unfinished.select(*SERIES, F.col("staying").alias("bin"))
+        histogram = _histogram(removable, bins_per_octave).unionByName(staying)
 
 
 def _histogram(rows: DataFrame, bins_per_octave: int) -> DataFrame:
-    value = F.col("range_pct")
+    value, count = F.col("range_pct"), F.count("*").cast("double")
     return (
-        rows.groupBy(*SERIES, F.floor(F.log2(value) * bins_per_octave).alias("bin"))
-        .agg(
-            F.count("*").cast("double").alias("bars"),
-            F.avg(value).alias("mean"),
-            (F.var_pop(value) * F.count("*")).alias("squares"),
-            F.min(value).alias("lowest"),
-            F.max(value).alias("highest"),
-        )
-        .drop("bin")
-        .withColumn("round_no", F.lit(0.0))
+        rows.groupBy(*SERIES, F.floor(F.log2(value) * bins_per_octave))
+        .agg(F.array(count, F.avg(value), F.var_pop(value) * count, F.min(value), F.max(value)).alias("bin"))
+        .select(*SERIES, "bin")
     )
 
 
-def _clip_histogram(bins: pa.Table, deviations: float) -> list[dict]:
-    """The clipping steps that one series' bins, in ascending order, are able to decide."""
-    filled = bins["bars"].to_numpy() > 0
-    count, mean, squares, lowest, highest = (bins[name].to_numpy()[filled] for name in _BIN_FIELDS)
+def _clip_histogram(flat_bins: np.ndarray, deviations: float) -> list[tuple[float, list[float] | None]]:
+    """The clipping steps that one series' bins are able to decide."""
+    bins = flat_bins.reshape(-1, len(_BIN_FIELDS))
+    bins = bins[bins[:, 0] > 0]
+    count, mean, squares, lowest, highest = bins[np.argsort(bins[:, -1])].T
 
     # Moments of every prefix of the bins. They are built upwards, so no spike is ever subtracted out.
     total = np.cumsum(count)
@@ -93,18 +92,13 @@ def _clip_histogram(bins: pa.Table, deviations: float) -> list[dict]:
     spread = np.cumsum(squares + (mean - np.roll(centre, 1)) ** 2 * count * (total - count) / total)
     cutoffs = np.maximum(centre + deviations * np.sqrt(spread / total), lowest[0])
 
-    steps, number, top = [], bins["round_no"].to_numpy().max(), len(total) - 1
-    while cutoffs[top] < highest[top]:
-        number, cutoff = number + 1, cutoffs[top]
-        steps.append({"round_no": number, "cutoff": cutoff})
+    steps, top = [], len(total) - 1
+    while (cutoff := cutoffs[top]) < highest[top]:
         top = np.searchsorted(lowest, cutoff, side="right") - 1
         if highest[top] > cutoff:
             # A prefix that would lose nothing on its own loses nothing with wider bars added either.
-            stable = np.flatnonzero(cutoffs[:top] >= highest[:top])
-            kept = (0, 0, 0, 0, 0)
-            if len(stable):
-                last = stable[-1]
-                kept = (total[last], centre[last], spread[last], lowest[0], highest[last])
-            steps[-1].update(zip(_BIN_FIELDS, kept))
-            break
+            prefixes = np.column_stack([total, centre, spread, np.minimum.accumulate(lowest), highest])
+            stable = prefixes[:top][cutoffs[:top] >= highest[:top]]
+            return [*steps, (cutoff, stable[-1].tolist() if len(stable) else [0.0] * len(_BIN_FIELDS))]
+        steps.append((cutoff, None))
     return steps

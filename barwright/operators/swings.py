@@ -6,7 +6,7 @@ window can express it. It still splits into time blocks without approximation:
 1. Whatever candidate enters a block, it is either kept throughout or displaced by one of the block's
    record highs or lows, and from that bar on the walk depends on the block alone. Each block lists
    those few records with the state in which the walk then leaves it.
-2. A fold over these lists gives the candidate that really enters each block.
+2. A fold over these lists, a few numbers per block, gives the candidate that really enters each block.
 3. Each block is walked from its true candidate.
 """
 

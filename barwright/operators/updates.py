@@ -21,10 +21,14 @@ PROBLEM_NAMES = {
 }
 
 
+def newest_messages(updates: DataFrame) -> DataFrame:
+    """The message with the newest version of every bar."""
+    return latest_per_key(updates, ["ts", "symbol"], ["update_id"])
+
+
 def current_bars(updates: DataFrame) -> DataFrame:
     """The newest version of every bar, in the columns of the bar table."""
-    newest = latest_per_key(updates, ["ts", "symbol"], ["update_id"])
-    return newest.withColumn("timeframe", F.lit("1m")).select(*BAR_COLUMNS)
+    return newest_messages(updates).withColumn("timeframe", F.lit("1m")).select(*BAR_COLUMNS)
 
 
 def faulty_messages(updates: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ class LoadJournal:
     Every run has a folder with one subfolder per commit. A commit's list of series is written after its
     bars are in the table, and its marker last of all. A run that stops anywhere in between leaves the
     timeframe outstanding, and loading it again is harmless.
+
+    A journal belongs to one load of one set of symbols. The next load needs a new folder.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

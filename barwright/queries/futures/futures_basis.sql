@@ -8,7 +8,8 @@ WITH pairs AS (
 )
 SELECT symbol, session_date, volume_symbol,
        strftime(date_trunc('quarter', session_date) + to_months(
-           CASE WHEN month(session_date) % 3 = 0 AND day(session_date) > 20 THEN 5 ELSE 2 END), '%Y%m') AS contract_month,
+           CASE WHEN month(session_date) % 3 = 0 AND day(session_date) > 20 THEN 5 ELSE 2 END),
+           '%Y%m') AS contract_month,
        count(*) AS pair_count, avg(basis)::DOUBLE AS mean_basis, min(basis) AS min_basis, max(basis) AS max_basis,
        last(basis ORDER BY ts) AS last_basis
 FROM pairs

@@ -1,5 +1,6 @@
 WITH RECURSIVE returns AS (
-    SELECT symbol, exchange, ts, (close - lag(close) OVER series)::DOUBLE / nullif(lag(close) OVER series, 0)::DOUBLE * 100 AS r
+    SELECT symbol, exchange, ts,
+           (close - lag(close) OVER series)::DOUBLE / nullif(lag(close) OVER series, 0)::DOUBLE * 100 AS r
     FROM ohlc JOIN instruments USING (symbol)
     WHERE kind = 'index' AND timeframe = '1D' AND close > 0
       AND ts > TIMESTAMPTZ '2025-04-02 00:00:00+00' - INTERVAL 730 DAY

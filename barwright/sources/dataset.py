@@ -19,10 +19,19 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """The input tables, read with their declared schemas. A table is opened when it is first used."""
+    """The input tables, read with their declared schemas. A table is opened when it is first used.
+
+    With ``after_load_id``, the landed bars and requests of that load and all earlier ones are left out.
+    """
 
     spark: SparkSession
     folder: str
+    after_load_id: int | None = None
+
+    @property
+    def location(self) -> Location:
+        """The folder itself."""
+        return Location(self.spark, str(self.folder))
 
     @cached_property
     def ohlc(self) -> DataFrame:
@@ -32,17 +41,17 @@ class Dataset:
     @cached_property
     def landed_bars(self) -> DataFrame:
         """The broker's answers, one row per delivered bar."""
-        return self._read("landed_bars", schemas.LANDED_BARS)
+        return self._of_later_loads(self._read("landed_bars", schemas.LANDED_BARS))
 
     @cached_property
     def fetch_requests(self) -> DataFrame:
         """The loader's log, one row per page asked for."""
-        return self._read("fetch_requests", schemas.FETCH_REQUESTS)
+        return self._of_later_loads(self._read("fetch_requests", schemas.FETCH_REQUESTS))
 
     @cached_property
     def landed_lines(self) -> DataFrame:
         """Bar files as raw text, one row per line: the table of that name, or else the files in ``bar_files``."""
-        files = Location(self.spark, str(self.folder)) / "bar_files"
+        files = self.location / "bar_files"
         if files.exists() and not self.has("landed_lines"):
             return read_bar_files(self.spark, files.path)
         return self._read("landed_lines", schemas.LANDED_LINES)
@@ -72,10 +81,10 @@ class Dataset:
 
     def has(self, table: str) -> bool:
         """Whether the folder holds this table."""
-        return self._location(table).exists()
-
-    def _location(self, table: str) -> Location:
-        return Location(self.spark, str(self.folder)) / f"{table}.parquet"
+        return (self.location / f"{table}.parquet").exists()
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._location(table).path)
+        return self.spark.read.schema(schema).parquet((self.location / f"{table}.parquet").path)
+
+    def _of_later_loads(self, rows: DataFrame) -> DataFrame:
+        return rows if self.after_load_id is None else rows.where(F.col("load_id") > self.after_load_id)

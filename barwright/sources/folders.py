@@ -27,6 +27,11 @@ class Location:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this one."""
+        return Location(self.spark, self._hadoop_path.getParent().toString())
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
@@ -38,6 +43,11 @@ class Location:
         names = sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return [self / name for name in names]
 
+    def glob(self, pattern: str) -> list["Location"]:
+        """The entries below this folder that match a pattern such as ``*/_SUCCESS``."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        return [Location(self.spark, status.getPath().toString()) for status in matches]
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._file_system.mkdirs(self._hadoop_path)

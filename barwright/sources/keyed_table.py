@@ -2,8 +2,10 @@
 
 An upsert rewrites only the partitions that it touches, through Spark's dynamic partition overwrite.
 Lost executors cannot damage a table, because nothing becomes visible before all tasks have finished.
-The final swap of folders is not atomic, though: a table takes one writer at a time, and a DataFrame
-read before a write must be read again after it.
+Spark then swaps the partitions in one by one. If the application is killed during that swap, the finished
+files are still beside the table: reads take any missing rows from there, and the next write puts them back.
+
+A table takes one writer at a time, and a DataFrame read before a write must be read again after it.
 """
 
 import re
@@ -21,10 +23,12 @@ from barwright.session import TABLE_SHARDS, checkpoint_and_measure, overridden
 from barwright.sources.dataset import no_rows
 from barwright.sources.folders import Location
 
-# Marker files: a folder has been written in full, and a compaction's copy is no longer needed.
+# Marker files: a folder has been written in full, and an interrupted write's copy is no longer needed.
 _COMPLETE = "_CREATED"
 _RESTORED = "_RESTORED"
 _PROPERTIES = "_properties.json"
+# The markers of complete copies that an interrupted compaction, or any other write, leaves behind.
+_COPY_MARKERS = (f"_compacting/*/{_COMPLETE}", ".spark-staging-*/_SUCCESS")
 
 _CORES_PER_SHARD = 128
 _MAX_AUTOMATIC_SHARDS = 64
@@ -121,29 +125,26 @@ class KeyedTable:
         from this very table.
         """
         self.create()
-        changes, found = checkpoint_and_measure(self._conform(changes), rows=F.count("*"), touched=self._folders)
-        if found["rows"]:
-            self._write(self._merge(changes, self._stored_rows(found["touched"])), self.location)
-        return Upserted(changes.drop(*self._partitions), found["rows"])
+        upserted = self._upsert(changes)
+        self._restore_interrupted_writes()
+        return upserted
 
     def replace_partitions(self, rows: DataFrame) -> list[str]:
         """Make ``rows``, whose keys must be unique, the whole content of their partitions, and name those."""
         self.create()
         written = Observation()
         self._write(self._conform(rows).observe(written, self._folders.alias("folders")), self.location)
+        self._restore_interrupted_writes()
         return sorted(written.get["folders"])
 
     def compact(self, is_aged: Column) -> list[str]:
         """Rewrite the partitions in which every row ``is_aged``, clustered by key and compressed harder.
 
-        Partitions that are compacted already are skipped. The new files are completed beside the table
-        before any old one is replaced, and :meth:`read` falls back on them, so a stop at any point loses
-        no row. Returns the names of the partitions rewritten.
+        Partitions that are compacted already are skipped. A full copy is kept beside the table until the last
+        one has been swapped in, so neither a stop nor a failing file system loses a row. Returns the names
+        of the partitions rewritten.
         """
-        for copy in self._unfinished_compactions():
-            self.upsert(self._missing_from(self._scan(self.location), self._scan(copy)))
-            (copy / _RESTORED).touch()
-
+        self._restore_interrupted_writes()
         loose = self._scan(self.location).where(~F.col("_metadata.file_name").endswith(".zstd.parquet"))
         verdicts = loose.groupBy(*self._partitions).agg(F.bool_and(is_aged).alias("aged"))
         aged = sorted(verdicts.where("aged").agg(self._folders).first()[0])
@@ -190,6 +191,12 @@ class KeyedTable:
         """Lets a subclass restate columns in terms of partition columns, so that filters on them skip folders."""
         return rows
 
+    def _upsert(self, changes: DataFrame) -> Upserted:
+        changes, found = checkpoint_and_measure(self._conform(changes), rows=F.count("*"), touched=self._folders)
+        if found["rows"]:
+            self._write(self._merge(changes, self._stored_rows(found["touched"])), self.location)
+        return Upserted(changes.drop(*self._partitions), found["rows"])
+
     def _merge(self, offered: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """The winning row of every key, laid out for writing.
 
@@ -240,16 +247,21 @@ class KeyedTable:
         if not self.exists():
             raise self._not_created()
         rows = self._scan(self.location, folders)
-        for copy in self._unfinished_compactions():
+        for copy in self._interrupted_writes():
             rows = rows.unionByName(self._missing_from(rows, self._scan(copy, folders)))
         return rows
 
     def _missing_from(self, rows: DataFrame, copied: DataFrame) -> DataFrame:
         return copied.join(rows, self._clustering, "left_anti")
 
-    def _unfinished_compactions(self) -> list[Location]:
-        copies = (self.location / "_compacting").children()
-        return [copy for copy in copies if (copy / _COMPLETE).exists() and not (copy / _RESTORED).exists()]
+    def _interrupted_writes(self) -> list[Location]:
+        copies = [marker.parent for pattern in _COPY_MARKERS for marker in self.location.glob(pattern)]
+        return [copy for copy in copies if not (copy / _RESTORED).exists()]
+
+    def _restore_interrupted_writes(self) -> None:
+        for copy in self._interrupted_writes():
+            self._upsert(self._missing_from(self._scan(self.location), self._scan(copy)))
+            (copy / _RESTORED).touch()
 
     def _not_created(self) -> FileNotFoundError:
         return FileNotFoundError(f"No table has been created at {self.location.path}")

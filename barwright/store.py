@@ -33,9 +33,9 @@ class BarStore:
         self.bars = BarTable(spark, (root / "ohlc").path)
         self.vwap = VwapTable(spark, (root / "vwap").path)
 
-    def loader(self, landing_folder: str) -> Loader:
-        """The loads from a landing folder into this store."""
-        return Loader(self.spark, landing_folder, self.bars.location.path)
+    def loader(self, landing_folder: str, after_load_id: int | None = None) -> Loader:
+        """The loads from a landing folder into this store: all of them, or those after one that it has."""
+        return Loader(self.spark, landing_folder, self.bars.location.path, after_load_id=after_load_id)
 
     def recent_bars(
         self, symbols: Names = None, timeframe: str = "1H", days: float = 30, as_of: Instant | None = None

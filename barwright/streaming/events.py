@@ -6,7 +6,7 @@ from typing import ClassVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,6 +22,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_TOLERANCES_PER_SLOT = 8
 
 
 class EventJob(StreamJob):
@@ -99,18 +100,27 @@ class IndexFuturePairs(EventJob):
 
         future_symbols = self.pairs.select(F.col("volume_symbol").alias("symbol")).distinct()
         indices = side(lookup_join(messages, self.pairs, "symbol"), "index")
-        futures = side(of_symbols(messages, future_symbols), "future").withColumnsRenamed(
-            {"symbol": "future_symbol", "ts": "future_ts"}
-        )
+        futures = side(of_symbols(messages, future_symbols), "future")
+        paired = self._pair(indices, futures.withColumnsRenamed({"symbol": "future_symbol", "ts": "future_ts"}))
+        basis = (F.col("future_close") - F.col("index_close")).alias("basis")
+        return paired.select("index_update_id", "future_update_id", "symbol", "ts", basis)
+
+    def _pair(self, indices: DataFrame, futures: DataFrame) -> DataFrame:
+        """Join on the slot of arrival as well, so that a minute which is sent all day long is spread out."""
+
+        def slot(arrival: Column | str) -> Column:
+            return F.floor(F.unix_seconds(arrival) / (_TOLERANCES_PER_SLOT * max(self.tolerance_seconds, 1)))
+
         tolerance = F.expr(f"interval {self.tolerance_seconds:d} seconds")
-        arrived = F.col("index_received_at")
+        soonest, latest = F.col("index_received_at") - tolerance, F.col("index_received_at") + tolerance
         matches = (
             (F.col("volume_symbol") == F.col("future_symbol"))
             & (F.col("ts") == F.col("future_ts"))
-            & F.col("future_received_at").between(arrived - tolerance, arrived + tolerance)
+            & (F.col("slot") == F.col("future_slot"))
+            & F.col("future_received_at").between(soonest, latest)
         )
-        basis = (F.col("future_close") - F.col("index_close")).alias("basis")
-        return indices.join(futures, matches).select("index_update_id", "future_update_id", "symbol", "ts", basis)
+        in_reach = indices.withColumn("slot", F.explode(F.sequence(slot(soonest), slot(latest))))
+        return in_reach.join(futures.withColumn("future_slot", slot("future_received_at")), matches)
 
 
 def thin_out_copies(messages: DataFrame) -> DataFrame:

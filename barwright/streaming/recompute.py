@@ -19,7 +19,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.functions.clock import LONGEST_SESSION, TradingHours, in_span, time_bucket, utc_date
 from barwright.operators.joins import Lookup
-from barwright.schemas import BAR_UPDATES, VALUES
+from barwright.operators.updates import newest_messages
+from barwright.schemas import BAR_UPDATES
 from barwright.sources.keyed_table import KeyedTable, Layout
 from barwright.streaming.job import StreamJob
 
@@ -74,12 +75,11 @@ class MessageLog(KeyedTable):
         )
         super().__init__(spark, path, layout)
 
-    def add(self, batch: DataFrame, batch_id: int) -> tuple[list[str], int | None, int | None]:
-        """Log a batch in place of any earlier attempt at it.
+    def add(self, counted: DataFrame, batch_id: int) -> tuple[list[str], int | None, int | None]:
+        """Log a batch's ``counted`` messages in place of any earlier attempt at it.
 
         Returns the folders that it went to, and the times of its earliest and latest bar in microseconds.
         """
-        counted = batch.groupBy("update_id", "symbol", "ts", *VALUES, "received_at").agg(F.count("*").alias("copies"))
         span, micros = Observation(), F.unix_micros("ts")
         observed = counted.observe(span, F.min(micros).alias("first"), F.max(micros).alias("last"))
         folders = self.replace_partitions(observed.withColumn("batch_id", F.lit(batch_id)))
@@ -110,6 +110,10 @@ class LiveView(StreamJob):
     def publish(self, messages: DataFrame, touched: DataFrame) -> None:
         """Upsert a row for each ``touched`` key of the table, given all ``messages`` ever logged for it."""
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """The messages of a batch that are worth logging, with their ``copies``: by default each bar's newest."""
+        return newest_messages(batch).withColumn("copies", F.lit(1))
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Create the published table if need be, and send every batch to :meth:`process`."""
         self.table.create()
@@ -117,7 +121,7 @@ class LiveView(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Log one batch and publish the periods it touches."""
-        folders, first, last = self.log.add(batch, batch_id)
+        folders, first, last = self.log.add(self.condense(batch), batch_id)
         if not folders:
             return
         period = self.period.of_bar.alias("_period")

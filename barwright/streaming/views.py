@@ -14,7 +14,7 @@ from barwright.operators.ranking import top_per_group
 from barwright.operators.resample import Rollup, resample
 from barwright.operators.updates import current_bars
 from barwright.operators.vwap import closing_vwap
-from barwright.schemas import BANDS, PRICE_TYPE, SESSION, VALUE_FIELDS
+from barwright.schemas import BANDS, PRICE_TYPE, SESSION, VALUE_FIELDS, VALUES
 from barwright.sources.keyed_table import KeyedTable, Layout
 from barwright.streaming.recompute import LiveView, Period
 
@@ -63,6 +63,10 @@ class FeedCoverage(LiveView):
         super().__init__(spark, folder, Period.bucket("hour_start", timedelta(hours=1)), measures)
         self.late_after = late_after
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Every distinct message counts here, superseded or not, and so do its copies."""
+        return batch.groupBy("update_id", "symbol", "ts", *VALUES, "received_at").agg(F.count("*").alias("copies"))
+
     def publish(self, messages: DataFrame, touched: DataFrame) -> None:
         """Count the touched hours afresh. Copies of a message may have come in different batches."""
         delay = (F.unix_micros("received_at") - F.unix_micros("ts")).alias("delay")

@@ -1,7 +1,7 @@
 """Timeframe labels, their bar lengths and the plan of what is fetched."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass, fields
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,8 +57,5 @@ def by_timeframe(values: Mapping[str, object], otherwise: object = None) -> Colu
 
 def each_fetch(plan: LoadPlan) -> Column:
     """A generator that repeats a row for every entry of the plan, adding the entry's columns."""
-    names = [field.name for field in fields(Fetch)]
-    entries = [
-        F.struct(*(F.lit(value).alias(name) for name, value in zip(names, astuple(fetch)))) for fetch in plan
-    ]
+    entries = [F.struct(*(F.lit(value).alias(name) for name, value in asdict(fetch).items())) for fetch in plan]
     return F.inline(F.array(*entries).cast(f"array<struct<{LOAD_PLAN}>>"))

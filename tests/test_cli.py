@@ -75,6 +75,8 @@ def test_queries_are_listed_and_can_be_run_by_name(awkward_dir, tmp_path, capsys
         (["query", "null_counts", "in", "--as-of", "2025-01-01"], "takes no as_of"),
         (["backfill-vwap", "store"], "either --pair or"),
         (["stream", "basis", "in", "job"], "needs --instruments-in"),
+        (["load-all", "store", "absent"], "no landing folder absent"),
+        (["query", "null_counts", "absent"], "Path does not exist"),
         (["overview", "absent"], "No table has been created"),
     ],
 )

@@ -1,6 +1,7 @@
 """From landed pages to the bar table. All loads and their broken rows are made up."""
 
 import math
+from functools import partial
 
 import pytest
 
@@ -45,7 +46,7 @@ DELIVERIES = [
 def new_loader(spark, tmp_path):
     """Makes loaders that share nothing but their folders."""
     folder = write_tables(tmp_path / "in", landed_bars=DELIVERIES, instruments=INSTRUMENTS, load_plan=PLAN, ohlc=SEED)
-    return lambda: Loader(spark, folder, tmp_path / "ohlc")
+    return partial(Loader, spark, folder, tmp_path / "ohlc")
 
 
 def test_a_load_stops_at_its_first_empty_page_and_takes_nothing_after_an_error(spark):
@@ -102,6 +103,10 @@ def test_a_history_load_can_be_narrowed_to_symbols_and_repeated(new_loader):
         assert tuples(loader.rejected_bars.read(), "reject_reason") == [("not_finite",)]
 
 
+def test_loads_that_the_table_has_can_be_skipped(new_loader):
+    assert tuples(new_loader(seed=False, after_load_id=1).load_history(), "symbol", "close") == [("OTHER", 40)]
+
+
 def test_a_symbol_of_the_wrong_kind_is_refused(new_loader):
     with pytest.raises(ValueError, match="FUT, NOPE"):
         new_loader().load_history(["IDX", "FUT", "NOPE"])

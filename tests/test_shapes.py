@@ -15,6 +15,7 @@ from barwright.operators.setups import PATTERNS
 from barwright.queries import learning
 from barwright.session import overridden
 from barwright.sources.dataset import Dataset
+from tests.awkward_tables import write_tables
 from tests.support import (
     assert_has_rows,
     by_series,
@@ -24,6 +25,7 @@ from tests.support import (
     random_walk,
     read_records,
     records,
+    tuples,
 )
 
 
@@ -123,6 +125,25 @@ def test_the_classifier_scores_every_shape_and_beats_the_commonest_class(spark,
     assert SetupClassifier.load(spark, tmp_path / "setup_classifier.json").classes == list(CLASSES)
 
 
+def test_the_classifier_learns_made_up_setups_despite_mistaken_and_untidy_labels(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    double_bottom = np.interp(range(24), [0, 6, 12, 18, 23], [3, 0, 2, 0, 3])
+    templates = {"W": double_bottom, "M": -double_bottom, "NONE": np.linspace(0, 3, 24)}
+    bars, labels, truth = [], [], {}
+    for number in range(180):
+        name, is_early = list(templates)[number % 3], number < 120
+        closes = (50 + templates[name] + rng.normal(0, 0.4, 24)) * rng.uniform(1, 100)
+        bars += flat_bars(closes, f"S{number}", "1H", "2024-06-01" if is_early else "2025-03-01")
+        typed = rng.choice([name, f" {name.lower()} ", name, name, "M", "W?", ""])
+        labels.append((number, f"S{number}", "1H", None, bars[-1][0], str(typed)))
+        if not is_early:
+            truth[f"S{number}"] = name
+
+    scores = learning.setup_classifier(spark, write_tables(tmp_path, ohlc=bars, setup_labels=labels))
+    predicted = dict(tuples(scores, "symbol", "predicted"))
+    assert np.mean([predicted[symbol] == name for symbol, name in truth.items()]) >= 0.8
+
+
 def test_later_labels_teach_the_classifier_nothing(spark, awkward_dir, finely_split):
     scores = learning.setup_classifier(spark, awkward_dir, train_before="1900-01-01")
     assert_has_rows(scores, [(*key, "NONE", 1) for key in all_shapes(read_records(awkward_dir, "ohlc"))])

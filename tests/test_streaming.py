@@ -108,7 +108,9 @@ def test_pairs_form_across_batches_and_old_messages_are_forgotten(spark, deliver
     stream = file_stream(spark, tmp_path / "inbox", schemas.BAR_UPDATES)
     query = events.IndexFuturePairs(spark, tmp_path / "job", pairs).start(stream, availableNow=True)
     query.awaitTermination()
-    assert max(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 2
+    [join] = [each for each in query.lastProgress.stateOperators if each.operatorName == "symmetricHashJoin"]
+    # The three morning messages go. The two from noon are near the edge of a slot, so each is held twice.
+    assert (join.numRowsRemoved, join.numRowsTotal) == (3, 4)
 
 
 def test_on_a_cluster_state_is_kept_on_disk(deliver, tmp_path, monkeypatch):
