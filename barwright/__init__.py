@@ -4,6 +4,10 @@ import sys
 
 from pyspark import cloudpickle
 
+from barwright.session import build_session
+from barwright.store import BarStore
+
+__all__ = ["BarStore", "build_session"]
 __version__ = "0.1.0"
 
 # The few NumPy kernels travel with their tasks, so executors need no copy of this package.

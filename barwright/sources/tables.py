@@ -52,7 +52,10 @@ class BarTable(KeyedTable):
 
 
 class VwapTable(KeyedTable):
-    """Running VWAP and bands per symbol and minute, in folders ``period=<Monday>``."""
+    """Running VWAP and bands per symbol and minute, in folders ``period=<Monday>``.
+
+    One absurd price can push a band beyond the stored type. That band is stored as null and stops no job.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         layout = Layout(schemas.VWAP, key=("symbol", "ts"), partitions={"period": _minute_period(utc_date("ts"))})
@@ -62,6 +65,10 @@ class VwapTable(KeyedTable):
         """Read some symbols from ``start`` to ``end``, both included, opening only the folders they lie in."""
         return select_series(self.read(_within(self, symbols, start, end, _minute_period)), symbols)
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        levels = {name: F.col(name).try_cast(schemas.PRICE_TYPE) for name in ("vwap", *schemas.BANDS)}
+        return super()._conform(rows.withColumns(levels))
+
 
 class RejectedBarTable(KeyedTable):
     """Landed rows that were not stored, with their raw values and the reason."""

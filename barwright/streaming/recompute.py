@@ -3,8 +3,8 @@
 A correction can lower a high or empty a session, which no running aggregate can undo, and without a
 limit on lateness no watermark could ever clear a state store. So each batch is added to a log of
 messages, partitioned by day. The groups that the batch touches (a half hour, a session, a day) are then
-recomputed from the log with the batch operators and upserted into the published table. A batch reads
-only the times it touches, and repeating it after a failure writes the same rows again.
+recomputed from the log with the batch operators and replace their rows in the published table. A batch
+reads only the times it touches, and repeating it after a failure writes the same rows again.
 """
 
 from abc import abstractmethod
@@ -45,6 +45,11 @@ class Period:
     longest: timedelta
     spill_days: int = 0
 
+    @property
+    def published_day(self) -> Column:
+        """The date that a published row is filed under."""
+        return F.col(self.name) if self.data_type == "date" else utc_date(self.name)
+
     @classmethod
     def bucket(cls, name: str, width: timedelta) -> Self:
         """A UTC bucket of a width that divides a day."""
@@ -75,21 +80,9 @@ class MessageLog(KeyedTable):
         )
         super().__init__(spark, path, layout)
 
-    def add(self, counted: DataFrame, batch_id: int) -> tuple[list[str], int | None, int | None]:
-        """Log a batch's ``counted`` messages in place of any earlier attempt at it.
-
-        Returns the folders that it went to, and the times of its earliest and latest bar in microseconds.
-        """
-        span, micros = Observation(), F.unix_micros("ts")
-        observed = counted.observe(span, F.min(micros).alias("first"), F.max(micros).alias("last"))
-        folders = self.replace_partitions(observed.withColumn("batch_id", F.lit(batch_id)))
-        return folders, span.get["first"], span.get["last"]
-
-    def days_around(self, folders: Sequence[str], margin: int) -> DataFrame:
-        """All batches' messages for the days of these folders and ``margin`` days to either side."""
-        days = {date.fromisoformat(folder.split("/")[0].removeprefix("log_day=")) for folder in folders}
-        nearby = {day + shift * _DAY for day in days for shift in range(-margin, margin + 1)}
-        return self.read_folders([f"log_day={day}" for day in sorted(nearby)])
+    def add(self, messages: DataFrame, batch_id: int) -> list[str]:
+        """Log a batch's messages in place of any earlier attempt at it, and name the folders they went to."""
+        return self.replace_partitions(messages.withColumn("batch_id", F.lit(batch_id)))
 
 
 class LiveView(StreamJob):
@@ -102,13 +95,14 @@ class LiveView(StreamJob):
         layout = Layout(
             f"symbol string, {period.name} {period.data_type}, {measures}",
             key=("symbol", period.name),
-            partitions={"period": F.col(period.name) if period.data_type == "date" else utc_date(period.name)},
+            partitions={"period": period.published_day},
+            sharded=False,
         )
         self.table = KeyedTable(spark, (self.folder / "published").path, layout)
 
     @abstractmethod
-    def publish(self, messages: DataFrame, touched: DataFrame) -> None:
-        """Upsert a row for each ``touched`` key of the table, given all ``messages`` ever logged for it."""
+    def recompute(self, messages: DataFrame, touched: DataFrame) -> DataFrame:
+        """A row for each ``touched`` key of the table, given all ``messages`` ever logged for it."""
 
     def condense(self, batch: DataFrame) -> DataFrame:
         """The messages of a batch that are worth logging, with their ``copies``: by default each bar's newest."""
@@ -121,16 +115,31 @@ class LiveView(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Log one batch and publish the periods it touches."""
-        folders, first, last = self.log.add(self.condense(batch), batch_id)
-        if not folders:
-            return
+        span, micros = Observation(), F.unix_micros("ts")
+        condensed = self.condense(batch).observe(span, F.min(micros).alias("first"), F.max(micros).alias("last"))
+        folders = self.log.add(condensed, batch_id)
+        if folders:
+            # The plain range of times lets scans of the log skip the files of batches long past.
+            self.publish(folders, nearby=in_span(span.get["first"], span.get["last"], self.period.longest))
+
+    def publish(self, folders: Sequence[str], nearby: Column) -> None:
+        """Recompute the periods that have a message in these folders of the log, and rewrite their days."""
         period = self.period.of_bar.alias("_period")
         touched = Lookup(self.log.read_folders(folders).select("symbol", period).distinct(), ["symbol", "_period"])
-        # The plain range of times lets the scan skip the files of batches long past.
-        nearby = in_span(first, last, self.period.longest)
-        history = self.log.days_around(folders, self.period.spill_days).where(nearby).select("*", period)
-        self.publish(touched.join(history, "left_semi"), touched.rows.toDF(*self.table.layout.key))
+        days = _days_around(folders, self.period.spill_days)
+        history = self.log.read_folders([f"log_day={day}" for day in days]).where(nearby).select("*", period)
+        fresh = self.recompute(touched.join(history, "left_semi"), touched.rows.toDF(*self.table.layout.key))
+
+        published = self.table.read_folders([f"period={day}" for day in days])
+        kept = touched.join(published.withColumn("_period", F.col(self.period.name)), "left_anti").drop("_period")
+        self.table.replace_partitions(kept.unionByName(fresh))
 
     def result(self) -> DataFrame:
         """The published table."""
         return self.table.read()
+
+
+def _days_around(log_folders: Sequence[str], margin: int) -> list[date]:
+    """The days of some folders of the log, and ``margin`` days to either side."""
+    days = {date.fromisoformat(folder.split("/")[0].removeprefix("log_day=")) for folder in log_folders}
+    return sorted({day + shift * _DAY for day in days for shift in range(-margin, margin + 1)})

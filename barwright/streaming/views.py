@@ -1,15 +1,16 @@
 """The tables kept current from the live feed: candles, VWAP, coverage, widest moves and activity."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.functions.clock import BERLIN, MICROS_PER_SECOND, MICROSECOND, TradingHours
 from barwright.functions.columns import so_far
 from barwright.functions.prices import has_sound_range, range_pct
-from barwright.operators.joins import of_symbols
+from barwright.operators.joins import Lookup
 from barwright.operators.ranking import top_per_group
 from barwright.operators.resample import Rollup, resample
 from barwright.operators.updates import current_bars
@@ -29,9 +30,9 @@ class LiveCandles(LiveView):
         super().__init__(spark, folder, Period.bucket("ts", width), f"{VALUE_FIELDS}, source_bars bigint")
         self.width = width
 
-    def publish(self, messages: DataFrame, touched: DataFrame) -> None:
+    def recompute(self, messages: DataFrame, touched: DataFrame) -> DataFrame:
         """Roll up the touched buckets afresh."""
-        self.table.upsert(resample(current_bars(messages), Rollup("1m", "live", self.width)))
+        return resample(current_bars(messages), Rollup("1m", "live", self.width)).drop("timeframe")
 
 
 class LiveSessionVwap(LiveView):
@@ -43,9 +44,9 @@ class LiveSessionVwap(LiveView):
         super().__init__(spark, folder, Period.session(hours), measures)
         self.hours = hours
 
-    def publish(self, messages: DataFrame, touched: DataFrame) -> None:
+    def recompute(self, messages: DataFrame, touched: DataFrame) -> DataFrame:
         """Recompute the touched sessions. One that corrections have emptied is blanked."""
-        self.table.upsert(touched.join(closing_vwap(current_bars(messages), self.hours), list(SESSION), "left"))
+        return touched.join(closing_vwap(current_bars(messages), self.hours), list(SESSION), "left")
 
     def result(self) -> DataFrame:
         """The sessions that have at least one bar with weight."""
@@ -67,11 +68,11 @@ class FeedCoverage(LiveView):
         """Every distinct message counts here, superseded or not, and so do its copies."""
         return batch.groupBy("update_id", "symbol", "ts", *VALUES, "received_at").agg(F.count("*").alias("copies"))
 
-    def publish(self, messages: DataFrame, touched: DataFrame) -> None:
+    def recompute(self, messages: DataFrame, touched: DataFrame) -> DataFrame:
         """Count the touched hours afresh. Copies of a message may have come in different batches."""
         delay = (F.unix_micros("received_at") - F.unix_micros("ts")).alias("delay")
         per_message = messages.groupBy("symbol", "ts", "update_id", delay).agg(F.sum("copies").alias("copies"))
-        hours = per_message.groupBy("symbol", self.period.of_bar.alias("hour_start")).agg(
+        return per_message.groupBy("symbol", self.period.of_bar.alias("hour_start")).agg(
             F.sum("copies").alias("deliveries"),
             F.count("*").alias("messages"),
             F.count_distinct("ts").alias("bar_count"),
@@ -79,7 +80,6 @@ class FeedCoverage(LiveView):
             F.count_if(F.col("delay") > self.late_after // MICROSECOND).alias("late_messages"),
             (F.max("delay") / MICROS_PER_SECOND).alias("max_delay_seconds"),
         )
-        self.table.upsert(hours)
 
 
 class LiveLargestMoves(LiveView):
@@ -92,7 +92,7 @@ class LiveLargestMoves(LiveView):
     def __init__(self, spark: SparkSession, folder: str, count: int = 10) -> None:
         super().__init__(spark, folder, Period.day(), _MOVES)
         self.count = count
-        layout = Layout(f"symbol string, {_MOVES}", key=("symbol",), partitions={})
+        layout = Layout(f"symbol string, {_MOVES}", key=("symbol",), partitions={}, sharded=False)
         self.lists = KeyedTable(spark, (self.folder / "lists").path, layout)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -100,14 +100,18 @@ class LiveLargestMoves(LiveView):
         self.lists.create()
         return super().writer(stream)
 
-    def publish(self, messages: DataFrame, touched: DataFrame) -> None:
-        """Rank the touched days, and then all daily lists of their symbols."""
+    def recompute(self, messages: DataFrame, touched: DataFrame) -> DataFrame:
+        """Rank the touched days afresh."""
         bars = current_bars(messages).where(has_sound_range())
-        measured = bars.withColumns({"day": self.period.of_bar, "range_pct": range_pct()})
-        self.table.upsert(self._widest(measured, touched))
-        symbols = touched.select("symbol").distinct()
-        daily_moves = of_symbols(self.table.read(), symbols).select("symbol", F.inline("moves"))
-        self.lists.upsert(self._widest(daily_moves, symbols))
+        return self._widest(bars.withColumns({"day": self.period.of_bar, "range_pct": range_pct()}), touched)
+
+    def publish(self, folders: Sequence[str], nearby: Column) -> None:
+        """Publish the daily lists, and then the overall lists of their symbols."""
+        super().publish(folders, nearby)
+        symbols = Lookup(self.log.read_folders(folders).select("symbol").distinct(), "symbol")
+        daily_moves = symbols.join(self.table.read(), "left_semi").select("symbol", F.inline("moves"))
+        kept = symbols.join(self.lists.read(), "left_anti")
+        self.lists.replace_partitions(kept.unionByName(self._widest(daily_moves, symbols.rows)))
 
     def result(self) -> DataFrame:
         """The overall lists, a row per bar."""
@@ -127,13 +131,13 @@ class ActivityRuns(LiveView):
         super().__init__(spark, folder, Period.day(), _RUNS)
         self.max_gap = max_gap
 
-    def publish(self, messages: DataFrame, touched: DataFrame) -> None:
+    def recompute(self, messages: DataFrame, touched: DataFrame) -> DataFrame:
         """List the runs of each touched day, so that a late bar reopens only its own day."""
         bars = messages.select("symbol", "ts").distinct()
         single = {"day": self.period.of_bar, "start_ts": F.col("ts"), "end_ts": F.col("ts"), "bar_count": F.lit(1)}
         runs = self._join_up(bars.withColumns(single), "symbol", "day")
         listed = F.sort_array(F.collect_list(F.struct("start_ts", "end_ts", "bar_count")))
-        self.table.upsert(runs.groupBy("symbol", "day").agg(listed.alias("runs")))
+        return runs.groupBy("symbol", "day").agg(listed.alias("runs"))
 
     def result(self) -> DataFrame:
         """All runs, with each day's first and last joined up across midnight."""

@@ -9,7 +9,17 @@ from barwright.plans.upkeep import Backfill
 from barwright.session import TABLE_SHARDS, overridden
 from barwright.sources.dataset import Dataset
 from barwright.store import BarStore
-from tests.support import assert_same_frames, by_series, data_files, files_read, flat_bars, frame, read_records, tuples
+from tests.support import (
+    assert_has_rows,
+    assert_same_frames,
+    by_series,
+    data_files,
+    files_read,
+    flat_bars,
+    frame,
+    read_records,
+    tuples,
+)
 
 NOW = "2025-04-02"
 
@@ -80,6 +90,13 @@ def test_a_correction_reaches_its_whole_session_and_no_other(spark, tmp_path):
     assert store.vwap.series("IDX", start="2024-02-02 10:01").count() == 2
 
 
+def test_a_band_too_large_to_store_does_not_stop_a_backfill(spark, tmp_path):
+    store = BarStore(spark, tmp_path)
+    store.bars.create(frame(spark, schemas.BARS, flat_bars([1e12, 9e12], "FUT", "1m", "2024-01-02 10:00")))
+    store.backfill_vwap({"IDX": "FUT"})
+    assert_has_rows(store.vwap.read().select("vwap", "upper_2"), [(1e12, 1e12), (5e12, None)])
+
+
 def test_a_backfill_without_bars_still_creates_the_table(spark, tmp_path):
     store = BarStore(spark, tmp_path)
     store.bars.create()

@@ -65,6 +65,11 @@ def test_shuffled_input_and_a_repeated_batch_give_the_same_result(
     assert_matches_sql(deliver(job_type, rows[1::2], SCHEMAS[table]), equivalent_sql(query), awkward_dir)
 
 
+@pytest.mark.parametrize(("job_type", "table"), [(LandedIngest, "landed_bars"), (views.LiveCandles, "bar_updates")])
+def test_an_empty_batch_publishes_nothing(deliver, job_type, table):
+    assert deliver(job_type, [], SCHEMAS[table]).isEmpty()
+
+
 def test_a_correction_can_lower_a_candles_high(deliver):
     first = deliver(views.LiveCandles, [message(2, "09:00", high=99), message(3, "09:29", high=12)])
     assert tuples(first, "high") == [(99,)]
