@@ -30,7 +30,7 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     return str(work_dir).rstrip("/") if work_dir else scratch_path(spark, "work")
 
 
-def report(spark: SparkSession, folder: str, name: str, **figures: float | None) -> None:
+def report(spark: SparkSession, folder: str, name: str, **figures: object) -> None:
     """Log the figures that a query finds besides its rows, and save them as ``<name>_report.json``."""
     log.info("%s: %s", name, figures)
     (Location(spark, folder) / f"{name}_report.json").write_json(figures)

@@ -8,7 +8,7 @@ from barwright.functions.columns import named
 from barwright.operators import audit, landing, revisions
 from barwright.plans.journal import LoadJournal
 from barwright.plans.loads import Loader
-from barwright.queries import SNAPSHOT_TIME, work_folder
+from barwright.queries import SNAPSHOT_TIME, report, work_folder
 from barwright.schemas import BAR_COLUMNS, SERIES
 from barwright.sources.dataset import Dataset
 from barwright.sources.tables import RejectedBarTable
@@ -34,11 +34,13 @@ def full_load_coverage(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: Instant = SNAPSHOT_TIME
 ) -> DataFrame:
     """What the bar table covers after the history and futures loads, and how many bars each series gained."""
-    loader = _loader(spark, data_dir, work_dir)
+    folder = work_folder(spark, work_dir)
+    loader = _loader(spark, data_dir, folder)
+    load = loader.load_everything(as_of)
+    report(spark, folder, "full_load", failures={name: str(error) for name, error in load.failures.items()})
     before = loader.inputs.ohlc.groupBy(*SERIES).agg(F.count("*").alias("before"))
     return (
-        loader.load_everything(as_of)
-        .coverage.join(before, list(SERIES), "left")
+        load.coverage.join(before, list(SERIES), "left")
         .withColumn("added", F.col("bar_count") - F.coalesce("before", F.lit(0)))
         .drop("before")
     )

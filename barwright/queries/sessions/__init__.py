@@ -1,5 +1,7 @@
 """Trading sessions and their VWAP, computed on the fly or kept in a table."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from barwright.operators.selection import select_series
 from barwright.operators.updates import current_bars, overlay
 from barwright.plans import upkeep
 from barwright.plans.loads import Loader
-from barwright.queries import SNAPSHOT_TIME, work_folder
+from barwright.queries import SNAPSHOT_TIME, report, work_folder
 from barwright.schemas import BANDS, SESSION
 from barwright.session import checkpoint
 from barwright.sources.dataset import Dataset
@@ -100,8 +102,10 @@ def write_vwap_table(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def backfill_vwap(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The VWAP table after storing each future's VWAP under the symbols of its indices."""
-    data, table = Dataset(spark, data_dir), _vwap_table(spark, work_dir)
-    upkeep.backfill_vwap(table, data.ohlc, vwap.volume_sources(data.instruments))
+    data, folder = Dataset(spark, data_dir), work_folder(spark, work_dir)
+    table = _vwap_table(spark, folder)
+    stored = upkeep.backfill_vwap(table, data.ohlc, vwap.volume_sources(data.instruments))
+    report(spark, folder, "backfill_vwap", **asdict(stored))
     return _as_doubles(table.read())
 
 

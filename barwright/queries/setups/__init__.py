@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.operators import setups
-from barwright.queries import work_folder
+from barwright.queries import report, work_folder
 from barwright.sources.dataset import Dataset
 from barwright.sources.labels_csv import export_labels, read_labels
 
 
 def export_labels_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """All labels as read back from their CSV export."""
-    labels, path = Dataset(spark, data_dir).setup_labels, f"{work_folder(spark, work_dir)}/labels"
-    return read_labels(spark, path) if export_labels(labels, path) else labels
+    labels, folder = Dataset(spark, data_dir).setup_labels, work_folder(spark, work_dir)
+    saved = export_labels(labels, f"{folder}/labels")
+    report(spark, folder, "export_labels", labels=saved)
+    return read_labels(spark, f"{folder}/labels") if saved else labels
 
 
 def setup_chart_bars(spark: SparkSession, data_dir: str) -> DataFrame:

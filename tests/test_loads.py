@@ -9,15 +9,17 @@ from barwright import schemas
 from barwright.operators import audit, futures, landing, revisions
 from barwright.plans.journal import LoadJournal
 from barwright.plans.loads import IncompleteLoadError, Loader
-from barwright.queries import loading
+from barwright.queries import loading, sessions
+from barwright.queries import futures as futures_queries
 from barwright.schemas import SERIES
 from barwright.session import HOT_KEY_ROWS, overridden
 from barwright.sources.dataset import Dataset
 from barwright.sources.folders import Location
 from barwright.sources.tables import RejectedBarTable
+from barwright.store import BarStore
 from barwright.timeframes import DEFAULT_PLAN
 from tests.awkward_tables import write_tables
-from tests.support import assert_has_rows, data_files, frame, tuples
+from tests.support import assert_has_rows, data_files, flat_bars, frame, tuples
 
 INSTRUMENTS = [("IDX", "index", "IDX", "X", "EUR", None, "FUT"), ("OTHER", "index"), ("FUT", "future")]
 PLAN = [("1m", "1 min", 60, 30, 3, 1), ("5m", "5 mins", 300, 56, 7, 1), ("1H", "1 hour", 3600, 1461, 1, 1)]
@@ -51,7 +53,7 @@ def new_loader(spark, tmp_path):
 
 def test_a_load_stops_at_its_first_empty_page_and_takes_nothing_after_an_error(spark):
     pages = {1: [0, 1, 2, 3], 2: [0, 2], 3: [1, 2], 4: [0, 1], 5: [-1, 0]}
-    rows = [landed(load, page, 0, f"0{load}:{page + 10}", 1) for load, numbers in pages.items() for page in numbers]
+    rows = [landed(load, page, 0, f"0{load}:{page + 30}", 1) for load, numbers in pages.items() for page in numbers]
     outcomes = [(1, 4, "IDX", "1m", 2, None, "error"), (2, 1, "IDX", "1m", 0, None, "timeout")]
     usable = landing.UsablePages(
         frame(spark, schemas.LANDED_BARS, rows), frame(spark, schemas.FETCH_REQUESTS, outcomes), {"1m": 3}
@@ -164,6 +166,22 @@ def test_batches_store_only_bars_within_their_duration(spark, tmp_path):
     assert_has_rows(loader.table.read().select("ts", "close"), [("2025-04-01 11:00", 1)])
 
 
+def test_going_from_landed_futures_to_vwap_again_changes_neither_table(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", landed_bars=DELIVERIES, instruments=INSTRUMENTS)
+    store = BarStore(spark, tmp_path / "store")
+    for _ in range(2):
+        assert tuples(sessions.landed_futures_to_vwap(spark, folder, tmp_path / "store"), "vwap") == [(50,)]
+        assert_has_rows(store.bars.read(), [("2025-04-01 09:00", "FUT", "1m", 50, 50, 50, 50, 1)])
+        assert_has_rows(store.vwap.read(), [("2025-04-01 09:00", "IDX", "2025-04-01", *[50] * 5)])
+
+
+def test_unsupported_symbols_are_rejected_and_reported(spark, tmp_path):
+    bars = [*SEED, *flat_bars([1, 2], "OPT")]
+    folder = write_tables(tmp_path / "in", ohlc=bars, instruments=[*INSTRUMENTS, ("OPT", "option")])
+    assert tuples(futures_queries.resolve_contracts(spark, folder, tmp_path), "symbol") == [("IDX",)]
+    assert_has_rows(spark.read.parquet(str(tmp_path / "unsupported_symbols")), [("UNLISTED", 1), ("OPT", 2)])
+
+
 def test_a_folder_without_a_plan_gets_the_default_one(spark, tmp_path):
     assert Dataset(spark, tmp_path).load_plan == DEFAULT_PLAN
 
