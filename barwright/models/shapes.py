@@ -11,6 +11,7 @@ from barwright.operators.selection import Names, select_series
 from barwright.operators.setups import PATTERN_TIMEFRAMES, clean_label
 from barwright.operators.timeline import BY_SERIES
 from barwright.schemas import BAR_KEY, SERIES
+from barwright.session import SHUFFLE_PARTITIONS
 
 SHAPE_BARS = 24
 
@@ -25,10 +26,14 @@ def price_shapes(bars: DataFrame, timeframes: Names = PATTERN_TIMEFRAMES) -> Dat
         recent = Window.partitionBy(*keys).orderBy("ts").rowsBetween(1 - SHAPE_BARS, 0)
         return frame.withColumn("level", ticks("close")).withColumn("closes", F.collect_list("level").over(recent))
 
+    # Every close turns into a whole shape, so blocks are spread over more tasks than their own size calls for.
+    blocks = positive_closes(select_series(bars, timeframes=timeframes)).repartition(
+        SHUFFLE_PARTITIONS.of(bars.sparkSession), *BY_SERIES.block_key
+    )
     closes = [F.col("closes")[i] for i in range(SHAPE_BARS)]
     offsets = [close - F.col("mean") for close in closes]
     return (
-        BY_SERIES.slide(positive_closes(select_series(bars, timeframes=timeframes)), with_closes, SHAPE_BARS - 1)
+        BY_SERIES.slide(blocks, with_closes, before=SHAPE_BARS - 1)
         .where((F.size("closes") == SHAPE_BARS) & (F.array_min("closes") < F.array_max("closes")))
         .withColumn("mean", sum_of(closes) / SHAPE_BARS)
         .withColumn("spread", F.sqrt(sum_of(offset * offset for offset in offsets) / SHAPE_BARS))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType, StructType, TimestampType
 
 from barwright.functions.columns import each_part, sum_of
 from barwright.operators.skew import HotKeys
@@ -47,8 +47,11 @@ class Lookup:
         return facts.join(self.rows.hint("merge"), self.keys, how)
 
     def _salted_join(self, facts: DataFrame, salts: Column, how: str) -> DataFrame:
-        # Salting by input partition spreads even identical rows, and a retried task repeats its choice.
-        salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+        # Times and ids spread the rows of one input partition, and its number spreads identical rows.
+        # Neither depends on the order of rows, so a retried task repeats its choice.
+        identifying = [field.name for field in facts.schema if isinstance(field.dataType, TimestampType | IntegralType)]
+        scatter = F.hash(F.lit(0), *identifying).cast("long") + F.spark_partition_id()
+        salted = facts.withColumn("_salt", F.pmod(scatter, salts).cast("int"))
         repeated = self.rows.withColumn("_salt", each_part(salts))
         return salted.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 

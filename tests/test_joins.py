@@ -44,6 +44,13 @@ def test_a_hot_key_is_spread_over_tasks(spark, facts, lookup):
         assert max(count for _, count in tasks.collect()) <= 6_000 / 3
 
 
+def test_a_hot_key_in_a_single_input_partition_is_spread_too(spark, lookup):
+    facts = spark.range(6_000, numPartitions=1).withColumn("key", F.floor(F.col("id") / 6_000))
+    with overridden(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        tasks = lookup_join(facts, lookup, "key").groupBy(F.spark_partition_id()).count()
+        assert max(count for _, count in tasks.collect()) <= 6_000 / 3
+
+
 def test_even_keys_are_not_hot(spark):
     with overridden(spark, {HOT_KEY_ROWS.name: 1}):
         assert HotKeys.of(spark.range(200_000), ["id"]).total_parts == 0
