@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.joins import lookup_join
-from barwright.session import checkpoint
+from barwright.session import checkpoint_compactly
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,10 +19,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        links = checkpoint(links.where(F.col("node") != F.col("root")).distinct())
+        links = checkpoint_compactly(links.where(F.col("node") != F.col("root")).distinct())
         if _are_stars(links):
             return links
-        links = _small_star(checkpoint(_large_star(links)))
+        links = _small_star(checkpoint_compactly(_large_star(links)))
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -41,4 +41,5 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    return lookup_join(links, smallest, "node").select("root", "smallest").union(smallest).toDF("node", "root")
+    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    return lookup_join(links, smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root"))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.functions.columns import named
 
@@ -41,6 +42,8 @@ BROADCAST_BYTES = Setting("spark.barwright.broadcastBytes", 64 * 1024 * 1024)
 HOT_KEY_ROWS = Setting("spark.barwright.hotKeyRows", 100_000)
 # How many shards the partitions of a new table are cut into. Zero follows the size of the cluster.
 TABLE_SHARDS = Setting("spark.barwright.tableShards", 0)
+# Fewest narrow rows that are worth a task of their own in an iterative job.
+TASK_ROWS = Setting("spark.barwright.taskRows", 50_000)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 
@@ -104,3 +107,9 @@ def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[Da
     observation = Observation()
     saved = checkpoint(rows.observe(observation, *named(aggregates)))
     return saved, observation.get
+
+
+def checkpoint_compactly(rows: DataFrame) -> DataFrame:
+    """Checkpoint narrow ``rows`` and read them back in no more tasks than their number calls for."""
+    saved, measured = checkpoint_and_measure(rows, count=F.count("*"))
+    return saved.coalesce(1 + measured["count"] // TASK_ROWS.of(rows.sparkSession))

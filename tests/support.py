@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 
 from barwright import schemas
 from barwright.functions.clock import to_instant
-from barwright.session import BLOCK_BARS, BROADCAST_BYTES, HOT_KEY_ROWS, TABLE_SHARDS, overridden
+from barwright.session import BLOCK_BARS, BROADCAST_BYTES, HOT_KEY_ROWS, TABLE_SHARDS, TASK_ROWS, overridden
 from barwright.timeframes import BAR_SECONDS
 
 # Settings under which small inputs take the paths meant for huge ones, in a session far from UTC.
@@ -23,6 +23,7 @@ FINELY_SPLIT = {
     BROADCAST_BYTES.name: -1,
     HOT_KEY_ROWS.name: 20,
     TABLE_SHARDS.name: 2,
+    TASK_ROWS.name: 10,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/St_Johns",
 }
