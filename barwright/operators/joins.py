@@ -39,21 +39,24 @@ class Lookup:
             raise ValueError(f"A lookup join keeps or drops rows of its left side; {how!r} is not supported")
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        if facts.isStreaming:
-            return self._salted_join(facts, F.lit(_STREAM_SALTS), how)
-        hot_keys = HotKeys.of(facts, self.keys)
-        if hot_keys.total_parts:
-            return self._salted_join(facts, hot_keys.parts(), how)
-        return facts.join(self.rows.hint("merge"), self.keys, how)
-
-    def _salted_join(self, facts: DataFrame, salts: Column, how: str) -> DataFrame:
-        # Times and ids spread the rows of one input partition, and its number spreads identical rows.
-        # Neither depends on the order of rows, so a retried task repeats its choice.
-        identifying = [field.name for field in facts.schema if isinstance(field.dataType, TimestampType | IntegralType)]
-        scatter = F.hash(F.lit(0), *identifying).cast("long") + F.spark_partition_id()
-        salted = facts.withColumn("_salt", F.pmod(scatter, salts).cast("int"))
-        repeated = self.rows.withColumn("_salt", each_part(salts))
-        return salted.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return shuffled_join(facts, self.rows, self.keys, how)
+
+
+def shuffled_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a table with few rows per key that is too large to broadcast, spreading the hot keys of ``facts``."""
+    if facts.isStreaming:
+        salts = F.lit(_STREAM_SALTS)
+    elif (hot_keys := HotKeys.of(facts, keys)).total_parts:
+        salts = hot_keys.parts()
+    else:
+        return facts.join(lookup.hint("merge"), list(keys), how)
+    # Times and ids spread the rows of one input partition, and its number spreads identical rows.
+    # Neither depends on the order of rows, so a retried task repeats its choice.
+    identifying = [field.name for field in facts.schema if isinstance(field.dataType, TimestampType | IntegralType)]
+    scatter = F.hash(F.lit(0), *identifying).cast("long") + F.spark_partition_id()
+    salted = facts.withColumn("_salt", F.pmod(scatter, salts).cast("int"))
+    repeated = lookup.withColumn("_salt", each_part(salts))
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -27,6 +27,11 @@ class Location:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def parent(self) -> "Location":
         """The folder that holds this one."""
