@@ -4,11 +4,14 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The n
 the logarithm of a component's size, not with the length of its chains.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.joins import lookup_join
-from barwright.session import checkpoint_compactly
+from barwright.session import checkpoint_compactly, shared_folder, write_compactly
+from barwright.sources.folders import Location
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -18,11 +21,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    while True:
-        links = checkpoint_compactly(links.where(F.col("node") != F.col("root")).distinct())
-        if _are_stars(links):
-            return links
-        links = _small_star(checkpoint_compactly(_large_star(links)))
+    with Location(edges.sparkSession, shared_folder(edges.sparkSession)).working_folder() as steps:
+        for step in count():
+            links = write_compactly(links.where(F.col("node") != F.col("root")).distinct(), (steps / str(step)).path)
+            if _are_stars(links):
+                return checkpoint_compactly(links)
+            links = _small_star(checkpoint_compactly(_large_star(links)))
 
 
 def _are_stars(links: DataFrame) -> bool:

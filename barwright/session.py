@@ -40,7 +40,7 @@ BLOCK_BARS = Setting("spark.barwright.blockBars", 4096)
 BROADCAST_BYTES = Setting("spark.barwright.broadcastBytes", 64 * 1024 * 1024)
 # A key with no more rows than this is never spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.barwright.hotKeyRows", 100_000)
-# How many shards the partitions of a new table are cut into. Zero follows the size of the cluster.
+# How many shards the partitions of a new table are cut into. Zero follows its number of symbols.
 TABLE_SHARDS = Setting("spark.barwright.tableShards", 0)
 # Fewest narrow rows that are worth a task of their own in an iterative job.
 TASK_ROWS = Setting("spark.barwright.taskRows", 50_000)
@@ -112,4 +112,19 @@ def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[Da
 def checkpoint_compactly(rows: DataFrame) -> DataFrame:
     """Checkpoint narrow ``rows`` and read them back in no more tasks than their number calls for."""
     saved, measured = checkpoint_and_measure(rows, count=F.count("*"))
-    return saved.coalesce(1 + measured["count"] // TASK_ROWS.of(rows.sparkSession))
+    return _compact(saved, measured["count"])
+
+
+def write_compactly(rows: DataFrame, path: str) -> DataFrame:
+    """The same through a new Parquet table, for loops of joins.
+
+    A checkpoint inherits the planner's estimate of its size, which every join multiplies, until after a dozen steps
+    planning stalls on numbers with millions of digits. A table has its true size.
+    """
+    written = Observation()
+    rows.observe(written, F.count("*").alias("count")).write.parquet(path)
+    return _compact(rows.sparkSession.read.schema(rows.schema).parquet(path), written.get["count"])
+
+
+def _compact(rows: DataFrame, count: int) -> DataFrame:
+    return rows.coalesce(1 + count // TASK_ROWS.of(rows.sparkSession))
