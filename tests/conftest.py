@@ -9,6 +9,11 @@ from barwright.session import build_session, overridden
 from tests.awkward_tables import write_awkward_tables, write_tables
 from tests.support import FINELY_SPLIT
 
+# Thousands of tiny jobs never repay the optimising compiler, and each file they write starts a process.
+_FOR_SHORT_JOBS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": _FOR_SHORT_JOBS,
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -27,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", 4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.java_gateway import ensure_callback_server_started
 
 from barwright import schemas
 from barwright.functions.clock import to_instant
@@ -23,11 +25,12 @@ FINELY_SPLIT = {
     BROADCAST_BYTES.name: -1,
     HOT_KEY_ROWS.name: 20,
     TABLE_SHARDS.name: 2,
-    TASK_ROWS.name: 10,
+    TASK_ROWS.name: 50,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 
+_PATIENCE_MILLISECONDS = 300_000
 _DECIMALS = {f"decimal({digits},5)": pa.decimal128(digits, 5) for digits in (18, 19, 28)}
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -147,6 +150,56 @@ def plan_of(rows):
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+class _PlanListener:
+    def __init__(self):
+        self.plans, self.is_listening = [], True
+
+    def onSuccess(self, action, execution, nanoseconds):
+        if self.is_listening:
+            self.plans.append(execution.executedPlan().toString().partition("\n+- == Initial Plan ==")[0])
+
+    def onFailure(self, action, execution, error):
+        pass
+
+    class Java:
+        implements = ("org.apache.spark.sql.util.QueryExecutionListener",)
+
+
+@contextmanager
+def plans_run(spark):
+    """A list that, after the block, holds the plan of everything the session ran, writes and checkpoints included."""
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    listener, events = _PlanListener(), spark.sparkContext._jsc.sc().listenerBus()
+    events.waitUntilEmpty(_PATIENCE_MILLISECONDS)
+    spark._jsparkSession.listenerManager().register(listener)
+    try:
+        yield listener.plans
+        events.waitUntilEmpty(_PATIENCE_MILLISECONDS)
+        assert listener.plans
+    finally:
+        # A Python listener cannot be unregistered, and clearing all would also remove the one behind observations.
+        listener.is_listening = False
+
+
+def shuffled_steps(plan):
+    """The lines of a plan's text that lie below a shuffle."""
+    depth = None
+    for line in plan.splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and indent > depth:
+            yield line
+        else:
+            depth = indent if line[indent:].startswith("Exchange") else None
+
+
+def forget_last_commit(job_folder):
+    """Leave a stream's checkpoint as a crash just after a batch's output would, so that the batch runs again."""
+    commits = job_folder / "checkpoint" / "commits"
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink()
+
+
 def run_duckdb(statement, folder):
     """A statement's result over the tables of a folder."""
     with duckdb.connect() as connection:
