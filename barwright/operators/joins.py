@@ -30,23 +30,29 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str]) -> None:
         self.keys = [on] if isinstance(on, str) else list(on)
-        self.rows, measured = checkpoint_and_measure(rows, size=F.sum(_row_size(rows.schema)))
+        self.rows, measured = checkpoint_and_measure(rows, size=F.sum(row_size(rows.schema)))
         self.is_small = (measured["size"] or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
 
-    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``facts`` to the table. Filter them first: Spark does not move filters below a salted join."""
+    def join(self, facts: DataFrame, how: str = "inner", counted_in: str | None = None) -> DataFrame:
+        """Join ``facts`` to the table. Filter them first: Spark does not move filters below a salted join.
+
+        If the table's column ``counted_in`` has each key's number of facts, those need no pass to find hot keys.
+        """
         if how not in _LOOKUP_KINDS:
             raise ValueError(f"A lookup join keeps or drops rows of its left side; {how!r} is not supported")
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return shuffled_join(facts, self.rows, self.keys, how)
+        hot_keys = HotKeys.of(self.rows, self.keys, F.sum(counted_in)) if counted_in else None
+        return shuffled_join(facts, self.rows, self.keys, how, hot_keys)
 
 
-def shuffled_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def shuffled_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Join to a table with few rows per key that is too large to broadcast, spreading the hot keys of ``facts``."""
     if facts.isStreaming:
         salts = F.lit(_STREAM_SALTS)
-    elif (hot_keys := HotKeys.of(facts, keys)).total_parts:
+    elif (hot_keys := hot_keys or HotKeys.of(facts, keys)).total_parts:
         salts = hot_keys.parts()
     else:
         return facts.join(lookup.hint("merge"), list(keys), how)
@@ -83,7 +89,7 @@ def asof_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return latest.where("_is_left").select(*left.columns, *(f"_latest.{name}" for name in payload))
 
 
-def _row_size(schema: StructType) -> Column:
+def row_size(schema: StructType) -> Column:
     """About how many bytes a row takes in a broadcast table. Nested values count as their JSON text."""
     sizes = [F.lit(_ROW_BYTES + _FIELD_BYTES * len(schema)).cast("long")]
     for field in schema:

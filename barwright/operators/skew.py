@@ -28,17 +28,17 @@ class HotKeys:
     parts_by_bucket: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Count the rows of a table."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], count: Column | None = None) -> Self:
+        """Count the rows of a table, or with the aggregate ``count`` those that it sums up."""
         spark = rows.sparkSession
         buckets = max(SHUFFLE_PARTITIONS.of(spark), _MIN_BUCKETS)
         # The casts make another table's keys hash alike even if their types are wider or narrower.
         typed_keys = [F.col(name).cast(rows.schema[name].dataType) for name in keys]
         bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(buckets)).cast("int")
 
-        counts = dict(rows.groupBy(bucket).count().collect())
+        counts = dict(rows.groupBy(bucket).agg(F.count("*") if count is None else count).collect())
         limit = max(HOT_KEY_ROWS.of(spark), _HOT_FACTOR * sum(counts.values()) / buckets, 1)
-        return cls(bucket, {number: math.ceil(count / limit) for number, count in counts.items() if count > limit})
+        return cls(bucket, {number: math.ceil(size / limit) for number, size in counts.items() if size > limit})
 
     @property
     def total_parts(self) -> int:

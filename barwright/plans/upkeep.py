@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import BERLIN, LONGEST_SESSION, Instant, TradingHours, to_instant
@@ -21,10 +21,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Backfill:
-    """How many VWAP rows were stored, and in how many sessions."""
+    """How many VWAP rows were stored, in how many sessions, and how many had a band too large to store."""
 
     bars: int
     sessions: int
+    overflows: int = 0
 
 
 def store_updates(table: BarTable, updates: DataFrame) -> Upserted:
@@ -46,8 +47,9 @@ def backfill_vwap(table: VwapTable, bars: DataFrame, pairs: DataFrame, hours: Tr
     The table is created even if there are no bars. Rows are only ever inserted or replaced, so the row
     of a bar that no longer counts stays as it was.
     """
-    stored = table.upsert(session_vwap(source_bars(bars, pairs), hours))
-    done = Backfill(stored.count, stored.rows.select(*SESSION).distinct().count())
+    opens_session = F.when(F.row_number().over(Window.partitionBy(*SESSION).orderBy("ts")) == 1, True)
+    stored = table.upsert(session_vwap(source_bars(bars, pairs), hours), opens_session=opens_session)
+    done = Backfill(stored.count, stored.noted["opens_session"], stored.noted["overflow"])
     log.info("Stored VWAP for %d bars in %d sessions", done.bars, done.sessions)
     return done
 

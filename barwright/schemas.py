@@ -23,6 +23,7 @@ VERSIONED_BARS = f"{BARS}, load_id bigint, page int, seq int"
 VWAP = "ts timestamp, symbol string, session_date date, " + ", ".join(
     f"{name} {PRICE_TYPE}" for name in ("vwap", *BANDS)
 )
+UNROUNDED_VWAP = VWAP.replace(PRICE_TYPE, "double")
 
 LANDED_BARS = (
     "load_id bigint, symbol string, timeframe string, contract_month string, page int, seq int, "

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
 
@@ -12,6 +13,11 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def run_folder(parent: str, name: str) -> str:
+    """A new path for one run's output. The paths of successive runs sort by time."""
+    return f"{str(parent).rstrip('/')}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class Location:
     """A path on a Hadoop-compatible file system."""
@@ -76,6 +82,19 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def move_into(self, target: "Location") -> None:
+        """Move this folder's entries into another folder, which need not exist."""
+        if target.exists():
+            for entry in self.children():
+                entry.move_to(target / entry.name)
+        else:
+            target.parent.make_folder()
+            self.move_to(target)
+
+    def size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     @contextmanager
     def working_folder(self) -> Iterator["Location"]:
         """A new, uniquely named folder inside this one. It is removed after the block, but kept if that fails."""

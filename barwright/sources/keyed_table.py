@@ -1,38 +1,48 @@
 """Partitioned Parquet folders with a unique key, kept that way by their writers.
 
-An upsert rewrites only the partitions that it touches, through Spark's dynamic partition overwrite.
-Lost executors cannot damage a table, because nothing becomes visible before all tasks have finished.
-Spark then swaps the partitions in one by one. If the application is killed during that swap, the finished
-files are still beside the table: reads take any missing rows from there, and the next write puts them back.
+An upsert costs what it changes. Offered rows that are stored already are dropped. A partition that only gains rows
+gains a file. Only one in which a row is replaced is rewritten, and for a small change without shuffling its rows.
+
+All new files are first written beside the table, so lost executors cannot damage it. Partitions are replaced from
+that copy by Spark's dynamic partition overwrite, and the copy stays until the last is in place. If the application
+or the file system fails meanwhile, reads take those partitions from the copy, and the next write finishes the swap.
 
 A table takes one writer at a time, and a DataFrame read before a write must be read again after it.
 """
 
+import math
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.functions.columns import any_of, so_far
-from barwright.session import TABLE_SHARDS, checkpoint_and_measure, overridden
+from barwright.functions.columns import any_of, named
+from barwright.operators.joins import row_size
+from barwright.session import BROADCAST_BYTES, TABLE_SHARDS, checkpoint_and_measure, overridden
 from barwright.sources.dataset import no_rows
 from barwright.sources.folders import Location
 
-# Marker files: a folder has been written in full, and an interrupted write's copy is no longer needed.
-_COMPLETE = "_CREATED"
-_RESTORED = "_RESTORED"
+# Partitions hold at most about 10,000 bars of a symbol, so this keeps each at a few million rows.
+SYMBOLS_PER_SHARD = 256
+
+_CREATED = "_CREATED"
 _PROPERTIES = "_properties.json"
-# The markers of complete copies that an interrupted compaction, or any other write, leaves behind.
-_COPY_MARKERS = (f"_compacting/*/{_COMPLETE}", ".spark-staging-*/_SUCCESS")
+_STAGING = "_staging"
+# In a copy under _STAGING: the partitions that it is about to replace, and the mark that it has done so.
+_REPLACES = "_replaces.json"
+_SWAPPED = "_SWAPPED"
 
-_CORES_PER_SHARD = 128
-_MAX_AUTOMATIC_SHARDS = 64
 _ROWS_PER_FILE = 20_000_000
+# A partition is folded together once it has this many files, and one more for every _FILE_BYTES it holds.
+_LOOSE_FILES = 8
+_FILE_BYTES = 16 * 1024 * 1024
 _KEY_ERROR = re.compile(r"(Null|Repeated) key \{.*\}")
 
 
@@ -49,8 +59,8 @@ class Layout:
         key: The unique key, in the order in which rows are clustered within a partition.
         partitions: The folder levels: dates or whole numbers that are the same for all rows of one key.
         version: Columns by which a stored row outranks a late, older one. Without any, the offered row wins.
-        sharded: Whether partitions are cut further by a hash of the first key column, so that a change to a
-            few symbols does not rewrite all the others.
+        sharded: Whether partitions are cut further by a hash of the first key column, the symbol, so that a change
+            to a few symbols does not rewrite all the others. The table's first rows decide the number of shards.
     """
 
     schema: str
@@ -62,10 +72,56 @@ class Layout:
 
 @dataclass(frozen=True)
 class Upserted:
-    """The rows that an upsert was offered, checkpointed so that later writes cannot change them."""
+    """The ``rows`` that an upsert was offered, checkpointed so that later writes cannot change them.
+
+    ``folders`` are their partitions, and ``noted`` says for how many of them each note is not null.
+    """
 
     rows: DataFrame
     count: int
+    folders: Sequence[str]
+    noted: Mapping[str, int] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class _Arrangement:
+    """A layout with its number of shards."""
+
+    spark: SparkSession
+    layout: Layout
+    shards: int
+
+    @cached_property
+    def partitions(self) -> dict[str, Column]:
+        """The folder levels. A single shard gets a level of its own only if there is no other."""
+        partitions = dict(self.layout.partitions)
+        if self.shards > 1 or not partitions:
+            partitions["shard"] = self.shard(F.col(self.layout.key[0]))
+        return partitions
+
+    @cached_property
+    def clustering(self) -> list[str]:
+        return [*self.partitions, *self.layout.key]
+
+    @cached_property
+    def folder(self) -> Column:
+        """The partition folder that a row belongs in."""
+        return F.format_string("/".join(f"{name}=%s" for name in self.partitions), *map(_as_text, self.partitions))
+
+    @cached_property
+    def declared(self) -> dict[str, Column]:
+        return {each.name: F.col(each.name).cast(each.dataType) for each in StructType.fromDDL(self.layout.schema)}
+
+    @cached_property
+    def nothing(self) -> DataFrame:
+        return self.conform(no_rows(self.spark, self.layout.schema))
+
+    def shard(self, value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(self.shards)).cast("int")
+
+    def conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
+        """The declared columns in their declared types, followed by the partition columns."""
+        return rows.select(*self.declared.values(), *extra).withColumns(self.partitions)
 
 
 class KeyedTable:
@@ -75,18 +131,16 @@ class KeyedTable:
         self.spark = spark
         self.location = Location(spark, str(path))
         self.layout = layout
+        self._arranged, self._has_shards = _Arrangement(spark, layout, 1), False
 
-    @cached_property
+    @property
     def shards(self) -> int:
-        """The number of shards that the table was created with."""
-        properties = self.location / _PROPERTIES
-        if not properties.exists():
-            raise self._not_created()
-        return properties.read_json()["shards"]
+        """The number of shards; 1 until the table gets its first rows."""
+        return self._arrangement.shards
 
     def exists(self) -> bool:
         """Whether the table has been created in full."""
-        return (self.location / _COMPLETE).exists()
+        return (self.location / _CREATED).exists()
 
     def create(self, rows: DataFrame | None = None) -> bool:
         """Create the table from ``rows``, or empty. Returns false, changing nothing, if it exists already."""
@@ -94,179 +148,230 @@ class KeyedTable:
             return False
         entries = [entry.name for entry in self.location.children()]
         if not entries:
-            shards = _shards_for_new_table(self.spark) if self.layout.sharded else 1
+            shards = (TABLE_SHARDS.of(self.spark) or None) if self.layout.sharded else 1
             (self.location / _PROPERTIES).write_json({"shards": shards})
         elif _PROPERTIES not in entries:
             raise FileExistsError(f"{self.location.path} holds {entries[0]} but is no table")
         if rows is not None:
-            self._write(self._merge(self._conform(rows)), self.location)
-        (self.location / _COMPLETE).touch()
+            if not self._knows_shards():
+                self._choose_shards(rows.agg(self._symbols).first()[0])
+            arranged = self._arrangement
+            self._write(self._checked(arranged.conform(rows).repartitionByRange(*arranged.clustering)), self.location)
+        (self.location / _CREATED).touch()
         return True
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table's rows. ``where`` may use the partition columns, which skips whole folders."""
         rows = self._as_read(self._stored_rows())
-        return (rows if where is None else rows.where(where)).drop(*self._partitions)
+        return (rows if where is None else rows.where(where)).drop(*self._arrangement.partitions)
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some partition folders, such as ``period=2025-03-31``, without listing any others."""
-        return self._stored_rows(folders).drop(*self._partitions)
+        return self._stored_rows(folders).drop(*self._arrangement.partitions)
+
+    def read_shards_of(self, symbols: DataFrame) -> DataFrame:
+        """The rows of all shards that hold one of the listed values of the first key column."""
+        shards = symbols.agg(F.collect_set(self._arrangement.shard(F.col(self.layout.key[0])))).first()[0]
+        if not shards:
+            return self.read_folders([])
+        return self.read(F.col("shard").isin(shards) if self.shards > 1 else None)
 
     def in_shards_of(self, values: Sequence[str]) -> Column:
         """A condition for :meth:`read` that skips the shards without these values of the first key column."""
         if self.shards == 1:
             return F.lit(True)
-        return F.col("shard").isin([self._shard(F.lit(value)) for value in values])
+        return F.col("shard").isin([self._arrangement.shard(F.lit(value)) for value in values])
 
-    def upsert(self, changes: DataFrame) -> Upserted:
+    def upsert(self, changes: DataFrame, /, **notes: Column) -> Upserted:
         """Insert the rows with new keys and replace the others, creating the table if need be.
 
-        Nothing is deleted, and offering the same rows again changes nothing. ``changes`` may be derived
-        from this very table.
+        Nothing is deleted, and offering the same rows again touches no file. ``changes`` may be derived from this
+        very table. ``notes`` are further columns of the changes, which are counted and returned but not stored.
         """
         self.create()
-        upserted = self._upsert(changes)
-        self._restore_interrupted_writes()
-        return upserted
-
-    def replace_partitions(self, rows: DataFrame) -> list[str]:
-        """Make ``rows``, whose keys must be unique, the whole content of their partitions, and name those."""
-        self.create()
-        written = Observation()
-        self._write(self._conform(rows).observe(written, self._folders.alias("folders")), self.location)
-        self._restore_interrupted_writes()
-        return sorted(written.get["folders"])
+        arranged = self._arrangement
+        conformed = self._checked(arranged.conform(changes, *named(notes)))
+        figures = {"_rows": F.count("*"), "_folders": F.collect_set(arranged.folder)}
+        figures |= {"_bytes": F.sum(row_size(conformed.schema)), **{name: F.count(name) for name in notes}}
+        if not self._has_shards:
+            figures["_symbols"] = self._symbols
+        with self._key_errors():
+            offered, found = checkpoint_and_measure(conformed, **figures)
+        if self._choose_shards(found.get("_symbols", 0)) > 1:
+            return KeyedTable.upsert(self, offered, **{name: F.col(name) for name in notes})
+
+        self._finish_interrupted_swap()
+        folders = sorted(found["_folders"])
+        if folders:
+            self._merge(offered.drop(*notes), folders, is_small=found["_bytes"] <= BROADCAST_BYTES.of(self.spark))
+        return Upserted(offered.drop(*arranged.partitions), found["_rows"], folders, {n: found[n] for n in notes})
 
     def compact(self, is_aged: Column) -> list[str]:
         """Rewrite the partitions in which every row ``is_aged``, clustered by key and compressed harder.
 
-        Partitions that are compacted already are skipped. A full copy is kept beside the table until the last
-        one has been swapped in, so neither a stop nor a failing file system loses a row. Returns the names
-        of the partitions rewritten.
+        Partitions that are compacted already are skipped. Returns the names of those rewritten.
         """
-        self._restore_interrupted_writes()
+        self._finish_interrupted_swap()
+        arranged = self._arrangement
         loose = self._scan(self.location).where(~F.col("_metadata.file_name").endswith(".zstd.parquet"))
-        verdicts = loose.groupBy(*self._partitions).agg(F.bool_and(is_aged).alias("aged"))
-        aged = sorted(verdicts.where("aged").agg(self._folders).first()[0])
+        verdicts = loose.groupBy(*arranged.partitions).agg(F.bool_and(is_aged).alias("aged"))
+        aged = sorted(verdicts.where("aged").agg(F.collect_set(arranged.folder)).first()[0])
         if aged:
-            with (self.location / "_compacting").working_folder() as copy:
-                self._write(self._scan(self.location, aged).repartitionByRange(*self._clustering), copy, "zstd")
-                (copy / _COMPLETE).touch()
-                self._write(self._scan(copy), self.location, "zstd")
+            self._publish(self._scan(self.location, aged).repartitionByRange(*arranged.clustering), aged, [], "zstd")
         return aged
 
-    @cached_property
-    def _partitions(self) -> dict[str, Column]:
-        """The folder levels. A single shard gets a level of its own only if there is no other."""
-        partitions = dict(self.layout.partitions)
-        if self.shards > 1 or not partitions:
-            partitions["shard"] = self._shard(F.col(self.layout.key[0]))
-        return partitions
-
-    @cached_property
-    def _folders(self) -> Column:
-        """The aggregate that lists the partition folders which rows belong in."""
-        return F.collect_set(F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self._partitions)))
-
-    @cached_property
-    def _declared_columns(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.layout.schema)]
-
-    @cached_property
-    def _nothing(self) -> DataFrame:
-        return self._conform(no_rows(self.spark, self.layout.schema))
-
     @property
-    def _clustering(self) -> list[str]:
-        return [*self._partitions, *self.layout.key]
-
-    def _shard(self, value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(self.shards)).cast("int")
+    def _arrangement(self) -> _Arrangement:
+        self._knows_shards()
+        return self._arranged
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns in their declared types, followed by the partition columns."""
-        return rows.select(*self._declared_columns).withColumns(self._partitions)
+    @property
+    def _symbols(self) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(self.layout.key[0])))
+
+    def _knows_shards(self) -> bool:
+        if not self._has_shards:
+            properties = self.location / _PROPERTIES
+            if not properties.exists():
+                raise self._not_created()
+            if shards := properties.read_json()["shards"]:
+                self._has_shards = True
+                if shards != self._arranged.shards:
+                    self._arranged = _Arrangement(self.spark, self.layout, shards)
+        return self._has_shards
+
+    def _choose_shards(self, symbols: int) -> int:
+        """Fix the number of shards for this many symbols, and return it. No symbols decide nothing."""
+        if shards := math.ceil(symbols / SYMBOLS_PER_SHARD):
+            (self.location / _PROPERTIES).write_json({"shards": shards})
+        return shards
 
     def _as_read(self, rows: DataFrame) -> DataFrame:
         """Lets a subclass restate columns in terms of partition columns, so that filters on them skip folders."""
         return rows
 
-    def _upsert(self, changes: DataFrame) -> Upserted:
-        changes, found = checkpoint_and_measure(self._conform(changes), rows=F.count("*"), touched=self._folders)
-        if found["rows"]:
-            self._write(self._merge(changes, self._stored_rows(found["touched"])), self.location)
-        return Upserted(changes.drop(*self._partitions), found["rows"])
-
-    def _merge(self, offered: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """The winning row of every key, laid out for writing.
-
-        One range shuffle brings equal keys together, checks them, splits large partitions evenly and
-        leaves each file with a narrow range of keys, so that Parquet statistics can skip it.
-        """
-        rows, key = offered.withColumn("_offered", F.lit(True)), self.layout.key
-        if stored is not None:
-            rows = rows.unionByName(stored.withColumn("_offered", F.lit(False)))
-        rivals = Window.partitionBy(*self._clustering).orderBy(*map(F.desc, (*self.layout.version, "_offered")))
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        """The same rows, failing on a null or repeated key. Rows that are clustered by key need no shuffle for it."""
+        key = self.layout.key
         shown_key = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
-        wins = (
+        is_sound = (
             F.when(any_of(map(F.isnull, key)), F.raise_error(F.concat(F.lit("Null key "), shown_key)))
-            .when(F.col("_offers") > 1, F.raise_error(F.concat(F.lit("Repeated key "), shown_key)))
-            .otherwise(F.col("_rank") == 1)
-        )
-        return (
-            rows.repartitionByRange(*self._clustering)
-            .withColumns({"_rank": F.row_number().over(rivals), "_offers": F.count_if("_offered").over(so_far(rivals))})
-            .where(wins)
-            .drop("_offered", "_rank", "_offers")
+            .when(F.col("_offer") > 1, F.raise_error(F.concat(F.lit("Repeated key "), shown_key)))
+            .otherwise(True)
         )
+        offer = F.row_number().over(Window.partitionBy(*self._arrangement.clustering).orderBy(F.lit(0)))
+        return rows.withColumn("_offer", offer).where(is_sound).drop("_offer")
+
+    @contextmanager
+    def _key_errors(self) -> Iterator[None]:
+        try:
+            yield
+        except PySparkException as error:
+            if violation := _KEY_ERROR.search(str(error)):
+                raise KeyViolationError(f"{violation[0]} offered to {self.location.path}") from error
+            raise
+
+    def _merge(self, offered: DataFrame, folders: Sequence[str], is_small: bool) -> None:
+        arranged, hinted = self._arrangement, "broadcast" if is_small else "merge"
+        stored = self._scan(self.location, folders)
+        files = stored.inputFiles()
+        changes, changed, rewritten = offered, set(folders), set()
+        if files:
+            replacing = F.collect_set(F.when(F.col("_replaces"), arranged.folder))
+            changes, found = checkpoint_and_measure(
+                self._news(offered, stored, hinted), changed=F.collect_set(arranged.folder), replacing=replacing
+            )
+            changes, changed, rewritten = changes.drop("_replaces"), set(found["changed"]), set(found["replacing"])
+        if not changed:
+            return
+
+        def staying(names: Collection[str]) -> DataFrame:
+            return self._scan(self.location, names).join(changes.hint(hinted), arranged.clustering, "left_anti")
+
+        crowded = self._crowded(files) & changed
+        if is_small:
+            gathered = changes.unionByName(staying(crowded)).repartition(*arranged.partitions)
+            rows = gathered.unionByName(staying(rewritten - crowded))
+        else:
+            rows = changes.unionByName(staying(rewritten | crowded)).repartitionByRange(*arranged.clustering)
+        self._publish(rows, sorted(rewritten | crowded), sorted(changed - rewritten - crowded))
+
+    def _news(self, offered: DataFrame, stored: DataFrame, hinted: str) -> DataFrame:
+        """The offered rows that change the table, and whether each ``_replaces`` a stored one."""
+        key, content = self._arrangement.clustering, F.struct(*self._arrangement.declared)
+        rivals = stored.join(offered.select(*key, content.alias("_offered")).hint(hinted), key)
+        replaces = F.col("_offered") != content
+        if version := self.layout.version:
+            replaces &= F.struct(*(f"_offered.{name}" for name in version)) >= F.struct(*version)
+        verdicts = rivals.select(*key, replaces.alias("_replaces"))
+        return offered.join(verdicts.hint(hinted), key, "left").where(F.coalesce("_replaces", F.lit(True)))
+
+    def _crowded(self, files: Sequence[str]) -> set[str]:
+        """The partitions of some files that have too many of them for their size."""
+        levels = len(self._arrangement.partitions)
+        counts = Counter("/".join(file.split("/")[-1 - levels : -1]) for file in files)
+        many = {folder: count - _LOOSE_FILES for folder, count in counts.items() if count >= _LOOSE_FILES}
+        return {folder for folder, spare in many.items() if spare >= (self.location / folder).size() // _FILE_BYTES}
+
+    def _publish(
+        self, rows: DataFrame, replacing: Sequence[str], adding: Sequence[str], compression: str = "snappy"
+    ) -> None:
+        """Make ``rows`` the whole content of the partitions ``replacing``, and add the others to ``adding``."""
+        with (self.location / _STAGING).working_folder() as copy:
+            self._write(rows, copy, compression)
+            if replacing:
+                (copy / _PROPERTIES).write_json({"folders": replacing, "compression": compression})
+                (copy / _PROPERTIES).move_to(copy / _REPLACES)
+                self._swap_in(copy)
+            for folder in adding:
+                (copy / folder).move_into(self.location / folder)
+
+    def _swap_in(self, copy: Location) -> None:
+        plan = (copy / _REPLACES).read_json()
+        self._write(self._scan(copy, plan["folders"]), self.location, plan["compression"])
+        (copy / _SWAPPED).touch()
+
+    def _interrupted_swap(self) -> Location | None:
+        copies = (marker.parent for marker in self.location.glob(f"{_STAGING}/*/{_REPLACES}"))
+        return next((copy for copy in copies if not (copy / _SWAPPED).exists()), None)
+
+    def _finish_interrupted_swap(self) -> None:
+        if copy := self._interrupted_swap():
+            self._swap_in(copy)
 
     def _write(self, rows: DataFrame, target: Location, compression: str = "snappy") -> None:
         writer = (
-            rows.sortWithinPartitions(*self._clustering)
+            rows.select(self._arrangement.nothing.columns)
+            .sortWithinPartitions(*self._arrangement.clustering)
             .write.mode("overwrite")
             .options(partitionOverwriteMode="dynamic", compression=compression, maxRecordsPerFile=_ROWS_PER_FILE)
-            .partitionBy(*self._partitions)
+            .partitionBy(*self._arrangement.partitions)
         )
         # Spark's default timestamp encoding has no statistics, so time filters could not skip anything.
         with overridden(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-            try:
+            with self._key_errors():
                 writer.parquet(target.path)
-            except PySparkException as error:
-                if violation := _KEY_ERROR.search(str(error)):
-                    raise KeyViolationError(f"{violation[0]} offered to {self.location.path}") from error
-                raise
 
-    def _scan(self, root: Location, folders: Sequence[str] | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self._nothing.schema)
+    def _scan(self, root: Location, folders: Collection[str] | None = None) -> DataFrame:
+        nothing = self._arrangement.nothing
+        reader = self.spark.read.schema(nothing.schema)
         if folders is None:
             return reader.parquet(root.path)
         present = [folder.path for name in folders if (folder := root / name).exists()]
-        return reader.option("basePath", root.path).parquet(*present) if present else self._nothing
+        return reader.option("basePath", root.path).parquet(*present) if present else nothing
 
-    def _stored_rows(self, folders: Sequence[str] | None = None) -> DataFrame:
+    def _stored_rows(self, folders: Collection[str] | None = None) -> DataFrame:
         if not self.exists():
             raise self._not_created()
         rows = self._scan(self.location, folders)
-        for copy in self._interrupted_writes():
-            rows = rows.unionByName(self._missing_from(rows, self._scan(copy, folders)))
+        if copy := self._interrupted_swap():
+            swapped = [name for name in (copy / _REPLACES).read_json()["folders"] if folders is None or name in folders]
+            return rows.where(~self._arrangement.folder.isin(swapped)).unionByName(self._scan(copy, swapped))
         return rows
 
-    def _missing_from(self, rows: DataFrame, copied: DataFrame) -> DataFrame:
-        return copied.join(rows, self._clustering, "left_anti")
-
-    def _interrupted_writes(self) -> list[Location]:
-        copies = [marker.parent for pattern in _COPY_MARKERS for marker in self.location.glob(pattern)]
-        return [copy for copy in copies if not (copy / _RESTORED).exists()]
-
-    def _restore_interrupted_writes(self) -> None:
-        for copy in self._interrupted_writes():
-            self._upsert(self._missing_from(self._scan(self.location), self._scan(copy)))
-            (copy / _RESTORED).touch()
-
     def _not_created(self) -> FileNotFoundError:
         return FileNotFoundError(f"No table has been created at {self.location.path}")
 
 
-def _shards_for_new_table(spark: SparkSession) -> int:
-    automatic = min(spark.sparkContext.defaultParallelism // _CORES_PER_SHARD, _MAX_AUTOMATIC_SHARDS)
-    return max(TABLE_SHARDS.of(spark) or automatic, 1)
+def _as_text(name: str) -> Column:
+    return F.col(name).cast("string")

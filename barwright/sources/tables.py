@@ -1,5 +1,6 @@
 """The stored tables: bars, VWAP, and the quarantines for what could not be stored."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,14 +8,19 @@ from pyspark.sql import functions as F
 
 from barwright import schemas
 from barwright.functions.clock import Instant, to_instant, utc_date
-from barwright.functions.columns import all_of
+from barwright.functions.columns import all_of, any_of
+from barwright.operators.landing import VALUE_LIMIT
 from barwright.operators.selection import Names, as_list, select_series
-from barwright.sources.keyed_table import KeyedTable, Layout
+from barwright.session import checkpoint_and_measure
+from barwright.sources.keyed_table import KeyedTable, Layout, Upserted
 from barwright.timeframes import BAR_SECONDS, by_timeframe
 
+log = logging.getLogger(__name__)
+
 # The calendar period that one partition of a timeframe spans. Coarser bars get longer periods, so that
 # partitions hold a similar number of bars per symbol. All timeframes not listed are stored by year.
 PERIODS = {"1m": "week", "5m": "month", "15m": "quarter", "30m": "quarter"}
+_FILES_PER_PARTITION = 1_000_000
 
 
 class BarTable(KeyedTable):
@@ -54,20 +60,39 @@ class BarTable(KeyedTable):
 class VwapTable(KeyedTable):
     """Running VWAP and bands per symbol and minute, in folders ``period=<Monday>``.
 
-    One absurd price can push a band beyond the stored type. That band is stored as null and stops no job.
+    One absurd price can push a band beyond the stored type. That stops no job and loses nothing: the row is stored
+    with that band null, counted, and saved with all its raw values in :attr:`overflows`, at ``<path>_quarantine``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        layout = Layout(schemas.VWAP, key=("symbol", "ts"), partitions={"period": _minute_period(utc_date("ts"))})
-        super().__init__(spark, path, layout)
+        key, partitions = ("symbol", "ts"), {"period": _minute_period(utc_date("ts"))}
+        super().__init__(spark, path, Layout(schemas.VWAP, key, partitions))
+        unrounded = Layout(schemas.UNROUNDED_VWAP, key, partitions, sharded=False)
+        self.overflows = KeyedTable(spark, f"{str(path).rstrip('/')}_quarantine", unrounded)
 
     def series(self, symbols: Names = None, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
         """Read some symbols from ``start`` to ``end``, both included, opening only the folders they lie in."""
         return select_series(self.read(_within(self, symbols, start, end, _minute_period)), symbols)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        levels = {name: F.col(name).try_cast(schemas.PRICE_TYPE) for name in ("vwap", *schemas.BANDS)}
-        return super()._conform(rows.withColumns(levels))
+    def create(self, rows: DataFrame | None = None) -> bool:
+        """Create the table, setting aside the raw values of rows that do not fit."""
+        if rows is None or self.exists():
+            return super().create()
+        narrowed, found = checkpoint_and_measure(_narrowed(rows), overflows=F.count("overflow"))
+        self._set_aside(narrowed, found["overflows"])
+        return super().create(narrowed)
+
+    def upsert(self, changes: DataFrame, /, **notes: Column) -> Upserted:
+        """Upsert, and count the rows that do not fit under the note ``overflow``."""
+        stored = super().upsert(_narrowed(changes), overflow=F.col("overflow"), **notes)
+        self._set_aside(stored.rows, stored.noted["overflow"])
+        return stored
+
+    def _set_aside(self, narrowed: DataFrame, count: int) -> None:
+        if count:
+            raw = narrowed.where(F.col("overflow").isNotNull()).select("ts", *schemas.SESSION, "overflow.*")
+            self.overflows.upsert(raw)
+            log.warning("%d VWAP rows have a value too large to store; see %s", count, self.overflows.location.path)
 
 
 class RejectedBarTable(KeyedTable):
@@ -75,14 +100,22 @@ class RejectedBarTable(KeyedTable):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         partitions = {"landed_month": F.trunc(utc_date("landed_at"), "month")}
-        super().__init__(spark, path, Layout(schemas.REJECTED_BARS, schemas.DELIVERY_KEY, partitions))
+        super().__init__(spark, path, Layout(schemas.REJECTED_BARS, schemas.DELIVERY_KEY, partitions, sharded=False))
 
 
 class RejectedLineTable(KeyedTable):
     """Lines of bar files that could not be read, with their place and text."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, Layout(schemas.LANDED_LINES, key=("file_id", "line_no"), partitions={}))
+        partitions = {"files": F.floor(F.col("file_id") / _FILES_PER_PARTITION)}
+        super().__init__(spark, path, Layout(schemas.LANDED_LINES, ("file_id", "line_no"), partitions, sharded=False))
+
+
+def _narrowed(rows: DataFrame) -> DataFrame:
+    """VWAP rows in the stored type, with their raw values in ``overflow`` if one of them does not fit."""
+    levels = {name: F.col(name).try_cast(schemas.PRICE_TYPE) for name in ("vwap", *schemas.BANDS)}
+    is_too_large = any_of(F.abs(name) >= VALUE_LIMIT for name in levels)
+    return rows.withColumns({**levels, "overflow": F.when(is_too_large, F.struct(*levels))})
 
 
 def _minute_period(day: Column) -> Column:

@@ -4,10 +4,12 @@ import pytest
 
 from barwright import schemas
 from barwright.operators import charts, coverage, moves, returns, selection
+from barwright.operators.vwap import session_vwap
 from barwright.plans import reports
 from barwright.plans.upkeep import Backfill
 from barwright.session import TABLE_SHARDS, overridden
 from barwright.sources.dataset import Dataset
+from barwright.sources.tables import VwapTable
 from barwright.store import BarStore
 from tests.support import (
     assert_has_rows,
@@ -90,11 +92,15 @@ def test_a_correction_reaches_its_whole_session_and_no_other(spark, tmp_path):
     assert store.vwap.series("IDX", start="2024-02-02 10:01").count() == 2
 
 
-def test_a_band_too_large_to_store_does_not_stop_a_backfill(spark, tmp_path):
+def test_a_band_too_large_to_store_is_counted_and_saved_aside(spark, tmp_path):
     store = BarStore(spark, tmp_path)
     store.bars.create(frame(spark, schemas.BARS, flat_bars([1e12, 9e12], "FUT", "1m", "2024-01-02 10:00")))
-    store.backfill_vwap({"IDX": "FUT"})
-    assert_has_rows(store.vwap.read().select("vwap", "upper_2"), [(1e12, 1e12), (5e12, None)])
+    assert store.backfill_vwap({"IDX": "FUT"}) == Backfill(bars=2, sessions=1, overflows=1)
+    created = VwapTable(spark, tmp_path / "created")
+    created.create(session_vwap(store.bars.read()))
+    for table in (store.vwap, created):
+        assert_has_rows(table.read().select("vwap", "upper_2"), [(1e12, 1e12), (5e12, None)])
+        assert_has_rows(table.overflows.read().select("ts", "vwap", "upper_2"), [("2024-01-02 10:01", 5e12, 13e12)])
 
 
 def test_a_backfill_without_bars_still_creates_the_table(spark, tmp_path):
