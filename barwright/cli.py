@@ -122,7 +122,7 @@ def quality(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check two years of daily bars for missing values, impossible prices and extreme moves."""
     report = BarStore(spark, args.store).quality_report(args.symbol, as_of=args.as_of)
     if args.work_dir:
-        report.save_details(args.work_dir)
+        log.info("Details are in %s", report.save_details(args.work_dir))
     return report.summary.orderBy("symbol")
 
 
@@ -139,13 +139,13 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         job = _FEED_JOBS[args.job](spark, args.job_folder)
     elif args.instruments_in:
         pairs = volume_sources(Dataset(spark, args.instruments_in).instruments)
-        job = events.IndexFuturePairs(spark, args.job_folder, pairs)
+        job = events.IndexFuturePairs(spark, args.job_folder, pairs, disorder_seconds=args.disorder_seconds)
     else:
         raise ValueError("The basis job needs --instruments-in")
 
     arrivals = file_stream(spark, args.inbox, schemas.LANDED_BARS if args.job == "ingest" else schemas.BAR_UPDATES)
     if args.every:
-        job.start(arrivals, processingTime=args.every).awaitTermination()
+        job.run(arrivals, processingTime=args.every)
     else:
         job.catch_up(arrivals)
     return job.result()
@@ -195,6 +195,7 @@ _ARGUMENTS = {
     "--age-days": {"type": float, "default": 7, "help": "age from which a bar counts as aged (default: 7)"},
     "--param": {**_ASSIGNMENTS, "help": "the text bound to a :name marker; may be repeated"},
     "--every": {"metavar": "INTERVAL", "help": "keep running with a batch this often, such as '5 minutes'"},
+    "--disorder-seconds": {"type": int, "default": 60, "help": "how late a message may come and still pair in basis"},
     "--work-dir": {"help": "folder for the tables, models and side outputs that are written"},
 }
 _COMMON_ARGUMENTS = ("--master", "--conf")
@@ -211,7 +212,7 @@ _COMMANDS = {
     overview: ("store", "--symbol", "--as-of", *_RESULT_ARGUMENTS),
     quality: ("store", "--symbol", "--as-of", "--work-dir", *_RESULT_ARGUMENTS),
     sql: ("store", "statement", "--param", *_RESULT_ARGUMENTS),
-    stream: ("job", "inbox", "job_folder", "--every", "--instruments-in", *_RESULT_ARGUMENTS),
+    stream: ("job", "inbox", "job_folder", "--every", "--instruments-in", "--disorder-seconds", *_RESULT_ARGUMENTS),
     query: ("name", "landing", "--as-of", "--work-dir", *_RESULT_ARGUMENTS),
 }
 

@@ -26,9 +26,14 @@ def newest_messages(updates: DataFrame) -> DataFrame:
     return latest_per_key(updates, ["ts", "symbol"], ["update_id"])
 
 
+def as_bars(messages: DataFrame) -> DataFrame:
+    """Messages in the columns of the bar table."""
+    return messages.withColumn("timeframe", F.lit("1m")).select(*BAR_COLUMNS)
+
+
 def current_bars(updates: DataFrame) -> DataFrame:
-    """The newest version of every bar, in the columns of the bar table."""
-    return newest_messages(updates).withColumn("timeframe", F.lit("1m")).select(*BAR_COLUMNS)
+    """The newest version of every bar."""
+    return as_bars(newest_messages(updates))
 
 
 def faulty_messages(updates: DataFrame) -> DataFrame:

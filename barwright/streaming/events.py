@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from barwright.functions.columns import each_part
 from barwright.operators.joins import lookup_join, of_symbols
 from barwright.operators.updates import faulty_messages
 from barwright.session import SHUFFLE_PARTITIONS, runs_in_one_process
@@ -71,7 +72,12 @@ class IndexFuturePairs(EventJob):
 
     Two messages pair if they arrived within ``tolerance_seconds`` of each other. The feed must come in
     order of ``received_at``, give or take ``disorder_seconds``; a watermark on that time then clears the
-    messages that can no longer pair, so state stays at a few minutes of the feed.
+    messages that can no longer pair, so state stays at a few minutes of the feed. Messages that come later still
+    cannot pair, and :meth:`run` reports them.
+
+    Each minute's pairs are formed on a grid of ``salts`` by ``salts`` keys: an index message goes to one row and a
+    future's to one column. A flood of versions on either side is thus spread out, at the price of holding every
+    message that many times. Keep the number the same when a job is resumed.
     """
 
     schema = "index_update_id bigint, future_update_id bigint, symbol string, ts timestamp, basis decimal(19,5)"
@@ -83,11 +89,13 @@ class IndexFuturePairs(EventJob):
         pairs: DataFrame,
         tolerance_seconds: int = 300,
         disorder_seconds: int = 60,
+        salts: int = 6,
     ) -> None:
         super().__init__(spark, folder)
         self.pairs = pairs
         self.tolerance_seconds = tolerance_seconds
         self.disorder_seconds = disorder_seconds
+        self.salts = salts
 
     def events(self, stream: DataFrame) -> DataFrame:
         """The pairs of messages, from a join of the stream with itself."""
@@ -111,16 +119,23 @@ class IndexFuturePairs(EventJob):
         def slot(arrival: Column | str) -> Column:
             return F.floor(F.unix_seconds(arrival) / (_TOLERANCES_PER_SLOT * max(self.tolerance_seconds, 1)))
 
+        def salt(update_id: str) -> Column:
+            return F.pmod(F.hash(update_id), F.lit(self.salts))
+
         tolerance = F.expr(f"interval {self.tolerance_seconds:d} seconds")
         soonest, latest = F.col("index_received_at") - tolerance, F.col("index_received_at") + tolerance
         matches = (
             (F.col("volume_symbol") == F.col("future_symbol"))
             & (F.col("ts") == F.col("future_ts"))
             & (F.col("slot") == F.col("future_slot"))
+            & (salt("index_update_id") == F.col("grid_row"))
+            & (F.col("grid_column") == salt("future_update_id"))
             & F.col("future_received_at").between(soonest, latest)
         )
         in_reach = indices.withColumn("slot", F.explode(F.sequence(slot(soonest), slot(latest))))
-        return in_reach.join(futures.withColumn("future_slot", slot("future_received_at")), matches)
+        slotted = futures.withColumn("future_slot", slot("future_received_at"))
+        every_salt = each_part(F.lit(self.salts))
+        return in_reach.withColumn("grid_column", every_salt).join(slotted.withColumn("grid_row", every_salt), matches)
 
 
 def thin_out_copies(messages: DataFrame) -> DataFrame:

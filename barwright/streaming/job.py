@@ -1,6 +1,6 @@
 """What all streaming jobs have in common, and the replay of a recorded feed through one."""
 
-import uuid
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from barwright.functions.columns import sum_of
-from barwright.session import overridden
+from barwright.session import checkpoint, overridden
 from barwright.sources.folders import Location
 
+log = logging.getLogger(__name__)
+
 _SPAN_ACCURACY = 100
+_REPORT_SECONDS = 10
 
 
 class StreamJob(ABC):
@@ -40,9 +43,26 @@ class StreamJob(ABC):
         with overridden(self.spark, self.settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all input that has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+    def run(self, stream: DataFrame, **trigger: object) -> int:
+        """Run the job until it stops, and return how many rows came too late for its watermark.
+
+        Every batch that drops such rows is also logged at once, and noted in the job's folder ``late_rows``.
+        """
+        query, dropped = self.start(stream, **trigger), {}
+        while True:
+            has_stopped = query.awaitTermination(_REPORT_SECONDS)
+            for batch in query.recentProgress:
+                rows = sum(step.numRowsDroppedByWatermark for step in batch.stateOperators)
+                if rows and batch.batchId not in dropped:
+                    dropped[batch.batchId] = rows
+                    log.warning("Batch %d dropped %d rows that came too late", batch.batchId, rows)
+                    (self.folder / "late_rows" / f"{batch.batchId}.json").write_json({"rows": rows})
+            if has_stopped:
+                return sum(dropped.values())
+
+    def catch_up(self, stream: DataFrame) -> int:
+        """Process all input that has arrived since the last run, then stop. Returns the same as :meth:`run`."""
+        return self.run(stream, availableNow=True)
 
 
 def file_stream(
@@ -60,22 +80,26 @@ def replay(job: StreamJob, recording: DataFrame, arrival: str, batches: int = 3)
 
     The recording is cut into spans of time with about equally many rows, written in one parallel pass.
     The spans then appear in the job's input folder one by one, and the job is stopped and resumed between
-    them. Replaying into the same job folder again only delivers the spans that are still outstanding.
+    them. Replaying into the same job folder again delivers the rows that the job has not had yet, whether the
+    recording has grown or a replay was cut short. A recording that lacks delivered rows is refused.
     """
-    waiting, inbox = job.folder / "recording", job.folder / "inbox"
-    if not waiting.exists():
-        unfinished = job.folder / f"recording-{uuid.uuid4().hex}"
-        spans = recording.withColumn("span", _span_number(recording, arrival, batches))
-        spans.write.partitionBy("span").parquet(unfinished.path)
-        unfinished.move_to(waiting)
+    inbox = job.folder / "inbox"
     inbox.make_folder()
+    if inbox.children():
+        delivered = job.spark.read.schema(recording.schema).option("recursiveFileLookup", "true").parquet(inbox.path)
+        if not delivered.exceptAll(recording).isEmpty():
+            raise ValueError(f"The job in {job.folder.path} has followed another feed; give this one a new folder")
+        recording = checkpoint(recording.exceptAll(delivered))
 
     stream = file_stream(job.spark, inbox.path, recording.schema)
-    for number in range(batches):
-        files = waiting / f"span={number}"
-        if files.exists():
-            files.move_to(inbox / f"span-{number}")
-        job.catch_up(stream)
+    with (job.folder / "recording").working_folder() as waiting:
+        spans = waiting / "spans"
+        numbered = recording.withColumn("span", _span_number(recording, arrival, batches))
+        numbered.write.partitionBy("span").parquet(spans.path)
+        for number in range(batches):
+            if (files := spans / f"span={number}").exists():
+                files.move_to(inbox / f"{waiting.name}-{number}")
+            job.catch_up(stream)
     return job.result()
 
 

@@ -1,27 +1,29 @@
 """Views of the live feed that honour corrections, however late they come.
 
 A correction can lower a high or empty a session, which no running aggregate can undo, and without a
-limit on lateness no watermark could ever clear a state store. So each batch is added to a log of
-messages, partitioned by day. The groups that the batch touches (a half hour, a session, a day) are then
-recomputed from the log with the batch operators and replace their rows in the published table. A batch
-reads only the times it touches, and repeating it after a failure writes the same rows again.
+limit on lateness no watermark could ever clear a state store. So each batch is upserted into a log of
+messages, partitioned by day and symbol shard. The groups that the batch touches (a half hour, a session, a day)
+are then recomputed from the log with the batch operators and upserted into the published table.
+
+A batch opens only the days and shards it touches, each of which is kept folded into a few files, so its cost does
+not grow with the batches before it. Repeating it after a failure changes nothing.
 """
 
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
-from typing import Self
+from datetime import timedelta
+from typing import ClassVar, Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barwright.functions.clock import LONGEST_SESSION, TradingHours, in_span, time_bucket, utc_date
+from barwright.functions.clock import TradingHours, time_bucket, utc_date
 from barwright.operators.joins import Lookup
 from barwright.operators.updates import newest_messages
 from barwright.schemas import BAR_UPDATES
-from barwright.sources.keyed_table import KeyedTable, Layout
+from barwright.sources.keyed_table import KeyedTable, Layout, Upserted
 from barwright.streaming.job import StreamJob
 
 _DAY = timedelta(days=1)
@@ -35,78 +37,64 @@ class Period:
         name: The published column that names the period.
         data_type: That column's type, ``date`` or ``timestamp``.
         of_bar: The period that a message's bar falls in.
-        longest: An upper bound on its length.
         spill_days: How many UTC dates apart two of its bars can be.
     """
 
     name: str
     data_type: str
     of_bar: Column
-    longest: timedelta
     spill_days: int = 0
 
     @property
     def published_day(self) -> Column:
-        """The date that a published row is filed under."""
-        return F.col(self.name) if self.data_type == "date" else utc_date(self.name)
+        """The day that a published row is filed under, counted from 1970."""
+        return F.unix_date(F.col(self.name) if self.data_type == "date" else utc_date(self.name))
 
     @classmethod
     def bucket(cls, name: str, width: timedelta) -> Self:
         """A UTC bucket of a width that divides a day."""
         if width <= timedelta(0) or _DAY % width:
             raise ValueError("The width of a live bucket must divide a day")
-        return cls(name, "timestamp", time_bucket("ts", width), width)
+        return cls(name, "timestamp", time_bucket("ts", width))
 
     @classmethod
     def day(cls) -> Self:
         """A UTC date."""
-        return cls("day", "date", utc_date("ts"), _DAY)
+        return cls("day", "date", utc_date("ts"))
 
     @classmethod
     def session(cls, hours: TradingHours) -> Self:
         """A local date, which a change of the clocks can lengthen."""
-        return cls("session_date", "date", hours.date(), LONGEST_SESSION, spill_days=1)
-
-
-class MessageLog(KeyedTable):
-    """Every batch's distinct messages with their number of copies. No batch rewrites another's files."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        layout = Layout(
-            f"{BAR_UPDATES}, batch_id bigint, copies bigint",
-            key=("ts", "symbol", "update_id", "batch_id"),
-            partitions={"log_day": utc_date("ts"), "batch": F.col("batch_id")},
-            sharded=False,
-        )
-        super().__init__(spark, path, layout)
-
-    def add(self, messages: DataFrame, batch_id: int) -> list[str]:
-        """Log a batch's messages in place of any earlier attempt at it, and name the folders they went to."""
-        return self.replace_partitions(messages.withColumn("batch_id", F.lit(batch_id)))
+        return cls("session_date", "date", hours.date(), spill_days=1)
 
 
 class LiveView(StreamJob):
     """A published table with one row per symbol and ``period``, holding the columns ``measures``."""
 
+    # What the log keeps: by default the newest message of each bar.
+    logged: ClassVar[str] = BAR_UPDATES
+    log_key: ClassVar[tuple[str, ...]] = ("symbol", "ts")
+
     def __init__(self, spark: SparkSession, folder: str, period: Period, measures: str) -> None:
         super().__init__(spark, folder)
         self.period = period
-        self.log = MessageLog(spark, (self.folder / "log").path)
+        by_day = {"log_day": F.unix_date(utc_date("ts"))}
+        log_layout = Layout(self.logged, self.log_key, by_day, version=("update_id",))
+        self.log = KeyedTable(spark, (self.folder / "log").path, log_layout)
         layout = Layout(
             f"symbol string, {period.name} {period.data_type}, {measures}",
             key=("symbol", period.name),
             partitions={"period": period.published_day},
-            sharded=False,
         )
         self.table = KeyedTable(spark, (self.folder / "published").path, layout)
 
     @abstractmethod
     def recompute(self, messages: DataFrame, touched: DataFrame) -> DataFrame:
-        """A row for each ``touched`` key of the table, given all ``messages`` ever logged for it."""
+        """A row for each ``touched`` key of the table, given all ``messages`` that the log has for it."""
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        """The messages of a batch that are worth logging, with their ``copies``: by default each bar's newest."""
-        return newest_messages(batch).withColumn("copies", F.lit(1))
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that a batch adds to the log."""
+        return newest_messages(batch)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Create the published table if need be, and send every batch to :meth:`process`."""
@@ -115,31 +103,25 @@ class LiveView(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Log one batch and publish the periods it touches."""
-        span, micros = Observation(), F.unix_micros("ts")
-        condensed = self.condense(batch).observe(span, F.min(micros).alias("first"), F.max(micros).alias("last"))
-        folders = self.log.add(condensed, batch_id)
-        if folders:
-            # The plain range of times lets scans of the log skip the files of batches long past.
-            self.publish(folders, nearby=in_span(span.get["first"], span.get["last"], self.period.longest))
-
-    def publish(self, folders: Sequence[str], nearby: Column) -> None:
-        """Recompute the periods that have a message in these folders of the log, and rewrite their days."""
+        logged = self.log.upsert(self.condense(batch, batch_id))
+        if logged.count:
+            self.publish(logged)
+
+    def publish(self, logged: Upserted) -> Upserted:
+        """Recompute and store the periods that these messages fall in."""
         period = self.period.of_bar.alias("_period")
-        touched = Lookup(self.log.read_folders(folders).select("symbol", period).distinct(), ["symbol", "_period"])
-        days = _days_around(folders, self.period.spill_days)
-        history = self.log.read_folders([f"log_day={day}" for day in days]).where(nearby).select("*", period)
+        touched = Lookup(logged.rows.select("symbol", period).distinct(), ["symbol", "_period"])
+        history = self.log.read_folders(_days_around(logged.folders, self.period.spill_days)).select("*", period)
         fresh = self.recompute(touched.join(history, "left_semi"), touched.rows.toDF(*self.table.layout.key))
-
-        published = self.table.read_folders([f"period={day}" for day in days])
-        kept = touched.join(published.withColumn("_period", F.col(self.period.name)), "left_anti").drop("_period")
-        self.table.replace_partitions(kept.unionByName(fresh))
+        return self.table.upsert(fresh)
 
     def result(self) -> DataFrame:
         """The published table."""
         return self.table.read()
 
 
-def _days_around(log_folders: Sequence[str], margin: int) -> list[date]:
-    """The days of some folders of the log, and ``margin`` days to either side."""
-    days = {date.fromisoformat(folder.split("/")[0].removeprefix("log_day=")) for folder in log_folders}
-    return sorted({day + shift * _DAY for day in days for shift in range(-margin, margin + 1)})
+def _days_around(log_folders: Sequence[str], margin: int) -> set[str]:
+    """Some folders of the log, and those of the same shards up to ``margin`` days to either side."""
+    parts = (folder.removeprefix("log_day=").partition("/") for folder in log_folders)
+    shifts = range(-margin, margin + 1)
+    return {f"log_day={int(day) + shift}{slash}{shard}" for day, slash, shard in parts for shift in shifts}

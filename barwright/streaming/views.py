@@ -1,9 +1,8 @@
 """The tables kept current from the live feed: candles, VWAP, coverage, widest moves and activity."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,10 +12,11 @@ from barwright.functions.prices import has_sound_range, range_pct
 from barwright.operators.joins import Lookup
 from barwright.operators.ranking import top_per_group
 from barwright.operators.resample import Rollup, resample
-from barwright.operators.updates import current_bars
+from barwright.operators.updates import as_bars
 from barwright.operators.vwap import closing_vwap
-from barwright.schemas import BANDS, PRICE_TYPE, SESSION, VALUE_FIELDS, VALUES
-from barwright.sources.keyed_table import KeyedTable, Layout
+from barwright.schemas import BANDS, BAR_UPDATES, PRICE_TYPE, SESSION, VALUE_FIELDS, VALUES
+from barwright.session import checkpoint
+from barwright.sources.keyed_table import KeyedTable, Layout, Upserted
 from barwright.streaming.recompute import LiveView, Period
 
 _MOVES = f"moves array<struct<move_rank int, ts timestamp, high {PRICE_TYPE}, low {PRICE_TYPE}, range_pct double>>"
@@ -32,7 +32,7 @@ class LiveCandles(LiveView):
 
     def recompute(self, messages: DataFrame, touched: DataFrame) -> DataFrame:
         """Roll up the touched buckets afresh."""
-        return resample(current_bars(messages), Rollup("1m", "live", self.width)).drop("timeframe")
+        return resample(as_bars(messages), Rollup("1m", "live", self.width)).drop("timeframe")
 
 
 class LiveSessionVwap(LiveView):
@@ -46,7 +46,7 @@ class LiveSessionVwap(LiveView):
 
     def recompute(self, messages: DataFrame, touched: DataFrame) -> DataFrame:
         """Recompute the touched sessions. One that corrections have emptied is blanked."""
-        return touched.join(closing_vwap(current_bars(messages), self.hours), list(SESSION), "left")
+        return touched.join(closing_vwap(as_bars(messages), self.hours), list(SESSION), "left")
 
     def result(self) -> DataFrame:
         """The sessions that have at least one bar with weight."""
@@ -56,6 +56,9 @@ class LiveSessionVwap(LiveView):
 class FeedCoverage(LiveView):
     """Per symbol and hour: how many rows, messages and bars came, and how long after the bar's time."""
 
+    logged = f"{BAR_UPDATES}, batch_id bigint, copies bigint"
+    log_key = ("symbol", "ts", "update_id", "batch_id")
+
     def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(minutes=5)) -> None:
         measures = (
             "deliveries bigint, messages bigint, bar_count bigint, latest timestamp, late_messages bigint, "
@@ -64,9 +67,10 @@ class FeedCoverage(LiveView):
         super().__init__(spark, folder, Period.bucket("hour_start", timedelta(hours=1)), measures)
         self.late_after = late_after
 
-    def condense(self, batch: DataFrame) -> DataFrame:
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Every distinct message counts here, superseded or not, and so do its copies."""
-        return batch.groupBy("update_id", "symbol", "ts", *VALUES, "received_at").agg(F.count("*").alias("copies"))
+        messages = batch.groupBy("update_id", "symbol", "ts", *VALUES, "received_at")
+        return messages.agg(F.count("*").alias("copies"), F.lit(batch_id).alias("batch_id"))
 
     def recompute(self, messages: DataFrame, touched: DataFrame) -> DataFrame:
         """Count the touched hours afresh. Copies of a message may have come in different batches."""
@@ -85,14 +89,14 @@ class FeedCoverage(LiveView):
 class LiveLargestMoves(LiveView):
     """Each symbol's widest minutes.
 
-    A list is kept for every day as well as overall. When a correction narrows a bar, its day is ranked
-    again and the overall list is refilled from the daily ones, without reading other days' bars.
+    A list is kept for every day as well as overall. A batch ranks the days it touches again and merges them into
+    the overall list. Only when it corrects a bar on that list is the list refilled from all the symbol's daily ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, count: int = 10) -> None:
         super().__init__(spark, folder, Period.day(), _MOVES)
         self.count = count
-        layout = Layout(f"symbol string, {_MOVES}", key=("symbol",), partitions={}, sharded=False)
+        layout = Layout(f"symbol string, {_MOVES}", key=("symbol",), partitions={})
         self.lists = KeyedTable(spark, (self.folder / "lists").path, layout)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -102,20 +106,23 @@ class LiveLargestMoves(LiveView):
 
     def recompute(self, messages: DataFrame, touched: DataFrame) -> DataFrame:
         """Rank the touched days afresh."""
-        bars = current_bars(messages).where(has_sound_range())
+        bars = as_bars(messages).where(has_sound_range())
         return self._widest(bars.withColumns({"day": self.period.of_bar, "range_pct": range_pct()}), touched)
 
-    def publish(self, folders: Sequence[str], nearby: Column) -> None:
+    def publish(self, logged: Upserted) -> Upserted:
         """Publish the daily lists, and then the overall lists of their symbols."""
-        super().publish(folders, nearby)
-        symbols = Lookup(self.log.read_folders(folders).select("symbol").distinct(), "symbol")
-        daily_moves = symbols.join(self.table.read(), "left_semi").select("symbol", F.inline("moves"))
-        kept = symbols.join(self.lists.read(), "left_anti")
-        self.lists.replace_partitions(kept.unionByName(self._widest(daily_moves, symbols.rows)))
+        days = super().publish(logged)
+        symbols = checkpoint(days.rows.select("symbol").distinct())
+        listed = _moves(self.lists.read_shards_of(symbols).join(symbols, "symbol", "left_semi"))
+        corrected = Lookup(listed.join(logged.rows, ["symbol", "ts"], "left_semi").select("symbol"), "symbol")
+
+        merged = corrected.join(listed.unionByName(_moves(days.rows)), "left_anti").dropDuplicates(["symbol", "ts"])
+        refilled = _moves(corrected.join(self.table.read_shards_of(corrected.rows), "left_semi"))
+        return self.lists.upsert(self._widest(merged.unionByName(refilled), symbols))
 
     def result(self) -> DataFrame:
         """The overall lists, a row per bar."""
-        return self.lists.read().select("symbol", F.inline("moves"))
+        return _moves(self.lists.read())
 
     def _widest(self, bars: DataFrame, keys: DataFrame) -> DataFrame:
         """For each row of ``keys``, the list of its widest bars; null if it has none left."""
@@ -165,3 +172,7 @@ class ActivityRuns(LiveView):
             )
             .drop("run")
         )
+
+
+def _moves(lists: DataFrame) -> DataFrame:
+    return lists.select("symbol", F.inline("moves"))

@@ -1,5 +1,6 @@
 """The streaming jobs between batches, across restarts and with messages out of order."""
 
+import json
 import uuid
 from datetime import timedelta
 
@@ -9,11 +10,23 @@ from pyspark.sql import functions as F
 from barwright import schemas
 from barwright.functions.clock import TradingHours, to_instant
 from barwright.queries import equivalent_sql, live
+from barwright.session import TABLE_SHARDS, overridden
+from barwright.sources import keyed_table
+from barwright.sources.keyed_table import KeyedTable
 from barwright.streaming import events, views
 from barwright.streaming.ingest import LandedIngest
-from barwright.streaming.job import file_stream
+from barwright.streaming.job import file_stream, replay
 from tests.awkward_tables import SCHEMAS
-from tests.support import assert_has_rows, assert_matches_sql, frame, read_records, tuples, write_table
+from tests.support import (
+    assert_has_rows,
+    assert_matches_sql,
+    data_files,
+    forget_last_commit,
+    frame,
+    read_records,
+    tuples,
+    write_table,
+)
 
 
 def message(update_id, clock, high=10, volume=1, symbol="AAA", delay=0):
@@ -36,14 +49,6 @@ def deliver(spark, tmp_path):
     return run
 
 
-def forget_last_commit(job_folder):
-    """Leave the checkpoint as a crash just after a batch's output would, so that the batch runs again."""
-    commits = job_folder / "checkpoint" / "commits"
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink()
-
-
 @pytest.mark.parametrize(
     ("job_type", "query", "table"),
     [
@@ -114,8 +119,66 @@ def test_pairs_form_across_batches_and_old_messages_are_forgotten(spark, deliver
     query = events.IndexFuturePairs(spark, tmp_path / "job", pairs).start(stream, availableNow=True)
     query.awaitTermination()
     [join] = [each for each in query.lastProgress.stateOperators if each.operatorName == "symmetricHashJoin"]
-    # The three morning messages go. The two from noon are near the edge of a slot, so each is held twice.
-    assert (join.numRowsRemoved, join.numRowsTotal) == (3, 4)
+    # The three morning messages go. The two from noon are near the edge of a slot, so each is held twice per salt.
+    assert (join.numRowsRemoved, join.numRowsTotal) == (3 * 6, 4 * 6)
+
+    write_table(tmp_path / "inbox" / "late.parquet", schemas.BAR_UPDATES, [message(6, "09:00")])
+    assert events.IndexFuturePairs(spark, tmp_path / "job", pairs).catch_up(stream) == 1
+    assert [json.loads(note.read_text()) for note in tmp_path.glob("job/late_rows/*.json")] == [{"rows": 1}]
+
+
+def test_a_flood_of_versions_of_one_minute_is_paired_in_many_tasks(spark, deliver, monkeypatch):
+    monkeypatch.setattr(events.IndexFuturePairs, "settings", lambda job: {"spark.sql.shuffle.partitions": 8})
+    pairs = frame(spark, "symbol string, volume_symbol string", [("AAA", "FUT")])
+    flood = [message(number, "09:00", symbol="AAA" if number % 10 else "FUT") for number in range(1000)]
+    paired = deliver(events.IndexFuturePairs, flood, pairs=pairs)
+    per_task = [rows for [rows] in tuples(paired.groupBy(F.input_file_name()).count(), "count")]
+    assert sum(per_task) == 900 * 100
+    assert max(per_task) <= sum(per_task) / 4
+
+
+def test_a_batch_opens_no_more_files_as_batches_and_days_go_by(spark, tmp_path, monkeypatch):
+    scan, opened = KeyedTable._scan, []
+
+    def recorded_scan(table, root, folders=None):
+        rows = scan(table, root, folders)
+        opened[-1].update(rows.inputFiles())
+        return rows
+
+    def files_opened_and_written(rows):
+        before = data_files(tmp_path)
+        opened.append(set())
+        view.process(frame(spark, schemas.BAR_UPDATES, rows), len(opened))
+        return len(opened[-1]) + len(data_files(tmp_path) - before)
+
+    monkeypatch.setattr(KeyedTable, "_scan", recorded_scan)
+    monkeypatch.setattr(keyed_table, "_LOOSE_FILES", 2)
+    view = views.LiveLargestMoves(spark, tmp_path)
+    view.lists.create()
+    history = [message(0, f"{24 * day}:00", symbol=name) for day in range(-9, 1) for name in ("AAA", *"BCDEF")]
+    with overridden(spark, {TABLE_SHARDS.name: 2}):
+        assert files_opened_and_written(history) > 40
+    costs = [files_opened_and_written([message(minute, f"09:0{minute}")]) for minute in range(1, 5)]
+    assert max(costs[2:]) <= max(costs[:2]) < 15
+    assert view.result().where("symbol = 'AAA'").count() == 10
+
+
+@pytest.mark.parametrize("job_type", [views.LiveSessionVwap, views.LiveCandles, views.ActivityRuns])
+def test_the_first_and_last_day_of_the_calendar_stop_no_view(deliver, job_type):
+    times = ["0001-01-01 12:00", "9999-12-31 12:00", "9999-12-31 23:59"]
+    rows = [(number, "AAA", ts, 10, 10, 10, 10, 1, "2025-04-01") for number, ts in enumerate(times)]
+    assert deliver(job_type, rows).count() == (2 if job_type is views.LiveSessionVwap else 3)
+
+
+def test_a_replay_delivers_what_a_feed_has_gained_and_refuses_another_feed(spark, tmp_path):
+    def candles(*messages):
+        recording = frame(spark, schemas.BAR_UPDATES, list(messages))
+        return replay(views.LiveCandles(spark, tmp_path), recording, "received_at", batches=1).count()
+
+    assert candles(message(1, "09:00")) == 1
+    assert candles(message(1, "09:00"), message(2, "10:00")) == 2
+    with pytest.raises(ValueError, match="another feed"):
+        candles(message(2, "10:00"))
 
 
 def test_on_a_cluster_state_is_kept_on_disk(deliver, tmp_path, monkeypatch):
