@@ -1,6 +1,6 @@
 """Tables that a charting tool can draw as they are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import Instant, in_look_back, to_instant
@@ -19,8 +19,7 @@ def price_extent(bars: DataFrame) -> DataFrame:
 
 def candles(bars: DataFrame) -> DataFrame:
     """Any slice of bars with each candle's range and colour and the price extent of its series."""
-    drawn = with_range(bars.select(*BAR_KEY, *VALUES)).withColumn("color", candle_color())
-    return lookup_join(drawn, price_extent(bars), SERIES)
+    return lookup_join(_drawn(bars), price_extent(bars), SERIES)
 
 
 def overview_candles(
@@ -33,11 +32,17 @@ def overview_candles(
     """The two standard charts of each symbol: daily candles, and three-hour candles derived from hours.
 
     A three-hour candle that starts inside the look-back has only hours inside it, so older hours are
-    not read.
+    not read. A chart has at most eight candles a day, so its extent comes from a window in the same pass.
     """
     now = to_instant(as_of)
     chosen = select_series(bars, symbols).select(*BAR_KEY, *VALUES)
     daily = select_series(chosen, timeframes="1D").where(in_look_back(daily_days, now))
     recent = in_look_back(three_hour_days, now)
     three_hourly = resample(chosen.where(recent), THREE_HOURS).where(recent).drop("source_bars")
-    return candles(daily.unionByName(three_hourly))
+    chart = Window.partitionBy(*SERIES)
+    extent = {"price_min": F.min("low").over(chart), "price_max": F.max("high").over(chart)}
+    return _drawn(daily.unionByName(three_hourly)).withColumns(extent)
+
+
+def _drawn(bars: DataFrame) -> DataFrame:
+    return with_range(bars.select(*BAR_KEY, *VALUES)).withColumn("color", candle_color())

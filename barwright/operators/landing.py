@@ -104,24 +104,34 @@ class UsablePages:
         loads = (
             self._landed.select(*LOAD, "page")
             .unionByName(failed)
-            .distinct()
+            .groupBy(*LOAD, "page")
+            .count()
             .withColumn("unbroken", (F.first("page").over(by_page) == 0) & (F.row_number().over(by_page) == page + 1))
-            .where("unbroken")
             .groupBy(*LOAD)
-            .agg(F.max("page").alias("last_page"))
+            .agg(F.max(F.when(F.col("unbroken"), page)).alias("last_page"), F.sum("count").alias("load_rows"))
         )
-        self._loads = Lookup(loads if symbols is None else of_symbols(loads, symbols), LOAD)
+        if symbols is not None:
+            listed = loads.join(symbols.select("symbol", F.lit(True).alias("listed")).distinct(), "symbol", "left")
+            loads = listed.withColumn("last_page", F.when(F.col("listed"), F.col("last_page"))).drop("listed")
+        # Loads without a usable page stay on the list, because their rows can be as hot as any.
+        self._loads = Lookup(loads, LOAD)
 
     def winning_bars(self) -> DataFrame:
         """The newest storable delivery of every bar on these pages."""
         return winning_bars(self._keep(self._landed.where(is_storable())))
 
-    def rejected_rows(self) -> DataFrame:
-        """The rows on these pages that cannot be stored."""
-        return self._keep(rejected_rows(self._landed))
+    def winners_and_rejects(self) -> tuple[DataFrame, DataFrame]:
+        """Those bars, and the rows on these pages that cannot be stored, both from one pass over them."""
+        # A rejected row has only its own copies as rivals.
+        rejected = F.when(value_fault().isNotNull(), F.struct(*DELIVERY_ORDER))
+        rows = self._keep(self._landed).withColumn("rejected", rejected)
+        both = checkpoint(latest_per_key(rows, ["bar_time", *SERIES, "rejected"], DELIVERY_ORDER).drop("rejected"))
+        judged = both.withColumn("reject_reason", value_fault())
+        return storable_rows(both).withColumns(stored_values()), judged.where(F.col("reject_reason").isNotNull())
 
     def _keep(self, rows: DataFrame) -> DataFrame:
-        return self._loads.join(rows).where(F.col("page") <= F.col("last_page")).drop("last_page")
+        joined = self._loads.join(rows, counted_in="load_rows")
+        return joined.where(F.col("page") <= F.col("last_page")).drop("last_page", "load_rows")
 
 
 def batch_requests(requests: DataFrame, plan: LoadPlan) -> DataFrame:

@@ -1,6 +1,6 @@
 """Returns and drawdowns along each series. "Previous" means the previous row, whatever the gap."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import Instant, in_look_back
@@ -22,7 +22,11 @@ def series_returns(bars: DataFrame) -> DataFrame:
     Null closes are not skipped. A return is null if an operand is null or its divisor is zero.
     """
     closes = in_time_blocks(bars.select(*BAR_KEY, "close"))
-    return BY_SERIES.with_previous(closes, "close", "previous", first="base").select(
+    return _returns(BY_SERIES.with_previous(closes, "close", "previous", first="base"))
+
+
+def _returns(closes: DataFrame) -> DataFrame:
+    return closes.select(
         *BAR_KEY,
         "close",
         percent_change("previous", "close").alias("return_pct"),
@@ -36,10 +40,12 @@ def daily_returns(
     """Daily and cumulative returns within a look-back, each symbol's in time order.
 
     The first bar of the look-back is the base of the cumulative return. Like every bar without a daily
-    return, it is left out.
+    return, it is left out. A symbol has a row a day, too few to need splitting, so one scan and one window do.
     """
     recent = select_series(bars, symbols, "1D").where(in_look_back(days, as_of))
-    return series_returns(recent).where(F.col("return_pct").isNotNull()).drop("timeframe").orderBy("symbol", "ts")
+    in_order = Window.partitionBy("symbol").orderBy("ts")
+    closes = recent.withColumns({"previous": F.lag("close").over(in_order), "base": F.first("close").over(in_order)})
+    return _returns(closes).where(F.col("return_pct").isNotNull()).drop("timeframe").orderBy("symbol", "ts")
 
 
 def close_to_close_returns(bars: DataFrame) -> DataFrame:
