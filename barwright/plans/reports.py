@@ -11,6 +11,7 @@ from barwright.operators.coverage import data_coverage
 from barwright.operators.moves import largest_moves
 from barwright.operators.quality import invalid_bars, quality_summary
 from barwright.operators.selection import Names, last_bars, select_series
+from barwright.sources.folders import run_folder
 
 
 @dataclass(frozen=True)
@@ -21,10 +22,12 @@ class QualityReport:
     invalid_bars: DataFrame
     largest_moves: DataFrame
 
-    def save_details(self, folder: str) -> None:
-        """Write the invalid bars and the largest moves as new Parquet tables in ``folder``."""
-        self.invalid_bars.write.parquet(f"{folder}/invalid_bars")
-        self.largest_moves.write.parquet(f"{folder}/largest_moves")
+    def save_details(self, folder: str) -> str:
+        """Write the invalid bars and the largest moves to a folder of this run inside ``folder``, and name it."""
+        own = run_folder(folder, "quality")
+        self.invalid_bars.write.parquet(f"{own}/invalid_bars")
+        self.largest_moves.write.parquet(f"{own}/largest_moves")
+        return own
 
 
 def daily_quality_report(

@@ -8,6 +8,7 @@ from barwright.operators import futures
 from barwright.operators.vwap import volume_sources
 from barwright.queries import work_folder
 from barwright.sources.dataset import Dataset
+from barwright.sources.folders import run_folder
 
 log = logging.getLogger(__name__)
 
@@ -15,7 +16,7 @@ log = logging.getLogger(__name__)
 def resolve_contracts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every bar with its instrument's details and front month. Unsupported symbols are saved as a report."""
     data = Dataset(spark, data_dir)
-    report = f"{work_folder(spark, work_dir)}/unsupported_symbols"
+    report = run_folder(work_folder(spark, work_dir), "unsupported_symbols")
     futures.unsupported_symbols(data.ohlc, data.instruments).write.parquet(report)
     log.info("Unsupported symbols and their numbers of bars are listed in %s", report)
     return futures.resolve_contracts(data.ohlc, data.instruments)

@@ -48,7 +48,7 @@ def test_a_day_of_operations(spark, tmp_path, capsys):
         spark.read.parquet(str(tmp_path / "coverage")).select(*schemas.SERIES, "bar_count"),
         [("FUT", "1m", 2), ("FUT", "30m", 1), ("IDX", "1D", 1), ("IDX", "1H", 1), ("IDX", "3H", 1)],
     )
-    assert pq.read_table(tmp_path / "details" / "invalid_bars").num_rows == 1
+    assert pq.read_table(next(tmp_path.glob("details/*/invalid_bars"))).num_rows == 1
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("invalid_count", "|recent", "|8.00000"))
 

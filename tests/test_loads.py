@@ -179,7 +179,7 @@ def test_unsupported_symbols_are_rejected_and_reported(spark, tmp_path):
     bars = [*SEED, *flat_bars([1, 2], "OPT")]
     folder = write_tables(tmp_path / "in", ohlc=bars, instruments=[*INSTRUMENTS, ("OPT", "option")])
     assert tuples(futures_queries.resolve_contracts(spark, folder, tmp_path), "symbol") == [("IDX",)]
-    assert_has_rows(spark.read.parquet(str(tmp_path / "unsupported_symbols")), [("UNLISTED", 1), ("OPT", 2)])
+    assert_has_rows(spark.read.parquet(str(tmp_path / "unsupported_symbols-*")), [("UNLISTED", 1), ("OPT", 2)])
 
 
 def test_a_folder_without_a_plan_gets_the_default_one(spark, tmp_path):

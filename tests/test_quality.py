@@ -71,8 +71,9 @@ def test_pages_needed_reach_back_to_the_newest_bar(spark):
 
 def test_the_quality_report_saves_its_details(spark, awkward_dir, tmp_path):
     summary = records(quality_queries.daily_quality_report(spark, awkward_dir, tmp_path))
-    assert pq.read_table(tmp_path / "invalid_bars").num_rows == sum(row["invalid_count"] for row in summary) > 0
-    assert pq.read_table(tmp_path / "largest_moves").num_rows == 10 * len(summary)
+    [details] = tmp_path.glob("quality-*")
+    assert pq.read_table(details / "invalid_bars").num_rows == sum(row["invalid_count"] for row in summary) > 0
+    assert pq.read_table(details / "largest_moves").num_rows == 10 * len(summary)
 
 
 def test_the_number_of_invalid_bars_is_reported(spark, awkward_dir, tmp_path):

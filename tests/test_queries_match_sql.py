@@ -3,6 +3,7 @@
 import os
 import re
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,10 +11,11 @@ import pytest
 
 from barwright.queries import all_queries, equivalent_sql
 from barwright.session import overridden
-from tests.support import FINELY_SPLIT, assert_same_tables, plan_of, run_duckdb
+from tests.support import FINELY_SPLIT, assert_same_tables, plan_of, plans_run, run_duckdb
 
 QUERIES = all_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if equivalent_sql(query))
+WRITING = sorted(name for name, query in QUERIES.items() if "work_dir" in signature(query).parameters)
 
 # These round doubles to five decimals, so two engines may differ by one in the last place.
 ROUNDED = {"backfill_vwap", "upsert_vwap", "write_vwap_table"}
@@ -22,24 +24,31 @@ ROUNDED = {"backfill_vwap", "upsert_vwap", "write_vwap_table"}
 class Outcome(NamedTuple):
     folder: str
     plan: str
+    all_plans: list[str]
     rows: pa.Table
+    rows_of_rerun: pa.Table | None
 
 
-def run_query(spark, name, folder, settings):
+def run_query(spark, name, folder, settings, options):
+    """Run a query, and a second time if ``options`` give it a folder to work in."""
     session = spark.newSession()
     with overridden(session, settings):
-        rows = QUERIES[name](session, folder)
-        return Outcome(folder, plan_of(rows), rows.toArrow())
+        with plans_run(session) as plans:
+            result = QUERIES[name](session, folder, **options)
+            plan, rows = plan_of(result), result.toArrow()
+        again = QUERIES[name](session, folder, **options).toArrow() if options else None
+        return Outcome(folder, plan, plans, rows, again)
 
 
 @pytest.fixture(scope="module")
-def started(request, spark):
+def started(request, spark, tmp_path_factory):
     """Small jobs mostly wait, so the queries of all selected tests run side by side, each in its own session."""
     selected = [item.callspec.params for item in request.session.items if "started" in item.fixturenames]
     pool, runs = ThreadPoolExecutor(min(os.cpu_count(), 8)), {}
     for tables, name in dict.fromkeys((params["tables"], params["name"]) for params in selected):
         folder, settings = request.getfixturevalue(f"{tables}_dir"), FINELY_SPLIT if tables == "awkward" else {}
-        runs[tables, name] = pool.submit(run_query, spark, name, folder, settings)
+        options = {"work_dir": tmp_path_factory.mktemp(name)} if tables == "sample" and name in WRITING else {}
+        runs[tables, name] = pool.submit(run_query, spark, name, folder, settings, options)
     yield runs
     pool.shutdown(cancel_futures=True)
 
@@ -66,7 +75,23 @@ def test_the_other_queries_find_nothing_in_empty_tables(outcome):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_plan_has_no_step_that_cannot_scale(outcome):
     assert len(outcome.rows) > 0
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", outcome.plan)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(outcome.all_plans))
     # Only one row may end up in one task: a grand total, or a Bloom filter that Spark adds as a subquery.
     main_plan = outcome.plan.partition("===== Subqueries =====")[0]
     assert "SinglePartition" not in main_plan or len(outcome.rows) == 1
+
+
+@pytest.mark.parametrize("tables", ["sample"])
+@pytest.mark.parametrize("name", WRITING)
+def test_a_second_run_in_the_same_folder_gives_the_same_rows(outcome):
+    assert_same_tables(outcome.rows_of_rerun, outcome.rows, tolerance=1e-6)
+
+
+@pytest.mark.parametrize("tables", ["awkward"])
+@pytest.mark.parametrize(
+    ("name", "column", "scans"),
+    [("ingest_history", "page", 2), ("ingest_futures_1m", "page", 2), ("daily_returns", "close", 1)],
+)
+def test_the_largest_input_is_scanned_no_more_than_needed_even_without_broadcasts(outcome, column, scans):
+    steps = re.findall(rf"FileScan parquet \[[^\]]*\b{column}#[^\]]*\]", "".join(outcome.all_plans))
+    assert len([step for step in steps if "status#" not in step]) == scans
