@@ -1,12 +1,14 @@
 """Getting data in and out: label exports, SQL and databases."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from barwright import schemas
 from barwright.sources.database import Database, embedded_database, read_bars, write_bars
 from barwright.sources.labels_csv import export_labels, read_labels
 from barwright.sources.sql import run_sql
-from tests.support import assert_has_rows, frame, tuples
+from tests.support import assert_has_rows, flat_bars, frame, tuples
 
 BARS = [
     ("1969-12-31 23:59:59.999999", "AAA", "1H", -9_999_999_999_999.9, None, 0.00001, 0, 2**63 - 1),
@@ -53,15 +55,38 @@ def test_sql_leaves_the_sessions_own_views_alone(spark):
     assert not session.catalog.tableExists("vwap")
 
 
-@pytest.mark.parametrize("ranges", [1, 5])
+@pytest.mark.parametrize("ranges", [1, 3])
 def test_a_trip_through_a_database_changes_nothing(spark, ranges):
     with embedded_database(spark) as database:
         write_bars(frame(spark, schemas.BARS, BARS), database)
         bars = read_bars(spark, database, ranges=ranges)
-        assert bars.rdd.getNumPartitions() == ranges
+        assert bars.rdd.getNumPartitions() == min(ranges, 2)
         assert_has_rows(bars, BARS)
 
 
+def test_ranges_hold_equally_many_rows_however_lopsided_history_is(spark):
+    rows = flat_bars(range(10), timeframe="1D", start="2020-01-01") + flat_bars(range(390), timeframe="1m")
+    with embedded_database(spark) as database:
+        write_bars(frame(spark, schemas.BARS, rows).withColumn("symbol", F.lit("long " * 300)), database)
+        sizes = read_bars(spark, database, ranges=8).groupBy(F.spark_partition_id()).count()
+        assert tuples(sizes, "count") == [(50,)] * 8
+
+
+def test_only_a_repeated_key_makes_a_table_be_refilled(spark, monkeypatch):
+    execute, statements = Database.execute, []
+
+    def fail_to_add_the_key(self, spark, *batch):
+        statements.extend(batch)
+        execute(self, spark, *(statement.replace("primary key (", "primary key (absent, ") for statement in batch))
+
+    with embedded_database(spark) as database:
+        monkeypatch.setattr(Database, "execute", fail_to_add_the_key)
+        with pytest.raises(Py4JJavaError, match="ABSENT"):
+            write_bars(frame(spark, schemas.BARS, BARS), database)
+        assert not any(statement.startswith("delete") for statement in statements)
+        assert_has_rows(read_bars(spark, database), BARS)
+
+
 def test_rows_that_a_repeated_task_inserted_twice_are_stored_once(spark):
     with embedded_database(spark) as database:
         write_bars(frame(spark, schemas.BARS, BARS + BARS[:3]), database)
