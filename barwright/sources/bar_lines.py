@@ -14,11 +14,17 @@ from barwright.schemas import BAR_COLUMNS, BAR_KEY, PRICE_TYPE, PRICES, SERIES,
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d[+-]\d\d:\d\d)?"
 _NUMBER = r"-?\d{1,12}(\.\d+)?"
-_NUMBER_LIMIT = 1e12
+_WHOLE_DIGITS = 12
+# Digits beyond these can change neither a price's rounding nor a volume's whole part.
+_SIGNIFICANT_DIGITS = 20
+_SMALLEST_POWER = -6
 
 CSV_FIELDS = "date string, " + ", ".join(f"{name} {PRICE_TYPE}" for name in PRICES) + ", volume string"
-# Members are read as variants, which keep the difference between the number 1 and the text "1".
-JSON_FIELDS = "date string, " + ", ".join(f"{name} variant" for name in VALUES)
+JSON_FIELDS = ", ".join(f"{name} string" for name in ("date", *VALUES))
+# Everything up to the next number outside a string, and that number if it is a well-formed value.
+_NEXT_JSON_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])'
+)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -82,27 +88,41 @@ def _parse_csv(lines: DataFrame) -> DataFrame:
 
 
 def _parse_json(lines: DataFrame) -> DataFrame:
-    # Spark's parser ignores whatever follows a complete value. Each line is therefore put in an array
-    # ahead of an object holding the line's own hash, which is reached only if nothing else is in between.
+    # The line's own hash marks what is added to it here, since the line cannot contain that.
     seal = F.xxhash64("line").cast("string")
-    sealed = F.concat(F.lit("["), F.col("line"), F.lit(',{"date":"'), seal, F.lit('"}]'))
+    # Numbers are put in quotes behind that mark, so that their text survives parsing but "1" is still no number.
+    quoted = F.regexp_replace("line", F.lit(_NEXT_JSON_NUMBER), F.concat(F.lit('$1"'), seal, F.lit(' $2"')))
+    # Spark's parser ignores whatever follows a complete value. Each line is therefore put in an array
+    # ahead of an object holding the mark, which is reached only if nothing else is in between.
+    sealed = F.concat(F.lit("["), quoted, F.lit(',{"date":"'), seal, F.lit('"}]'))
     objects = F.col("objects")
     fields = F.when((F.size(objects) == 2) & (F.get(objects, 1)["date"] == seal), F.get(objects, 0))
 
-    def number(name: str, stored_type: str) -> Column:
-        member = F.col("fields")[name]
-        is_number = F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-        in_range = F.abs(F.try_variant_get(member, "$", "bigint").cast("double")) < _NUMBER_LIMIT
-        return F.when(is_number & in_range, F.try_variant_get(member, "$", stored_type)).alias(name)
+    def number(member: Column) -> Column:
+        return F.when(member.startswith(seal), _exact_decimal(F.substring_index(member, " ", -1)))
 
     parsed = F.from_json(sealed, f"array<struct<{JSON_FIELDS}>>", _STRICT_JSON)
+    numbers = F.col("numbers")
     return (
         lines.withColumn("objects", _evaluated_once(parsed))
         .withColumn("fields", _evaluated_once(fields))
+        .withColumn("numbers", _evaluated_once(F.transform(F.array(*(f"fields.{name}" for name in VALUES)), number)))
         .select(
             *lines.columns,
             _instant(F.col("fields.date")).alias("ts"),
-            *(number(name, PRICE_TYPE) for name in PRICES),
-            number("volume", "bigint"),
+            *(numbers[index].cast(PRICE_TYPE).alias(name) for index, name in enumerate(PRICES)),
+            numbers[len(PRICES)].cast("long").alias("volume"),
         )
     )
+
+
+def _exact_decimal(text: Column) -> Column:
+    """A JSON number of any length and exponent as a decimal, cut off but never rounded; null if it is too large."""
+    parts = r"(-?)(\d+)\.?(\d*)[eE]?(.*)"
+    sign, whole, fraction, exponent = (F.regexp_extract(text, parts, group) for group in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    plain = F.concat(sign, F.lit("0."), F.left(digits, F.lit(_SIGNIFICANT_DIGITS)), F.lit("e"), power.try_cast("int"))
+    is_nothing = (digits == "") | (power < _SMALLEST_POWER)
+    exact_type = f"decimal(38,{_SIGNIFICANT_DIGITS - _SMALLEST_POWER})"
+    return F.when(is_nothing, "0").when(power <= _WHOLE_DIGITS, plain).cast(exact_type)

@@ -19,6 +19,8 @@ GOOD = {
         f'{{"date":"2025-03-31",{NUMBERS}}}',
         f' {{ "note" : [1, {{"open": "x"}}], {NUMBERS}, "date" : "2025-03-31 02:00:00+02:00" }} ',
         '{"date":"2025-03-31","open":1e0,"high":0.2E1,"low":5e-1,"close":1.00001,"volume":-0.75e1}',
+        f'{{"date":"2025-03-31","open":1{"0" * 50}e-50,"high":2,"low":0.5,"close":1.000014{"9" * 50},"volume":-7}}',
+        f'{{"a \\" 1, ":2,"date":"2025-03-31",{NUMBERS}{"9" * 2000}}}',
     ],
 }
 BAD_DATES = [
@@ -38,6 +40,7 @@ BAD = {
         *(GOOD["json"][0].replace("-7.9", last) for last in ['"7"', "null", "NaN", "true", "[7]", "1e12", "07", "7,"]),
         *(f'{{"date":"{day}",{NUMBERS}}}' for day in BAD_DATES),
         f'{{"date":20250331,{NUMBERS}}}',
+        *(f'{{"date":"2025-03-31",{NUMBERS}{more}}}' for more in [",1:2", "e999999999999", ',"x":1.', ',"x":-']),
     ],
 }
 
@@ -60,6 +63,12 @@ def test_bad_lines_are_set_aside_and_hide_no_good_one(spark, file_format):
     assert tuples(newest_bars(lines), "volume") == [(-7,)]
 
 
+def test_json_numbers_never_pass_through_a_double(spark):
+    prices = '"open":9.8765432109876543e11,"high":1.00001499999999999999e0,"low":1e-999999999999,"close":-5e-6'
+    bars = parsed(spark, "json", [f'{{"date":"2025-03-31",{prices},"volume":7.99999999999999999e0}}'])
+    assert_has_rows(bars.select("bar.*"), [("2025-03-31", "987654321098.76543", "1.00001", 0, "-0.00001", 7)])
+
+
 def test_other_formats_are_refused(spark):
     with pytest.raises(ValueError, match="Unknown bar file format"):
         parsed(spark, "xml", [])
