@@ -3,19 +3,24 @@
 Each stretch of closes is spelt as a short word, one letter per segment from ``a`` (low) to ``d`` (high),
 following the symbolic aggregate approximation of Lin et al. (2003). Stretches with the same word look
 alike, so discovery is one aggregation and compares no pairs.
+
+Mere noise repeats some words far more often than others. So every series is also spelt a few more times with the
+signs of its price changes drawn at random, which keeps their sizes but destroys any shape, and a word is judged by
+how much more often it occurs in the true series than in these surrogates.
 """
 
 from collections.abc import Sequence
 from itertools import pairwise
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.columns import named, sum_of
+from barwright.functions.columns import each_part, named, so_far, sum_of
 from barwright.functions.prices import ticks
 from barwright.models.shapes import SHAPE_BARS
 from barwright.operators.returns import positive_closes
-from barwright.operators.timeline import BY_SERIES
+from barwright.operators.timeline import Timeline, bar_seconds
 from barwright.schemas import BAR_KEY, SERIES
 
 SEGMENTS = 6
@@ -23,45 +28,95 @@ LETTERS = "abcd"
 # The quartiles of the standard normal distribution, which separate the letters, and its mean within each.
 QUARTILES = (-0.6745, 0.0, 0.6745)
 LETTER_LEVELS = (-1.2711, -0.3247, 0.3247, 1.2711)
+# In pure noise, the chance that any of all possible words scores this high is about 5%.
+SIGNIFICANT_SCORE = NormalDist().inv_cdf(1 - 0.05 / len(LETTERS) ** SEGMENTS)
 
 _LEVELS = tuple(f"level_{segment}" for segment in range(SEGMENTS))
+# Version 0 of a series is the true one, and the others are its surrogates.
+_BY_VERSION = Timeline((*SERIES, "version"))
 
 
 def recurring_patterns(
-    bars: DataFrame, min_symbols: int = 2, min_occurrences: int = 3, min_turns: int = 1
+    bars: DataFrame, min_symbols: int = 2, min_occurrences: int = 3, min_turns: int = 1, surrogates: int = 4
 ) -> DataFrame:
-    """One row per recurring word, the most frequent first.
+    """One row per recurring word, the one least like chance first.
+
+    ``expected`` is the word's mean number of occurrences in the surrogates, ``lift`` how many times as often it
+    truly occurs, and ``z_score`` that excess in standard deviations. It is ``significant`` from
+    :data:`SIGNIFICANT_SCORE` on.
 
     Successive stretches overlap almost entirely, so a word occurs anew only where it differs from the
-    previous bar's. Plain trends are the commonest shapes and no setups; ``min_turns`` leaves out words
-    with fewer changes of direction. ``mean_shape`` lists the occurrences' mean standardised level per
-    segment, ``spread`` says how far they stray from it, and the example is the occurrence truest to the word.
-    Symbols and timeframes are counted with sketches: exactly up to a few hundred, and within 2% beyond.
+    previous bar's. Plain trends are no setups; ``min_turns`` leaves out words with fewer changes of direction.
+    ``mean_shape`` lists the occurrences' mean standardised level per segment, ``spread`` says how far they
+    stray from it, and the example is the occurrence truest to the word.
     """
-
-    def distinct(name: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(name))).alias(f"{name}_count")
-
     misfit = sum_of((F.col(name) - _by_quartile(name, LETTER_LEVELS)) ** 2 for name in _LEVELS)
-    occurrences = (
-        BY_SERIES.slide(positive_closes(bars), _with_word, before=SHAPE_BARS)
-        .where(F.col("pattern").isNotNull() & F.col("is_new"))
-        .withColumn("example", F.struct(misfit, *BAR_KEY))
+    per_series = (
+        _occurrences(bars, versions=1)
+        .groupBy("pattern", *SERIES)
+        .agg(
+            F.count("*").alias("count"),
+            F.min(F.struct(misfit, *BAR_KEY)).alias("example"),
+            F.sum(sum_of(F.col(name) ** 2 for name in _LEVELS)).alias("squares"),
+            *(F.sum(name).alias(name) for name in _LEVELS),
+        )
     )
+    means = [F.sum(name) / F.sum("count") for name in _LEVELS]
+    variance = F.sum("squares") / F.sum("count") - sum_of(mean**2 for mean in means)
     return (
-        occurrences.groupBy("pattern")
+        per_series.groupBy("pattern")
         .agg(
-            F.count("*").alias("occurrences"),
-            *map(distinct, SERIES),
-            F.format_string(" ".join(["%+.2f"] * SEGMENTS), *map(F.avg, _LEVELS)).alias("mean_shape"),
-            F.sqrt(sum_of(map(F.var_pop, _LEVELS)) / SEGMENTS).alias("spread"),
+            F.sum("count").alias("occurrences"),
+            *(F.count_distinct(name).alias(f"{name}_count") for name in SERIES),
+            F.format_string(" ".join(["%+.2f"] * SEGMENTS), *means).alias("mean_shape"),
+            F.sqrt(F.greatest(variance, F.lit(0)) / SEGMENTS).alias("spread"),
             *(F.min("example")[name].alias(f"example_{name}") for name in BAR_KEY),
         )
         .withColumn("turns", _turns(F.col("pattern")))
         .where(F.col("symbol_count") >= min_symbols)
         .where(F.col("occurrences") >= min_occurrences)
         .where(F.col("turns") >= min_turns)
-        .orderBy(F.desc("occurrences"), "pattern")
+        .join(_excess_over_chance(bars, surrogates), "pattern")
+        .withColumn("significant", F.col("z_score") >= SIGNIFICANT_SCORE)
+        .orderBy(F.desc("z_score"), "pattern")
+    )
+
+
+def _occurrences(bars: DataFrame, versions: int) -> DataFrame:
+    closes = positive_closes(bars).withColumn("version", each_part(F.lit(versions)))
+    words = _BY_VERSION.slide(closes, _with_word, before=SHAPE_BARS)
+    return words.where(F.col("pattern").isNotNull() & F.col("is_new"))
+
+
+def _excess_over_chance(bars: DataFrame, surrogates: int) -> DataFrame:
+    """Test whether the true series have more than their share of each word's occurrences in all versions.
+
+    Symbols that move together repeat a word at the same time, so its occurrences are not independent. The
+    binomial deviance is therefore divided by how much more the versions differ per span of time than it assumes.
+    """
+    share = 1 / (surrogates + 1)
+    span = F.floor(F.unix_seconds("ts") / (bar_seconds() * SHAPE_BARS)).alias("span")
+    count, true, total = F.col("count"), F.col("true"), F.col("total")
+    spans = (
+        _occurrences(bars, surrogates + 1)
+        .groupBy("pattern", "timeframe", span, "version")
+        .count()
+        .groupBy("pattern", "timeframe", "span")
+        .agg(
+            F.sum(F.when(F.col("version") == 0, count).otherwise(0)).alias("true"),
+            F.sum(count).alias("total"),
+            (share * F.sum(count**2) - (share * F.sum(count)) ** 2).alias("variance"),
+        )
+    )
+    words = spans.groupBy("pattern").agg(*(F.sum(F.col(name)).alias(name) for name in ("true", "total", "variance")))
+    sides = ((true, share), (total - true, 1 - share))
+    deviance = 2 * sum_of(F.when(seen > 0, seen * F.log(seen / (total * due))).otherwise(0) for seen, due in sides)
+    dispersion = F.greatest(F.col("variance") / (total * share * (1 - share)), F.lit(1))
+    return words.select(
+        "pattern",
+        ((total - true) / surrogates).alias("expected"),
+        (true * surrogates / F.greatest(total - true, F.lit(0.5))).alias("lift"),
+        F.round(F.signum(true - share * total) * F.sqrt(F.abs(deviance) / dispersion), 6).alias("z_score"),
     )
 
 
@@ -81,8 +136,12 @@ def _with_word(frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     segments = {f"segment_{i}": F.lag("moments", (SEGMENTS - 1 - i) * length).over(ordered) for i in range(SEGMENTS)}
     offsets = [F.col(name)["mean"] - F.col("mean") for name in segments]
     variance = sum_of([*(F.col(name)["variance"] for name in segments), *(each * each for each in offsets)]) / SEGMENTS
+    # All symbols share their signs, so that those which move together still do in a surrogate.
+    sign = F.when((F.col("version") == 0) | (F.xxhash64("version", "timeframe", "ts") < 0), 1).otherwise(-1)
+    change = F.coalesce(ticks("close") - F.lag(ticks("close")).over(ordered), F.lit(0))
     return (
-        frame.withColumn("price", ticks("close"))
+        frame.withColumn("change", sign * change)
+        .withColumn("price", F.sum("change").over(so_far(ordered)))
         .withColumn("moments", F.when(F.row_number().over(ordered) >= length, F.struct(*named(moments))))
         .withColumns(segments)
         .withColumn("mean", sum_of(F.col(name)["mean"] for name in segments) / SEGMENTS)

@@ -73,5 +73,6 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recurring_pattern_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price shapes that recur across symbols and timeframes, with an example of each."""
-    return motifs.recurring_patterns(Dataset(spark, data_dir).ohlc)
+    """The price shapes that recur in stored and archived bars, ranked by how far they beat chance."""
+    data = Dataset(spark, data_dir)
+    return motifs.recurring_patterns(data.ohlc.unionByName(data.archive_bars))

@@ -38,6 +38,13 @@ class Dataset:
         """Stored bars, unique in symbol, timeframe and time."""
         return self._read("ohlc", schemas.BARS)
 
+    @cached_property
+    def archive_bars(self) -> DataFrame:
+        """The history of further symbols that are no longer fetched; no rows if the folder has none."""
+        if not self.has("archive_bars"):
+            return no_rows(self.spark, schemas.BARS)
+        return self._read("archive_bars", schemas.BARS)
+
     @cached_property
     def landed_bars(self) -> DataFrame:
         """The broker's answers, one row per delivered bar."""

@@ -191,17 +191,27 @@ def test_patterns_are_counted_like_words_spelt_one_by_one(spark, awkward_dir, fi
         return sum(one != other for one, other in pairwise(rises))
 
     counted = [(word, len(seen), len(set(seen)), turns(word)) for word, seen in symbols.items()]
-    expected = sorted((row for row in counted if row[1] >= 3 and row[2] >= 2 and row[3]), key=lambda r: (-r[1], r[0]))
+    expected = [row for row in counted if row[1] >= 3 and row[2] >= 2 and row[3]]
     found = learning.recurring_pattern_discovery(spark, awkward_dir)
-    assert tuples(found, "pattern", "occurrences", "symbol_count", "turns") == expected
+    assert_has_rows(found.select("pattern", "occurrences", "symbol_count", "turns"), expected)
 
 
-def test_a_shape_planted_at_any_scale_is_discovered(spark):
+def test_a_shape_planted_at_any_scale_ranks_first(spark):
     zigzag = np.repeat([3, -3, 0.6, -3, 3, -0.6], 4)
     rows = []
-    for number in range(12):
-        lead_in = random_walk(number, 60)
+    for number in range(30):
+        lead_in = random_walk(number, 400)
         closes = [*lead_in, *(lead_in[-1] + zigzag * (number + 1) / 4)]
-        rows += flat_bars(closes, f"S{number}", ["1H", "1D", "5m"][number % 3])
-    patterns = recurring_patterns(frame(spark, schemas.BARS, rows), min_symbols=12, min_turns=3)
-    assert ("dacadb", 12, 3) in tuples(patterns, "pattern", "symbol_count", "timeframe_count")
+        rows += flat_bars(closes, f"S{number}", ["1H", "1D", "5m"][number % 3], f"{1990 + number}-01-01")
+    [best] = records(recurring_patterns(frame(spark, schemas.BARS, rows)).limit(1))
+    assert (best["pattern"], best["timeframe_count"], best["significant"]) == ("dacadb", 3, True)
+    assert best["symbol_count"] == 30
+    # One surrogate in 32 happens to keep the signs of all five jumps, so the lift scatters around that number.
+    assert 10 < best["lift"] < 100
+
+
+def test_random_walks_have_no_significant_shape_even_if_many_symbols_follow_each(spark):
+    rows = [row for number in range(32) for row in flat_bars(random_walk(number % 8, 1000), f"S{number}", "1H")]
+    verdicts = tuples(recurring_patterns(frame(spark, schemas.BARS, rows)), "significant")
+    assert len(verdicts) > 500
+    assert set(verdicts) == {(False,)}
