@@ -4,12 +4,14 @@ Comparing every label with every stretch would be quadratic. Instead all shapes
 curve through their leading cosine coefficients (Faloutsos et al. 1994), which puts similar shapes close
 together, and the sorted order is cut into tiles of equal size. A label is compared with the tile that it
 falls in and with those that slightly disturbed copies of it fall in (Panigrahy 2006). Its cost is thus the
-same however long or lopsided history is. The search is approximate; the distances are true.
+same however long or lopsided history is. The search is approximate; the distances are true. Where tiles are cut
+depends only on the data, so no setting or partitioning changes a match.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +19,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.columns import sum_of
 from barwright.models.shapes import SHAPE_BARS, labelled_ends, price_shapes, shapes_at
 from barwright.operators.joins import lookup_join
 from barwright.operators.ranking import top_per_group
 from barwright.operators.setups import PATTERNS
 from barwright.schemas import BAR_KEY, SERIES
-from barwright.session import SHUFFLE_PARTITIONS, checkpoint_and_measure
+from barwright.session import SHUFFLE_PARTITIONS, checkpoint, checkpoint_and_measure
 
 _POSITION_BITS = 48
+_HASH_BITS = 64
 _BITS_PER_COEFFICIENT = 8
 # The k-th cosine coefficient of a standardised random walk mostly lies within this, divided by k.
 _COEFFICIENT_REACH = 5.5
 # How far a probe strays from its shape in each coefficient: about as far as near neighbours do.
 _PROBE_NOISE = 0.3
-_TILES_PER_TASK = 16
+# The curve is dealt to tasks in sections of about this many tiles, or longer ones if there would be too many.
+_TILES_PER_SECTION = 16
+_MAX_SECTIONS = 100_000
 _MATCHES = "symbol string, timeframe string, ts bigint, match_symbol string, match_ts bigint, distance double"
 
 
@@ -41,66 +45,98 @@ def similar_setups(
     """For each label of a W or M, the ``count`` nearest shapes of its timeframe in other symbols.
 
     Each label meets up to ``probes`` tiles of ``tile_size`` shapes; more of either finds closer matches. A
-    history of less than two tiles is searched exhaustively.
+    history of less than two tiles is searched exhaustively. A label whose tiles held too few shapes of other
+    symbols is searched for again in halves of all symbols that lack its own, until its list is as long as it can be.
     """
     positioned = price_shapes(bars).withColumn("position", _curve_positions("shape", probes=1)[0])
     shapes, history = checkpoint_and_measure(positioned, rows=F.count("*"))
     ends = labelled_ends(labels, PATTERNS)
     wanted, asked = checkpoint_and_measure(shapes_at(shapes, ends.select(*BAR_KEY).distinct()), rows=F.count("*"))
 
-    tasks = min(history["rows"] // (tile_size * _TILES_PER_TASK) + 1, SHUFFLE_PARTITIONS.of(bars.sparkSession))
-    candidates = _search_curve(wanted, shapes, count, tile_size, probes, tasks)
+    def search(asking: DataFrame, their_half: Column, half: Column) -> DataFrame:
+        probing = asking.withColumn("position", F.explode(_curve_positions("shape", probes)))
+        return _search_curve(_on_curve(probing, their_half), _on_curve(shapes, half), history["rows"], count, tile_size)
+
+    candidates = search(wanted, F.lit(0), F.lit(0))
     matches, found = checkpoint_and_measure(_ranked(candidates, count), full=F.count_if(F.col("match_rank") == count))
     if found["full"] < asked["rows"]:
-        matches = _ranked(matches.drop("match_rank").unionByName(_stand_ins(wanted, shapes, count)), count)
+        last_places = checkpoint(_with_last_rank(wanted, shapes, count))
+        for bit in range(_HASH_BITS):
+            short = last_places.join(matches, [*BAR_KEY, "match_rank"], "left_anti").drop("match_rank")
+            if short.isEmpty():
+                break
+            half = F.bit_get(F.xxhash64("symbol"), F.lit(bit)).cast("int")
+            matches = checkpoint(_ranked(matches.drop("match_rank").unionByName(search(short, 1 - half, half)), count))
     return lookup_join(ends, matches, BAR_KEY).select("label_id", "match_rank", "match_symbol", "match_ts", "distance")
 
 
+def _with_last_rank(wanted: DataFrame, shapes: DataFrame, count: int) -> DataFrame:
+    """The wanted shapes that can have a match, each with the ``match_rank`` at which its list is complete."""
+    per_series = shapes.groupBy(*SERIES).agg(F.count("*").alias("own"))
+    totals = per_series.groupBy("timeframe").agg(F.sum("own").alias("total"))
+    last_rank = F.least(F.col("total") - F.col("own"), F.lit(count)).cast("int").alias("match_rank")
+    possible = lookup_join(per_series, totals, "timeframe").select(*SERIES, last_rank)
+    return lookup_join(wanted, possible.where("match_rank > 0"), SERIES)
+
+
 def _ranked(candidates: DataFrame, count: int) -> DataFrame:
     once = candidates.groupBy(*BAR_KEY, "match_symbol", "match_ts").agg(F.min("distance").alias("distance"))
     return top_per_group(once, BAR_KEY, ["distance", "match_symbol", "match_ts"], count, "match_rank")
 
 
-def _search_curve(
-    wanted: DataFrame, shapes: DataFrame, count: int, tile_size: int, probes: int, tasks: int
-) -> DataFrame:
+def _on_curve(rows: DataFrame, half: Column) -> DataFrame:
+    """Put shapes on the curve of their timeframe and half. A hash in the last bits spreads identical ones out."""
+    spare_bits = _HASH_BITS - 1 - _POSITION_BITS
+    position = F.shiftleft("position", spare_bits) + F.pmod(F.xxhash64("symbol", "ts"), F.lit(2**spare_bits))
+    return rows.withColumns({"curve": F.xxhash64("timeframe", half), "position": position})
+
+
+def _search_curve(probing: DataFrame, shapes: DataFrame, shape_count: int, count: int, tile_size: int) -> DataFrame:
     """Each wanted shape's nearest neighbours in every tile that one of its probes falls in."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _tiles(batches, tile_size):
-            history, asked = tile.filter(~pc.field("asks")), _without_repeats(tile.filter(pc.field("asks")))
-            for start in range(0, len(asked), tile_size):
-                yield from _nearest(asked.slice(start, tile_size), history, count).to_batches()
-
-    probing = wanted.withColumn("position", F.explode(_curve_positions("shape", probes)))
-    # The hash spreads identical shapes, and the labels among them, evenly over tiles and tasks.
-    along_curve = ["timeframe", "position", F.xxhash64("symbol", "ts")]
+        for _, section in groupby(_cut_at_sections(batches), key=lambda piece: piece["section"][0]):
+            for tile in _tiles(section, tile_size):
+                history, asked = tile.filter(~pc.field("asks")), _without_repeats(tile.filter(pc.field("asks")))
+                for start in range(0, len(asked), tile_size):
+                    yield from _nearest(asked.slice(start, tile_size), history, count).to_batches()
+
+    sections = min(shape_count // (tile_size * _TILES_PER_SECTION), _MAX_SECTIONS)
+    section = F.xxhash64("curve", _section_number(shapes, shape_count // sections) if sections else F.lit(0))
     return (
         probing.withColumn("asks", F.lit(True))
         .unionByName(shapes.withColumn("asks", F.lit(False)))
-        .withColumn("ts", F.unix_micros("ts"))
-        .repartitionByRange(tasks, *along_curve)
-        .sortWithinPartitions(*along_curve, "asks")
+        .withColumns({"ts": F.unix_micros("ts"), "section": section})
+        .repartition(min(sections + 1, SHUFFLE_PARTITIONS.of(shapes.sparkSession)), "section")
+        .sortWithinPartitions("section", "position", "symbol", "ts", "asks")
         .mapInArrow(search, _MATCHES)
         .withColumns({name: F.timestamp_micros(name) for name in ("ts", "match_ts")})
     )
 
 
-def _stand_ins(wanted: DataFrame, shapes: DataFrame, count: int) -> DataFrame:
-    """Matches that fill a list for which the search found too few shapes of other symbols.
+def _section_number(shapes: DataFrame, length: int) -> Column:
+    """Which section of its curve a row lies in. One shape in ``length``, chosen by its hash, begins a new one."""
+    starts = defaultdict(list)
+    chosen = shapes.where(F.pmod(F.xxhash64(*BAR_KEY), F.lit(length)) == 0)
+    for curve, position in sorted(chosen.select("curve", "position").collect()):
+        starts[curve].append(position)
 
-    Twice ``count`` shapes per timeframe, at most half of them from one symbol, are enough for any label.
-    """
-    few_per_series = top_per_group(shapes, SERIES, ["ts"], count, "place")
-    reserve = top_per_group(few_per_series, ["timeframe"], ["place", "symbol"], 2 * count, "number").select(
-        "timeframe", *(F.col(name).alias(f"match_{name}") for name in ("symbol", "ts", "shape"))
-    )
-    distance = F.sqrt(sum_of((F.col("shape")[i] - F.col("match_shape")[i]) ** 2 for i in range(SHAPE_BARS)))
-    return (
-        lookup_join(wanted, reserve, "timeframe")
-        .where(F.col("symbol") != F.col("match_symbol"))
-        .select(*BAR_KEY, "match_symbol", "match_ts", distance.alias("distance"))
-    )
+    @F.arrow_udf("bigint")
+    def number(curves: pa.Array, positions: pa.Array) -> pa.Array:
+        numbers = np.zeros(len(curves), np.int64)
+        for curve, begins in starts.items():
+            on_it = curves.to_numpy() == curve
+            numbers[on_it] = np.searchsorted(begins, positions.to_numpy()[on_it], side="right")
+        return pa.array(numbers)
+
+    return number("curve", "position")
+
+
+def _cut_at_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        sections = batch["section"].to_numpy()
+        for start, end in pairwise([0, *(np.flatnonzero(sections[1:] != sections[:-1]) + 1), len(batch)]):
+            yield batch.slice(start, end - start)
 
 
 def _curve_positions(shape: str, probes: int) -> Column:
