@@ -1,5 +1,6 @@
 """Learning double bottoms and double tops from hand labels, to score all of history."""
 
+import logging
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,6 +15,8 @@ from barwright.models.shapes import SHAPE_BARS, labelled_ends, shapes_at
 from barwright.operators.setups import PATTERNS
 from barwright.schemas import BAR_KEY
 
+log = logging.getLogger(__name__)
+
 CLASSES = ("NONE", *PATTERNS)
 
 
@@ -45,6 +48,8 @@ class SetupClassifier(SavedAsJson):
         )
         learner = LogisticRegression(family="multinomial", regParam=penalty, maxIter=iterations, weightCol="votes")
         fitted = learner.fit(training)
+        if fitted.summary.totalIterations >= iterations:
+            log.warning("The classifier had not converged after %d iterations", iterations)
         return cls(classes, fitted.coefficientMatrix.toArray().tolist(), fitted.interceptVector.toArray().tolist())
 
     def predict(self, shapes: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Kinds of trading day, found by clustering daily candles by shape and size."""
 
+import logging
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,12 +15,15 @@ from barwright.models.parameters import SavedAsJson
 from barwright.operators.selection import select_series
 from barwright.session import checkpoint_and_measure
 
+log = logging.getLogger(__name__)
+
 COORDINATES = ("open_level", "close_level", "log_range")
 
 # The sides of the ever finer grids on which points are pooled. The first nearly always suffices.
 _RESOLUTIONS = tuple(0.05 / 4**level for level in range(16))
 # A grid is fine enough once the spread that it hides is at most this share of the clustering's own.
 _HIDDEN_SHARE = 0.05
+_STEPS = 50
 
 
 def day_points(bars: DataFrame) -> DataFrame:
@@ -51,11 +55,13 @@ class RegimeModel(SavedAsJson):
             if hidden_spread is None:
                 return cls([])
             # Unlike the default solver, this one copes with fewer cells than regimes.
-            learner = KMeans(k=regimes, maxIter=50, tol=resolution / 10, weightCol="days", solver="row")
+            learner = KMeans(k=regimes, maxIter=_STEPS, tol=resolution / 10, weightCol="days", solver="row")
             fits = [learner.setSeed(seed).fit(cells) for seed in range(attempts)]
             best = min(fits, key=lambda fitted: fitted.summary.trainingCost)
             if hidden_spread <= _HIDDEN_SHARE * best.summary.trainingCost:
                 break
+        if best.summary.numIter >= _STEPS:
+            log.warning("The regimes had not converged after %d iterations", _STEPS)
         return cls(sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[-1]))
 
     def assign(self, points: DataFrame) -> DataFrame:
