@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.functions.clock import Instant
-from barwright.operators import correlation, indicators, returns, swings
+from barwright.operators import backtest, correlation, indicators, returns, swings
 from barwright.queries import SNAPSHOT_TIME
 from barwright.sources.dataset import Dataset
 
@@ -48,3 +48,8 @@ def correlation_groups(spark: SparkSession, data_dir: str, as_of: Instant = SNAP
     """The groups of indices tied together by chains of correlations of 0.8 or more."""
     data = Dataset(spark, data_dir)
     return correlation.correlation_groups(data.ohlc, data.instruments, as_of=as_of)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' monthly profit from the trend rule that did best in the six months before, against holding."""
+    return backtest.walk_forward(Dataset(spark, data_dir).ohlc)

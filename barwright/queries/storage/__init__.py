@@ -11,6 +11,7 @@ from barwright.operators.resample import THREE_HOURS
 from barwright.operators.selection import select_series
 from barwright.operators.updates import compare_bars, within_reach_of
 from barwright.plans import upkeep
+from barwright.plans.repairs import Repairs
 from barwright.queries import SNAPSHOT_TIME, work_folder
 from barwright.schemas import BAR_COLUMNS, BAR_KEY
 from barwright.session import checkpoint
@@ -73,6 +74,14 @@ def upsert_resampled(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
+def repair_stored_bars(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The bar table after mending its broken rows from landed bars or minutes, with how each row fared."""
+    data = Dataset(spark, data_dir)
+    repairs = Repairs(_stored_copy(data, work_dir))
+    repairs.run(data.landed_bars, data.instruments)
+    return repairs.outcomes()
+
+
 def compact_aged_bars(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: Instant = SNAPSHOT_TIME, age_days: int = 7
 ) -> DataFrame:
