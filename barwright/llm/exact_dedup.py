@@ -57,6 +57,8 @@ class ExactDeduplicator(StreamJob):
             f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
             f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
             f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+            # Otherwise every partition reserves megabytes of disk, however little it holds.
+            f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
         }
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
