@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.llm.corpus import text_of
-from barwright.operators.joins import Lookup, lookup_join
+from barwright.operators.joins import Lookup, lookup_join, shuffled_join
+from barwright.operators.skew import HotKeys
 from barwright.session import checkpoint_and_measure, checkpoint_compactly
 from barwright.sources.dataset import no_rows
 from barwright.streaming.job import StreamJob
@@ -126,7 +127,7 @@ class ExactDeduplicator(StreamJob):
     def _verified(self, hits: DataFrame) -> DataFrame:
         """Compare each hit's bytes with those that the state points at."""
         originals = _with_texts(hits.select(F.col("first").alias("locator")).distinct()).toDF("first", "original")
-        compared = lookup_join(_with_texts(hits), originals, "first")
+        compared = shuffled_join(_with_texts(hits), originals, ["first"], hot_keys=HotKeys.of(hits, ["first"]))
         checked, found = checkpoint_and_measure(
             compared.select(*hits.columns, (F.col("text") != F.col("original")).alias("collided")),
             collisions=F.count_if("collided"),
