@@ -96,7 +96,7 @@ class HammingSearch:
         such crowds. After that, only items that are still in different groups are compared, but all of those.
         """
         roots = component_roots(self.confirm(self._links(self._neighbours(items))))
-        grouped = lookup_join(items, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        grouped = checkpoint_compactly(items.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
         return component_roots(roots.union(self.confirm(self._links(self._strangers(grouped)))))
 
     def _neighbours(self, items: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm.corpus import look_up, row_key, text_of, unpacked
 from barwright.llm.hamming import BITS, HammingSearch, pigeonhole_masks, signed
-from barwright.operators.joins import Lookup, lookup_join
+from barwright.operators.joins import Lookup, shuffled_join
 from barwright.session import checkpoint, checkpoint_and_measure, checkpoint_compactly
 
 _WORD = r"[\p{IsAlphabetic}\p{N}]+"
@@ -42,7 +42,7 @@ def deduplicate_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float
     near = HammingSearch(masks, max_bits).screen(prints).withColumn("fuzzy", F.lit(True))
     recurring = near.union(prints.dropna()).groupBy("fingerprint").agg(F.max("fuzzy").alias("fuzzy"))
 
-    contested = checkpoint_compactly(lookup_join(occurrences, recurring, "fingerprint"))
+    contested = checkpoint_compactly(shuffled_join(occurrences, recurring, ["fingerprint"]))
     distinct = contested.groupBy("fingerprint", "digest", "fuzzy").agg(F.min(F.struct("key", "number")).alias("first"))
     lines = checkpoint_compactly(distinct.withColumn("node", F.monotonically_increasing_id()))
 
@@ -52,9 +52,9 @@ def deduplicate_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float
     )
     roots = search.groups(checkpoint_compactly(texts.select("fingerprint", F.length("line").alias("length"), "node")))
 
-    groups = lookup_join(lines, roots, "node", "left").groupBy(F.coalesce("root", "node"))
+    groups = lines.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
     kept = groups.agg(F.min("first").alias("first")).select("first.*")
-    return _without(docs, lookup_join(contested.select("key", "number"), kept, ["key", "number"], "left_anti"))
+    return _without(docs, contested.select("key", "number").distinct().join(kept, ["key", "number"], "left_anti"))
 
 
 def line_simhash(word_hashes: Column) -> Column:
