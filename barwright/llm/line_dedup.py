@@ -131,24 +131,35 @@ def _lengths_allow(min_similarity: float, a: Column, b: Column) -> Column:
 
 
 def _similar_pairs(texts: DataFrame, min_similarity: float, pairs: DataFrame) -> DataFrame:
+    """Verify pairs exactly. The quadratic edit distance is needed only where a linear bound does not settle one."""
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("line").alias(f"line_{end}")), end)
-    ours, theirs = F.col("line_a"), F.col("line_b")
-    allowed = _allowed_edits(min_similarity, F.length(ours), F.length(theirs))
-    is_similar = F.when(_word_by_word_edits(ours, theirs) <= allowed, True).otherwise(
-        F.call_function("levenshtein", ours, theirs, allowed) >= 0
+    allowed = _allowed_edits(min_similarity, F.length("line_a"), F.length("line_b")).alias("allowed")
+    words = F.split("line_a", " ").alias("ours"), F.split("line_b", " ").alias("theirs")
+    pairs = pairs.select("a", "b", allowed, *words)
+
+    # The words that two lines begin with do not affect their distance, nor, once reversed, those they end with.
+    sides = ("ours", "theirs")
+    for _ in range(2):
+        first_change = F.array_position(F.array_append(F.zip_with(*sides, lambda a, b: a.eqNullSafe(b)), False), False)
+        rests = {side: F.reverse(F.slice(side, F.col("first_change"), F.size(side))) for side in sides}
+        pairs = pairs.withColumn("first_change", first_change).withColumns(rests)
+
+    cores = (F.array_join(F.array_append(side, ""), " ") for side in sides)
+    is_similar = F.when(_word_by_word_edits(*sides) <= F.col("allowed"), True).otherwise(
+        F.call_function("levenshtein", *cores, "allowed") >= 0
     )
-    return pairs.where(is_similar).select("a", "b")
+    # Behind a generator, the filter cannot be pushed down with a copy of all these expressions.
+    return pairs.select("a", "b", F.explode(F.array(is_similar)).alias("similar")).where("similar").drop("similar")
 
 
-def _word_by_word_edits(ours: Column, theirs: Column) -> Column:
-    """The cost of retyping each word that differs in place: never below the edit distance, but linear to find."""
+def _word_by_word_edits(ours: str, theirs: str) -> Column:
+    """The cost of retyping each word that differs in place, which is never below the edit distance."""
 
     def retyping(one: Column, other: Column) -> Column:
         return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
 
-    costs = F.zip_with(F.split(ours, " "), F.split(theirs, " "), retyping)
-    return F.aggregate(costs, F.lit(0).cast("long"), lambda total, cost: total + cost)
+    return F.aggregate(F.zip_with(ours, theirs, retyping), F.lit(0).cast("long"), lambda total, cost: total + cost)
 
 
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
