@@ -42,7 +42,8 @@ def deduplicate_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float
     near = HammingSearch(masks, max_bits).screen(prints).withColumn("fuzzy", F.lit(True))
     recurring = near.union(prints.dropna()).groupBy("fingerprint").agg(F.max("fuzzy").alias("fuzzy"))
 
-    contested = checkpoint_compactly(shuffled_join(occurrences, recurring, ["fingerprint"]))
+    # With nothing but a shuffle on either side, Spark can also split keys that are too small to be salted.
+    contested = checkpoint_compactly(shuffled_join(occurrences, checkpoint(recurring), ["fingerprint"]))
     distinct = contested.groupBy("fingerprint", "digest", "fuzzy").agg(F.min(F.struct("key", "number")).alias("first"))
     lines = checkpoint_compactly(distinct.withColumn("node", F.monotonically_increasing_id()))
 
