@@ -47,6 +47,8 @@ _RECORDS = (
 _CHUNK_BYTES = 1024 * 1024
 _BATCH_BYTES = 8 * _CHUNK_BYTES
 _TASK_BYTES = 64 * _CHUNK_BYTES
+# A header that has not ended by then is taken for damage.
+_MAX_HEADER_BYTES = 64 * _CHUNK_BYTES
 
 
 def payload_digest(payload: Column) -> Column:
@@ -190,10 +192,10 @@ def _normalise(source: str, folder: str, level: int) -> dict:
 def _read_head(stream: BinaryIO) -> bytes:
     """The next record's header up to and including its blank line; nothing at the end of the archive."""
     head = bytearray()
-    while line := stream.readline(_CHUNK_BYTES):
+    while line := stream.readline(_MAX_HEADER_BYTES):
         if head or line.strip():
             head += line
-            if not head.startswith(b"WARC/") or len(head) > _CHUNK_BYTES:
+            if not head.startswith(b"WARC/") or len(head) >= _MAX_HEADER_BYTES:
                 raise ValueError("not a WARC header")
             if not line.strip():
                 return bytes(head)
