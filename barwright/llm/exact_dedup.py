@@ -32,11 +32,10 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def document_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def document_stream(spark: SparkSession, path: str, bytes_per_batch: int = 2**40) -> DataFrame:
     """The documents of one Parquet file, or of all that appear in a folder. The files must stay where they are."""
-    reader = spark.readStream.schema(_DOCUMENTS).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxBytesPerTrigger": bytes_per_batch}
+    reader = spark.readStream.schema(_DOCUMENTS).options(**options)
     # A stream takes a single file only if it is given as a pattern.
     return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", _literally(str(path))))
 
