@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.joins import lookup_join
-from barwright.session import checkpoint_compactly, shared_folder, write_compactly
+from barwright.session import checkpoint, checkpoint_compactly, shared_folder, write_compactly
 from barwright.sources.folders import Location
 
 
@@ -19,13 +19,14 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns, the ends of an undirected edge. Roots themselves get no row.
     """
-    ends = edges.columns
+    spark, ends = edges.sparkSession, edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    with Location(edges.sparkSession, shared_folder(edges.sparkSession)).working_folder() as steps:
+    with Location(spark, shared_folder(spark)).working_folder() as steps:
         for step in count():
-            links = write_compactly(links.where(F.col("node") != F.col("root")).distinct(), (steps / str(step)).path)
+            table = (steps / str(step)).path
+            links = write_compactly(links.where(F.col("node") != F.col("root")).distinct(), table)
             if _are_stars(links):
-                return checkpoint_compactly(links)
+                return checkpoint(spark.read.schema(links.schema).parquet(table))
             links = _small_star(checkpoint_compactly(_large_star(links)))
 
 
