@@ -11,7 +11,9 @@ from barwright.models.classifier import SetupClassifier, labelled_examples
 from barwright.models.range_forecast import RangeModel, forecast_cases
 from barwright.models.regimes import RegimeModel, day_points
 from barwright.models.shapes import price_shapes
+from barwright.operators.joins import lookup_join
 from barwright.queries import report, work_folder
+from barwright.schemas import SERIES
 from barwright.session import checkpoint
 from barwright.sources.dataset import Dataset, no_rows
 
@@ -29,13 +31,13 @@ def setup_classifier(
 ) -> DataFrame:
     """Every hourly and daily stretch scored as W, M or NONE. The model and its later accuracy are saved."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, work_dir)
-    shapes = checkpoint(price_shapes(data.ohlc))
-    examples = checkpoint(labelled_examples(data.setup_labels, shapes))
+    labelled_series = lookup_join(data.ohlc, data.setup_labels.select(*SERIES).distinct(), SERIES, "left_semi")
+    examples = checkpoint(labelled_examples(data.setup_labels, price_shapes(labelled_series)))
     is_early = F.col("ts") < to_instant(train_before)
     model = SetupClassifier.fit(examples.where(is_early))
     model.save(spark, f"{folder}/setup_classifier.json")
     report(spark, folder, "setup_classifier", later_accuracy=model.accuracy(examples.where(~is_early)))
-    return model.predict(shapes).drop("shape")
+    return model.predict(price_shapes(data.ohlc)).drop("shape")
 
 
 def range_forecast(
