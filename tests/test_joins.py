@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.operators.joins import asof_join, lookup_join
+from barwright.operators.joins import Lookup, asof_join, lookup_join
 from barwright.operators.skew import HotKeys
 from barwright.session import BROADCAST_BYTES, HOT_KEY_ROWS, overridden
 from tests.support import assert_has_rows, assert_same_frames, frame, plan_of
@@ -51,6 +51,13 @@ def test_a_hot_key_in_a_single_input_partition_is_spread_too(spark, lookup):
         assert max(count for _, count in tasks.collect()) <= 6_000 / 3
 
 
+def test_hot_keys_can_be_taken_from_counts_in_the_lookup(spark, facts):
+    with overridden(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = Lookup(facts.groupBy("key").count(), "key").join(facts, counted_in="count")
+        sizes = [size for _, size in joined.where("key = 0").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == facts.where("key = 0").count() >= 3 * max(sizes)
+
+
 def test_even_keys_are_not_hot(spark):
     with overridden(spark, {HOT_KEY_ROWS.name: 1}):
         assert HotKeys.of(spark.range(200_000), ["id"]).total_parts == 0
