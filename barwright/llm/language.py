@@ -7,9 +7,9 @@ the language whose bit is set most often, once the hits that its filter's fill a
 
 import random
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _POSITIONS_AT_ONCE = 2**16
+_PIECES_COUNTED_AT_ONCE = 64
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -130,15 +131,11 @@ def _letter(character: str) -> int:
 def _ngram_counts(labelled: DataFrame, languages: Sequence[str], shape: FilterShape) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = defaultdict(list)
             for lang, texts in batch.groupby("lang")["text"]:
-                for block in text_blocks(texts, _letter):
-                    for _, grams in shape.ngrams(block):
-                        distinct, counts = np.unique(grams.view(np.int64), return_counts=True)
-                        found[languages.index(lang)].append(pd.Series(counts, distinct))
-            for language, parts in found.items():
-                summed = pd.concat(parts).groupby(level=0).sum()
-                yield pd.DataFrame({"language": language, "gram": summed.index, "count": summed.to_numpy()})
+                pieces = (grams for block in text_blocks(texts, _letter) for _, grams in shape.ngrams(block))
+                while some := list(islice(pieces, _PIECES_COUNTED_AT_ONCE)):
+                    distinct, counts = np.unique(np.concatenate(some).view(np.int64), return_counts=True)
+                    yield pd.DataFrame({"language": languages.index(lang), "gram": distinct, "count": counts})
 
     partial = labelled.select("lang", "text").mapInPandas(count, "language int, gram long, count long")
     return checkpoint_compactly(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))
