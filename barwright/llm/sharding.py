@@ -1,17 +1,19 @@
 """Cutting a corpus into contiguous shards so that the largest is as small as it can be.
 
 Documents with the same ``position`` form a group that is never split, and groups lie in order of position. A binary
-search finds the smallest capacity at which greedy filling needs no more shards than there are, and cuts there.
+search finds the smallest capacity at which greedy filling needs no more shards than there are, and cuts there. A
+group above the capacity gets a shard to itself, which is then the largest in any case, so the rest stay balanced.
 
 The search is exact without collecting the groups. It starts from the totals of at most a thousand runs of groups and
-treats a run as divisible anywhere, which can only understate the capacity. Spark then breaks down just the runs that
-were cut inside, and the search is repeated until every cut lies between two groups.
+treats a run as divisible anywhere, which can only understate the capacity. Spark then breaks down just the runs
+around the cuts, and the search is repeated until every cut lies between two groups.
 """
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,9 @@ from barwright.operators.joins import shuffled_join
 from barwright.session import checkpoint_compactly
 
 _POSITION_BITS = 64
+# With many shards, runs are broken into fewer parts, so that a step returns at most about 2^17 totals.
+_STEP_BITS = 17
+_MIN_FAN_OUT_BITS = 3
 
 
 class _Run(NamedTuple):
@@ -55,8 +60,8 @@ def assign_shards(manifest: DataFrame, shards: int, fan_out_bits: int = 10) -> D
     """Add a ``shard`` and a gapless ``slot`` in it, both from 0, to narrow rows with a long ``position`` and ``size``.
 
     Slots follow the position and then the other columns, so repeated rows get slots of their own. A null position
-    or size counts as 0. The last shards stay empty if one group is so large that the others fit in fewer.
-    ``fan_out_bits`` sets into how many parts a run is broken at a time, and does not affect the result.
+    or size counts as 0. The last shards can stay empty if there are only a few groups.
+    ``fan_out_bits`` limits into how many parts a run is broken at a time, and does not affect the result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -87,14 +92,21 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def _shard_starts(manifest: DataFrame, shards: int, fan_out_bits: int) -> list[int]:
     """The position at which each shard after the first begins."""
     runs = _totals(manifest, F.shiftright("position", _POSITION_BITS - fan_out_bits))
-    while True:
+    for step in count(1):
         cuts = _minimax_cuts(runs, shards)
-        # Cuts shift a little as runs are broken down, so their neighbours are broken down with them.
-        nearby = {run for cut in cuts if cut.inside for run in runs[max(cut.run - 1, 0) : cut.run + 2]}
-        coarse = {run for run in nearby if run.first != run.last}
-        if not coarse:
+        if not any(cut.inside for cut in cuts):
             return [runs[cut.run].first for cut in cuts]
-        runs = sorted([*(set(runs) - coarse), *_totals(manifest, _part_within(coarse, fan_out_bits))])
+        # The room that each shard leaves unused shifts all later cuts, which so drift like a random walk.
+        coarse = _divisible_near(runs, cuts, reach=step * math.isqrt(shards))
+        bits = min(max(_STEP_BITS - len(coarse).bit_length(), _MIN_FAN_OUT_BITS), fan_out_bits)
+        runs = sorted([*(run for run in runs if run not in coarse), *_totals(manifest, _part_within(coarse, bits))])
+
+
+def _divisible_near(runs: Sequence[_Run], cuts: Sequence[_Cut], reach: int) -> set[_Run]:
+    """The runs of several groups that are cut, or lie within ``reach`` rows of one that is."""
+    rows = list(accumulate((run.rows for run in runs), initial=0))
+    spans = ((bisect_right(rows, rows[at] - reach), bisect_left(rows, rows[at + 1] + reach)) for at, _ in cuts)
+    return {run for start, end in spans for run in runs[max(start - 1, 0) : end] if run.first != run.last}
 
 
 def _minimax_cuts(runs: Sequence[_Run], shards: int) -> list[_Cut]:
@@ -103,11 +115,15 @@ def _minimax_cuts(runs: Sequence[_Run], shards: int) -> list[_Cut]:
     def fill(capacity: int) -> list[_Cut] | None:
         cuts, filled = [], 0
         for _ in range(shards):
-            index = bisect_right(starts, filled + capacity) - 1
+            index, end = bisect_right(starts, filled + capacity) - 1, filled + capacity
+            if index < len(runs) and runs[index].first == runs[index].last:
+                is_alone = starts[index] == filled
+                index += is_alone
+                end = starts[index]
             if index == len(runs):
                 return cuts
-            filled = starts[index] if runs[index].first == runs[index].last else filled + capacity
-            cuts.append(_Cut(index, filled > starts[index]))
+            cuts.append(_Cut(index, end > starts[index]))
+            filled = end
         return None
 
     return fill(bisect_left(range(starts[-1] + 1), True, key=lambda capacity: fill(capacity) is not None))

@@ -22,7 +22,7 @@ def smallest_capacity(sizes, shards):
 
 @pytest.mark.parametrize(
     ("shards", "reach", "copies", "fan_out_bits"),
-    [(8, 2**63, 0, 3), (5, 500, 0, 2), (8, 2**63, 100, 10), (1, 9, 0, 10)],
+    [(8, 2**63, 0, 3), (5, 500, 0, 2), (8, 2**63, 100, 10), (1, 9, 0, 10), (40, 2**40, 0, 3)],
 )
 def test_the_largest_shard_is_as_small_as_any_contiguous_cut_allows(spark, shards, reach, copies, fan_out_bits):
     rng = random.Random(shards)
@@ -45,6 +45,12 @@ def test_the_largest_shard_is_as_small_as_any_contiguous_cut_allows(spark, shard
     assert max(loads.values()) == smallest_capacity(groups.values(), shards)
 
 
+def test_a_third_of_all_rows_in_one_group_leaves_the_other_shards_balanced(spark):
+    rows = [(position, 1) for position in range(701) if position != 300] + [(300, 1)] * 350
+    placed = assign_shards(frame(spark, "position bigint, size bigint", rows), 8)
+    assert tuples(placed.groupBy("shard").count().sort("shard"), "count") == [(100,)] * 3 + [(350,)] + [(100,)] * 4
+
+
 def test_whole_documents_are_written_in_slot_order(spark, tmp_path, finely_split):
     rows = [*((number, prose(number % 20, 3000)) for number in range(30)), *ODD_ROWS, *[(7, "a flood")] * 60]
     docs = documents(spark, rows)
