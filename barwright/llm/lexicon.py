@@ -86,12 +86,12 @@ def plain_letter(character: str) -> str:
     return character.lower()[0] if unicodedata.category(character)[0] in "LMN" else " "
 
 
-def distinct_words(texts: list[str]) -> Iterator[tuple[list[str]]]:
+def distinct_words(texts: list[str]) -> Iterator[set[str]]:
     """The words of each text, spelt as the automaton sees them."""
     for block in text_blocks(texts, lambda character: ord(plain_letter(character))):
         plain = block.symbols.astype("<u4").tobytes().decode("utf-32-le")
         for start, end in zip(block.bounds, block.bounds[1:], strict=False):
-            yield (list(set(plain[start:end].split(" ")) - {""}),)
+            yield set(plain[start:end].split(" ")) - {""}
 
 
 class LexiconAutomaton:

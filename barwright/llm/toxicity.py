@@ -7,12 +7,13 @@ evidence and the text's length turns that into a probability.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.corpus import batch_kernel, sample_by_class, unicode_of
@@ -23,12 +24,16 @@ from barwright.session import checkpoint_and_measure, checkpoint_compactly
 _MATCH = "start: long, end: long, spelling: string, term: string, edits: int, weight: double, context: double"
 _STEM_LENGTHS = range(4, 9)
 _LONGEST_TERM = 40
+# Several forms of a stem in one document say more than one does, but no long document should decide alone.
+_MAX_STEM_USES = 3
+# Before any label is seen, about one word in this many is taken to be abusive.
+_PRIOR_ODDS_AGAINST = 2_000
 # A term's documents must be this many times likelier to be toxic, and its G statistic must reach p = 0.001.
 _MIN_ODDS_RATIO = 6
 _MIN_SIGNIFICANCE = 10.8
 # In its toxic documents, a term must on average be this significant compared with their most significant term.
 _MIN_STANDING = 0.25
-# A stem must occur in this many times as many toxic documents as its commonest continuation.
+# A stem must have this many times as many toxic uses as its commonest continuation.
 _MIN_STEM_GAIN = 1.2
 # The share of a term's uses that is taken to be misspelt, even if the labelled documents show none.
 _MISSPELT_SHARE = 0.1
@@ -130,19 +135,20 @@ def _weight(in_toxic: float, in_clean: float, sizes: dict[str, int]) -> float:
 
 
 def _terms_in(sample: DataFrame) -> DataFrame:
-    """A row for each distinct word and stem of each document."""
+    """A row for each distinct word of each document, and for each stem one per word that has it, up to a few."""
 
-    def with_stems(word: Column) -> Column:
-        stems = (F.when(F.length(word) > n, F.concat(F.left(word, F.lit(n)), F.lit(ANY_ENDING))) for n in _STEM_LENGTHS)
-        return F.array(F.when(F.length(word) <= _LONGEST_TERM, word), *stems)
+    def terms(texts: list[str]) -> Iterator[tuple[list[str]]]:
+        for words in distinct_words(texts):
+            stems = Counter(word[:n] + ANY_ENDING for word in words for n in _STEM_LENGTHS if n < len(word))
+            uses = [stem for stem, count in stems.items() for _ in range(min(count, _MAX_STEM_USES))]
+            yield ([word for word in words if len(word) <= _LONGEST_TERM] + uses,)
 
-    words = batch_kernel(distinct_words, "words array<string>")(unicode_of())["words"]
-    terms = F.array_distinct(F.flatten(F.transform(words, with_stems)))
-    return sample.select("number", "toxic", F.explode_outer(terms).alias("term")).dropna()
+    listed = batch_kernel(terms, "terms array<string>")(unicode_of())["terms"]
+    return sample.select("number", "toxic", F.explode_outer(listed).alias("term")).dropna()
 
 
-def _telling_terms(sample: DataFrame, sizes: dict[str, int], max_terms: int) -> dict[str, tuple[int, int]]:
-    """The terms that mark toxic documents, with their numbers of toxic and clean ones."""
+def _telling_terms(sample: DataFrame, sizes: dict[str, int], max_terms: int) -> list[Row]:
+    """The terms that mark toxic documents, with their uses in toxic and clean ones and their significance."""
     toxic, clean, term = F.col("in_toxic"), F.col("in_clean"), F.col("term")
     prior = sizes["in_toxic"] / sum(sizes.values())
     surprise = (
@@ -164,15 +170,12 @@ def _telling_terms(sample: DataFrame, sizes: dict[str, int], max_terms: int) ->
     telling = lookup_join(standings, continued, "term", "left").where(
         (F.round("mean", 9) >= _MIN_STANDING) & (toxic >= _MIN_STEM_GAIN * F.coalesce("continued", F.lit(0)))
     )
-    best = telling.orderBy(F.desc("significance"), "term").take(max_terms)
-    return {row.term: (row.in_toxic, row.in_clean) for row in best}
+    return telling.select(candidates.rows.columns).orderBy(F.desc("significance"), "term").take(max_terms)
 
 
-def _with_misspellings(
-    sample: DataFrame, sizes: dict[str, int], learned: dict[str, tuple[int, int]], max_terms: int
-) -> list[Term]:
+def _with_misspellings(sample: DataFrame, sizes: dict[str, int], learned: list[Row], max_terms: int) -> list[Term]:
     """The learned terms with their weights, and the ordinary words that they would match."""
-    found = ToxicityModel([Term(spelling) for spelling in learned]).assess()
+    found = ToxicityModel([Term(row.term) for row in learned]).assess()
     matches = sample.select("number", "toxic", F.inline_outer(found["matches"]))
     inexact = matches.where(F.col("spelling") != F.col("term")).select("number", "toxic", "spelling", "term", "edits")
     spellings = checkpoint_compactly(_counted(inexact.distinct(), "spelling", "term", "edits"))
@@ -184,9 +187,10 @@ def _with_misspellings(
     misspelt = {term: counts for term, *counts in others.collect()}
 
     terms = [Term(row.spelling, 0.0, 0.0) for row in ordinary]
-    for spelling, (in_toxic, in_clean) in learned.items():
+    for spelling, in_toxic, in_clean, significance in learned:
         misspelt_toxic, misspelt_clean = misspelt.get(spelling, (0, 0))
-        weight = _weight(in_toxic, in_clean, sizes)
+        is_no_accident = 1 / (1 + _PRIOR_ODDS_AGAINST * math.exp(-significance / 2))
+        weight = is_no_accident * _weight(in_toxic, in_clean, sizes)
         if_misspelt = min(_weight(misspelt_toxic + _MISSPELT_SHARE * in_toxic, misspelt_clean, sizes), weight)
         terms.append(Term(spelling, weight, if_misspelt if if_misspelt > math.log(_MIN_ODDS_RATIO) else 0.0))
     return terms
