@@ -141,3 +141,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = usual_toxicity_model(corpus).score(corpus.documents)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+REPORTS = (
+    exact_duplicates,
+    personal_data_spans,
+    deduplicated_lines,
+    near_duplicate_components,
+    archived_pages,
+    predicted_languages,
+    shard_assignment,
+    benchmark_overlap,
+    source_mix,
+    toxicity_scores,
+)

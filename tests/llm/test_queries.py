@@ -11,24 +11,13 @@ import pytest
 
 import corpus_pipeline
 from barwright.llm import queries
+from barwright.llm.__main__ import main
 from barwright.queries import equivalent_sql
 from tests.llm.support import DOCUMENTS, components
 from tests.llm.test_personal_data import RULES, spans_by_rule
 from tests.support import assert_same_tables, plans_run, read_records, run_duckdb, write_table
 
-QUERIES = [
-    corpus_pipeline.run,
-    queries.exact_duplicates,
-    queries.personal_data_spans,
-    queries.deduplicated_lines,
-    queries.near_duplicate_components,
-    queries.archived_pages,
-    queries.predicted_languages,
-    queries.shard_assignment,
-    queries.benchmark_overlap,
-    queries.source_mix,
-    queries.toxicity_scores,
-]
+QUERIES = [corpus_pipeline.run, *queries.REPORTS]
 SCHEMAS = {
     "documents": f"{DOCUMENTS}, n_chars bigint",
     "labels": "doc_id bigint, toxic int",
@@ -113,10 +102,11 @@ def test_archived_payloads_have_the_size_and_digest_of_their_pages(by_id, sample
         assert row["payload_digest"].encode() == b32encode(sha1(payload).digest())
 
 
-def test_a_revisit_describes_the_full_payload(spark, tmp_path):
+def test_a_revisit_describes_the_full_payload_in_a_report_from_the_command_line(spark, tmp_path):
     write_table(tmp_path / "pages.parquet", SCHEMAS["pages"], [(2, "u", "é"), (1, "v", "é"), (3, "w", ""), (4, "x")])
     digests = [b32encode(sha1(payload.encode()).digest()).decode() for payload in ("é", "")]
-    assert sorted(map(tuple, queries.archived_pages(spark, tmp_path).collect())) == [
+    main(["archived_pages", str(tmp_path), str(tmp_path / "report")])
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "report")).collect())) == [
         *[(1, 2, digests[0], "response", None), (2, 2, digests[0], "revisit", 1)],
         *[(3, 0, digests[1], "response", None), (4, 0, digests[1], "revisit", 3)],
     ]
@@ -132,7 +122,7 @@ def test_toxicity_of_held_out_documents(by_id, sample_dir):
     found = by_id(queries.toxicity_scores)
     labels = [label for label in read_records(sample_dir, "labels") if found[label["doc_id"]]["held_out"]]
     outcomes = Counter((label["toxic"], found[label["doc_id"]]["predicted"]) for label in labels)
-    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= 0.75
+    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= 0.9
 
 
 def test_shards_are_nearly_equal(by_id, docs):
