@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barwright.llm.corpus import batch_kernel, sample_by_class, unicode_of
@@ -160,9 +160,11 @@ def _telling_terms(sample: DataFrame, sizes: dict[str, int], max_terms: int) ->
     candidates = Lookup(scored.where(is_enriched & (F.col("significance") >= _MIN_SIGNIFICANCE)), "term")
 
     # The innocent words of a toxic document and its near copies are enriched too, but far less than its abuse.
-    standing = F.col("significance") / F.max("significance").over(Window.partitionBy("number"))
-    uses = candidates.join(_terms_in(sample.where("toxic"))).withColumn("standing", standing)
-    standings = uses.groupBy(*candidates.rows.columns).agg(F.avg("standing").alias("mean"))
+    described = candidates.rows.columns
+    uses = candidates.join(_terms_in(sample.where("toxic"))).groupBy("number")
+    rivals = uses.agg(F.collect_list(F.struct(*described)).alias("terms"), F.max("significance").alias("best"))
+    standing = F.avg(F.col("significance") / F.col("best")).alias("mean")
+    standings = rivals.select("best", F.inline("terms")).groupBy(*described).agg(standing)
 
     letters = F.rtrim(term, F.lit(ANY_ENDING))
     stem = F.concat(F.left(letters, F.least(F.length(letters) - 1, F.lit(_STEM_LENGTHS[-1]))), F.lit(ANY_ENDING))
@@ -170,7 +172,7 @@ def _telling_terms(sample: DataFrame, sizes: dict[str, int], max_terms: int) ->
     telling = lookup_join(standings, continued, "term", "left").where(
         (F.round("mean", 9) >= _MIN_STANDING) & (toxic >= _MIN_STEM_GAIN * F.coalesce("continued", F.lit(0)))
     )
-    return telling.select(candidates.rows.columns).orderBy(F.desc("significance"), "term").take(max_terms)
+    return telling.select(described).orderBy(F.desc("significance"), "term").take(max_terms)
 
 
 def _with_misspellings(sample: DataFrame, sizes: dict[str, int], learned: list[Row], max_terms: int) -> list[Term]:
