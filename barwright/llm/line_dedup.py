@@ -6,18 +6,21 @@ moves fingerprints, not texts: only the lines that have a candidate are read a s
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.columns import named, sum_of
 from barwright.llm.corpus import look_up, row_key, text_of, unpacked
-from barwright.llm.hamming import BITS, HammingSearch, pigeonhole_masks, signed
+from barwright.llm.hamming import BITS, HammingSearch, pigeonhole_masks
 from barwright.operators.joins import Lookup, shuffled_join
 from barwright.session import checkpoint, checkpoint_and_measure, checkpoint_compactly
 
 _WORD = r"[\p{IsAlphabetic}\p{N}]+"
-_TOP_BIT = signed(1 << (BITS - 1))
+_NARROW_BITS, _WIDE_BITS = 4, 32
+# As many hashes as a narrow counter can count without reaching the sign bit.
+_CHUNK = 2 ** (_NARROW_BITS - 1) - 1
 # Keeps a product such as 0.2 * 5 from being rounded down to 0.
 _ROUNDING_SLACK = 1e-9
 
@@ -55,37 +58,46 @@ def deduplicate_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float
 
     groups = lines.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
     kept = groups.agg(F.min("first").alias("first")).select("first.*")
-    return _without(docs, contested.select("key", "number").distinct().join(kept, ["key", "number"], "left_anti"))
+    return _without(docs, contested.select("key", "number").join(kept, ["key", "number"], "left_anti"))
 
 
-def line_simhash(word_hashes: Column) -> Column:
-    """The long whose bits are those that over half of an array's distinct longs have set."""
+def with_simhash(rows: DataFrame) -> DataFrame:
+    """Replace the array ``hashes`` by a ``fingerprint`` of the bits that over half of its distinct longs have set.
 
-    def majority(hashes: Column) -> Column:
-        votes = F.size(hashes)
-        return (
-            F.when(votes < 2**8, _majority_in_lanes(hashes, 8))
-            .when(votes < 2**16, _majority_in_lanes(hashes, 16))
-            .otherwise(_majority_in_lanes(hashes, 32))
+    Equal rows become one, and those without hashes are left out. Each addition counts many bit positions, every one
+    in its own few bits of a long: chunks of hashes are tallied in narrow counters, and only their tallies are added
+    up in wide ones. Unlike a fold over the array, all of this runs as generated code.
+    """
+    keys = rows.drop("hashes").columns
+    starts = F.explode_outer(F.sequence(F.lit(1), F.greatest(F.size("hashes"), F.lit(1)), F.lit(_CHUNK)))
+    spread = rows.withColumn("hashes", F.array_distinct("hashes")).withColumn("start", starts)
+    chunks = spread.select(*keys, F.slice("hashes", F.col("start"), _CHUNK).alias("chunk"))
+
+    members = {f"hash_{index}": F.coalesce(F.get("chunk", index), F.lit(0)) for index in range(_CHUNK)}
+    tallies = {
+        f"tally_{bit}": sum_of(F.shiftright(name, bit).bitwiseAND(_ones(_NARROW_BITS)) for name in members)
+        for bit in range(_NARROW_BITS)
+    }
+    counters = {
+        f"counters_{bit}": F.sum(
+            F.shiftright(f"tally_{bit % _NARROW_BITS}", bit - bit % _NARROW_BITS).bitwiseAND(_CHUNK * _ones(_WIDE_BITS))
         )
+        for bit in range(_WIDE_BITS)
+    }
+    tallied = chunks.withColumns(members).withColumns(tallies)
+    counted = tallied.groupBy(*keys).agg(F.sum(F.size("chunk")).alias("votes"), *named(counters))
 
-    return _let(F.array_distinct(word_hashes), majority)
-
-
-def _majority_in_lanes(hashes: Column, width: int) -> Column:
-    """Count many bit positions per addition, each in its own ``width`` bits of one long.
+    # With this head start a counter reaches its highest bit below the sign just when it has counted a majority.
+    top = _WIDE_BITS - 2
+    head_start = (2**top - 1 - F.shiftright("votes", 1)) * _ones(_WIDE_BITS)
+    winners = (F.shiftright(F.col(name) + F.col("head_start"), top).bitwiseAND(_ones(_WIDE_BITS)) for name in counters)
+    fingerprint = sum_of(F.shiftleft(won, bit) for bit, won in enumerate(winners)).alias("fingerprint")
+    return counted.where("votes > 0").withColumn("head_start", head_start).select(*keys, fingerprint)
 
-    Every counter starts so high that it reaches its top bit just when it has counted a majority. The long's own top
-    bit is kept flipped meanwhile, so that the sum crosses zero instead of overflowing.
-    """
-    ones = F.lit(sum(1 << shift for shift in range(0, BITS, width)))
-    start = ((2 ** (width - 1) - 1 - F.shiftright(F.size(hashes), 1)) * ones).bitwiseXOR(_TOP_BIT)
-
-    def winners(offset: int) -> Column:
-        counters = F.aggregate(hashes, start, lambda total, bits: total + F.shiftright(bits, offset).bitwiseAND(ones))
-        return F.shiftleft(F.shiftright(counters.bitwiseXOR(_TOP_BIT), width - 1).bitwiseAND(ones), offset)
 
-    return reduce(lambda bits, more: bits.bitwiseOR(more), map(winners, range(width)))
+def _ones(width: int) -> int:
+    """The long with a one in each of its counters of this many bits."""
+    return sum(1 << shift for shift in range(0, BITS, width))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -103,13 +115,11 @@ def _words(line: Column) -> Column:
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """Every line with words: its row's ``key``, its ``number``, and the two hashes that together identify it."""
-    keyed = docs.select(row_key(docs).alias("key"), "text")
-    lines = keyed.select("key", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
-    hashed = lines.where(F.col("line").rlike(_WORD)).withColumn(
-        "hashes", F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
-    )
-    hashes = F.col("hashes")
-    return hashed.select("key", "number", line_simhash(hashes).alias("fingerprint"), F.xxhash64(hashes).alias("digest"))
+    keyed = docs.select(row_key(docs).alias("key"), "text").select("key.*", "text")
+    lines = keyed.select("doc_id", "content", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
+    hashed = lines.withColumn("hashes", F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))).drop("line")
+    prints = with_simhash(hashed.withColumn("digest", F.xxhash64("hashes")))
+    return prints.select(F.struct("doc_id", "content").alias("key"), "number", "fingerprint", "digest")
 
 
 def _normalised_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:

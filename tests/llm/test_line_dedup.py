@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from barwright.llm.hamming import signed
-from barwright.llm.line_dedup import _similar_pairs, deduplicate_lines, line_simhash
+from barwright.llm.line_dedup import _similar_pairs, deduplicate_lines, with_simhash
 from tests.llm.support import (
     ODD_ROWS,
     components,
@@ -91,10 +91,10 @@ def test_verification_agrees_with_the_full_table_of_edits(spark):
     assert_has_rows(_similar_pairs(texts, 0.8, frame(spark, "a bigint, b bigint", pairs)), expected)
 
 
-def test_counters_of_every_width_find_the_majority(spark):
+def test_packed_counters_find_the_majority_of_any_number_of_hashes(spark):
     rng = random.Random(0)
-    lists = [[rng.getrandbits(64) for _ in range(size)] for size in (0, 1, 2, 7, 254, 255, 256, 65_535, 65_536)]
-    lists += [[2**64 - 1 - number for number in range(size)] for size in (255, 256)]
-    table = pa.table({"hashes": [list(map(signed, hashes)) for hashes in lists]})
-    found = tuples(spark.createDataFrame(table), line_simhash(F.col("hashes")).alias("bits"))
-    assert found == [(signed(majority_bits(hashes)),) for hashes in lists]
+    lists = [[rng.getrandbits(64) for _ in range(size)] for size in (0, 1, 2, 7, 8, 255, 256, 65_536)]
+    lists += [[2**64 - 1 - number for number in range(size)] for size in (7, 256)]
+    table = pa.table({"number": range(len(lists)), "hashes": [list(map(signed, hashes * 2)) for hashes in lists]})
+    found = dict(tuples(with_simhash(spark.createDataFrame(table))))
+    assert found == {number: signed(majority_bits(hashes)) for number, hashes in enumerate(lists) if hashes}
