@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.operators.joins import Lookup
+from barwright.session import Setting
 
 _DRAWS = 2**40
+_BATCH_BYTES = Setting("spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024)
 
 
 @dataclass(frozen=True)
@@ -89,8 +91,13 @@ def sample_by_class(rows: DataFrame, label: str, counts: Mapping[object, int], b
 
 
 def batch_kernel(kernel: Callable[..., Iterable[tuple]], returns: str) -> Callable[..., Column]:
-    """Make a function from whole Arrow batches of values to one tuple per row usable on columns."""
-    schema = StructType.fromDDL(returns)
+    """Make a function from whole Arrow batches of values to one tuple per row usable on columns.
+
+    A batch is copied several times on its way, and Spark's own limit suits rows far narrower than texts. A session
+    that has not chosen a size for its batches is therefore given a smaller one.
+    """
+    settings, schema = SparkSession.active().conf, StructType.fromDDL(returns)
+    settings.set(_BATCH_BYTES.name, settings.get(_BATCH_BYTES.name, str(_BATCH_BYTES.default)))
 
     def apply(*columns: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(list(kernel(*(column.tolist() for column in columns))), columns=schema.names)
