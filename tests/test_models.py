@@ -142,6 +142,14 @@ def test_days_that_barely_differ_still_fill_six_regimes(spark):
     assert_well_clustered(records(RegimeModel.fit(points).assign(points)))
 
 
+def test_regimes_that_have_not_converged_are_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr("barwright.models.regimes._STEPS", 1)
+    levels = np.random.default_rng(2).uniform(101, 109, (100, 2))
+    bars = frame(spark, schemas.BARS, successive_bars([(first, 110, 100, last, 1) for first, last in levels]))
+    RegimeModel.fit(day_points(bars), attempts=1)
+    assert "had not converged after 1 iterations" in caplog.text
+
+
 @pytest.mark.usefixtures("finely_split")
 def test_planted_bad_prints_are_the_only_suspects(spark):
     rng = np.random.default_rng(4)
