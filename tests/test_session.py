@@ -2,6 +2,8 @@
 
 import subprocess
 import sys
+import threading
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -39,6 +41,27 @@ def test_overridden_settings_are_put_back_after_a_failure(spark):
     assert session.BLOCK_BARS.of(spark) == session.BLOCK_BARS.default
 
 
+def test_steps_side_by_side_overlap_and_keep_the_callers_job_tags(spark):
+    meeting = threading.Barrier(2, timeout=60)
+
+    def tags():
+        meeting.wait()
+        return set(spark.sparkContext.getJobTags())
+
+    spark.sparkContext.addJobTag("nightly")
+    try:
+        assert session.side_by_side(spark, tags, tags) == [{"nightly"}] * 2
+    finally:
+        spark.sparkContext.removeJobTag("nightly")
+
+
+def test_a_failed_step_is_raised_only_after_the_others_have_ended(spark):
+    ended = []
+    with pytest.raises(ZeroDivisionError):
+        session.side_by_side(spark, lambda: 1 / 0, lambda: ended.append(time.sleep(0.2)))
+    assert ended
+
+
 def test_kernels_run_where_the_package_is_not_installed(tmp_path):
     program = "import pickle, sys; sys.modules['barwright'] = None; assert pickle.load(sys.stdin.buffer)([]) == []"
     kernel = cloudpickle.dumps(Zigzag(1, 50).entering_states)
