@@ -31,6 +31,8 @@ from barwright.sources.folders import Location
 
 # Partitions hold at most about 10,000 bars of a symbol, so this keeps each at a few million rows.
 SYMBOLS_PER_SHARD = 256
+# Spark's default timestamp encoding has no statistics, so time filters could not skip anything.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _CREATED = "_CREATED"
 _PROPERTIES = "_properties.json"
@@ -182,15 +184,16 @@ class KeyedTable:
             return F.lit(True)
         return F.col("shard").isin([self._arrangement.shard(F.lit(value)) for value in values])
 
-    def upsert(self, changes: DataFrame, /, **notes: Column) -> Upserted:
+    def upsert(self, changes: DataFrame, /, one_per_key: bool = False, **notes: Column) -> Upserted:
         """Insert the rows with new keys and replace the others, creating the table if need be.
 
         Nothing is deleted, and offering the same rows again touches no file. ``changes`` may be derived from this
         very table. ``notes`` are further columns of the changes, which are counted and returned but not stored.
+        Changes that are ``one_per_key`` by the way they were made are spared the shuffle that finds repeated keys.
         """
         self.create()
         arranged = self._arrangement
-        conformed = self._checked(arranged.conform(changes, *named(notes)))
+        conformed = self._checked(arranged.conform(changes, *named(notes)), one_per_key)
         figures = {"_rows": F.count("*"), "_folders": F.collect_set(arranged.folder)}
         figures |= {"_bytes": F.sum(row_size(conformed.schema)), **{name: F.count(name) for name in notes}}
         if not self._has_shards:
@@ -198,7 +201,7 @@ class KeyedTable:
         with self._key_errors():
             offered, found = checkpoint_and_measure(conformed, **figures)
         if self._choose_shards(found.get("_symbols", 0)) > 1:
-            return KeyedTable.upsert(self, offered, **{name: F.col(name) for name in notes})
+            return KeyedTable.upsert(self, offered, one_per_key=True, **{name: F.col(name) for name in notes})
 
         self._finish_interrupted_swap()
         folders = sorted(found["_folders"])
@@ -250,7 +253,7 @@ class KeyedTable:
         """Lets a subclass restate columns in terms of partition columns, so that filters on them skip folders."""
         return rows
 
-    def _checked(self, rows: DataFrame) -> DataFrame:
+    def _checked(self, rows: DataFrame, one_per_key: bool = False) -> DataFrame:
         """The same rows, failing on a null or repeated key. Rows that are clustered by key need no shuffle for it."""
         key = self.layout.key
         shown_key = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
@@ -260,7 +263,7 @@ class KeyedTable:
             .otherwise(True)
         )
         offer = F.row_number().over(Window.partitionBy(*self._arrangement.clustering).orderBy(F.lit(0)))
-        return rows.withColumn("_offer", offer).where(is_sound).drop("_offer")
+        return rows.withColumn("_offer", F.lit(1) if one_per_key else offer).where(is_sound).drop("_offer")
 
     @contextmanager
     def _key_errors(self) -> Iterator[None]:
@@ -347,10 +350,8 @@ class KeyedTable:
             .options(partitionOverwriteMode="dynamic", compression=compression, maxRecordsPerFile=_ROWS_PER_FILE)
             .partitionBy(*self._arrangement.partitions)
         )
-        # Spark's default timestamp encoding has no statistics, so time filters could not skip anything.
-        with overridden(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-            with self._key_errors():
-                writer.parquet(target.path)
+        with overridden(rows.sparkSession, WRITE_SETTINGS), self._key_errors():
+            writer.parquet(target.path)
 
     def _scan(self, root: Location, folders: Collection[str] | None = None) -> DataFrame:
         nothing = self._arrangement.nothing

@@ -82,9 +82,9 @@ class VwapTable(KeyedTable):
         self._set_aside(narrowed, found["overflows"])
         return super().create(narrowed)
 
-    def upsert(self, changes: DataFrame, /, **notes: Column) -> Upserted:
+    def upsert(self, changes: DataFrame, /, one_per_key: bool = False, **notes: Column) -> Upserted:
         """Upsert, and count the rows that do not fit under the note ``overflow``."""
-        stored = super().upsert(_narrowed(changes), overflow=F.col("overflow"), **notes)
+        stored = super().upsert(_narrowed(changes), one_per_key, overflow=F.col("overflow"), **notes)
         self._set_aside(stored.rows, stored.noted["overflow"])
         return stored
 

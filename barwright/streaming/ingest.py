@@ -33,7 +33,7 @@ class LandedIngest(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch."""
         rejected = self.rejected.upsert(rejected_rows(batch))
-        stored = self.bars.upsert(winning_bars(batch))
+        stored = self.bars.upsert(winning_bars(batch), one_per_key=True)
         log.info("Batch %d offered %d bars; %d rows set aside", batch_id, stored.count, rejected.count)
 
     def result(self) -> DataFrame:
