@@ -88,7 +88,7 @@ class UsablePages:
 
     A load of one series takes its pages from 0 up to the timeframe's limit, and stops at the first page
     without rows. It takes nothing if any of its requests ended in an error. ``symbols`` narrows the loads
-    to the symbols it lists. All this is decided once, on the list of pages and not on their rows.
+    to the symbols it lists. All this is decided on the list of pages and not on their rows.
     """
 
     def __init__(
@@ -114,7 +114,7 @@ class UsablePages:
             listed = loads.join(symbols.select("symbol", F.lit(True).alias("listed")).distinct(), "symbol", "left")
             loads = listed.withColumn("last_page", F.when(F.col("listed"), F.col("last_page"))).drop("listed")
         # Loads without a usable page stay on the list, because their rows can be as hot as any.
-        self._loads = Lookup(loads, LOAD)
+        self._loads = loads
 
     def winning_bars(self) -> DataFrame:
         """The newest storable delivery of every bar on these pages."""
@@ -130,7 +130,7 @@ class UsablePages:
         return storable_rows(both).withColumns(stored_values()), judged.where(F.col("reject_reason").isNotNull())
 
     def _keep(self, rows: DataFrame) -> DataFrame:
-        joined = self._loads.join(rows, counted_in="load_rows")
+        joined = Lookup(self._loads, LOAD).join(rows, counted_in="load_rows")
         return joined.where(F.col("page") <= F.col("last_page")).drop("last_page", "load_rows")
 
 

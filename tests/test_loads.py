@@ -15,6 +15,7 @@ from barwright.schemas import SERIES
 from barwright.session import HOT_KEY_ROWS, overridden
 from barwright.sources.dataset import Dataset
 from barwright.sources.folders import Location
+from barwright.sources.keyed_table import WRITE_SETTINGS
 from barwright.sources.tables import RejectedBarTable
 from barwright.store import BarStore
 from barwright.timeframes import DEFAULT_PLAN
@@ -61,6 +62,13 @@ def test_a_load_stops_at_its_first_empty_page_and_takes_nothing_after_an_error(s
     assert_has_rows(usable.winning_bars().select("load_id", "page"), [(1, 0), (1, 1), (1, 2), (2, 0), (5, 0)])
 
 
+def test_a_load_leaves_the_sessions_settings_as_they_were(spark, new_loader):
+    own = dict.fromkeys(WRITE_SETTINGS, "INT96")
+    with overridden(spark, own):
+        new_loader().load_futures("2025-04-02")
+        assert {name: spark.conf.get(name) for name in own} == own
+
+
 def test_the_newest_storable_delivery_wins_and_is_rounded_half_up(spark):
     rows = [
         landed(1, 0, 5, "09:00", 1),
