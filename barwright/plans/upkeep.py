@@ -12,7 +12,7 @@ from barwright.operators.joins import lookup_join, of_symbols
 from barwright.operators.resample import THREE_HOURS, Rollup, resample
 from barwright.operators.updates import current_bars, within_reach_of
 from barwright.operators.vwap import session_vwap, source_bars
-from barwright.schemas import SESSION
+from barwright.schemas import BANDS, SESSION
 from barwright.sources.keyed_table import Upserted
 from barwright.sources.tables import BarTable, VwapTable
 
@@ -30,13 +30,14 @@ class Backfill:
 
 def store_updates(table: BarTable, updates: DataFrame) -> Upserted:
     """Upsert the newest version of every one-minute bar in a batch of feed messages."""
-    return table.upsert(current_bars(updates))
+    return table.upsert(current_bars(updates), one_per_key=True)
 
 
 def store_resampled(table: BarTable, rollup: Rollup = THREE_HOURS, symbols: DataFrame | None = None) -> Upserted:
     """Derive a timeframe from the table's own bars and upsert it, for all symbols or for those listed."""
     source = table.series(timeframes=rollup.source)
-    stored = table.upsert(resample(source if symbols is None else of_symbols(source, symbols), rollup))
+    derived = resample(source if symbols is None else of_symbols(source, symbols), rollup)
+    stored = table.upsert(derived, one_per_key=True)
     log.info("Derived %d %s bars from %s", stored.count, rollup.target, rollup.source)
     return stored
 
@@ -54,6 +55,17 @@ def backfill_vwap(table: VwapTable, bars: DataFrame, pairs: DataFrame, hours: Tr
     return done
 
 
+def backfill_and_close(table: VwapTable, bars: DataFrame, pairs: DataFrame, hours: TradingHours = BERLIN) -> DataFrame:
+    """Store what :func:`backfill_vwap` does, and return each session's unrounded levels at its latest priced bar."""
+    levels = ("vwap", *BANDS)
+    running = session_vwap(source_bars(bars, pairs), hours).withColumn("unrounded", F.struct(*levels))
+    stored = table.upsert(running, unrounded=F.col("unrounded"))
+    log.info("Stored VWAP for %d bars", stored.count)
+    priced = stored.rows.select(*SESSION, "ts", "unrounded.*").where(F.col("vwap").isNotNull())
+    closing = (F.max_by(name, "ts").alias(name) for name in levels)
+    return priced.groupBy(*SESSION).agg(F.count("*").alias("bar_count"), F.max("ts").alias("last_ts"), *closing)
+
+
 def refresh_vwap(
     table: VwapTable, bars: DataFrame, changed: DataFrame, pairs: DataFrame, hours: TradingHours = BERLIN
 ) -> Upserted:

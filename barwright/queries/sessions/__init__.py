@@ -130,6 +130,5 @@ def landed_futures_to_vwap(
     loader = Loader(spark, data_dir, f"{folder}/ohlc")
     loader.load_futures(as_of)
     minutes, pairs = loader.table.series(timeframes="1m"), vwap.volume_sources(loader.inputs.instruments)
-    upkeep.backfill_vwap(_vwap_table(spark, folder), minutes, pairs)
-    closing = vwap.closing_vwap(vwap.source_bars(minutes, pairs))
+    closing = upkeep.backfill_and_close(_vwap_table(spark, folder), minutes, pairs)
     return closing.select(*SESSION, "bar_count", "last_ts", "vwap", "upper_2", "lower_2")
