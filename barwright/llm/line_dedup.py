@@ -1,8 +1,9 @@
 """Removal of lines that recur, exactly or nearly, anywhere in a corpus. Uses DataFrame functions only.
 
-Lines are normalised to their lower-cased words and fingerprinted with SimHash. Fingerprints are joined on pigeonhole
-blocks, candidates are verified by edit distance, and each connected group keeps its first occurrence. The search
-moves fingerprints, not texts: only the lines that have a candidate are read a second time to be verified.
+Lines are normalised to their lower-cased words. Two are candidates if their SimHashes are close, or if they share a
+seed, a short run of characters, at places that few enough edits can align. Seeds find what SimHash cannot: one changed
+word moves a fingerprint by many bits, but leaves the runs around it alone. Candidates are verified by edit distance,
+and each connected group keeps its first occurrence.
 """
 
 from collections.abc import Callable
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from barwright.functions.columns import named, sum_of
 from barwright.llm.corpus import look_up, row_key, text_of, unpacked
-from barwright.llm.hamming import BITS, HammingSearch, pigeonhole_masks
+from barwright.llm.hamming import BITS, HammingSearch, pigeonhole_masks, signed
 from barwright.operators.joins import Lookup, shuffled_join
+from barwright.operators.skew import HotKeys
 from barwright.session import checkpoint, checkpoint_and_measure, checkpoint_compactly
 
 _WORD = r"[\p{IsAlphabetic}\p{N}]+"
@@ -23,42 +25,54 @@ _NARROW_BITS, _WIDE_BITS = 4, 32
 _CHUNK = 2 ** (_NARROW_BITS - 1) - 1
 # Keeps a product such as 0.2 * 5 from being rounded down to 0.
 _ROUNDING_SLACK = 1e-9
+# By the length of a pair's longer line, how many runs make a seed. Long lines share single runs by chance.
+_RUNS_PER_SEED = {
+    range(1, 6): 1,
+    range(6, 16): 1,
+    range(16, 32): 1,
+    range(32, 64): 2,
+    range(64, 128): 3,
+    range(128, 2**31): 4,
+}
+_LONGEST_RUN = 4
+_SEEDS_PER_LINE = 48
+_UTF32_BYTES = 4
+# Hot seeds are spotted in one line of this many. That decides how the work is split, not what is found.
+_HEAT_STRIDE = 32
+# Most near copies need a fraction of the allowed edits, which a band this many times narrower settles sooner.
+_NARROWING = 6
 
 
 def deduplicate_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8) -> DataFrame:
     """Return every row with recurring lines cut from its ``text``, and add ``n_lines`` and ``removed_lines``.
 
-    Lines end at line feeds. Two are linked if the SimHashes of their sets of words differ in at most ``max_bits``
-    bits and their normalised texts have an edit similarity, 1 - distance / longer length, of ``min_similarity`` or
-    more. Of each connected group, the line with the smallest ``doc_id`` (null first) and line number stays.
+    Lines end at line feeds. Two are linked if their normalised texts have an edit similarity, 1 - distance / longer
+    length, of ``min_similarity`` or more. Of each connected group, the line with the smallest ``doc_id`` (null first)
+    and line number stays.
+
+    A link is sure to be found if both lines have under 32 characters, or if the SimHashes of their sets of words
+    differ in at most ``max_bits`` bits. Other lines must share a seed, of 8 to 16 characters at the default
+    similarity, so a pair can be missed if its edits are strewn so densely that they leave few such runs intact.
 
     ``n_lines`` counts the original lines, and ``removed_lines`` lists the numbers of those cut, from 0. Lines without
     letters or digits always stay. Null and empty texts have no lines and are returned as they are. Rows that are
     equal in all columns count as one document and come out alike.
     """
     occurrences = checkpoint(_occurrences(docs))
-    is_shared = F.min("digest") != F.max("digest")
-    prints, measured = checkpoint_and_measure(
-        occurrences.groupBy("fingerprint").agg(F.when(F.count("*") > 1, is_shared).alias("fuzzy")), count=F.count("*")
-    )
-    masks = pigeonhole_masks(max_bits, measured["count"])
-    near = HammingSearch(masks, max_bits).screen(prints).withColumn("fuzzy", F.lit(True))
-    recurring = near.union(prints.dropna()).groupBy("fingerprint").agg(F.max("fuzzy").alias("fuzzy"))
-
-    # With nothing but a shuffle on either side, Spark can also split keys that are too small to be salted.
-    contested = checkpoint_compactly(shuffled_join(occurrences, checkpoint(recurring), ["fingerprint"]))
-    distinct = contested.groupBy("fingerprint", "digest", "fuzzy").agg(F.min(F.struct("key", "number")).alias("first"))
+    distinct = occurrences.groupBy("fingerprint", "digest").agg(F.min(F.struct("key", "number")).alias("first"))
     lines = checkpoint_compactly(distinct.withColumn("node", F.monotonically_increasing_id()))
+    texts = checkpoint(_normalised_texts(docs, lines))
 
-    texts = checkpoint(_normalised_texts(docs, lines.where("fuzzy")))
+    # Blocks and seeds are matched exactly, and each stands for its line.
+    clues = _close_blocks(texts, max_bits).unionByName(_shared_seeds(texts, min_similarity))
     search = HammingSearch(
-        masks, max_bits, partial(_lengths_allow, min_similarity), partial(_similar_pairs, texts, min_similarity)
+        [2**BITS - 1], 0, partial(_can_align, min_similarity), partial(_similar_pairs, texts, min_similarity)
     )
-    roots = search.groups(checkpoint_compactly(texts.select("fingerprint", F.length("line").alias("length"), "node")))
+    roots = search.groups(checkpoint_compactly(clues))
 
     groups = lines.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
     kept = groups.agg(F.min("first").alias("first")).select("first.*")
-    return _without(docs, contested.select("key", "number").join(kept, ["key", "number"], "left_anti"))
+    return _without(docs, occurrences.select("key", "number").join(kept, ["key", "number"], "left_anti"))
 
 
 def with_simhash(rows: DataFrame) -> DataFrame:
@@ -137,8 +151,74 @@ def _allowed_edits(min_similarity: float, *lengths: Column) -> Column:
     return F.floor(F.greatest(*lengths) * (1 - min_similarity) + _ROUNDING_SLACK).cast("int")
 
 
-def _lengths_allow(min_similarity: float, a: Column, b: Column) -> Column:
-    return F.abs(a["length"] - b["length"]) <= _allowed_edits(min_similarity, a["length"], b["length"])
+def _can_align(min_similarity: float, a: Column, b: Column) -> Column:
+    """Whether the allowed edits can make up for two lines' different lengths before and after their ``start``."""
+    shift = a["start"] - b["start"]
+    edits = F.abs(shift) + F.abs(a["length"] - b["length"] - shift)
+    return (a["node"] != b["node"]) & (edits <= _allowed_edits(min_similarity, a["length"], b["length"]))
+
+
+def _close_blocks(texts: DataFrame, max_bits: int) -> DataFrame:
+    """The pigeonhole blocks of the lines whose SimHash may be close to another's, each hashed to a ``fingerprint``."""
+    lines = checkpoint_compactly(texts.select("fingerprint", F.length("line").alias("length"), "node"))
+    prints, measured = checkpoint_and_measure(lines.groupBy("fingerprint").count(), count=F.count("*"))
+    masks = pigeonhole_masks(max_bits, measured["count"])
+    close = HammingSearch(masks, max_bits).screen(prints).union(prints.where("count > 1").select("fingerprint"))
+    blocks = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in map(signed, masks)]
+    return shuffled_join(lines, checkpoint(close.distinct()), ["fingerprint"]).select(
+        F.explode(F.array(*blocks)).alias("fingerprint"), "length", F.lit(0).alias("start"), "node"
+    )
+
+
+def _seed_widths(length: Column, min_similarity: float) -> Column:
+    """The widths of a line's seeds: that for its own length, and those for the longer lines that it may resemble."""
+
+    def edits(longer: int) -> int:
+        return int(longer * (1 - min_similarity) + _ROUNDING_SLACK)
+
+    widths = []
+    for lengths, runs in _RUNS_PER_SEED.items():
+        # Of one piece more than there are edits, some piece stays intact.
+        run = min(_LONGEST_RUN, *(longer // (edits(longer) + 1) for longer in lengths[: lengths.start + _LONGEST_RUN]))
+        widths.append(F.when(length.between(lengths[0] - edits(lengths[0]), lengths[-1]), run * runs))
+    return F.array_distinct(F.array_compact(F.array(*widths)))
+
+
+def _seeds(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Cut each line into stretches, and give the ``start`` and ``fingerprint`` of the lowest-hashing seed in each.
+
+    Going by the hash, two lines tend to choose alike even where an edit has shifted one. Short lines keep all seeds.
+    """
+    length, width = F.col("length"), F.col("width")
+
+    def hashes(characters: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), (length - width) * _UTF32_BYTES + 1, F.lit(_UTF32_BYTES)),
+            lambda offset: F.xxhash64(F.substring(characters, offset, width * _UTF32_BYTES)),
+        )
+
+    sized = texts.withColumn("length", F.length("line"))
+    sized = sized.withColumn("width", F.explode_outer(_seed_widths(length, min_similarity))).where(length >= width)
+    # With characters of one size, a substring is found without reading all that comes before it.
+    hashed = sized.select("length", "node", _let(F.encode("line", "UTF-32"), hashes).alias("hashes"))
+    step = F.ceil(F.size("hashes") / _SEEDS_PER_LINE).cast("int")
+    cut = hashed.withColumn("offset", F.explode_outer(F.sequence(F.lit(0), F.size("hashes") - 1, step)))
+    chosen = cut.withColumn("stretch", F.slice("hashes", F.col("offset") + 1, step))
+    chosen = chosen.withColumn("fingerprint", F.coalesce(F.array_min("stretch"), F.lit(0)))
+    start = F.col("offset") + F.array_position("stretch", F.col("fingerprint")) - 1
+    return chosen.select("fingerprint", "length", start.cast("int").alias("start"), "node")
+
+
+def _shared_seeds(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The seeds that another line has at a fitting place. Hot ones pass unseen, since the search can split them."""
+    seeds = _seeds(texts, min_similarity)
+    sample = _seeds(texts.where(F.pmod(F.xxhash64("node"), F.lit(_HEAT_STRIDE)) == 0), min_similarity)
+    hot_keys = HotKeys.of(sample, ["fingerprint"], F.count("*") * _HEAT_STRIDE)
+    cool = seeds.where(hot_keys.parts() == 1)
+    a, b = (F.struct(*(f"{side}.{name}" for name in seeds.columns)) for side in "ab")
+    match = (F.col("a.fingerprint") == F.col("b.fingerprint")) & _can_align(min_similarity, a, b)
+    shared = cool.alias("a").join(cool.alias("b").hint("merge"), match, "left_semi")
+    return shared.union(seeds.where(hot_keys.parts() > 1)) if hot_keys.total_parts else shared
 
 
 def _similar_pairs(texts: DataFrame, min_similarity: float, pairs: DataFrame) -> DataFrame:
@@ -156,10 +236,12 @@ def _similar_pairs(texts: DataFrame, min_similarity: float, pairs: DataFrame) ->
         rests = {side: F.reverse(F.slice(side, F.col("first_change"), F.size(side))) for side in sides}
         pairs = pairs.withColumn("first_change", first_change).withColumns(rests)
 
-    cores = (F.array_join(F.array_append(side, ""), " ") for side in sides)
-    is_similar = F.when(_word_by_word_edits(*sides) <= F.col("allowed"), True).otherwise(
-        F.call_function("levenshtein", *cores, "allowed") >= 0
-    )
+    def within(edits: Column) -> Column:
+        cores = (F.array_join(F.array_append(side, ""), " ") for side in sides)
+        return F.call_function("levenshtein", *cores, edits.cast("int")) >= 0
+
+    limit = F.col("allowed")
+    is_similar = (_word_by_word_edits(*sides) <= limit) | within(limit / _NARROWING) | within(limit)
     # Behind a generator, the filter cannot be pushed down with a copy of all these expressions.
     return pairs.select("a", "b", F.explode(F.array(is_similar)).alias("similar")).where("similar").drop("similar")
 

@@ -50,11 +50,11 @@ def are_similar(a, b):
 
 
 def are_linked(a, b):
-    return (fingerprint(a) ^ fingerprint(b)).bit_count() <= 3 and are_similar(a, b)
+    return 5 * abs(len(a) - len(b)) <= max(len(a), len(b)) and are_similar(a, b)
 
 
-def expected_rows():
-    lines = {doc_id: text.split("\n") if text else [] for doc_id, text, *_ in ROWS}
+def expected_rows(rows=ROWS):
+    lines = {doc_id: text.split("\n") if text else [] for doc_id, text, *_ in rows}
     groups = components({normalised(line) for each in lines.values() for line in each} - {""}, are_linked)
     seen, removed = set(), {doc_id: [] for doc_id in lines}
     for doc_id in sorted(lines, key=nulls_first):
@@ -62,7 +62,7 @@ def expected_rows():
             if line in seen:
                 removed[doc_id].append(number)
             seen |= groups.get(line, set())
-    for doc_id, text, *_ in ROWS:
+    for doc_id, text, *_ in rows:
         staying = "\n".join(line for number, line in enumerate(lines[doc_id]) if number not in removed[doc_id])
         yield doc_id, text and staying, len(lines[doc_id]), str(removed[doc_id])
 
@@ -82,6 +82,25 @@ def test_each_group_of_lines_keeps_its_first_occurrence_and_no_python_runs(spark
     assert [bool(texts[doc_id]) for doc_id in range(40, 44)] == [True, False, False, True]
 
 
+def test_similar_lines_are_cut_however_far_apart_their_fingerprints_are(spark):
+    # The misspellings and the lines of random letters are made up for the test.
+    rng = random.Random(0)
+    pairs = [("abcde", "abxde"), ("абвгдежзиклмнопрстуфхцчшщ", "абвгxежзиxлмноxрстуxхцчшx")]
+    for words in (4, 8, 16, 24):
+        one, two, three = (prose(f"{kind} {words}", words) for kind in range(3))
+        misspelt = "".join(rng.choice([letter] * 24 + ["", "x", letter * 2]) for letter in two)
+        pairs += [(one, reworded(one, words, 1 + words // 10)), (two, misspelt), (three, three[len(three) // 6 :])]
+    distant = [(a, b) for a, b in pairs if (fingerprint(a) ^ fingerprint(b)).bit_count() > 3 and are_similar(a, b)]
+    assert len(distant) >= 10
+
+    lines = [line for pair in pairs for line in pair]
+    lines += ["".join(rng.choices("ab", k=rng.randint(3, 31))) for _ in range(60)]
+    rows = [(number, line, "en", "a") for number, line in enumerate(lines)]
+    cleaned = deduplicate_lines(documents(spark, rows))
+    found = tuples(cleaned, "doc_id", "text", "n_lines", F.col("removed_lines").cast("string"))
+    assert Counter(found) == Counter(expected_rows(rows))
+
+
 def test_verification_agrees_with_the_full_table_of_edits(spark):
     rng = random.Random(0)
     lines = list({" ".join(rng.choices(["a", "ab", "abc", "b"], k=rng.randint(1, 7))) for _ in range(70)})
