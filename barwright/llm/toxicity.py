@@ -22,7 +22,7 @@ from barwright.operators.joins import Lookup, lookup_join
 from barwright.session import checkpoint_and_measure, checkpoint_compactly
 
 _MATCH = "start: long, end: long, spelling: string, term: string, edits: int, weight: double, context: double"
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS = range(3, 9)
 _LONGEST_TERM = 40
 # Several forms of a stem in one document say more than one does, but no long document should decide alone.
 _MAX_STEM_USES = 3

@@ -67,6 +67,17 @@ def test_terms_are_learned_from_labels_but_not_the_innocent_words_of_copied_abus
     assert kept.count() == 340 + len(ODD_ROWS)
 
 
+def test_a_family_of_words_that_share_only_three_letters_is_learned(spark):
+    family = [f"gox{first}{second}" for first, second in product("abcdefghijklmnopqrst", "aeu")]
+    rows = [(n, f"{prose(n, 40)} {family[n] if n < len(family) else ''}") for n in range(400)]
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n < len(family))) for n, _ in rows])
+    model = fit_toxicity(documents(spark, rows), labels)
+
+    assert {term.spelling for term in model.terms if term.weight} == {"gox*"}
+    unseen_form, clean = scores(spark, model, [f"{prose(-1, 40)} goxzy", prose(-1, 40)])
+    assert unseen_form > 0.3 > clean
+
+
 def test_without_both_classes_only_known_terms_count(spark):
     labels = frame(spark, "doc_id bigint, toxic int", [(9005, 0)])
     model = fit_toxicity(documents(spark, ODD_ROWS), labels, known_terms=[Term("nitwit")])
