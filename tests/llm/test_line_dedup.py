@@ -2,16 +2,18 @@
 
 import random
 import re
+import time
 from collections import Counter
 from functools import cache
 from itertools import combinations
+from pathlib import Path
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
 from barwright.llm.hamming import signed
-from barwright.llm.line_dedup import _similar_pairs, deduplicate_lines, with_simhash
+from barwright.llm.line_dedup import _heads_within, _similar_pairs, deduplicate_lines, with_simhash
 from tests.llm.support import (
     ODD_ROWS,
     components,
@@ -110,6 +112,32 @@ def test_verification_agrees_with_the_full_table_of_edits(spark):
     assert_has_rows(_similar_pairs(texts, 0.8, frame(spark, "a bigint, b bigint", pairs)), expected)
 
 
+def test_heads_rule_out_unrelated_lines_but_no_similar_ones(spark):
+    # The garbled lines are made up for the test.
+    line = prose("heads", 40)[:200]
+    similar = [line, line[40:], line[:160], "#" * 40 + line[40:], "#" * 20 + line[:180], line[20:] + "é" * 20]
+    unrelated = [prose(seed, 40)[:150] + line[150:] for seed in range(5)]
+    pairs = frame(spark, "one string, other string", [(line, other) for other in similar + unrelated + ["#" * 200]])
+    passed = {other for _, other in tuples(pairs.where(_heads_within(F.col("one"), F.col("other"), F.lit(40))))}
+    assert all(edit_distance(line, other) <= 40 for other in similar)
+    assert passed == {*similar, *(other for other in unrelated if edit_distance(line[:68], other[:68]) <= 40)}
+
+
+def test_the_search_leaves_no_shuffle_files_behind(spark):
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    cleaned = deduplicate_lines(documents(spark, ROWS[:2]))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+    assert sorted(tuples(cleaned, "doc_id", "text")) == [row[:2] for row in expected_rows(ROWS[:2])]
+
+
 def test_packed_counters_find_the_majority_of_any_number_of_hashes(spark):
     rng = random.Random(0)
     lists = [[rng.getrandbits(64) for _ in range(size)] for size in (0, 1, 2, 7, 8, 255, 256, 65_536)]
