@@ -9,19 +9,23 @@ signs of its price changes drawn at random, which keeps their sizes but destroys
 how much more often it occurs in the true series than in these surrogates.
 """
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise, product
 from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.columns import each_part, named, so_far, sum_of
+from barwright.functions.columns import named, sum_of
 from barwright.functions.prices import ticks
 from barwright.models.shapes import SHAPE_BARS
 from barwright.operators.returns import positive_closes
-from barwright.operators.timeline import Timeline, bar_seconds
+from barwright.operators.timeline import BLOCK, BY_SERIES, bar_seconds
 from barwright.schemas import BAR_KEY, SERIES
+from barwright.session import sorting_tasks
 
 SEGMENTS = 6
 LETTERS = "abcd"
@@ -32,8 +36,6 @@ LETTER_LEVELS = (-1.2711, -0.3247, 0.3247, 1.2711)
 SIGNIFICANT_SCORE = NormalDist().inv_cdf(1 - 0.05 / len(LETTERS) ** SEGMENTS)
 
 _LEVELS = tuple(f"level_{segment}" for segment in range(SEGMENTS))
-# Version 0 of a series is the true one, and the others are its surrogates.
-_BY_VERSION = Timeline((*SERIES, "version"))
 
 
 def recurring_patterns(
@@ -50,9 +52,10 @@ def recurring_patterns(
     ``mean_shape`` lists the occurrences' mean standardised level per segment, ``spread`` says how far they
     stray from it, and the example is the occurrence truest to the word.
     """
+    closes = positive_closes(bars).repartition(sorting_tasks(bars.sparkSession, bars.count()), *BY_SERIES.block_key)
     misfit = sum_of((F.col(name) - _by_quartile(name, LETTER_LEVELS)) ** 2 for name in _LEVELS)
     per_series = (
-        _occurrences(bars, versions=1)
+        _occurrences(closes, versions=1)
         .groupBy("pattern", *SERIES)
         .agg(
             F.count("*").alias("count"),
@@ -76,19 +79,18 @@ def recurring_patterns(
         .where(F.col("symbol_count") >= min_symbols)
         .where(F.col("occurrences") >= min_occurrences)
         .where(F.col("turns") >= min_turns)
-        .join(_excess_over_chance(bars, surrogates), "pattern")
+        .join(_excess_over_chance(closes, surrogates), "pattern")
         .withColumn("significant", F.col("z_score") >= SIGNIFICANT_SCORE)
         .orderBy(F.desc("z_score"), "pattern")
     )
 
 
-def _occurrences(bars: DataFrame, versions: int) -> DataFrame:
-    closes = positive_closes(bars).withColumn("version", each_part(F.lit(versions)))
-    words = _BY_VERSION.slide(closes, _with_word, before=SHAPE_BARS)
-    return words.where(F.col("pattern").isNotNull() & F.col("is_new"))
+def _occurrences(closes: DataFrame, versions: int) -> DataFrame:
+    """Where words occur anew. ``version`` 0 of a series is the true one, and the others are its surrogates."""
+    return BY_SERIES.slide(closes, partial(_new_words, versions), before=SHAPE_BARS)
 
 
-def _excess_over_chance(bars: DataFrame, surrogates: int) -> DataFrame:
+def _excess_over_chance(closes: DataFrame, surrogates: int) -> DataFrame:
     """Test whether the true series have more than their share of each word's occurrences in all versions.
 
     Symbols that move together repeat a word at the same time, so its occurrences are not independent. The
@@ -96,17 +98,15 @@ def _excess_over_chance(bars: DataFrame, surrogates: int) -> DataFrame:
     """
     share = 1 / (surrogates + 1)
     span = F.floor(F.unix_seconds("ts") / (bar_seconds() * SHAPE_BARS)).alias("span")
-    count, true, total = F.col("count"), F.col("true"), F.col("total")
+    true, total = F.col("true"), F.col("total")
+    by_version = {f"count_{version}": F.count_if(F.col("version") == version) for version in range(surrogates + 1)}
+    counts = [F.col(name) for name in by_version]
     spans = (
-        _occurrences(bars, surrogates + 1)
-        .groupBy("pattern", "timeframe", span, "version")
-        .count()
-        .groupBy("pattern", "timeframe", "span")
-        .agg(
-            F.sum(F.when(F.col("version") == 0, count).otherwise(0)).alias("true"),
-            F.sum(count).alias("total"),
-            (share * F.sum(count**2) - (share * F.sum(count)) ** 2).alias("variance"),
-        )
+        _occurrences(closes, surrogates + 1)
+        .groupBy("pattern", "timeframe", span)
+        .agg(*named(by_version))
+        .withColumns({"true": counts[0], "total": sum_of(counts)})
+        .withColumn("variance", share * sum_of(count * count for count in counts) - (share * total) ** 2)
     )
     words = spans.groupBy("pattern").agg(*(F.sum(F.col(name)).alias(name) for name in ("true", "total", "variance")))
     sides = ((true, share), (total - true, 1 - share))
@@ -128,27 +128,62 @@ def _by_quartile(level: str, values: Sequence) -> Column:
     return choice
 
 
-def _with_word(frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Spell the stretch that ends at each bar. Its mean and variance are pooled from those of its segments."""
-    ordered, length = Window.partitionBy(*keys).orderBy("ts"), SHAPE_BARS // SEGMENTS
-    in_segment = ordered.rowsBetween(1 - length, 0)
-    moments = {"mean": F.avg("price").over(in_segment), "variance": F.var_pop("price").over(in_segment)}
-    segments = {f"segment_{i}": F.lag("moments", (SEGMENTS - 1 - i) * length).over(ordered) for i in range(SEGMENTS)}
-    offsets = [F.col(name)["mean"] - F.col("mean") for name in segments]
-    variance = sum_of([*(F.col(name)["variance"] for name in segments), *(each * each for each in offsets)]) / SEGMENTS
+def _new_words(versions: int, frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """A row for each bar and version whose stretch spells another word than the previous bar's, with its levels.
+
+    The bars are sorted once for all versions, which exist only as arrays of one group at a time.
+    """
+    length, kept = SHAPE_BARS // SEGMENTS, frame.drop("close", BLOCK).schema
+    patterns = pa.array(map("".join, product(LETTERS, repeat=SEGMENTS)))
+
+    def spell(bars: pa.Table) -> list[pa.RecordBatch]:
+        """A stretch's mean and variance are pooled from those of its segments. A flat one spells no word."""
+        if len(bars) < SHAPE_BARS:
+            return []
+        closes = bars["ticks"].to_numpy()
+        signs = np.stack([bars[f"sign_{version}"].to_numpy() for version in range(versions)])
+        prices = np.cumsum(signs * np.diff(closes, prepend=closes[0]), axis=1)
+        members = [prices[:, step : len(bars) - length + 1 + step] for step in range(length)]
+        running, squares = 0, 0
+        for count, price in enumerate(members, 1):
+            delta = price - running
+            running, squares = running + delta / count, squares + delta * (delta - delta / count)
+        means, variances = sum(members) / length, squares / length
+
+        segments = [np.s_[:, start : len(bars) - SHAPE_BARS + 1 + start] for start in range(0, SHAPE_BARS, length)]
+        mean = sum(means[each] for each in segments) / SEGMENTS
+        offsets = np.stack([means[each] for each in segments]) - mean
+        deviation = np.sqrt(sum([*(variances[each] for each in segments), *(offsets * offsets)]) / SEGMENTS)
+        levels = offsets / np.where(deviation > 0, deviation, 1)
+        letters = sum(levels > limit for limit in QUARTILES)
+        words = np.where(deviation > 0, np.ravel_multi_index(letters, [len(LETTERS)] * SEGMENTS), -1)
+
+        version, start = np.nonzero((words >= 0) & (np.diff(words, prepend=-1) != 0))
+        ends = bars.select(kept.names).take(start + SHAPE_BARS - 1)
+        added = [version.astype(np.int32), patterns.take(words[version, start]), *levels[:, version, start]]
+        return pa.table([*ends.columns, *added], [*kept.names, "version", "pattern", *_LEVELS]).to_batches()
+
+    def spell_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = []
+        for batch in batches:
+            spelt, start = [], 0
+            for end in np.flatnonzero(batch["is_last"].to_numpy(zero_copy_only=False)) + 1:
+                spelt += spell(pa.Table.from_batches([*group, batch[start:end]]))
+                group, start = [], end
+            group.append(batch[start:])
+            if spelt:
+                yield from pa.Table.from_batches(spelt).combine_chunks().to_batches()
+
     # All symbols share their signs, so that those which move together still do in a surrogate.
-    sign = F.when((F.col("version") == 0) | (F.xxhash64("version", "timeframe", "ts") < 0), 1).otherwise(-1)
-    change = F.coalesce(ticks("close") - F.lag(ticks("close")).over(ordered), F.lit(0))
+    keeps = [F.lit(True), *(F.xxhash64(F.lit(version), "timeframe", "ts") < 0 for version in range(1, versions))]
+    inputs = {f"sign_{version}": F.when(keep, 1).otherwise(-1).cast("byte") for version, keep in enumerate(keeps)}
+    is_last = F.lead("ts").over(Window.partitionBy(*keys).orderBy("ts")).isNull()
+    schema = ", ".join([kept.toDDL(), "version int", "pattern string", *(f"{name} double" for name in _LEVELS)])
     return (
-        frame.withColumn("change", sign * change)
-        .withColumn("price", F.sum("change").over(so_far(ordered)))
-        .withColumn("moments", F.when(F.row_number().over(ordered) >= length, F.struct(*named(moments))))
-        .withColumns(segments)
-        .withColumn("mean", sum_of(F.col(name)["mean"] for name in segments) / SEGMENTS)
-        .withColumn("deviation", F.sqrt(variance))
-        .withColumns({name: F.try_divide(each, "deviation") for name, each in zip(_LEVELS, offsets, strict=True)})
-        .withColumn("pattern", F.concat(*(_by_quartile(name, LETTERS) for name in _LEVELS)))
-        .withColumn("is_new", ~F.col("pattern").eqNullSafe(F.lag("pattern").over(ordered)))
+        frame.withColumn("is_last", is_last)
+        .sortWithinPartitions(*keys, "ts")
+        .select(*kept.names, "is_last", ticks("close").alias("ticks"), *named(inputs))
+        .mapInArrow(spell_groups, schema)
     )
 
 

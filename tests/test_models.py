@@ -18,12 +18,15 @@ from barwright.models.regimes import COORDINATES, RegimeModel, day_points
 from barwright.models.volatility import fit_volatility
 from barwright.queries import learning
 from barwright.schemas import BAR_KEY
+from barwright.session import overridden
 from tests.support import (
     assert_has_rows,
+    assert_same_tables,
     by_series,
     closed_above_zero,
     flat_bars,
     frame,
+    plan_of,
     random_walk,
     range_in_percent,
     read_records,
@@ -223,3 +226,14 @@ def test_random_walks_have_no_significant_shape_even_if_many_symbols_follow_each
     verdicts = tuples(recurring_patterns(frame(spark, schemas.BARS, rows)), "significant")
     assert len(verdicts) > 500
     assert set(verdicts) == {(False,)}
+
+
+def test_surrogates_repeat_no_rows_and_patterns_do_not_depend_on_batch_edges(spark):
+    rows = [row for number in range(4) for row in flat_bars([*random_walk(number, 300), *[5] * 40], f"S{number}")]
+    bars = frame(spark, schemas.BARS, rows)
+    patterns = recurring_patterns(bars)
+    assert "Generate" not in plan_of(patterns)
+    whole = patterns.toArrow()
+    assert len(whole) > 20
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert_same_tables(recurring_patterns(bars).toArrow(), whole)
