@@ -9,7 +9,7 @@ from barwright.operators.landing import storable_rows, stored_values
 from barwright.operators.skew import HotKeys
 from barwright.operators.timeline import BLOCK, Timeline
 from barwright.schemas import BAR_COLUMNS, BAR_KEY, DELIVERY_ORDER, SERIES, VALUE_FIELDS, VALUES
-from barwright.session import checkpoint
+from barwright.session import checkpoint, sorting_tasks
 
 _VERSION_COLUMNS = (*BAR_KEY, "version_no", "values.*", "deliveries", "from_load_id", "to_load_id")
 
@@ -85,17 +85,27 @@ def bars_as_known_at(landed: DataFrame, instant: Instant) -> DataFrame:
     """The bars as the deliveries up to ``instant`` showed them, for research free of hindsight.
 
     ``revised_later`` says whether the bar's newest delivery of all has other stored values.
+    Deliveries are dealt over tasks of a bounded size before any is sorted, those of a hot bar over several.
     """
+    is_known = (F.col("landed_at") <= to_instant(instant)).alias("is_known")
+    deliveries = storable_rows(landed).select(*BAR_KEY, *DELIVERY_ORDER, *VALUES, is_known)
+    key = ["ts", *SERIES]
+    hot_keys, tasks = HotKeys.of(deliveries, key), sorting_tasks(landed.sparkSession, landed.count())
+    # The number of the input partition spreads the copies of one delivery.
+    part = F.pmod(F.xxhash64(*DELIVERY_ORDER, F.spark_partition_id()), hot_keys.parts())
     delivery = F.struct(*DELIVERY_ORDER, F.struct(*VALUES).alias("values"))
+    bars = (
+        deliveries.withColumn("part", part)
+        .repartition(tasks, *key, "part")
+        .groupBy(*key, "part")
+        .agg(F.max(F.when(F.col("is_known"), delivery)).alias("known"), F.max(delivery).alias("newest"))
+    )
+    if hot_keys.total_parts:
+        joined_up = bars.repartition(tasks, *key).groupBy(*key)
+        bars = joined_up.agg(F.max("known").alias("known"), F.max("newest").alias("newest"))
     stored = f"struct<{VALUE_FIELDS}>"
     return (
-        storable_rows(landed)
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.max(F.when(F.col("landed_at") <= to_instant(instant), delivery)).alias("known"),
-            F.max(delivery).alias("newest"),
-        )
-        .where(F.col("known").isNotNull())
+        bars.where(F.col("known").isNotNull())
         .withColumns({"then": F.col("known.values").cast(stored), "now": F.col("newest.values").cast(stored)})
         .select(*BAR_KEY, "then.*", "known.load_id", "now")
         .withColumn("revised_later", any_of(F.col(name) != F.col("now")[name] for name in VALUES))
