@@ -42,7 +42,9 @@ def smoothed_close_and_range(bars: DataFrame, ema_length: int = 20, atr_length:
     sound = bars.where((F.col("low") > 0) & F.col("close").between(F.col("low"), F.col("high")))
     blocks = in_time_blocks(sound.select(*BAR_KEY, "high", "low", "close"))
     jumps = [F.abs(F.col(name) - F.col("previous")) for name in ("high", "low")]
-    ranged = BY_SERIES.with_previous(blocks, "close", "previous").withColumn(
+    # The averages run in the same tasks, each of which then holds its rows in two sorts at once.
+    timeline = BY_SERIES.sized_for(bars)
+    ranged = timeline.with_previous(blocks, "close", "previous").withColumn(
         "true_range", F.greatest(price_range(), *jumps)
     )
     smoothed = with_exponential_averages(

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright import schemas
+from barwright.operators.indicators import smoothed_close_and_range
 from barwright.operators.revisions import bars_as_known_at
-from barwright.session import HOT_KEY_ROWS, SORT_ROWS, overridden
-from tests.support import assert_has_rows, flat_bars, frame, tuples
+from barwright.session import BLOCK_BARS, HOT_KEY_ROWS, SORT_ROWS, overridden
+from tests.support import assert_has_rows, assert_same_frames, flat_bars, frame, random_walk, tuples
 
 
 def largest_task(rows):
@@ -29,3 +30,12 @@ def test_past_bars_are_rebuilt_in_bounded_tasks_even_if_one_landed_very_often(sp
         assert largest_task(known) <= 120
         expected = [(first, 300, True), *((ts, 7, False) for ts in others)]
         assert_has_rows(known.select("ts", "close", "revised_later"), expected)
+
+
+def test_a_long_series_is_smoothed_in_bounded_tasks(spark):
+    bars = frame(spark, schemas.BARS, flat_bars(random_walk(0, 2000)))
+    in_few_tasks = smoothed_close_and_range(bars)
+    with overridden(spark, {SORT_ROWS.name: 60, BLOCK_BARS.name: 3}):
+        smoothed = smoothed_close_and_range(bars)
+    assert largest_task(smoothed) <= 150
+    assert_same_frames(smoothed, in_few_tasks)
