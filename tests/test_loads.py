@@ -20,7 +20,7 @@ from barwright.sources.tables import RejectedBarTable
 from barwright.store import BarStore
 from barwright.timeframes import DEFAULT_PLAN
 from tests.awkward_tables import write_tables
-from tests.support import assert_has_rows, data_files, flat_bars, frame, tuples
+from tests.support import assert_has_rows, data_files, flat_bars, frame, plans_run, tuples
 
 INSTRUMENTS = [("IDX", "index", "IDX", "X", "EUR", None, "FUT"), ("OTHER", "index"), ("FUT", "future")]
 PLAN = [("1m", "1 min", 60, 30, 3, 1), ("5m", "5 mins", 300, 56, 7, 1), ("1H", "1 hour", 3600, 1461, 1, 1)]
@@ -237,3 +237,10 @@ def test_contracts_are_joined_at_the_last_minute_they_share(spark):
     ]
     stitched = futures.continuous_futures(frame(spark, schemas.LANDED_BARS, rows))
     assert_has_rows(stitched.select("close", "adjusted_close"), [(90, 95), (100, 105), (101, 106), (108, 108)])
+
+
+def test_a_full_load_too_large_to_broadcast_joins_no_bars_to_the_table(spark, awkward_dir, tmp_path, finely_split):
+    with plans_run(spark) as plans:
+        added = tuples(loading.full_load_coverage(spark, awkward_dir, str(tmp_path)), "added")
+    assert max(added) > (0,)
+    assert not [step for plan in plans for step in plan.splitlines() if "Join" in step and "period#" in step]
