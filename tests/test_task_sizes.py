@@ -2,13 +2,17 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from barwright import schemas
 from barwright.operators.indicators import smoothed_close_and_range
+from barwright.operators.landing import UsablePages
 from barwright.operators.revisions import bars_as_known_at
 from barwright.session import BLOCK_BARS, HOT_KEY_ROWS, SORT_ROWS, overridden
+from barwright.sources.keyed_table import rewrite_settings
+from barwright.sources.tables import BarTable
 from tests.support import assert_has_rows, assert_same_frames, flat_bars, frame, random_walk, tuples
 
 
@@ -39,3 +43,40 @@ def test_a_long_series_is_smoothed_in_bounded_tasks(spark):
         smoothed = smoothed_close_and_range(bars)
     assert largest_task(smoothed) <= 150
     assert_same_frames(smoothed, in_few_tasks)
+
+
+@pytest.mark.parametrize(("hot_key_rows", "repeats"), [(40, 400), (10_000, 3)])
+def test_a_load_picks_its_winners_in_bounded_tasks(spark, hot_key_rows, repeats):
+    def delivery(ts, load_id, seq, close):
+        return (load_id, "AAA", "1D", None, 0, seq, ts, 1, 1, 1, close, 1, "2030-01-01")
+
+    first, *others = (bar[0] for bar in flat_bars([1] * 2000))
+    rows = [delivery(ts, 0, seq, 7) for seq, ts in enumerate(others)]
+    rows += [delivery(first, load_id, 0, load_id) for load_id in range(1, repeats + 1)]
+    rows += [delivery(first, 1000, 0, None), delivery(None, 1000, 1, 1), delivery(None, 1000, 2, 1)] * 2
+    landed, requests = frame(spark, schemas.LANDED_BARS, rows).repartition(3), frame(spark, schemas.FETCH_REQUESTS, [])
+    with overridden(spark, {SORT_ROWS.name: 60, HOT_KEY_ROWS.name: hot_key_rows}):
+        winners, rejects = UsablePages(landed, requests, {"1D": 1}).winners_and_rejects()
+    assert largest_task(winners) <= 150
+    assert_has_rows(winners.select("ts", "close"), [(first, repeats), *((ts, 7) for ts in others)])
+    assert_has_rows(rejects.select("seq", "reject_reason"), [(0, "null_value"), (1, "no_time"), (2, "no_time")])
+
+
+def test_a_table_is_created_and_rewritten_in_bounded_tasks(spark, tmp_path):
+    def most_rows_written():
+        by_task = Counter()
+        for file in tmp_path.rglob("part-*.parquet"):
+            by_task[file.name.partition(".")[0]] += pq.read_metadata(file).num_rows
+        return max(by_task.values())
+
+    table, bars = BarTable(spark, tmp_path), frame(spark, schemas.BARS, flat_bars(random_walk(0, 2000)))
+    corrected = bars.withColumn("volume", F.lit(77).cast("long"))
+    settings = {name: spark.conf.get(name) for name in rewrite_settings(spark)}
+    with overridden(spark, {SORT_ROWS.name: 100}):
+        table.create(bars)
+        assert most_rows_written() <= 200
+        table.upsert(corrected)
+    # A year of daily bars is one file, which no task can share.
+    assert most_rows_written() <= 366
+    assert_same_frames(table.read(), corrected)
+    assert {name: spark.conf.get(name) for name in settings} == settings
