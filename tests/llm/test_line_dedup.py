@@ -4,6 +4,8 @@ import random
 import re
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import cache
 from itertools import combinations
 from pathlib import Path
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm.hamming import signed
 from barwright.llm.line_dedup import _heads_within, _similar_pairs, deduplicate_lines, with_simhash
+from barwright.session import SORT_ROWS, TASK_ROWS, overridden
 from tests.llm.support import (
     ODD_ROWS,
     components,
@@ -138,6 +141,32 @@ def test_the_search_leaves_no_shuffle_files_behind(spark):
     assert sorted(tuples(cleaned, "doc_id", "text")) == [row[:2] for row in expected_rows(ROWS[:2])]
 
 
+def test_no_shuffle_outweighs_the_corpus_although_its_seeds_and_pairs_do(spark):
+    lines = [prose(number, 40) for number in range(900)]
+    lines += [f"{prose(f'quoting {number}', 40)[:200]} {NOTICE[:100]}" for number in range(50)]
+    copies = [reworded(line, number, 3) for number, line in enumerate(lines[::10])]
+    docs = documents(spark, [(number, line, "en", "a") for number, line in enumerate(lines + copies)])
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before, sizes = shuffle_files(), {}
+    with overridden(spark, {SORT_ROWS.name: 500, TASK_ROWS.name: 300}), ThreadPoolExecutor(1) as pool:
+        search = pool.submit(deduplicate_lines, docs)
+        while not search.done():
+            for file in shuffle_files() - before:
+                with suppress(FileNotFoundError):
+                    sizes[file.name] = file.stat().st_size
+            time.sleep(0.02)
+
+    shuffles = Counter()
+    for name, size in sizes.items():
+        shuffles[name.split("_")[1]] += size
+    assert max(shuffles.values()) <= sum(map(len, lines + copies))
+    assert_has_rows(search.result().select("doc_id", "text"), list(enumerate(lines + [""] * len(copies))))
+
+
 def test_packed_counters_find_the_majority_of_any_number_of_hashes(spark):
     rng = random.Random(0)
     lists = [[rng.getrandbits(64) for _ in range(size)] for size in (0, 1, 2, 7, 8, 255, 256, 65_536)]
