@@ -15,7 +15,14 @@ import xxhash
 from pyspark.sql import functions as F
 
 from barwright.llm.hamming import signed
-from barwright.llm.line_dedup import _heads_within, _similar_pairs, deduplicate_lines, with_simhash
+from barwright.llm.line_dedup import (
+    _heads_within,
+    _letter_count_edits,
+    _piece_by_piece_edits,
+    _similar_pairs,
+    deduplicate_lines,
+    with_simhash,
+)
 from barwright.session import SORT_ROWS, TASK_ROWS, overridden
 from tests.llm.support import (
     ODD_ROWS,
@@ -126,6 +133,31 @@ def test_heads_rule_out_unrelated_lines_but_no_similar_ones(spark):
     assert passed == {*similar, *(other for other in unrelated if edit_distance(line[:68], other[:68]) <= 40)}
 
 
+def test_letter_counts_and_pieces_enclose_the_edit_distance(spark):
+    # The garbled lines are made up for the test.
+    rng, pairs = random.Random(0), [("", ""), ("", "abc"), ("abc", ""), ("ha " * 60, "ho " * 50)]
+    for letters in ["ab", "aé😀 ", "abcdefghijklmnop "] * 30:
+        line, calm = "".join(rng.choices(letters, k=rng.randint(1, 200))), rng.choice([3, 20, 100])
+        garbled = "".join(rng.choice([letter] * calm + ["", "x", letter * 2]) for letter in line)
+        cut = rng.randrange(len(line))
+        pairs += [(line, garbled), (garbled[cut:] + garbled[:cut], line)]
+    texts, one, other = frame(spark, "one string, other string", pairs), F.col("one"), F.col("other")
+    bounds = _letter_count_edits(one, other), *(_piece_by_piece_edits(one, other, F.lit(limit)) for limit in (3, 40))
+    for a, b, least, *most in tuples(texts, one, other, *bounds):
+        assert least <= edit_distance(a, b) <= min(most)
+
+
+def test_very_long_lines_are_verified_without_their_table_of_edits(spark):
+    words = prose("very long", 15_000).split()
+    shortened = [word for number, word in enumerate(words) if number % 10]
+    lines = [" ".join(each) for each in (words, shortened, ["ha"] * 50_000, ["no"] * 50_000)]
+    texts = frame(spark, "node bigint, line string", list(enumerate(lines)))
+    pairs = frame(spark, "a bigint, b bigint", [(0, 1), (2, 3)])
+    started = time.monotonic()
+    assert_has_rows(_similar_pairs(texts, 0.8, pairs), [(0, 1)])
+    assert time.monotonic() - started < 30
+
+
 def test_the_search_leaves_no_shuffle_files_behind(spark):
     folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
 
